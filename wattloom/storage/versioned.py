@@ -1,0 +1,99 @@
+"""A Parquet table whose partitions can be replaced all at once.
+
+Spark's own partition overwrite deletes before it moves the new files in, so a stop in between
+loses data. Here every change is written to a new folder, and takes effect when a journal entry
+naming that folder is recorded.
+"""
+
+import uuid
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wattloom.functions.clock import local_date, month_number
+from wattloom.storage.folders import Folder, Journal
+
+_PARTITION = "part"
+
+
+def by_local_month(instant: Column | str) -> Column:
+    """Partitioning for tables whose changes cluster in time."""
+    return month_number(local_date(instant))
+
+
+def by_hash(key: str, buckets: int = 8) -> Column:
+    """Partitioning for tables whose changes cluster by key."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+class VersionedTable:
+    """A stored table with one writer at a time; readers see the old or the new state, whole.
+
+    ``partition_by`` maps each row to one of a modest number of integers, and must stay the same
+    for the life of the table. Only the partitions that a change touches are written again.
+    Superseded files are kept, so a DataFrame obtained from ``read`` stays valid.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+        self._partition_by = partition_by
+        self._journal = Journal(spark, f"{path}/_versions")
+
+    @property
+    def version(self) -> int:
+        """The number of changes made so far."""
+        return self._journal.latest()[0]
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which these rows belong."""
+        return {row[0] for row in rows.select(self._partition_by).distinct().collect()}
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or only of those given. A new table is empty."""
+        paths = [
+            f"{self._path}/{folder}/{_PARTITION}={partition}"
+            for partition, folder in self._journal.latest()[1].items()
+            if partitions is None or int(partition) in partitions
+        ]
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Make ``rows`` the contents of the whole table, or of the given partitions.
+
+        Rows that belong in other partitions are not stored.
+        """
+        version, folders = self._journal.latest()
+        placed = rows.to(self._schema).withColumn(_PARTITION, self._partition_by)
+        kept = {}
+        if partitions is not None:
+            placed = placed.where(F.col(_PARTITION).isin(sorted(partitions)))
+            kept = {part: name for part, name in folders.items() if int(part) not in partitions}
+
+        name = f"v{version + 1}-{uuid.uuid4().hex[:8]}"
+        target = Folder(self._spark, f"{self._path}/{name}")
+        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.path)
+
+        prefix = f"{_PARTITION}="
+        written = [entry.removeprefix(prefix) for entry in target.names() if entry.startswith(prefix)]
+        self._journal.record(version + 1, kept | dict.fromkeys(written, name))
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], deletions: DataFrame | None = None
+    ) -> None:
+        """Insert or replace ``rows`` by key, and remove the rows with the keys in ``deletions``.
+
+        The keys must determine the partition. Both inputs are read more than once.
+        """
+        touched = rows.select(*keys)
+        if deletions is not None:
+            touched = touched.unionByName(deletions.select(*keys))
+        partitions = self.partitions_of(touched)
+        if partitions:
+            untouched = self.read(partitions).join(touched, list(keys), "left_anti")
+            self.replace(rows.to(self._schema).unionByName(untouched), partitions)
