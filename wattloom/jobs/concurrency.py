@@ -1,0 +1,26 @@
+"""Independent Spark actions run side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_MAX_CONCURRENT_ACTIONS = 6
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply an action to each item, so that small writes do not leave the cluster idle in turn."""
+
+    def with_job_settings(item: Item) -> Callable[[], Result]:
+        return inheritable_thread_target(spark)(lambda: action(item))
+
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(with_job_settings(item)) for item in items]
+        return [future.result() for future in running]

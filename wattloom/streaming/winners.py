@@ -1,0 +1,24 @@
+"""The current row of every instant, kept under revisions that arrive in any order."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from wattloom.operators.readings import keep_last
+from wattloom.storage.versioned import VersionedTable
+
+
+def merge_winners(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> set[int]:
+    """Keep the stored or new row that sorts last per key; return the partitions touched.
+
+    Taking a maximum is indifferent to order and repetition, so a replayed batch changes nothing.
+    """
+    touched = table.partitions_of(rows)
+    if touched:
+        stored = table.read(touched)
+        contents = [column for column in stored.columns if column not in keys]
+        candidates = stored.unionByName(rows.select(stored.columns))
+        table.replace(keep_last(candidates, keys, order, contents), touched)
+    return touched
