@@ -1,0 +1,131 @@
+"""The two cleaners, and the accounts of what cleaning did."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.conventions import AREA_SERIES, FILE_ORDER, SPILL_OVER_MONTHS
+from wattloom.jobs.reports import store_reports
+from wattloom.operators import audit, outliers, prices, triage
+from wattloom.operators.cleaning import (
+    STANDARD_RULES,
+    WITHOUT_FLAGS,
+    CleaningRules,
+    clean_slots,
+    clean_spans,
+    with_calendar,
+)
+from wattloom.operators.distribution import spread_scan
+from wattloom.operators.readings import drop_untimed, latest_readings, parse_readings
+from wattloom.operators.time_zones import with_area_calendar
+from wattloom.plans import inputs
+from wattloom.sources.tables import raw_meter_lines, read_table
+from wattloom.storage.workspace import materialize, output_folder, store_table
+
+
+def clean_meter_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: CleaningRules = STANDARD_RULES,
+) -> DataFrame:
+    """Dense clean series with their local calendar, stored as a table."""
+    slots = clean_slots(raw_meter_lines(spark, data_dir), rules=rules)
+    clean = with_calendar(slots, zone=rules.zone)
+    return store_table(clean, output_folder(spark, output_dir), "clean_meter_series")
+
+
+def clean_monthly_prices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    excluded_months: Collection[int] = SPILL_OVER_MONTHS,
+) -> DataFrame:
+    """The mean price per zone and local month, stored as a table."""
+    latest = inputs.latest_prices(spark, data_dir)
+    monthly = prices.monthly_prices(latest, excluded_months=excluded_months).drop("priced_hours")
+    return store_table(monthly, output_folder(spark, output_dir), "clean_monthly_prices")
+
+
+def cleaning_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: CleaningRules = STANDARD_RULES,
+) -> DataFrame:
+    """The counters of every cleaning stage, which account for every raw row. Stored rounded."""
+    report = materialize(audit.cleaning_counters(raw_meter_lines(spark, data_dir), rules=rules))
+    store_reports({"cleaning_report": report}, output_folder(spark, output_dir))
+    return report
+
+
+def quarantine_rejected_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The raw lines that cleaning discards, stored unchanged with the reason."""
+    rejected = audit.rejected_lines(raw_meter_lines(spark, data_dir)).select(
+        "area_id",
+        *FILE_ORDER,
+        "series",
+        F.col("time_text").alias("start_time"),
+        F.col("value_text").alias("reading"),
+        "reason",
+    )
+    return store_table(rejected, output_folder(spark, output_dir), "quarantine")
+
+
+def repaired_values_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zero or negative reading with its replacement and where that came from."""
+    return audit.repair_log(raw_meter_lines(spark, data_dir))
+
+
+def outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of slots that cleaning fills in, gaps between files included."""
+    return audit.outages(clean_spans(raw_meter_lines(spark, data_dir), rules=WITHOUT_FLAGS))
+
+
+def estimated_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's clean data was measured and how much estimated."""
+    return audit.estimated_share(clean_slots(raw_meter_lines(spark, data_dir), rules=WITHOUT_FLAGS))
+
+
+def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months and years of each clean series are complete."""
+    slots = clean_slots(raw_meter_lines(spark, data_dir), rules=WITHOUT_FLAGS)
+    return audit.coverage_by_period(slots)
+
+
+def local_calendar_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading time of an area on the calendar of the area's own time zone."""
+    lines = parse_readings(spread_scan(raw_meter_lines(spark, data_dir)))
+    instants = drop_untimed(lines).select("area_id", "ts_utc").distinct()
+    return with_area_calendar(instants, read_table(spark, data_dir, "grid_areas"))
+
+
+def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartiles and outlier fences of every series."""
+    return outliers.series_fences(raw_meter_lines(spark, data_dir))
+
+
+def approx_iqr_fences(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+    """Sketched quartiles and fences, with the exact number of readings outside them."""
+    fences = outliers.series_fences(raw_meter_lines(spark, data_dir), rank_error=rank_error)
+    outside = F.col("low_outliers") + F.col("high_outliers")
+    return fences.withColumn("outliers", outside).drop("low_outliers", "high_outliers")
+
+
+def iterative_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fences that remain when the outlier test is repeated until it settles."""
+    lines = spread_scan(raw_meter_lines(spark, data_dir))
+    return outliers.settled_fences(latest_readings(lines, AREA_SERIES))
+
+
+def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of flagged readings, and how far another series of the area shared them."""
+    return outliers.flagged_episodes(clean_spans(raw_meter_lines(spark, data_dir)))
+
+
+def outlier_cause_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flagged slot, whether it looks like a real event or a sensor error, and why."""
+    return triage.triage_outliers(raw_meter_lines(spark, data_dir))

@@ -1,0 +1,150 @@
+"""Supply against demand: the overview, pattern and trend pages."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattloom.analytics import balance, overview, trends
+from wattloom.jobs.publishing import publish_dashboard
+from wattloom.operators.cleaning import STANDARD_RULES
+from wattloom.plans import inputs
+from wattloom.sources.tables import area_zones
+from wattloom.storage.workspace import output_folder
+
+# What the dashboard shows until a user chooses otherwise.
+COMPARED_YEARS = (2024, 2025, 2026)
+SELECTED_YEARS = (2025, 2026)
+SELECTED_MONTHS = ("10-2024", "01-2025", "10-2025", "03-2026")
+
+
+def publish_dashboard_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = COMPARED_YEARS,
+) -> DataFrame:
+    """Rebuild the ten dashboard datasets from raw data, and count what was stored."""
+    return publish_dashboard(
+        inputs.paired_slots(spark, data_dir),
+        area_zones(spark, data_dir),
+        inputs.monthly_prices(spark, data_dir),
+        years,
+        output_folder(spark, output_dir),
+    )
+
+
+def supply_demand_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption, production and surplus of every quarter-hour that has both."""
+    return balance.interval_balance(inputs.paired_slots(spark, data_dir, rules=STANDARD_RULES))
+
+
+def balance_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's mean consumption, production and surplus, and its self-sufficiency."""
+    return overview.headline_figures(inputs.daily_totals(spark, data_dir))
+
+
+def kpis_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures for every month, every year and the whole history."""
+    return overview.figures_by_period(inputs.daily_totals(spark, data_dir))
+
+
+def filtered_overview(
+    spark: SparkSession,
+    data_dir: str,
+    years: Collection[int] | None = SELECTED_YEARS,
+    month_years: Collection[str] | None = SELECTED_MONTHS,
+) -> DataFrame:
+    """The overview under year and month filters, with its rolling windows intact."""
+    return overview.selected_overview(inputs.daily_totals(spark, data_dir), years, month_years)
+
+
+def weekday_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean consumption and production on weekdays and at weekends."""
+    return overview.day_type_profile(inputs.daily_totals(spark, data_dir))
+
+
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean consumption and production by local hour of day."""
+    return balance.hour_of_day_profile(inputs.paired_slots(spark, data_dir))
+
+
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand and self-sufficiency by calendar month, all years together."""
+    return overview.calendar_month_profile(inputs.daily_totals(spark, data_dir))
+
+
+def rolling_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily consumption and production with their 7-day rolling means."""
+    return overview.rolling_means(inputs.daily_totals(spark, data_dir))
+
+
+def rolling_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus and the share of demand covered, as 7-day rolling figures."""
+    return overview.rolling_balance(inputs.daily_totals(spark, data_dir))
+
+
+def supply_tracks_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of daily production with daily demand."""
+    return overview.supply_demand_correlation(inputs.daily_totals(spark, data_dir))
+
+
+def deficit_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken stretch of dependence on imports, with its energy and its peak."""
+    return balance.deficit_runs(inputs.paired_slots(spark, data_dir))
+
+
+def peak_demand_cover(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """How much of demand was covered in each area's highest quarter-hours of every year."""
+    return balance.demand_peaks(inputs.paired_slots(spark, data_dir, rules=STANDARD_RULES), top)
+
+
+def zone_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price zone's daily balance, and how much of its areas' deficits cancel out."""
+    return balance.zone_balance(inputs.paired_slots(spark, data_dir), area_zones(spark, data_dir))
+
+
+def year_month_profile(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = COMPARED_YEARS
+) -> DataFrame:
+    """Monthly self-sufficiency with the years side by side."""
+    return trends.years_side_by_side(inputs.monthly_totals(spark, data_dir), years)
+
+
+def mom_self_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-over-month change of self-sufficiency, across year ends."""
+    return trends.monthly_changes(inputs.monthly_totals(spark, data_dir))
+
+
+def largest_swings(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Each area's largest month-over-month changes of self-sufficiency."""
+    return trends.top_swings(inputs.monthly_totals(spark, data_dir), top)
+
+
+def swing_against_other_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly change against the usual step of that month in other years."""
+    return trends.swings_against_usual(inputs.monthly_totals(spark, data_dir))
+
+
+def recurring_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar months with a surplus in every complete year."""
+    return trends.surplus_months(inputs.monthly_totals(spark, data_dir))
+
+
+def seasonal_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that are the year's peak or trough again and again."""
+    return trends.peaks_and_troughs(inputs.monthly_totals(spark, data_dir))
+
+
+def seasonal_median_polish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly self-sufficiency split into year level, month effect and one-off residual."""
+    return trends.median_polish(inputs.monthly_totals(spark, data_dir))
+
+
+def year_to_date_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All years cut at the same calendar day, so that a partial year compares fairly."""
+    return trends.year_to_date(inputs.daily_totals(spark, data_dir))
+
+
+def wind_swing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether monthly swings of self-sufficiency coincide with swings of wind output."""
+    return trends.wind_swings(inputs.monthly_totals(spark, data_dir, inputs.WITH_WIND))

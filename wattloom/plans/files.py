@@ -1,0 +1,73 @@
+"""The file workflow, run on the raw folders that are archived in ``extract_lines``."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.jobs.project import Project
+from wattloom.sources.raw_files import write_raw_files
+from wattloom.sources.specs import specs_from_table
+from wattloom.sources.tables import read_table
+from wattloom.storage.workspace import output_folder, scratch_folder
+
+
+def _restored_project(spark: SparkSession, data_dir: str, output_dir: str | None) -> Project:
+    raw_dir = scratch_folder(spark)
+    write_raw_files(read_table(spark, data_dir, "extract_lines"), raw_dir)
+    specs = specs_from_table(read_table(spark, data_dir, "dataset_specs"))
+    # The table lists every dataset that a folder may have; wind, for one, is often absent.
+    return Project(spark, raw_dir, output_folder(spark, output_dir), specs, allow_absent=True)
+
+
+def _with_numeric_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("folder_id", F.col("folder_id").cast("long"))
+
+
+def validate_csv_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The status and line shapes of every raw file. The rejected ones are stored as a list."""
+    return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).validate())
+
+
+def load_csv_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All raw CSV files as one stored, typed table that keeps each row's origin."""
+    return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).load())
+
+
+def quality_check_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A profile of every raw dataset. Stored rounded, beside the gaps of each file."""
+    return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).check_quality())
+
+
+def clean_meter_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One clean ten-column CSV dataset per folder and meter series, as read back."""
+    return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).clean_meters())
+
+
+def clean_price_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One monthly price CSV per folder, as read back."""
+    return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).clean_prices())
+
+
+def dashboard_from_clean_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Monthly self-sufficiency beside price, as a dashboard would get it from the clean files."""
+    project = _restored_project(spark, data_dir, output_dir)
+    project.clean()
+    return _with_numeric_ids(project.monthly_dashboard())
+
+
+def refresh_all_outputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The quality check and both cleaners in two sittings; returns the manifest.
+
+    The first sitting ends after the meter output. The second learns from the stored progress
+    alone what is left to do.
+    """
+    project = _restored_project(spark, data_dir, output_dir)
+    project.run_stages(["quality", "meters"])
+    return _with_numeric_ids(project.refresh())

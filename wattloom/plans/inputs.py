@@ -1,0 +1,63 @@
+"""The starting points that the queries share, each derived from the raw tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.analytics import balance, market, overview
+from wattloom.analytics.balance import SUPPLY_AND_DEMAND
+from wattloom.conventions import WIND
+from wattloom.operators import prices
+from wattloom.operators.cleaning import WITHOUT_FLAGS, CleaningRules, clean_slots
+from wattloom.operators.distribution import spread_scan
+from wattloom.sources.tables import area_zones, raw_meter_lines, raw_price_lines
+
+WITH_WIND = (*SUPPLY_AND_DEMAND, WIND)
+
+
+def lines_of(spark: SparkSession, data_dir: str, series: Sequence[str]) -> DataFrame:
+    return raw_meter_lines(spark, data_dir).where(F.col("series").isin(*series))
+
+
+def paired_slots(
+    spark: SparkSession,
+    data_dir: str,
+    series: Sequence[str] = SUPPLY_AND_DEMAND,
+    rules: CleaningRules = WITHOUT_FLAGS,
+) -> DataFrame:
+    return balance.side_by_side(clean_slots(lines_of(spark, data_dir, series), rules=rules), series)
+
+
+def daily_totals(
+    spark: SparkSession, data_dir: str, series: Sequence[str] = SUPPLY_AND_DEMAND
+) -> DataFrame:
+    return balance.daily_totals(paired_slots(spark, data_dir, series), series)
+
+
+def monthly_totals(
+    spark: SparkSession, data_dir: str, series: Sequence[str] = SUPPLY_AND_DEMAND
+) -> DataFrame:
+    return balance.monthly_totals(daily_totals(spark, data_dir, series))
+
+
+def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.rolling_means(daily_totals(spark, data_dir))
+
+
+def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.latest_prices(spread_scan(raw_price_lines(spark, data_dir)))
+
+
+def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.daily_prices(latest_prices(spark, data_dir))
+
+
+def monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.monthly_prices(latest_prices(spark, data_dir))
+
+
+def monthly_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.sufficiency_and_price(
+        monthly_totals(spark, data_dir), area_zones(spark, data_dir), monthly_prices(spark, data_dir)
+    )

@@ -1,0 +1,83 @@
+"""The streaming jobs, each backfilled from the stored history of its input."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.conventions import FILE_ORDER, MESSAGE_ORDER
+from wattloom.operators.outliers import series_fences
+from wattloom.sources.specs import specs_from_table
+from wattloom.sources.tables import raw_meter_lines, raw_price_lines, read_table
+from wattloom.storage.workspace import output_folder
+from wattloom.streaming import downloads, feed, monitors
+from wattloom.streaming.live_table import LiveTable
+from wattloom.streaming.replay import replay_files, replay_rows
+
+
+def _replay_feed(spark: SparkSession, data_dir: str, table: LiveTable) -> DataFrame:
+    return replay_rows(read_table(spark, data_dir, "meter_updates"), MESSAGE_ORDER, table)
+
+
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The current value of every interval in the feed."""
+    return _replay_feed(spark, data_dir, feed.LatestReadings(spark, output_folder(spark, output_dir)))
+
+
+def stream_balance_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Live consumption matched with live production, kept current under revisions."""
+    return _replay_feed(spark, data_dir, feed.BalancePairs(spark, output_folder(spark, output_dir)))
+
+
+def stream_rolling_week(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Daily and 7-day rolling means of every live series."""
+    return _replay_feed(spark, data_dir, feed.RollingWeek(spark, output_folder(spark, output_dir)))
+
+
+def stream_gap_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The gaps in each live series that no late message has closed yet."""
+    return _replay_feed(spark, data_dir, feed.OpenGaps(spark, output_folder(spark, output_dir)))
+
+
+def stream_gap_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each live series as a dense grid, whose estimates give way to real readings."""
+    return _replay_feed(spark, data_dir, feed.FilledGrid(spark, output_folder(spark, output_dir)))
+
+
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """An alert for each live reading that is implausible or beyond its historical fences."""
+    fences = series_fences(raw_meter_lines(spark, data_dir))
+    alerts = monitors.OutlierAlerts(spark, output_folder(spark, output_dir), fences)
+    return _replay_feed(spark, data_dir, alerts)
+
+
+def stream_quality_counters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A running quality profile of raw meter lines."""
+    counters = monitors.QualityCounters(spark, output_folder(spark, output_dir))
+    return replay_rows(raw_meter_lines(spark, data_dir), ["area_id", *FILE_ORDER], counters)
+
+
+def stream_monthly_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The monthly price table, kept current as price lines and their revisions come in."""
+    months = downloads.MonthlyPrices(spark, output_folder(spark, output_dir))
+    return replay_rows(raw_price_lines(spark, data_dir), [*FILE_ORDER, "zone_id"], months)
+
+
+def stream_extract_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The latest value of every instant in raw CSV files, taken in as the files land."""
+    specs = specs_from_table(read_table(spark, data_dir, "dataset_specs"))
+    table = downloads.IngestedFiles(spark, output_folder(spark, output_dir), specs)
+    latest = replay_files(read_table(spark, data_dir, "extract_lines"), table)
+    return latest.withColumn("folder_id", F.col("folder_id").cast("long"))

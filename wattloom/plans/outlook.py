@@ -1,0 +1,69 @@
+"""Forecasts and learned models."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattloom.analytics import forecast
+from wattloom.conventions import AREA_SERIES, CONSUMPTION
+from wattloom.jobs.reports import store_reports
+from wattloom.models import expected_demand, level_forecast, load_shapes, price_risk
+from wattloom.operators.cleaning import clean_spans
+from wattloom.operators.distribution import spread_scan
+from wattloom.operators.readings import latest_readings
+from wattloom.plans import inputs
+from wattloom.sources.tables import area_zones
+from wattloom.storage.workspace import output_folder, store_table
+
+
+def forecast_14d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both rolling means 14 days ahead, from the same weeks of earlier years or by drift."""
+    return forecast.seasonal_forecast(inputs.rolling_means(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the 14-day forecast from every past date, beside those of "no change"."""
+    return forecast.backtest(inputs.rolling_means(spark, data_dir))
+
+
+def forecast_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast chart: both rolling means and their next 14 days, with an 80% band."""
+    return forecast.forecast_chart(inputs.rolling_means(spark, data_dir))
+
+
+def smoothed_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand 14 days ahead, by exponential smoothing with a weekday pattern."""
+    return forecast.smoothed_forecast(inputs.rolling_means(spark, data_dir))
+
+
+def learned_forecast_14d(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learned forecasts with an 80% band on held-out dates. Stores their error and coverage."""
+    forecasts = level_forecast.held_out_forecasts(inputs.rolling_means(spark, data_dir))
+    accuracy = level_forecast.forecast_accuracy(forecasts)
+    store_reports({"forecast_accuracy": accuracy}, output_folder(spark, output_dir))
+    return forecasts.drop("origin_level")
+
+
+def price_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned chance that tomorrow's price is high, on held-out dates."""
+    return price_risk.high_price_risk(
+        inputs.rolling_means(spark, data_dir),
+        area_zones(spark, data_dir),
+        inputs.daily_prices(spark, data_dir),
+    )
+
+
+def load_shape_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each fully measured day with its typical shape of demand. Stores the shapes themselves."""
+    spans = clean_spans(inputs.lines_of(spark, data_dir, [CONSUMPTION]))
+    clusters = load_shapes.cluster_shapes(load_shapes.daily_shapes(spans))
+    store_table(clusters.centres, output_folder(spark, output_dir), "load_shape_centres")
+    return clusters.days
+
+
+def expected_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each demand reading beside what was to be expected for its area and time."""
+    lines = spread_scan(inputs.lines_of(spark, data_dir, [CONSUMPTION]))
+    return expected_demand.demand_anomalies(latest_readings(lines, AREA_SERIES))

@@ -1,0 +1,85 @@
+"""Prices, and what dependence on imports costs."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.analytics import market
+from wattloom.conventions import CONSUMPTION
+from wattloom.operators.cleaning import WITHOUT_FLAGS, clean_slots
+from wattloom.plans import inputs
+from wattloom.sources.tables import area_zones
+
+
+def import_dependency_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly self-sufficiency beside price, with both changes, their direction and swing rank."""
+    return market.dependency_study(inputs.monthly_overlay(spark, data_dir))
+
+
+def price_overlay(
+    spark: SparkSession, data_dir: str, years: Collection[int] | None = None
+) -> DataFrame:
+    """Each area's monthly self-sufficiency beside its zone's mean price, in all or some years."""
+    overlay = inputs.monthly_overlay(spark, data_dir)
+    return overlay if years is None else overlay.where(F.col("year").isin(list(years)))
+
+
+def price_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how often self-sufficiency and price moved against each other."""
+    return market.comovement(import_dependency_study(spark, data_dir))
+
+
+def period_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the month of lowest self-sufficiency was also the dearest."""
+    return market.extreme_months(inputs.monthly_overlay(spark, data_dir))
+
+
+def mom_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-over-month change of each zone's mean price."""
+    return market.price_changes(inputs.monthly_prices(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of hourly prices that a mean hides, per month, per year and overall."""
+    return market.price_quantiles(inputs.latest_prices(spark, data_dir))
+
+
+def negative_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a zone's price stayed at or below zero."""
+    return market.oversupply_runs(inputs.latest_prices(spark, data_dir))
+
+
+def demand_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly price weighted by consumption, beside the simple mean."""
+    demand = clean_slots(inputs.lines_of(spark, data_dir, [CONSUMPTION]), rules=WITHOUT_FLAGS)
+    return market.weighted_prices(
+        demand, area_zones(spark, data_dir), inputs.latest_prices(spark, data_dir)
+    )
+
+
+def winter_import_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imported energy at hourly prices, in winter and in the rest of the year."""
+    return market.import_costs(
+        inputs.paired_slots(spark, data_dir),
+        area_zones(spark, data_dir),
+        inputs.latest_prices(spark, data_dir),
+    )
+
+
+def lagged_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether daily self-sufficiency foretells the price up to 14 days later."""
+    return market.lead_correlations(
+        inputs.daily_totals(spark, data_dir),
+        area_zones(spark, data_dir),
+        inputs.daily_prices(spark, data_dir),
+    )
+
+
+def price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, how much of the daily price self-sufficiency and wind explain."""
+    return market.price_regression(
+        inputs.daily_totals(spark, data_dir, inputs.WITH_WIND),
+        area_zones(spark, data_dir),
+        inputs.daily_prices(spark, data_dir),
+    )

@@ -1,0 +1,117 @@
+"""Checks of the raw tables, before any cleaning."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.conventions import AREA_SERIES, FILE_ORDER, METER_STEP, PRICE_STEP, PRICE_ZONE
+from wattloom.functions.clock import micros
+from wattloom.jobs.reports import store_reports
+from wattloom.operators import audit, profile
+from wattloom.operators.distribution import spread_scan
+from wattloom.operators.readings import parse_readings, with_cell_states
+from wattloom.sources.tables import raw_meter_lines, raw_price_lines, read_table
+from wattloom.storage.workspace import output_folder
+
+_LINE = ("area_id", *FILE_ORDER, "series")
+
+_PRICE_REPORT_NAMES = {
+    "null_time": "null_hour",
+    "null_value": "null_price",
+    "duplicate_time": "duplicate_hour",
+    "value_type": "price_type",
+    "value_min": "price_min",
+    "value_max": "price_max",
+    "value_mean": "price_mean",
+    "value_std": "price_std",
+    "negative_count": "negative_price_count",
+    "zero_count": "zero_price_count",
+}
+
+
+def parse_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw meter line as an instant and a number, with the state of both cells."""
+    lines = with_cell_states(parse_readings(spread_scan(raw_meter_lines(spark, data_dir))))
+    return lines.select(*_LINE, "ts_utc", "value", "time_state", "value_state")
+
+
+def strict_time_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Which meter files hold a junk time, and where. With ``strict``, such a file is an error."""
+    report = profile.strict_time_report(raw_meter_lines(spark, data_dir))
+    failed = report.where(~F.col("passed")).orderBy("area_id", "file_name").first() if strict else None
+    if failed:
+        raise ValueError(
+            f"Unreadable time {failed.first_junk_text!r} in {failed.file_name} of area "
+            f"{failed.area_id}, line {failed.first_junk_line}"
+        )
+    return report
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and raw rows per series, including downloads that were empty or never logged."""
+    downloads = read_table(spark, data_dir, "meter_files")
+    return profile.download_summary(raw_meter_lines(spark, data_dir), downloads)
+
+
+def meter_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A profile of every raw meter series. Stored rounded, beside the gaps of each file."""
+    raw = raw_meter_lines(spark, data_dir)
+    report, gaps = profile.quality_report(raw, AREA_SERIES, micros(METER_STEP))
+    report = report.drop("negative_count", "zero_count")
+    store_reports(
+        {"meter_quality": report, "meter_file_gaps": gaps}, output_folder(spark, output_dir)
+    )
+    return report
+
+
+def price_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A profile of every zone's raw prices. Stored rounded, beside the gaps of each file."""
+    raw = raw_price_lines(spark, data_dir)
+    report, gaps = profile.quality_report(raw, PRICE_ZONE, micros(PRICE_STEP))
+    report = report.withColumnsRenamed(_PRICE_REPORT_NAMES)
+    store_reports(
+        {"price_quality": report, "price_file_gaps": gaps}, output_folder(spark, output_dir)
+    )
+    return report
+
+
+def meter_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many quarter-hours each meter file lacks within its own range."""
+    instants = profile.file_instants(raw_meter_lines(spark, data_dir), AREA_SERIES)
+    return profile.file_gaps(instants, AREA_SERIES, micros(METER_STEP))
+
+
+def price_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each price file lacks within its own range."""
+    instants = profile.file_instants(raw_price_lines(spark, data_dir), PRICE_ZONE)
+    return profile.file_gaps(instants, PRICE_ZONE, micros(PRICE_STEP))
+
+
+def missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter-hours that each meter file lacks, and whether another download has them."""
+    return audit.absent_slots(raw_meter_lines(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line whose time recurs in its series, and whether it is the one that is kept."""
+    lines = audit.duplicate_lines(raw_meter_lines(spark, data_dir))
+    return lines.select(*_LINE, "ts_utc", "value", "copies", "is_kept", "is_mismatch")
+
+
+def latest_pull_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instants where file name order keeps another value than the latest download gave."""
+    downloads = read_table(spark, data_dir, "meter_files")
+    return profile.pull_conflicts(raw_meter_lines(spark, data_dir), downloads)
+
+
+def clock_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw coverage of the daylight-saving dates, which have 92 or 100 quarter-hours."""
+    return profile.clock_change_days(raw_meter_lines(spark, data_dir))
+
+
+def approx_distinct_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick estimate of how many raw lines are duplicates, per year and overall."""
+    return profile.estimated_duplicates(raw_meter_lines(spark, data_dir))

@@ -1,0 +1,21 @@
+"""The exact queries stated a second time, in plain DuckDB SQL, to test the Spark plans against.
+
+The statements favour being obviously right over being fast: they build whole grids and use one
+window per series. They expect each input table as a view of its name, and give instants as
+zone-less UTC. In a file, ``$name`` stands for the statement in ``name.sql``, as a subquery.
+"""
+
+from pathlib import Path
+from string import Template
+
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
+def statement(name: str) -> str:
+    """The self-contained SQL for a query."""
+    template = Template(_FILES[name].read_text("utf-8"))
+    return template.substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})

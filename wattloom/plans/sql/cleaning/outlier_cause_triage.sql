@@ -1,0 +1,24 @@
+WITH positive AS (
+    SELECT *, sum((NOT is_outlier)::INTEGER) OVER along AS run,
+        lag(if(is_outlier, NULL, value) IGNORE NULLS) OVER along AS normal_before,
+        lead(if(is_outlier, NULL, value) IGNORE NULLS) OVER along AS normal_after,
+        value = lag(value) OVER along OR value = lead(value) OVER along AS is_repeated
+    FROM $repaired_meter_rows
+    WHERE raw_value > 0
+    WINDOW along AS (PARTITION BY area_id, series ORDER BY ts_utc)
+), flagged AS (
+    SELECT *, count(*) OVER (PARTITION BY area_id, series, run) AS run_length,
+        list_avg([normal_before, normal_after]) AS baseline
+    FROM positive
+    WHERE is_outlier
+)
+SELECT area_id, series, ts_utc, value, baseline, run_length,
+    CASE WHEN count(*) OVER (PARTITION BY area_id, ts_utc, value > upper_fence) > 1
+            THEN 'other_series'
+        WHEN greatest(value / baseline, baseline / value) <= 1.5 THEN 'smooth_crossing'
+        WHEN is_repeated THEN 'stuck_value'
+        WHEN run_length >= 4 THEN 'sustained'
+        ELSE 'isolated_jump' END AS evidence,
+    if(evidence IN ('stuck_value', 'isolated_jump'), 'sensor_error', 'real_event') AS cause
+FROM flagged
+WHERE on_grid

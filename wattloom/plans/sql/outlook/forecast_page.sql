@@ -1,0 +1,13 @@
+WITH replayed AS (
+    SELECT *, quantile_cont(abs(forecast - actual), 0.8)
+        OVER (PARTITION BY area_id, series, horizon) AS reach
+    FROM $forecasts_from_every_date
+)
+SELECT area_id, series, local_date + horizon AS local_date, 'forecast' AS kind, forecast AS mean_7d,
+    forecast - reach AS lower_bound, forecast + reach AS upper_bound
+FROM replayed
+WHERE is_last
+UNION ALL
+SELECT area_id, series, local_date, 'history', r, NULL, NULL
+FROM replayed
+WHERE horizon = 1

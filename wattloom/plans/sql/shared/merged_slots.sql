@@ -1,0 +1,2 @@
+WITH readings AS $upsert_meter_updates
+FROM $grid_stage

@@ -1,0 +1,2 @@
+WITH readings AS $last_meter_lines
+FROM $grid_stage

@@ -1,0 +1,2 @@
+FROM $monthly_balance
+QUALIFY sum(slots) OVER (PARTITION BY area_id, year) = 96 * dayofyear(make_date(year, 12, 31))

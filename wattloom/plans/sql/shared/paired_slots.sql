@@ -1,0 +1,2 @@
+WITH slots AS $meter_slots
+FROM $pair_stage

@@ -1,0 +1,72 @@
+"""The data as it stands after each single stage, for tracing how a clean figure came about."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.conventions import AREA_SERIES, FILE_ORDER, PRICE_STEP
+from wattloom.functions.clock import slots_between
+from wattloom.operators import prices, profile
+from wattloom.operators.cleaning import WITHOUT_FLAGS, clean_slots, repaired_readings
+from wattloom.operators.distribution import join_lookup, spread_scan
+from wattloom.operators.readings import (
+    drop_incomplete,
+    keep_last,
+    parse_readings,
+    parse_readings_strictly,
+)
+from wattloom.plans import inputs
+from wattloom.sources.tables import raw_meter_lines
+from wattloom.storage.workspace import materialize
+
+_INSTANT = (*AREA_SERIES, "ts_utc")
+
+
+def parse_utc_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strictly parsed lines of the meter files that have no junk time; other files are refused."""
+    raw, file = raw_meter_lines(spark, data_dir), ["area_id", "file_name"]
+    accepted = materialize(profile.strict_time_report(raw).where("passed").select(file))
+    lines = join_lookup(spread_scan(raw), accepted, file, spread_by=["line_no"], how="inner")
+    return parse_readings_strictly(lines, ["area_id"]).select(*_INSTANT, "value", *FILE_ORDER)
+
+
+def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning line of every instant, with the file and line that it came from."""
+    lines = parse_readings(spread_scan(raw_meter_lines(spark, data_dir)))
+    return keep_last(lines, _INSTANT, FILE_ORDER, ["value", *FILE_ORDER])
+
+
+def drop_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning lines that have both an instant and a value."""
+    return drop_incomplete(dedup_keep_last(spark, data_dir))
+
+
+def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those readings, unchanged, beside their series' fences and their outlier flag."""
+    return repaired_readings(raw_meter_lines(spark, data_dir)).select(
+        *_INSTANT, F.col("raw_value").alias("value"), "lower_fence", "upper_fence", "is_outlier"
+    )
+
+
+def repair_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those readings before and after zero and negative values are replaced."""
+    return repaired_readings(raw_meter_lines(spark, data_dir)).drop("lower_fence", "upper_fence")
+
+
+def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired readings on their series' grid, with null in the slots that have none."""
+    reading = F.when(F.col("origin") != "filled", F.col("value"))
+    return fill_gaps(spark, data_dir).select(*_INSTANT, reading.alias("value"))
+
+
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled grid, with each slot's origin: measured, repaired or filled."""
+    slots = clean_slots(raw_meter_lines(spark, data_dir), rules=WITHOUT_FLAGS)
+    return slots.select(*_INSTANT, "value", "origin")
+
+
+def monthly_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean prices before any month is excluded, with the hours that show which ones should be."""
+    months = prices.monthly_prices(inputs.latest_prices(spark, data_dir), excluded_months=())
+    start = F.make_date("year", "month", F.lit(1))
+    hours = slots_between(start, F.add_months(start, 1), step=PRICE_STEP)
+    return months.withColumn("hours_in_month", hours)

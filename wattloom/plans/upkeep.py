@@ -1,0 +1,73 @@
+"""Keeping stored tables up to date as files and revised readings come in."""
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.jobs.loading import LoadedFiles
+from wattloom.jobs.warehouse import Warehouse
+from wattloom.operators.revisions import reading_versions
+from wattloom.sources.tables import raw_meter_lines, read_table
+from wattloom.storage.workspace import output_folder, store_table
+
+BACKLOG_END = datetime(2025, 7, 1, tzinfo=timezone.utc)
+
+
+def _warehouse_of_downloads(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    warehouse.build_readings(raw_meter_lines(spark, data_dir))
+    return warehouse
+
+
+def resumable_extract_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    backlog_end: datetime = BACKLOG_END,
+) -> DataFrame:
+    """Load the files pulled before ``backlog_end``, then whatever is new; returns the ledger."""
+    folder = output_folder(spark, output_dir)
+    downloads, raw = read_table(spark, data_dir, "meter_files"), raw_meter_lines(spark, data_dir)
+    for offered in (downloads.where(F.col("pulled_at") < backlog_end), downloads):
+        LoadedFiles(spark, folder).load(offered, raw)
+    return LoadedFiles(spark, folder).ledger.read()
+
+
+def upsert_meter_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The stored latest readings after the feed is merged in, with what it did to each."""
+    warehouse = _warehouse_of_downloads(spark, data_dir, output_dir)
+    warehouse.merge_updates(read_table(spark, data_dir, "meter_updates"))
+    return warehouse.readings.read().drop("published_at")
+
+
+def incremental_clean_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored clean series up to date with the feed; returns the slots that changed."""
+    updates = read_table(spark, data_dir, "meter_updates")
+    warehouse = _warehouse_of_downloads(spark, data_dir, output_dir)
+    warehouse.build_clean()
+    warehouse.merge_updates(updates)
+    return warehouse.refresh_clean(updates)
+
+
+def restate_monthly_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restate stored monthly self-sufficiency after the feed; returns old beside new."""
+    updates = read_table(spark, data_dir, "meter_updates")
+    warehouse = _warehouse_of_downloads(spark, data_dir, output_dir)
+    warehouse.build_monthly()
+    warehouse.merge_updates(updates)
+    return warehouse.restate_monthly(updates)
+
+
+def reading_revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every version of every fed reading with its period of validity, stored as a table."""
+    history = reading_versions(read_table(spark, data_dir, "meter_updates"))
+    return store_table(history, output_folder(spark, output_dir), "reading_history")
