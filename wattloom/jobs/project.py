@@ -14,7 +14,14 @@ from wattloom.analytics.balance import (
     slot_totals,
 )
 from wattloom.analytics.overview import mean_rates
-from wattloom.conventions import FOLDER_SERIES, METER_STEP, PRICE, PRICE_STEP, SPILL_OVER_MONTHS
+from wattloom.conventions import (
+    FOLDER_SERIES,
+    LOCAL_ZONE,
+    METER_STEP,
+    PRICE,
+    PRICE_STEP,
+    SPILL_OVER_MONTHS,
+)
 from wattloom.functions.clock import micros, year_and_month
 from wattloom.functions.measures import named
 from wattloom.jobs.concurrency import map_concurrently
@@ -27,6 +34,7 @@ from wattloom.operators.readings import parse_readings
 from wattloom.sources.clean_files import CleanFiles
 from wattloom.sources.raw_files import RawFiles, may_match, scan_lines
 from wattloom.sources.specs import DEFAULT_SPECS, DatasetSpec
+from wattloom.sources.tables import store_raw_lines
 from wattloom.storage.folders import Folder, Journal
 from wattloom.storage.workspace import materialize, store_table
 
@@ -81,6 +89,25 @@ class Project:
         )
         return store_table(rows, self._output_dir, "typed_readings")
 
+    def import_tables(self) -> DataFrame:
+        """Store the raw folders as input tables for the named queries; return the area register.
+
+        Each folder becomes an area with a price zone of its own. Its id is its name if that is a
+        plain number, and otherwise a hash of the name.
+        """
+        name, number = F.col("folder_id"), F.col("folder_id").try_cast("long")
+        folder_number = F.when(number.cast("string") == name, number).otherwise(F.xxhash64(name))
+        raw = materialize(self._read_raw(self._specs)).withColumns(
+            {"area_id": folder_number, "zone_id": folder_number}
+        )
+        is_price = F.col("series") == PRICE
+        store_raw_lines(raw.where(~is_price), self._output_dir, "meter_readings")
+        store_raw_lines(raw.where(is_price), self._output_dir, "price_readings")
+        areas = raw.select(
+            "area_id", name.alias("area_name"), "zone_id", F.lit(LOCAL_ZONE).alias("time_zone")
+        )
+        return store_table(areas.distinct(), self._output_dir, "grid_areas.parquet")
+
     def check_quality(self) -> DataFrame:
         """Profile every dataset and check every file for gaps. Stores both reports."""
         return self._write_quality(materialize(self._read_raw(self._specs)))

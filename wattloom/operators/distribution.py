@@ -42,6 +42,17 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(_SALT, *twins.values())
 
 
+def fixed_task_count(rows: DataFrame) -> int:
+    """A partition count for rows that will expand after a shuffle.
+
+    Adaptive execution would merge their partitions by the size before the expansion.
+    """
+    settings = _sql_settings(rows)
+    by_size = _estimated_bytes(rows) // settings.filesOpenCostInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(by_size, settings.numShufflePartitions()))
+
+
 def spread_scan(raw: DataFrame) -> DataFrame:
     """Share out the lines of a table that is too small to give every core a file split.
 

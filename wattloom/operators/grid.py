@@ -20,6 +20,7 @@ from wattloom.functions.clock import (
     time_block,
 )
 from wattloom.functions.measures import interpolate
+from wattloom.operators.distribution import fixed_task_count
 from wattloom.operators.layout import SeriesLayout
 
 
@@ -60,7 +61,9 @@ def expand_spans(spans: DataFrame, cluster_by: Sequence[str], step: timedelta) -
     """
     last_offset = F.col("slots") - 1
     blocks = F.sequence(time_block("ts_utc"), time_block(add_steps("ts_utc", last_offset, step)))
-    pieces = spans.withColumn("time_block", F.explode(blocks)).repartition(*cluster_by, "time_block")
+    pieces = spans.withColumn("time_block", F.explode(blocks)).repartition(
+        fixed_task_count(spans), *cluster_by, "time_block"
+    )
 
     def last_offset_before(block: Column) -> Column:
         return floor_div(block * micros(TIME_BLOCK) - F.unix_micros("ts_utc") - 1, micros(step))

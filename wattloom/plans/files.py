@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.jobs.project import Project
+from wattloom.plans.dashboard import publish_dashboard_tables
 from wattloom.sources.raw_files import write_raw_files
 from wattloom.sources.specs import specs_from_table
 from wattloom.sources.tables import read_table
@@ -60,6 +61,15 @@ def dashboard_from_clean_files(
     return _with_numeric_ids(project.monthly_dashboard())
 
 
+def dashboard_from_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import the raw CSV folders as areas and publish their ten dashboard datasets."""
+    imported = scratch_folder(spark)
+    _restored_project(spark, data_dir, imported).import_tables()
+    return publish_dashboard_tables(spark, imported, output_dir)
+
+
 def refresh_all_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.readings import require_columns
+from wattloom.storage.workspace import store_table
 
 TABLE_COLUMNS = {
     "meter_readings": {
@@ -51,6 +52,11 @@ TABLE_COLUMNS = {
     },
 }
 
+_CELL_COLUMNS = {
+    "meter_readings": {"start_time": "time_text", "reading": "value_text"},
+    "price_readings": {"start_hour": "time_text", "price": "value_text"},
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns and types. Fails if a column is absent."""
@@ -61,13 +67,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_meter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = {"start_time": "time_text", "reading": "value_text"}
-    return read_table(spark, data_dir, "meter_readings").withColumnsRenamed(cells)
+    lines = read_table(spark, data_dir, "meter_readings")
+    return lines.withColumnsRenamed(_CELL_COLUMNS["meter_readings"])
 
 
 def raw_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = {"start_hour": "time_text", "price": "value_text"}
-    return read_table(spark, data_dir, "price_readings").withColumnsRenamed(cells)
+    lines = read_table(spark, data_dir, "price_readings")
+    return lines.withColumnsRenamed(_CELL_COLUMNS["price_readings"])
+
+
+def store_raw_lines(raw: DataFrame, data_dir: str, name: str) -> None:
+    """Store raw rows as ``meter_readings`` or ``price_readings``."""
+    cells = {cell: column for column, cell in _CELL_COLUMNS[name].items()}
+    rows = raw.withColumnsRenamed(cells).select(*TABLE_COLUMNS[name])
+    store_table(rows, data_dir, f"{name}.parquet")
 
 
 def area_zones(spark: SparkSession, data_dir: str) -> DataFrame:
