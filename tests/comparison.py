@@ -21,8 +21,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _canonical(table: pa.Table) -> pa.Table:
+def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     """Zone-less UTC instants, nullable columns, and rows sorted by their exact columns first."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [
         pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type)
         for f in table.schema
@@ -31,25 +32,28 @@ def _canonical(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(fields)).sort_by([(f.name, "ascending") for f in by_exactness])
 
 
-def to_frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
-    return _canonical(rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    return _canonical(rows).to_pandas()
+
+
+def sql_result(name: str, data_dir: str) -> pd.DataFrame:
+    return run_sql(statement(name), data_dir).to_pandas()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order, with doubles equal up to rounding error."""
-    left, right = [
-        _canonical(rows.toArrow() if isinstance(rows, DataFrame) else rows)
-        for rows in (actual, expected)
-    ]
-    assert left.schema == right.schema
-    assert [column.null_count for column in left] == [column.null_count for column in right]
-    for name in left.column_names:
-        if not left[name].equals(right[name]):
-            ours, theirs = left[name].to_pandas().rename(name), right[name].to_pandas().rename(name)
-            is_close = pa.types.is_floating(left[name].type) and len(ours) == len(theirs)
-            if not (is_close and np.allclose(ours, theirs, rtol=1e-9, atol=1e-7, equal_nan=True)):
-                pd.testing.assert_series_equal(ours, theirs, check_exact=True)
+    left, right = _canonical(actual), _canonical(expected)
+    assert left.schema == right.schema, f"{left.schema}\ndiffers from\n{right.schema}"
+    assert left.num_rows == right.num_rows, f"{left.num_rows} rows instead of {right.num_rows}"
+    for name, ours, theirs in zip(left.column_names, left.columns, right.columns, strict=True):
+        assert ours.is_null().equals(theirs.is_null()), f"{name} is null in other rows"
+        if pa.types.is_floating(ours.type):
+            np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-7, err_msg=name)
+        elif not ours.equals(theirs):
+            np.testing.assert_array_equal(ours.drop_null(), theirs.drop_null(), err_msg=name)
 
 
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_rows(actual, run_sql(statement(name), data_dir))
+    expected = run_sql(statement(name), data_dir)
+    assert expected.num_rows, f"The input gives {name} nothing to do"
+    assert_same_rows(actual, expected)
