@@ -18,25 +18,22 @@ _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 def parse_instant(cell: Column) -> Column:
     """The instant an ISO 8601 cell names, or null. Text without an offset is UTC.
 
-    The fields are added up directly: a cast would accept bare clock times, refuse an offset
-    without seconds and read zone-less text in the session's time zone.
+    A cast alone would accept bare clock times, refuse a zone without seconds and read zone-less
+    text in the session's time zone. So the shape is checked first, and text that the cast cannot
+    be trusted with is completed, read as UTC and then moved by its offset.
     """
     text = F.trim(cell)
-    length = F.length(text)
-
-    def two_digits(position: int) -> Column:
-        return F.substring(text, position, 2).try_cast("long")
-
-    sign = F.substring(text, -6, 1)
-    zone_length = F.when(text.endswith("Z"), 1).when(sign.isin("+", "-"), 6).otherwise(0)
-    offset = two_digits(-5) * 60 + two_digits(-2)
-    offset_minutes = F.when(zone_length < 6, 0).when(sign == "+", offset).otherwise(-offset)
-    seconds = F.substring(text, 18, length - zone_length - 17).try_cast("double")
-    second_micros = F.when(F.substring(text, 17, 1) == ":", F.rint(seconds * 1e6)).otherwise(0)
-    minutes = two_digits(12) * 60 + two_digits(15) - offset_minutes
-    clock = F.when(length > 10, minutes * 60_000_000 + second_micros.cast("long")).otherwise(0)
-    midnight = F.unix_date(F.substring(text, 1, 10).try_cast("date")) * 86_400_000_000
-    return F.when(text.rlike(_ISO_INSTANT), F.timestamp_micros(midnight + clock))
+    length = F.octet_length(text)
+    has_offset = (length > 16) & F.substring(text, -6, 1).isin("+", "-")
+    as_written = F.when(text.endswith("Z") | has_offset, text.try_cast("timestamp"))
+
+    clock = F.when(has_offset, F.left(text, length - 6)).otherwise(F.substring_index(text, "Z", 1))
+    padded = F.rpad(F.rpad(clock, 16, "T00:00"), 19, ":00")
+    complete = F.when(F.substring(text, 17, 1) == ":", clock).otherwise(padded)
+    as_if_utc = F.unix_micros(F.concat(complete, F.lit("Z")).try_cast("timestamp"))
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute").cast("long") * 60_000_000
+    moved = F.timestamp_micros(as_if_utc - F.when(has_offset, offset).otherwise(0))
+    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(as_written, moved))
 
 
 def parse_number(cell: Column) -> Column:

@@ -1,8 +1,8 @@
 """The file workflow: from folders of raw downloads to reports and clean CSV datasets."""
 
-import functools
 import logging
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from wattloom.analytics.balance import (
     slot_totals,
 )
 from wattloom.analytics.overview import mean_rates
+from wattloom.concurrency import run_concurrently
 from wattloom.conventions import (
     FOLDER_SERIES,
     LOCAL_ZONE,
@@ -24,7 +25,6 @@ from wattloom.conventions import (
 )
 from wattloom.functions.clock import micros, year_and_month
 from wattloom.functions.measures import named
-from wattloom.jobs.concurrency import map_concurrently
 from wattloom.jobs.reports import store_reports
 from wattloom.operators.audit import cleaning_counters
 from wattloom.operators.cleaning import clean_slots
@@ -125,7 +125,9 @@ class Project:
     def clean(self) -> None:
         """Run both cleaners on one reading of the raw files."""
         raw = materialize(self._read_raw(self._specs))
-        map_concurrently(self._spark, lambda write: write(raw), [self._write_meters, self._write_prices])
+        run_concurrently(
+            self._spark, partial(self._write_meters, raw), partial(self._write_prices, raw)
+        )
 
     def _write_quality(self, raw: DataFrame) -> DataFrame:
         is_price = F.col("series") == PRICE
@@ -144,10 +146,10 @@ class Project:
 
         def write_datasets() -> None:
             slots = materialize(clean_slots(lines, FOLDER_SERIES).drop("time_block", "origin"))
-            write = functools.partial(self._clean.write_meter_series, slots)
-            map_concurrently(self._spark, write, self._meter_specs)
+            write = partial(self._clean.write_meter_series, slots)
+            run_concurrently(self._spark, *[partial(write, spec) for spec in self._meter_specs])
 
-        map_concurrently(self._spark, lambda write: write(), [write_datasets, write_report])
+        run_concurrently(self._spark, write_datasets, write_report)
 
     def _write_prices(self, raw: DataFrame) -> None:
         prices = latest_prices(raw.where(F.col("series") == PRICE), ["folder_id"])

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.analytics import balance, forecast, market, overview, trends
+from wattloom.concurrency import run_concurrently
 from wattloom.functions.measures import named
-from wattloom.jobs.concurrency import map_concurrently
-from wattloom.storage.workspace import materialize, store_table
+from wattloom.storage.workspace import materialize, materialize_all, store_table
 
 
 def publish_dashboard(
@@ -23,7 +23,9 @@ def publish_dashboard(
 
     The paired slots are computed once, so all pages show the same cleaned data.
     """
-    slots = materialize(paired.select("area_id", "ts_utc", *balance.SUPPLY_AND_DEMAND))
+    slots, monthly_prices = materialize_all(
+        paired.select("area_id", "ts_utc", *balance.SUPPLY_AND_DEMAND), monthly_prices
+    )
     daily = materialize(balance.daily_totals(slots)).repartition("area_id")
     monthly = balance.monthly_totals(daily)
     rolling = overview.rolling_means(daily)
@@ -40,8 +42,7 @@ def publish_dashboard(
         ("forecast", "forecast_14d", forecast.seasonal_forecast(rolling)),
     ]
 
-    def publish(dataset: tuple[str, str, DataFrame]) -> DataFrame:
-        page, name, rows = dataset
+    def publish(page: str, name: str, rows: DataFrame) -> DataFrame:
         return store_table(rows, output_dir, name).agg(
             *named(
                 dataset=F.lit(name),
@@ -51,5 +52,5 @@ def publish_dashboard(
             )
         )
 
-    summaries = map_concurrently(paired.sparkSession, publish, datasets)
-    return functools.reduce(DataFrame.unionByName, summaries)
+    writes = [functools.partial(publish, *dataset) for dataset in datasets]
+    return functools.reduce(DataFrame.unionByName, run_concurrently(paired.sparkSession, *writes))

@@ -1,11 +1,12 @@
 """Stored reports. People read these, so their statistics are rounded; data never is."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.jobs.concurrency import map_concurrently
+from wattloom.concurrency import run_concurrently
 from wattloom.storage.workspace import store_table
 
 
@@ -17,7 +18,8 @@ def round_statistics(report: DataFrame, decimals: int = 2) -> DataFrame:
 
 def store_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
     """Store each report, rounded, as the table of its name."""
-    spark = next(iter(reports.values())).sparkSession
-    map_concurrently(
-        spark, lambda name: store_table(round_statistics(reports[name]), folder, name), reports
-    )
+    writes = [
+        partial(store_table, round_statistics(report), folder, name)
+        for name, report in reports.items()
+    ]
+    run_concurrently(next(iter(reports.values())).sparkSession, *writes)

@@ -19,7 +19,7 @@ from wattloom.functions.measures import named
 from wattloom.operators.distribution import join_lookup, spread_scan
 from wattloom.operators.grid import grid_length
 from wattloom.operators.readings import drop_untimed, parse_readings, with_cell_states
-from wattloom.storage.workspace import materialize
+from wattloom.storage.workspace import materialize, materialize_all
 
 _SLOTS_IN_ORDINARY_DAY = 96
 
@@ -112,8 +112,10 @@ def value_profile(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quality_report(raw: DataFrame, keys: Sequence[str], step_micros: Column | int) -> QualityReport:
     """Profile every series over all its raw lines, repeats included. Each cell is parsed once."""
     keys = list(keys)
-    instants = materialize(file_instants(raw, keys))
-    gaps = materialize(file_gaps(instants, keys, step_micros))
+    instants, values = materialize_all(file_instants(raw, keys), value_profile(raw, keys))
+    gaps, times = materialize_all(
+        file_gaps(instants, keys, step_micros), time_profile(instants, keys)
+    )
     gap_totals = gaps.groupBy(keys).agg(
         *named(
             files=F.count("*"),
@@ -121,12 +123,10 @@ def quality_report(raw: DataFrame, keys: Sequence[str], step_micros: Column | in
             missing_intervals=F.sum("missing_intervals"),
         )
     )
-    values = value_profile(raw, keys)
     counts = ["files", "row_count", "null_time", "null_value", "duplicate_time"]
     statistics = [column for column in values.columns if column not in keys + counts]
     report = (
-        time_profile(instants, keys)
-        .join(values, keys)
+        times.join(values, keys)
         .join(gap_totals, keys)
         .select(*keys, *counts, *statistics, "expected_rows", "missing_intervals")
     )

@@ -1,8 +1,9 @@
 """From raw lines and feed messages to one typed reading per instant."""
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, FILE_ORDER, MESSAGE_ORDER
@@ -21,13 +22,18 @@ def require_columns(rows: DataFrame, required: Sequence[str], what: str) -> None
         raise ValueError(f"Required columns are absent from {what}: {', '.join(absent)}")
 
 
-def parse_readings(raw: DataFrame) -> DataFrame:
-    """Add ``ts_utc`` and ``value``, each null where its cell cannot be read."""
-    require_columns(raw, ["time_text", "value_text"], "the raw readings")
+@functools.cache
+def _typed_columns() -> tuple[Column, Column]:
     # The one-element explode keeps later filters on the instant from being pushed below this
     # step, where they would parse every cell a second time.
     instant = F.explode(F.array(parse_instant(F.col("time_text"))))
-    return raw.select("*", instant.alias("ts_utc"), parse_number(F.col("value_text")).alias("value"))
+    return instant.alias("ts_utc"), parse_number(F.col("value_text")).alias("value")
+
+
+def parse_readings(raw: DataFrame) -> DataFrame:
+    """Add ``ts_utc`` and ``value``, each null where its cell cannot be read."""
+    require_columns(raw, ["time_text", "value_text"], "the raw readings")
+    return raw.select("*", *_typed_columns())
 
 
 def parse_readings_strictly(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
