@@ -2,8 +2,6 @@
 
 from datetime import date, timedelta
 
-import pytest
-
 from tests.builders import QUARTER, column, frame, lines, raw, records, utc
 from wattloom.analytics import balance, forecast, market, overview, trends
 from wattloom.operators.cleaning import clean_slots

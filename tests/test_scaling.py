@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import NEW_YEAR, column, frame, lines, raw, records
+from tests.builders import NEW_YEAR, column, frame, lines, raw
 from wattloom.conventions import AREA_SERIES
 from wattloom.operators.distribution import join_lookup
 from wattloom.operators.layout import SlicedSeries, WholeSeries, per_series
