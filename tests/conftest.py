@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from wattloom.operators.distribution import MAX_BROADCAST_ROWS_SETTING
 from wattloom.operators.layout import MAX_SERIES_ROWS_SETTING
 from wattloom.session import build_session
 
@@ -29,6 +30,7 @@ def cramped_spark(spark):
     """A session in which tiny series count as oversized and nothing may be broadcast."""
     session = spark.newSession()
     session.conf.set(MAX_SERIES_ROWS_SETTING, "60")
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

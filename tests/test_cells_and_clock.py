@@ -1,6 +1,8 @@
 """Reading cells, and local calendars. The corrupted cells are made up for these tests."""
 
-from datetime import date, datetime
+import itertools
+import re
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -31,6 +33,27 @@ def test_every_iso_spelling_gives_its_instant(spark):
     assert evaluate(spark, "string", expected, cells.parse_instant) == expected
 
 
+def instant_by_the_book(cell: str) -> datetime | None:
+    text = cell.strip(" ")
+    shape = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?(Z|[+-]\d\d:[0-5]\d)?)?"
+    try:
+        found = datetime.fromisoformat(text) if re.fullmatch(shape, text, re.ASCII) else None
+    except ValueError:
+        return None
+    return found and found.replace(tzinfo=found.tzinfo or UTC)
+
+
+def test_no_damage_to_two_characters_gets_past_the_parser(spark):
+    damaged = set()
+    for sound in ("2000-02-28T19:59:59Z", "2024-12-30 10:10:10", "2024-01-01T00:15+02:00"):
+        for first, second in itertools.combinations(range(len(sound)), 2):
+            for one, other in itertools.product(["", *"03 \tT:-+.NZ"], repeat=2):
+                parts = sound[:first], one, sound[first + 1 : second], other, sound[second + 1 :]
+                damaged.add("".join(parts))
+    found = evaluate(spark, "string", damaged, cells.parse_instant)
+    assert {cell for cell in damaged if found[cell] != instant_by_the_book(cell)} == set()
+
+
 def test_only_finite_decimals_are_numbers(spark):
     expected = {"12": 12, " -1.5 ": -1.5, "+.5": 0.5, "7.": 7, "8.5E+02": 850, "1e-2": 0.01}
     expected |= dict.fromkeys([*BAD_VALUES, "1\n", "١٢"])

@@ -1,9 +1,12 @@
 """The definitions of the dashboard measures, on cases worked by hand."""
 
+import random
 from datetime import date, timedelta
 
 from tests.builders import QUARTER, column, frame, lines, raw, records, utc
+from tests.comparison import assert_same_rows
 from wattloom.analytics import balance, forecast, market, overview, trends
+from wattloom.functions.clock import local_date
 from wattloom.operators.cleaning import clean_slots
 
 DAILY = "area_id bigint, local_date date, slots bigint, total_consumption double, total_production double"
@@ -22,11 +25,27 @@ def test_self_sufficiency_is_a_ratio_of_sums(spark):
 def test_the_autumn_clock_change_day_pairs_100_slots(spark):
     start = utc("2025-10-25T21:00")
     ends = [(start, 1), (start + 99 * QUARTER, 1)]
-    slots = clean_slots(raw(spark, lines(ends) + lines(ends, series="production", file="b.csv")))
-    totals = balance.daily_totals(balance.side_by_side(slots))
+    rows = raw(spark, lines(ends) + lines(ends, series="production", file="b.csv"))
+    assert balance.side_by_side(clean_slots(rows)).count() == 100
+    totals = balance.daily_totals(rows)
     assert totals.select("local_date", "slots").collect() == [(date(2025, 10, 26), 100)]
 
 
+def test_daily_totals_equal_the_sums_of_the_paired_slots(spark):
+    """Series start and end apart, some out of step, around usual and unusual clock changes."""
+    rng, rows = random.Random(4), []
+    eras = ["2025-10-25", "2025-03-29", "1921-04-30", "1942-04-02", "1942-10-03", "1969-12-31"]
+    for area, era in enumerate(eras * 10):
+        for series in rng.sample(balance.SUPPLY_AND_DEMAND, rng.choice([1, 2, 2, 2, 2])):
+            start = utc(era) + rng.choice([0, 0, 0, 0, 5]) * timedelta(minutes=1)
+            numbers = rng.sample(range(-100, 300), rng.randint(1, 9))
+            cells = [(start + n * QUARTER, rng.randint(-10, 99)) for n in numbers]
+            rows += lines(cells, area, series, f"{series}.csv")
+    paired = balance.side_by_side(clean_slots(raw(spark, rows)))
+    days = paired.groupBy("area_id", local_date("ts_utc").alias("local_date"))
+    assert_same_rows(balance.daily_totals(raw(spark, rows)), days.agg(*balance.slot_totals()))
+
+
 def test_a_rolling_week_spans_dates_not_rows(spark):
     days = daily(spark, {date(2024, 1, day): (mean, 1) for day, mean in [(1, 1), (7, 3), (8, 5)]})
     assert column(overview.rolling_means(days), "consumption_7d", "local_date") == [1, 2, 4]

@@ -93,11 +93,10 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, cramped_spark, c
 @pytest.mark.parametrize(
     "name", ["rolling_surplus", "largest_swings", "forecast_backtest", "seasonal_median_polish"]
 )
-def test_measures_share_one_scan_and_four_shuffles(spark, sample_dir, capsys, name):
-    """Two shuffles carry readings (by series, by time block) and two carry daily totals."""
+def test_measures_share_one_scan_and_one_shuffle(spark, sample_dir, capsys, name):
     plan = physical_plan(QUERIES[name](spark, sample_dir), capsys)
     assert plan.count("FileScan") == 1
-    assert plan.count("Exchange hashpartitioning") == 4
+    assert plan.count("Exchange hashpartitioning") == 1
     assert "In(series, [consumption,production])" in plan
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 

@@ -1,5 +1,6 @@
 """Stored tables and the shared folder."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from wattloom.jobs.reports import round_statistics
 from wattloom.storage.folders import Journal
-from wattloom.storage.versioned import VersionedTable
+from wattloom.storage.keyed import KeyedTable, matching
 from wattloom.storage.workspace import SHARED_FOLDER_SETTING, shared_folder, store_table
 
 SCHEMA = "id int, label string"
@@ -17,24 +18,56 @@ SCHEMA = "id int, label string"
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, F.col("id") % 3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.replace(frame(spark, SCHEMA, [(0, "a"), (1, "b"), (2, "c")]))
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, stored):
-    before, untouched_files = stored.read(), stored.read({0}).inputFiles()
-    changes = frame(spark, SCHEMA, [(1, None), (4, "new")])
-    stored.upsert(changes, ["id"], deletions=frame(spark, "id int", [(2,)]))
+def test_an_upsert_writes_only_the_changed_rows(spark, stored):
+    before = stored.read()
+    changes = frame(spark, SCHEMA, [(1, None), (4, "new"), (2, None)])
+    stored.upsert(changes, delete_where=F.col("id") == 2)
     assert sorted(stored.read().collect()) == [(0, "a"), (1, None), (4, "new")]
-    assert stored.read({0}).inputFiles() == untouched_files
     assert sorted(before.collect()) == [(0, "a"), (1, "b"), (2, "c")]
+    added = set(stored.read().inputFiles()) - set(before.inputFiles())
+    assert spark.read.parquet(*added).count() == 3
 
 
-def test_a_failed_write_leaves_the_old_table_whole(stored):
+def test_a_rewrite_keeps_to_its_scope(spark, stored):
+    scope = matching(frame(spark, "is_even boolean", [(True,)]), is_even=F.col("id") % 2 == 0)
+    stored.rewrite(frame(spark, SCHEMA, [(0, "a"), (6, None)]), scope)
+    assert sorted(stored.read().collect()) == [(0, "a"), (1, "b"), (6, None)]
+
+
+def test_many_changes_are_merged_and_compacted_without_changing_the_table(spark, stored):
+    rng, expected = random.Random(2), {0: "a", 1: "b", 2: "c"}
+    for number in range(17):
+        changes = {key: rng.choice([None, str(number)]) for key in rng.sample(range(30), 4)}
+        stored.upsert(frame(spark, SCHEMA, changes.items()), delete_where=F.isnull("label"))
+        expected = {key: label for key, label in (expected | changes).items() if label}
+
+    def folders() -> set[str]:
+        return {path.rpartition("/")[0] for path in stored.read().inputFiles()}
+
+    assert (dict(stored.read().collect()), len(folders())) == (expected, 4)
+    stored.compact()
+    assert (dict(stored.read().collect()), len(folders())) == (expected, 1)
+
+
+def test_with_an_order_a_late_but_older_row_loses(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], order=["label"])
+    assert table.read().isEmpty()
+    table.upsert(frame(spark, SCHEMA, [(1, "m"), (1, "k"), (2, "m")]))
+    table.compact()
+    table.upsert(frame(spark, SCHEMA, [(1, "a"), (2, "z")]))
+    assert sorted(table.read().collect()) == [(1, "m"), (2, "z")]
+
+
+@pytest.mark.parametrize("write", [KeyedTable.replace, KeyedTable.upsert])
+def test_a_failed_write_leaves_the_old_table_whole(stored, write):
     label = F.when(F.col("id") == 2, F.raise_error("lost")).otherwise("changed")
     with pytest.raises(PySparkException):
-        stored.replace(stored.read().withColumn("label", label))
+        write(stored, stored.read().withColumn("label", label))
     assert stored.version == 1
     assert sorted(stored.read().collect()) == [(0, "a"), (1, "b"), (2, "c")]
 

@@ -3,12 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import QUARTER, column, records, table, utc
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
 from wattloom.sources.tables import raw_meter_lines, read_table
-from wattloom.storage.versioned import VersionedTable
+from wattloom.storage.keyed import KeyedTable
 from wattloom.streaming import feed, monitors
 from wattloom.streaming.replay import replay_rows
 
@@ -62,6 +63,32 @@ def test_a_pair_forms_across_batches_and_can_be_withdrawn(spark, tmp_path):
     assert pairs.read().isEmpty()
 
 
+def test_a_day_that_loses_its_last_reading_leaves_the_week(spark, tmp_path):
+    week = feed.RollingWeek(spark, str(tmp_path))
+    week.merge(messages(spark, (1, JANUARY, 10.0), (2, utc("2025-02-06T12:00"), 30.0)))
+    week.merge(messages(spark, (3, JANUARY, 0.0)))
+    means = week.read().select("local_date", "mean_7d", "days_in_window")
+    assert means.collect() == [(date(2025, 2, 6), 30, 1)]
+
+
+@pytest.mark.parametrize(
+    ("live_table", "name"),
+    [
+        (feed.RollingWeek, "stream_rolling_week"),
+        (feed.OpenGaps, "stream_gap_alerts"),
+        (feed.FilledGrid, "stream_gap_fill"),
+    ],
+)
+def test_batches_that_touch_separate_periods_join_up(spark, awkward_dir, tmp_path, live_table, name):
+    updates = read_table(spark, awkward_dir, "meter_updates")
+    live = live_table(spark, str(tmp_path))
+    start = F.col("start_utc")
+    early, late = start < utc("2024-09-01T05:00"), start >= utc("2025-10-26T05:00")
+    for period in (late, early, F.lit(False), ~early & ~late):
+        live.merge(updates.where(period))
+    assert_matches_sql(live.read(), name, awkward_dir)
+
+
 def test_a_stream_that_dies_within_a_batch_resumes(spark, awkward_dir, tmp_path):
     updates, order = read_table(spark, awkward_dir, "meter_updates"), ["reading"]
     with stopped_at(feed.BalancePairs, "_refresh"):
@@ -71,14 +98,14 @@ def test_a_stream_that_dies_within_a_batch_resumes(spark, awkward_dir, tmp_path)
 
 
 def test_counters_stored_just_before_a_stop_are_not_doubled(spark, awkward_dir, tmp_path, monkeypatch):
-    rows, upsert = raw_meter_lines(spark, awkward_dir), VersionedTable.upsert
+    rows, upsert = raw_meter_lines(spark, awkward_dir), KeyedTable.upsert
 
     def store_then_stop(*arguments):
         upsert(*arguments)
         raise RuntimeError("simulated stop")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(VersionedTable, "upsert", store_then_stop)
+        patch.setattr(KeyedTable, "upsert", store_then_stop)
         replay_rows(rows, ["line_no"], monitors.QualityCounters(spark, str(tmp_path)))
     resumed = replay_rows(rows, ["line_no"], monitors.QualityCounters(spark, str(tmp_path)))
     assert_matches_sql(resumed, "stream_quality_counters", awkward_dir)

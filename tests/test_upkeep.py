@@ -12,6 +12,7 @@ from wattloom.jobs.warehouse import Warehouse
 from wattloom.plans import cleaning, dashboard, quality
 from wattloom.plans.sql import statement
 from wattloom.sources.tables import raw_meter_lines, read_table
+from wattloom.storage.keyed import KeyedTable
 
 
 def test_a_stop_between_lines_and_ledger_loses_and_doubles_nothing(spark, tmp_path):
@@ -22,13 +23,14 @@ def test_a_stop_between_lines_and_ledger_loses_and_doubles_nothing(spark, tmp_pa
 
     store = LoadedFiles(spark, str(tmp_path))
     store.load(offered("a"), rows)
-    with stopped_at(store.ledger, "replace"):
+    with stopped_at(KeyedTable, "upsert"):
         store.load(offered("ab"), rows)
+    assert column(store.lines(), "file_name") == ["a", "a"]
 
     restarted = LoadedFiles(spark, str(tmp_path))
     restarted.load(offered("abz"), rows)
-    assert column(restarted.lines.read(), "file_name", "file_name") == ["a", "a", "b", "b"]
-    ledger = restarted.ledger.read().select("file_name", "load_run", "rows_loaded")
+    assert column(restarted.lines(), "file_name", "file_name") == ["a", "a", "b", "b"]
+    ledger = restarted.ledger().select("file_name", "load_run", "rows_loaded")
     assert sorted(ledger.collect()) == [("a", 1, 2), ("b", 2, 2), ("z", 2, 0)]
 
 
@@ -51,7 +53,7 @@ def test_incremental_upkeep_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
     warehouse.build_clean()
     warehouse.build_monthly()
     warehouse.merge_updates(updates)
-    with stopped_at(warehouse.clean, "replace"):
+    with stopped_at(warehouse.clean, "upsert"):
         warehouse.refresh_clean(updates)
 
     changes = warehouse.refresh_clean(updates).select("change_type").distinct()
@@ -66,6 +68,7 @@ def test_incremental_upkeep_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
         "area_id", "year", "month", "new_slots AS slots", "new_pct AS self_sufficiency_pct"
     )
     assert set(column(warehouse.restate_monthly(updates), "status")) == {"same"}
+    warehouse.compact()
     assert_same_rows(warehouse.monthly.read(), current)
 
 

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from wattloom.conventions import CONSUMPTION, METER_STEP, PRODUCTION, SLOT_HOURS
 from wattloom.functions.clock import local_date, local_hour, wall_clock, year_and_month
 from wattloom.functions.measures import NEGLIGIBLE, in_millionths, named, percent
+from wattloom.operators.cleaning import overlapping_pieces
 from wattloom.operators.distribution import join_lookup
+from wattloom.operators.layout import Prepare
+from wattloom.operators.readings import latest_readings
 from wattloom.operators.runs import consecutive_runs
 
 SUPPLY_AND_DEMAND = (CONSUMPTION, PRODUCTION)
@@ -94,14 +97,22 @@ def self_sufficiency() -> Column:
     return share_of_demand(PRODUCTION)
 
 
-def daily_totals(paired: DataFrame, series: Sequence[str] = SUPPLY_AND_DEMAND) -> DataFrame:
-    """Totals per area and local date.
+def daily_totals(
+    rows: DataFrame, series: Sequence[str] = SUPPLY_AND_DEMAND, prepare: Prepare = latest_readings
+) -> DataFrame:
+    """Clean the series, and total their paired slots per area and local date.
 
-    The calendar bounds an area's days however many readings it has, so they are gathered by area
-    once, and the windows and aggregates that follow need no further shuffle.
+    This gives what summing ``side_by_side`` would, but no slot is generated or matched. An area of
+    ordinary size is shuffled once, and stays where it is for the measures that follow.
     """
-    days = paired.groupBy("area_id", local_date("ts_utc").alias("local_date"))
-    return days.agg(*slot_totals(series)).repartition("area_id")
+
+    def sum_for(name: str, column: str) -> Column:
+        return F.sum(F.when(F.col("series") == name, F.col(column)))
+
+    pieces = overlapping_pieces(rows.where(F.col("series").isin(*series)), prepare=prepare)
+    totals = {f"total_{name}": sum_for(name, "total") for name in series}
+    days = pieces.groupBy("area_id", "local_date")
+    return days.agg(*named(slots=sum_for(series[0], "slots"), **totals)).dropna()
 
 
 def monthly_totals(daily: DataFrame) -> DataFrame:
@@ -110,12 +121,10 @@ def monthly_totals(daily: DataFrame) -> DataFrame:
     return months.withColumn("self_sufficiency_pct", self_sufficiency())
 
 
-def hour_of_day_profile(paired: DataFrame) -> DataFrame:
-    """Mean consumption and production by local hour, all dates together."""
-    return paired.groupBy("area_id", local_hour("ts_utc").alias("hour")).agg(
-        F.count("*").alias("slots"),
-        *[F.avg(name).alias(f"avg_{name}") for name in SUPPLY_AND_DEMAND],
-    )
+def hourly_totals(paired: DataFrame, by_date: bool = False) -> DataFrame:
+    """Totals per area and local hour of day, for each date or for all dates together."""
+    date = named(local_date=local_date("ts_utc")) if by_date else []
+    return paired.groupBy("area_id", *date, local_hour("ts_utc").alias("hour")).agg(*slot_totals())
 
 
 def deficit_runs(paired: DataFrame) -> DataFrame:

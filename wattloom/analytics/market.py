@@ -1,7 +1,7 @@
 """What a lack of own production costs: self-sufficiency against the market price.
 
-``zones`` maps ``area_id`` to ``zone_id``. One zone may hold a third of all areas, so prices are
-always attached with ``join_lookup``, after the areas' slots have been aggregated.
+``zones`` maps ``area_id`` to ``zone_id``. One zone may hold a third of all areas, so slots are
+aggregated first, and prices are joined on zone and period together, which splits that zone.
 """
 
 from collections.abc import Collection, Sequence
@@ -28,7 +28,6 @@ from wattloom.functions.measures import (
     relative_change,
     varies,
 )
-from wattloom.operators.distribution import join_lookup
 from wattloom.operators.prices import exclude_months
 from wattloom.operators.runs import consecutive_runs
 
@@ -45,8 +44,7 @@ def with_zone_figures(
     rows: DataFrame, zones: DataFrame, figures: DataFrame, period: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Add each area's ``zone_id``, and that zone's ``figures`` for the same period."""
-    zoned = join_lookup(rows, zones, ["area_id"], spread_by=period, how=how)
-    return join_lookup(zoned, figures, ["zone_id", *period], spread_by=["area_id"], how=how)
+    return rows.join(zones, "area_id", how).join(figures, ["zone_id", *period], how)
 
 
 def price_changes(monthly_prices: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Headline figures, profiles and rolling means. Every function takes ``daily_totals``."""
+"""Headline figures, profiles and rolling means. Most of them take ``daily_totals``."""
 
 from collections.abc import Collection
 
@@ -10,6 +10,8 @@ from wattloom.conventions import CONSUMPTION, PRODUCTION
 from wattloom.functions.clock import month_year, period_grain, period_label, year_and_month
 from wattloom.functions.measures import correlation, named, percent
 
+WEEK_DAYS = 7
+
 
 def mean_rates() -> list[Column]:
     return named(avg_consumption=mean_of(CONSUMPTION), avg_production=mean_of(PRODUCTION))
@@ -26,7 +28,8 @@ def _headline_figures() -> list[Column]:
 
 def trailing_week(*keys: str) -> WindowSpec:
     """A ``local_date`` and the six calendar dates before it, as far as the series has them."""
-    return Window.partitionBy(*keys).orderBy(F.unix_date("local_date")).rangeBetween(-6, 0)
+    by_date = Window.partitionBy(*keys).orderBy(F.unix_date("local_date"))
+    return by_date.rangeBetween(1 - WEEK_DAYS, 0)
 
 
 def is_weekend(date: Column | str) -> Column:
@@ -67,6 +70,12 @@ def day_type_profile(daily: DataFrame) -> DataFrame:
     return totals.select("area_id", "day_type", "slots", *mean_rates())
 
 
+def hour_of_day_profile(hourly: DataFrame) -> DataFrame:
+    """From ``hourly_totals``: mean rates by local hour, all dates together."""
+    totals = hourly.groupBy("area_id", "hour").agg(*summed_totals(hourly))
+    return totals.select("area_id", "hour", "slots", *mean_rates())
+
+
 def calendar_month_profile(daily: DataFrame) -> DataFrame:
     """Demand and self-sufficiency by calendar month, pooling the slots of all years."""
     totals = daily.groupBy(

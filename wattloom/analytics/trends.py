@@ -138,12 +138,13 @@ def median_polish(monthly: DataFrame, sweeps: int = 10) -> DataFrame:
     """Split self-sufficiency into a year level, a month effect and a one-off residual.
 
     This is Tukey's median polish. Medians leave an unusual month in its residual, where means
-    would smear it over the year. Monthly totals lie together by area, so no sweep shuffles.
+    would smear it over the year. An area's months are gathered once, so no sweep shuffles.
     """
     pct, level, effect = F.col(SUFFICIENCY), F.col("year_level"), F.col("month_effect")
     new_level = F.median(pct - effect).over(Window.partitionBy("area_id", "year"))
     new_effect = F.median(pct - level).over(Window.partitionBy("area_id", "month"))
-    fit = monthly.select(*AREA_MONTH, pct, *named(year_level=F.lit(0.0), month_effect=F.lit(0.0)))
+    start = named(year_level=F.lit(0.0), month_effect=F.lit(0.0))
+    fit = monthly.select(*AREA_MONTH, pct, *start).repartition("area_id")
     for _ in range(sweeps):
         fit = fit.withColumn("year_level", new_level).withColumn("month_effect", new_effect)
     return fit.withColumn("residual", pct - level - effect)

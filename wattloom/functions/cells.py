@@ -16,13 +16,32 @@ _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 
 
 def parse_instant(cell: Column) -> Column:
-    """The instant an ISO 8601 cell names, or null. Text without an offset is UTC.
+    """The instant an ISO 8601 cell names, or null. Text without an offset is UTC."""
+    text = F.trim(cell)
+    return F.coalesce(_whole_second_in_utc(text), _any_iso_instant(text))
+
+
+def _whole_second_in_utc(text: Column) -> Column:
+    """The usual spellings, read without a regular expression, which would cost more than the cast.
+
+    After a four-digit year, the cast accepts 19 characters and a fraction only if every field has
+    exactly two digits.
+    """
+    is_candidate = (
+        F.substr(text, F.lit(20)).isin(".000Z", "Z", "")
+        & (F.substring(text, 5, 1) == "-")
+        & ~text.startswith("0000")
+    )
+    return F.when(is_candidate, F.concat(F.rpad(text, 19, "?"), F.lit(".0Z")).try_cast("timestamp"))
+
+
+def _any_iso_instant(text: Column) -> Column:
+    """Every accepted spelling.
 
     A cast alone would accept bare clock times, refuse a zone without seconds and read zone-less
     text in the session's time zone. So the shape is checked first, and text that the cast cannot
     be trusted with is completed, read as UTC and then moved by its offset.
     """
-    text = F.trim(cell)
     length = F.octet_length(text)
     has_offset = (length > 16) & F.substring(text, -6, 1).isin("+", "-")
     as_written = F.when(text.endswith("Z") | has_offset, text.try_cast("timestamp"))

@@ -65,16 +65,21 @@ def local_hour(instant: ColumnOrName, zone: Column | str = LOCAL_ZONE) -> Column
     return (time_of_day / micros(timedelta(hours=1))).cast("int")
 
 
+def local_midnight(date: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    """The instant at which a local date begins."""
+    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(date).cast("long") * 86_400), zone)
+
+
+def steps_between(start: ColumnOrName, end: ColumnOrName, step: timedelta) -> Column:
+    """Whole steps from one instant to another, rounded down; negative if ``end`` is earlier."""
+    return floor_div(micros_between(start, end), micros(step))
+
+
 def slots_between(
     first_date: Column, end_date: Column, zone: str = LOCAL_ZONE, step: timedelta = METER_STEP
 ) -> Column:
     """Steps of real time from one local midnight to another, clock changes included."""
-
-    def midnight(date: Column) -> Column:
-        as_if_utc = F.timestamp_seconds(F.unix_date(date).cast("long") * 86_400)
-        return F.to_utc_timestamp(as_if_utc, zone)
-
-    return floor_div(micros_between(midnight(first_date), midnight(end_date)), micros(step))
+    return steps_between(local_midnight(first_date, zone), local_midnight(end_date, zone), step)
 
 
 def month_key(date: ColumnOrName) -> Column:
@@ -82,11 +87,6 @@ def month_key(date: ColumnOrName) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
-def month_number(date: ColumnOrName) -> Column:
-    """A running month count, in which neighbouring months differ by one across year ends."""
-    return F.year(date) * 12 + F.month(date)
-
-
 def month_year(date: ColumnOrName) -> Column:
     """A month label such as ``01-2024``."""
     return F.concat_ws("-", F.lpad(F.month(date), 2, "0"), F.lpad(F.year(date), 4, "0"))

@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from wattloom.functions.measures import named
 from wattloom.operators.distribution import join_lookup, spread_scan
 from wattloom.operators.readings import parse_readings
-from wattloom.storage.versioned import VersionedTable
-from wattloom.storage.workspace import materialize
+from wattloom.storage.keyed import KeyedTable
+from wattloom.storage.workspace import materialize, store_table
 
 _FILE = ["area_id", "file_name"]
-_LINES = (
-    "area_id bigint, series string, file_name string, line_no bigint, ts_utc timestamp, "
-    "value double, load_run int"
-)
+_LINE_COLUMNS = ["area_id", "series", "file_name", "line_no", "ts_utc", "value"]
 _LEDGER = (
     "area_id bigint, file_name string, load_run int, rows_loaded bigint, first_ts timestamp, "
     "last_ts timestamp"
@@ -28,21 +25,31 @@ class LoadedFiles:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = VersionedTable(spark, f"{folder}/loaded_lines", _LINES, F.col("load_run"))
-        self.ledger = VersionedTable(spark, f"{folder}/load_ledger", _LEDGER, F.col("load_run"))
+        self._spark = spark
+        self._lines_dir = f"{folder}/loaded_lines"
+        self._ledger = KeyedTable(spark, f"{folder}/load_ledger", _LEDGER, _FILE)
+
+    def ledger(self) -> DataFrame:
+        """One row per loaded file, with the run that loaded it and what it held."""
+        return self._ledger.read()
+
+    def lines(self) -> DataFrame:
+        """The lines of all finished runs."""
+        stored = self._spark.read.parquet(self._lines_dir)
+        return stored.where(F.col("load_run") <= self._ledger.version)
 
     def load(self, offered: DataFrame, raw: DataFrame) -> None:
         """Load the ``raw`` lines of those ``offered`` files that the ledger does not list yet."""
-        run = self.ledger.version + 1
-        unseen = offered.select(_FILE).distinct().join(self.ledger.read(), _FILE, "left_anti")
-        new_files = materialize(unseen.withColumn("load_run", F.lit(run)))
+        run = self._ledger.version + 1
+        unseen = offered.select(_FILE).distinct().join(self.ledger(), _FILE, "left_anti")
+        new_files = materialize(unseen)
 
         new_lines = join_lookup(spread_scan(raw), new_files, _FILE, ["line_no"], how="inner")
-        self.lines.replace(parse_readings(new_lines), {run})
+        typed = parse_readings(new_lines).select(_LINE_COLUMNS)
+        stored = store_table(typed, self._lines_dir, f"load_run={run}")
 
-        stored = self.lines.read({run}).groupBy(_FILE)
-        figures = stored.agg(
+        figures = stored.groupBy(_FILE).agg(
             *named(rows_loaded=F.count("*"), first_ts=F.min("ts_utc"), last_ts=F.max("ts_utc"))
         )
         entries = new_files.join(figures, _FILE, "left").fillna({"rows_loaded": 0})
-        self.ledger.replace(entries, {run})
+        self._ledger.upsert(entries.withColumn("load_run", F.lit(run)))

@@ -23,17 +23,18 @@ def publish_dashboard(
 
     The paired slots are computed once, so all pages show the same cleaned data.
     """
-    slots, monthly_prices = materialize_all(
-        paired.select("area_id", "ts_utc", *balance.SUPPLY_AND_DEMAND), monthly_prices
+    hourly, monthly_prices = materialize_all(
+        balance.hourly_totals(paired, by_date=True), monthly_prices
     )
-    daily = materialize(balance.daily_totals(slots)).repartition("area_id")
+    daily = materialize(hourly.groupBy("area_id", "local_date").agg(*balance.summed_totals(hourly)))
+    daily = daily.repartition("area_id")
     monthly = balance.monthly_totals(daily)
     rolling = overview.rolling_means(daily)
     datasets = [
         ("overview", "balance_kpis", overview.headline_figures(daily)),
         ("overview", "weekday_weekend", overview.day_type_profile(daily)),
         ("overview", "rolling_supply_demand", rolling),
-        ("patterns", "hourly_profile", balance.hour_of_day_profile(slots)),
+        ("patterns", "hourly_profile", overview.hour_of_day_profile(hourly)),
         ("patterns", "seasonal_profile", overview.calendar_month_profile(daily)),
         ("patterns", "rolling_surplus", overview.rolling_balance(daily)),
         ("trends", "year_month_profile", trends.years_side_by_side(monthly, years)),
@@ -42,15 +43,17 @@ def publish_dashboard(
         ("forecast", "forecast_14d", forecast.seasonal_forecast(rolling)),
     ]
 
+    spark = paired.sparkSession
+    # A row without an area keeps an empty dataset in the listing.
+    placeholder = spark.range(1).select(F.lit(None).cast("long").alias("area_id"))
+
     def publish(page: str, name: str, rows: DataFrame) -> DataFrame:
-        return store_table(rows, output_dir, name).agg(
-            *named(
-                dataset=F.lit(name),
-                page=F.lit(page),
-                row_count=F.count("*"),
-                areas=F.count_distinct("area_id"),
-            )
-        )
-
-    writes = [functools.partial(publish, *dataset) for dataset in datasets]
-    return functools.reduce(DataFrame.unionByName, run_concurrently(paired.sparkSession, *writes))
+        stored = store_table(rows, output_dir, name).select("area_id").union(placeholder)
+        return stored.withColumns({"dataset": F.lit(name), "page": F.lit(page)})
+
+    written = run_concurrently(spark, *[functools.partial(publish, *d) for d in datasets])
+    return (
+        functools.reduce(DataFrame.union, written)
+        .groupBy("dataset", "page")
+        .agg(*named(row_count=F.count("area_id"), areas=F.count_distinct("area_id")))
+    )

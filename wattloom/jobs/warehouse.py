@@ -5,25 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.analytics.balance import (
-    SUPPLY_AND_DEMAND,
-    daily_totals,
-    monthly_totals,
-    side_by_side,
-)
+from wattloom.analytics.balance import daily_totals, monthly_totals
 from wattloom.analytics.trends import AREA_MONTH, SUFFICIENCY
 from wattloom.conventions import AREA_SERIES, MESSAGE_ORDER
 from wattloom.functions.measures import NEGLIGIBLE
-from wattloom.operators.cleaning import WITHOUT_FLAGS, clean_slots, with_calendar
-from wattloom.operators.distribution import join_lookup, spread_scan
-from wattloom.operators.layout import as_they_are
+from wattloom.operators.cleaning import clean_slots, with_calendar
+from wattloom.operators.distribution import Lookup
+from wattloom.operators.layout import as_they_are, prepared
 from wattloom.operators.readings import (
     drop_untimed,
     latest_messages,
     latest_readings,
     timed_messages,
 )
-from wattloom.storage.versioned import VersionedTable, by_hash, by_local_month
+from wattloom.storage.keyed import KeyedTable, Scope, matching
 from wattloom.storage.workspace import materialize
 
 _SLOT = [*AREA_SERIES, "ts_utc"]
@@ -36,9 +31,13 @@ _MONTHLY = f"area_id bigint, year int, month int, slots bigint, {SUFFICIENCY} do
 
 
 def _monthly_balance(readings: DataFrame) -> DataFrame:
-    paired_series = readings.where(F.col("series").isin(*SUPPLY_AND_DEMAND))
-    slots = clean_slots(paired_series, rules=WITHOUT_FLAGS, prepare=as_they_are)
-    return monthly_totals(daily_totals(side_by_side(slots)))
+    return monthly_totals(daily_totals(readings, prepare=as_they_are))
+
+
+def _belonging_to(owners: DataFrame) -> Scope:
+    """All rows of the listed areas or series, however many one of them has."""
+    lookup = Lookup(owners, owners.columns)
+    return lambda rows: lookup.join(rows, spread_by=["ts_utc"], how="inner")
 
 
 def _side(rows: DataFrame, keys: Sequence[str], prefix: str, **columns: str) -> DataFrame:
@@ -55,14 +54,13 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_month = by_local_month("ts_utc")
-        self.readings = VersionedTable(spark, f"{folder}/latest_readings", _READINGS, by_month)
-        self.clean = VersionedTable(spark, f"{folder}/clean_slots", _CLEAN, by_month)
-        self.monthly = VersionedTable(spark, f"{folder}/monthly_balance", _MONTHLY, by_hash("area_id"))
+        self.readings = KeyedTable(spark, f"{folder}/latest_readings", _READINGS, _SLOT)
+        self.clean = KeyedTable(spark, f"{folder}/clean_slots", _CLEAN, _SLOT)
+        self.monthly = KeyedTable(spark, f"{folder}/monthly_balance", _MONTHLY, AREA_MONTH)
 
     def build_readings(self, raw: DataFrame) -> None:
         """Store the last downloaded line of every readable instant."""
-        latest = drop_untimed(latest_readings(spread_scan(raw), AREA_SERIES))
+        latest = drop_untimed(prepared(raw, AREA_SERIES, latest_readings))
         no_message = {"update_id": F.lit(None), "published_at": F.lit(None)}
         self.readings.replace(latest.withColumns(no_message | {"action": F.lit("untouched")}))
 
@@ -77,27 +75,29 @@ class Warehouse:
         return with_calendar(self.clean.read())
 
     def merge_updates(self, updates: DataFrame) -> None:
-        """Merge feed messages into the latest readings, rewriting only the months they touch.
+        """Merge feed messages into the latest readings. Only the rows they change are written.
 
         A message beats any download and any older message. ``action`` records what the last
         message to win did: ``inserted``, ``confirmed`` or ``changed``.
         """
-        months = self.readings.partitions_of(timed_messages(updates))
-        if not months:
-            return
-        message = F.struct(*MESSAGE_ORDER, "value").alias("message")
-        winners = latest_messages(updates).select(*_SLOT, message)
-        published = F.struct(*[f"message.{column}" for column in MESSAGE_ORDER])
-        wins = F.isnotnull("message") & (published > F.struct(*MESSAGE_ORDER))
-        effect = {column: F.col(f"message.{column}") for column in (*MESSAGE_ORDER, "value")}
-        effect["action"] = (
-            F.when(F.isnull("action"), "inserted")
-            .when(F.equal_null("value", "message.value"), "confirmed")
+        messages = materialize(latest_messages(updates))
+        held = self.readings.read(matching(messages.select(_SLOT))).select(
+            *_SLOT, F.struct(*MESSAGE_ORDER).alias("held_rank"), F.col("value").alias("held_value")
+        )
+        is_new = F.isnull("held_rank")
+        action = (
+            F.when(is_new, "inserted")
+            .when(F.equal_null("value", "held_value"), "confirmed")
             .otherwise("changed")
         )
-        merged = self.readings.read(months).join(winners, _SLOT, "full")
-        outcome = {name: F.when(wins, new).otherwise(F.col(name)) for name, new in effect.items()}
-        self.readings.replace(merged.withColumns(outcome), months)
+        wins = is_new | (F.struct(*MESSAGE_ORDER) > F.col("held_rank"))
+        winners = messages.join(held, _SLOT, "left").where(wins)
+        self.readings.upsert(winners.withColumn("action", action))
+
+    def compact(self) -> None:
+        """Rewrite the three tables with their changes applied. Worth doing now and then."""
+        for table in (self.readings, self.clean, self.monthly):
+            table.compact()
 
     def refresh_clean(self, updates: DataFrame) -> DataFrame:
         """Clean again the series that the merged ``updates`` name; return the slots that changed.
@@ -105,13 +105,9 @@ class Warehouse:
         One message can move a series' fences or shift its whole grid, so the series is the
         smallest unit that can be redone.
         """
-        updated = materialize(timed_messages(updates).select(*AREA_SERIES).distinct())
-
-        def of_updated_series(table: VersionedTable) -> DataFrame:
-            return join_lookup(table.read(), updated, AREA_SERIES, ["ts_utc"], how="inner")
-
-        cleaned = clean_slots(of_updated_series(self.readings), prepare=as_they_are)
-        old = _side(of_updated_series(self.clean), _SLOT, "old", value="value", is_outlier="is_outlier")
+        updated = _belonging_to(materialize(timed_messages(updates).select(*AREA_SERIES).distinct()))
+        cleaned = clean_slots(materialize(self.readings.read(updated)), prepare=as_they_are)
+        old = _side(self.clean.read(updated), _SLOT, "old", value="value", is_outlier="is_outlier")
         new = _side(cleaned, _SLOT, "new", value="value", is_outlier="is_outlier")
         same_flag = F.equal_null("old_is_outlier", "new_is_outlier")
         differences = materialize(
@@ -119,8 +115,8 @@ class Warehouse:
         )
 
         is_gone = F.isnull("new_is_outlier")
-        current = differences.withColumnsRenamed({"new_value": "value", "new_is_outlier": "is_outlier"})
-        self.clean.upsert(current.where(F.isnotnull("is_outlier")), _SLOT, differences.where(is_gone))
+        current = {"value": F.col("new_value"), "is_outlier": F.col("new_is_outlier")}
+        self.clean.upsert(differences.withColumns(current), delete_where=is_gone)
 
         # Every difference is stored, but those within floating-point noise are not reported.
         is_noise = same_flag & (F.abs(F.col("new_value") - F.col("old_value")) <= NEGLIGIBLE)
@@ -141,7 +137,7 @@ class Warehouse:
         """
         month = list(AREA_MONTH)
         updated = materialize(timed_messages(updates).select("area_id").distinct())
-        readings = join_lookup(self.readings.read(), updated, ["area_id"], ["ts_utc"], how="inner")
+        readings = materialize(self.readings.read(_belonging_to(updated)))
         stored = self.monthly.read()
         unaffected = stored.join(updated, "area_id", "left_anti")
         current = _monthly_balance(readings).select(stored.columns).unionByName(unaffected)
@@ -161,10 +157,9 @@ class Warehouse:
             .fillna({"old_slots": 0, "new_slots": 0})
         )
 
-        changed = comparison.where(F.col("status").isin("added", "restated"))
+        changed = comparison.where(F.col("status") != "same")
         self.monthly.upsert(
             changed.withColumnsRenamed({"new_slots": "slots", "new_pct": SUFFICIENCY}),
-            month,
-            deletions=comparison.where(F.col("status") == "removed"),
+            delete_where=F.col("status") == "removed",
         )
         return comparison

@@ -190,30 +190,30 @@ def absent_slots(
     )
 
 
-def estimated_share(slots: DataFrame, keys: Sequence[str] = AREA_SERIES) -> DataFrame:
-    """Per series and local month, how many clean slots were measured, repaired and filled."""
-    origin = F.col("origin")
-    return slots.groupBy(*keys, *year_and_month(local_date("ts_utc"))).agg(
+def estimated_share(days: DataFrame, keys: Sequence[str] = AREA_SERIES) -> DataFrame:
+    """From ``clean_days``: how many slots of each month were measured, repaired and filled."""
+    slots, measured, repaired = F.sum("slots"), F.sum("measured_slots"), F.sum("repaired_slots")
+    return days.groupBy(*keys, *year_and_month("local_date")).agg(
         *named(
-            measured_slots=F.count_if(origin == "measured"),
-            repaired_slots=F.count_if(origin == "repaired"),
-            filled_slots=F.count_if(origin == "filled"),
-            estimated_pct=percent(F.count_if(origin != "measured"), F.count("*")),
-            measured_mean=F.avg(F.when(origin == "measured", F.col("value"))),
-            clean_mean=F.avg("value"),
+            measured_slots=measured,
+            repaired_slots=repaired,
+            filled_slots=slots - measured - repaired,
+            estimated_pct=percent(slots - measured, slots),
+            measured_mean=F.try_divide(F.sum("measured_total"), measured),
+            clean_mean=F.try_divide(F.sum("total"), slots),
         )
     )
 
 
-def coverage_by_period(slots: DataFrame, keys: Sequence[str] = AREA_SERIES) -> DataFrame:
-    """Per series, the slots with a value in each local month and year against those it could hold."""
-    months = slots.dropna(subset=["value"]).groupBy(*keys, *year_and_month(local_date("ts_utc")))
+def coverage_by_period(days: DataFrame, keys: Sequence[str] = AREA_SERIES) -> DataFrame:
+    """From ``clean_days``: each month's and year's slots with a value, against all it can hold."""
+    valued = days.dropna(subset=["total"]).select(*keys, "slots", *year_and_month("local_date"))
     by_month = [*keys, "year", "month"]
-    periods = months.count().groupingSets([by_month, [*keys, "year"]], *by_month)
+    periods = valued.groupingSets([by_month, [*keys, "year"]], *by_month)
 
     start = F.make_date("year", F.coalesce("month", F.lit(1)), F.lit(1))
     expected = slots_between(start, F.add_months(start, F.when(F.isnull("month"), 12).otherwise(1)))
-    return periods.agg(F.sum("count").alias("slots")).select(
+    return periods.agg(F.sum("slots").alias("slots")).select(
         *keys,
         *named(period=period_label("year", "month"), grain=period_grain("year", "month")),
         "slots",

@@ -8,14 +8,22 @@ the gaps.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, FENCE_WIDTH, LOCAL_ZONE, METER_STEP
 from wattloom.functions.clock import calendar_fields, wall_clock
-from wattloom.functions.measures import interpolate
-from wattloom.operators.grid import expand_spans, grid_spans, value_along_span, with_extent
+from wattloom.functions.measures import interpolate, named
+from wattloom.operators.grid import (
+    expand_spans,
+    grid_spans,
+    is_on_grid,
+    span_days,
+    value_along_span,
+    with_extent,
+)
 from wattloom.operators.layout import Prepare, SeriesLayout, per_series
 from wattloom.operators.quartiles import is_outlier, with_fences
 from wattloom.operators.readings import drop_incomplete, latest_readings, require_columns
@@ -49,19 +57,15 @@ def flag_outliers(rows: DataFrame, layout: SeriesLayout, fence_width: float | No
     return fenced.withColumn("is_outlier", is_outlier(F.col("value")))
 
 
-def repair_non_positive(rows: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Replace values <= 0 linearly by row position between the nearest positive values.
-
-    The original stays in ``raw_value``, and ``previous_good_ts`` and ``next_good_ts`` tell where
-    the replacement came from. A series without a positive value ends up null.
-    """
+@cache
+def _good_columns() -> dict[str, Column]:
     is_good = F.col("value") > 0
-    good = {
-        "good_value": F.when(is_good, F.col("value")),
-        "good_position": F.when(is_good, F.col("position")),
-        "good_ts": F.when(is_good, F.col("ts_utc")),
-    }
-    masked = layout.with_position(rows).withColumns(good)
+    sources = {"good_value": "value", "good_position": "position", "good_ts": "ts_utc"}
+    return {name: F.when(is_good, F.col(source)) for name, source in sources.items()}
+
+
+@cache
+def _repaired_columns() -> dict[str, Column]:
     start = F.col("previous_good_position")
     estimate = interpolate(
         F.col("previous_good_value"),
@@ -69,13 +73,23 @@ def repair_non_positive(rows: DataFrame, layout: SeriesLayout) -> DataFrame:
         F.col("position") - start,
         F.col("next_good_position") - start,
     )
-    return layout.with_neighbours(masked, before=list(good), after=list(good)).withColumns(
-        {
-            "raw_value": F.col("value"),
-            "is_repaired": ~is_good,
-            "value": F.coalesce("good_value", estimate),
-        }
-    )
+    return {
+        "raw_value": F.col("value"),
+        "is_repaired": F.isnull("good_value"),
+        "value": F.coalesce("good_value", estimate),
+    }
+
+
+def repair_non_positive(rows: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """Replace values <= 0 linearly by row position between the nearest positive values.
+
+    The original stays in ``raw_value``, and ``previous_good_ts`` and ``next_good_ts`` tell where
+    the replacement came from. A series without a positive value ends up null.
+    """
+    good = _good_columns()
+    masked = layout.with_position(rows).withColumns(good)
+    anchored = layout.with_neighbours(masked, before=list(good), after=list(good))
+    return anchored.withColumns(_repaired_columns())
 
 
 def repaired_readings(
@@ -92,6 +106,12 @@ def repaired_readings(
     return per_series(raw, keys, work, latest_readings)
 
 
+def _cleaned(readings: DataFrame, layout: SeriesLayout, rules: CleaningRules) -> DataFrame:
+    usable = with_extent(drop_incomplete(readings), layout)
+    repaired = repair_non_positive(flag_outliers(usable, layout, rules.fence_width), layout)
+    return grid_spans(repaired, layout, rules.step, look_ahead=["value"])
+
+
 def clean_spans(
     rows: DataFrame,
     keys: Sequence[str] = AREA_SERIES,
@@ -106,15 +126,62 @@ def clean_spans(
     require_columns(rows, keys, "the readings")
 
     def work(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
-        usable = with_extent(drop_incomplete(readings), layout)
-        repaired = repair_non_positive(flag_outliers(usable, layout, rules.fence_width), layout)
-        return grid_spans(repaired, layout, rules.step, look_ahead=["value"]).select(
+        return _cleaned(readings, layout, rules).select(
             *keys, "ts_utc", "slots", "value", "next_value", "is_repaired", "is_outlier"
         )
 
     return per_series(rows, keys, work, prepare)
 
 
+def clean_days(
+    raw: DataFrame, keys: Sequence[str] = AREA_SERIES, rules: CleaningRules = WITHOUT_FLAGS
+) -> DataFrame:
+    """The clean series summed per local date, without building their grids.
+
+    ``slots`` and ``total`` cover all slots of the date, and ``measured_slots`` and
+    ``measured_total`` the readings kept unchanged. ``repaired_slots`` counts the replaced ones.
+    """
+    holds_reading, is_repaired = F.col("offset") == 0, F.col("is_repaired")
+    measured = F.when(holds_reading & ~is_repaired, F.col("value"))
+
+    def work(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
+        pieces = span_days(_cleaned(readings, layout, rules), rules.step, rules.zone)
+        return pieces.groupBy(*keys, "local_date").agg(
+            *named(
+                slots=F.sum("slots"),
+                total=F.sum("total"),
+                measured_slots=F.count(measured),
+                measured_total=F.sum(measured),
+                repaired_slots=F.count_if(holds_reading & is_repaired),
+            )
+        )
+
+    return per_series(raw, keys, work, latest_readings)
+
+
+def overlapping_pieces(
+    rows: DataFrame,
+    keys: Sequence[str] = AREA_SERIES,
+    rules: CleaningRules = WITHOUT_FLAGS,
+    prepare: Prepare = latest_readings,
+) -> DataFrame:
+    """The ``span_days`` of the clean series, cut to the time that all series of the owner cover.
+
+    A series whose grid is out of step with that of the latest starter is left out. So wherever
+    all of an owner's series have pieces, these cover exactly the same slots.
+    """
+
+    def work(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
+        spans = layout.with_owner_totals(
+            _cleaned(readings, layout, rules), since=F.max("first_ts"), until=F.min("last_ts")
+        )
+        shared = spans.withColumns({"first_ts": F.col("since"), "last_ts": F.col("until")})
+        pieces = span_days(shared.where(is_on_grid(rules.step)), rules.step, rules.zone)
+        return pieces.select(*keys, "local_date", "slots", "total")
+
+    return per_series(rows, keys, work, prepare, together=True)
+
+
 def clean_slots(
     rows: DataFrame,
     keys: Sequence[str] = AREA_SERIES,

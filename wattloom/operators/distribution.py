@@ -2,55 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The most rows of a lookup table that may be sent to every executor.
+MAX_BROADCAST_ROWS_SETTING = "spark.wattloom.maxBroadcastRows"
+_MAX_BROADCAST_ROWS = 500_000
+
 _SALT = "_salt"
 _SALTS = 32
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+class Lookup:
+    """A table with one row per key, to be joined to rows of which any number may share a key.
 
+    The table is counted at once, so it should be a stored one. If it is small enough it is
+    broadcast. Otherwise it is replicated and each key's rows are salted; adaptive execution splits
+    whatever skew is left.
+    """
 
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        limit = table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS))
+        self._is_small = table.count() <= int(limit)
+        self._table = table
+        self._keys = list(keys)
+
+    def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+        """Add the table's columns; ``spread_by`` gives the salt. A null key matches a null key."""
+        if self._is_small:
+            table, keys = F.broadcast(self._table), self._keys
+        else:
+            salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+            table, keys = self._table.withColumn(_SALT, salts).hint("merge"), [*self._keys, _SALT]
+            rows = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+        twins = {key: f"_lookup_{key}" for key in keys}
+        matches = [F.equal_null(key, twin) for key, twin in twins.items()]
+        return rows.join(table.withColumnsRenamed(twins), matches, how).drop(_SALT, *twins.values())
 
 
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    table: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Add the columns of a table with one row per key, however many of ``rows`` share a key.
+    """Join a ``Lookup`` that is needed only once."""
+    return Lookup(table, keys).join(rows, spread_by, how)
 
-    A lookup table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. A larger one is
-    replicated, and each key's rows are salted by the ``spread_by`` columns; adaptive execution
-    splits whatever skew is left. A null key matches a null key.
-    """
-    keys = list(keys)
-    if _estimated_bytes(lookup) <= _sql_settings(lookup).autoBroadcastJoinThreshold():
-        lookup = F.broadcast(lookup)
-    else:
-        rows = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        keys.append(_SALT)
-    twins = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.equal_null(key, twin) for key, twin in twins.items()]
-    return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(_SALT, *twins.values())
-
-
-def fixed_task_count(rows: DataFrame) -> int:
+
+def fixed_task_count(spark: SparkSession) -> int:
     """A partition count for rows that will expand after a shuffle.
 
     Adaptive execution would merge their partitions by the size before the expansion.
     """
-    settings = _sql_settings(rows)
-    by_size = _estimated_bytes(rows) // settings.filesOpenCostInBytes()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, min(by_size, settings.numShufflePartitions()))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
 def spread_scan(raw: DataFrame) -> DataFrame:
@@ -59,7 +66,6 @@ def spread_scan(raw: DataFrame) -> DataFrame:
     Parsing a line costs several times more than moving it. A larger table is left as it is.
     """
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    splits = _estimated_bytes(raw) / _sql_settings(raw).filesOpenCostInBytes()
-    if splits >= cores / 2:
+    if raw.rdd.getNumPartitions() >= cores / 2:
         return raw
     return raw.repartition(cores, raw.columns[0], "file_name", F.shiftright("line_no", 10))

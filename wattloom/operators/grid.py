@@ -2,11 +2,15 @@
 
 A grid is first described by spans: each on-grid row together with the number of slots from it up
 to the next. Spans take no more room than the readings, and are expanded into slots only when a
-job needs every slot.
+job needs every slot. Counts and sums per date follow from the spans themselves.
+
+Most jobs pass through here, and each operation on a ``Column`` is a call into the JVM, so the
+larger expressions are built once and kept.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +19,11 @@ from wattloom.functions.clock import (
     TIME_BLOCK,
     add_steps,
     floor_div,
+    local_date,
+    local_midnight,
     micros,
     micros_between,
+    steps_between,
     time_block,
 )
 from wattloom.functions.measures import interpolate
@@ -25,11 +32,12 @@ from wattloom.operators.layout import SeriesLayout
 
 
 def with_extent(rows: DataFrame, layout: SeriesLayout, usable: Column | None = None) -> DataFrame:
-    """Add ``first_ts`` and ``last_ts`` of the series' usable rows: where its grid starts and ends."""
+    """Add ``first_ts`` and ``last_ts`` of the series' usable rows: the ends of its grid."""
     instant = F.col("ts_utc") if usable is None else F.when(usable, F.col("ts_utc"))
     return layout.with_totals(rows, first_ts=F.min(instant), last_ts=F.max(instant))
 
 
+@cache
 def is_on_grid(step: timedelta) -> Column:
     """The grid starts at the series' first instant, which need not be a clock quarter-hour."""
     return micros_between("first_ts", "ts_utc") % micros(step) == 0
@@ -40,6 +48,27 @@ def grid_length(first: Column | str, last: Column | str, step_micros: Column | i
     return F.coalesce(floor_div(micros_between(first, last), step_micros) + 1, F.lit(0))
 
 
+@cache
+def _span_length(step: timedelta) -> Column:
+    end = F.coalesce(add_steps("next_ts_utc", -1, step), "last_ts")
+    return grid_length("ts_utc", end, micros(step))
+
+
+@cache
+def _last_slot(step: timedelta) -> Column:
+    return add_steps("ts_utc", F.col("slots") - 1, step)
+
+
+def _value_at(offset: Column) -> Column:
+    return interpolate(F.col("value"), F.col("next_value"), offset, F.col("slots"))
+
+
+@cache
+def value_along_span() -> Column:
+    """The value at ``offset`` on the line from its span's ``value`` to ``next_value``."""
+    return _value_at(F.col("offset"))
+
+
 def grid_spans(
     rows: DataFrame, layout: SeriesLayout, step: timedelta, look_ahead: Sequence[str] = ()
 ) -> DataFrame:
@@ -48,8 +77,22 @@ def grid_spans(
     ``look_ahead`` names columns to fetch from the next on-grid row, as ``next_<column>``.
     """
     spans = layout.with_neighbours(rows.where(is_on_grid(step)), after=["ts_utc", *look_ahead])
-    end = F.coalesce(add_steps("next_ts_utc", -1, step), "last_ts")
-    return spans.withColumn("slots", grid_length("ts_utc", end, micros(step)))
+    return spans.withColumn("slots", _span_length(step))
+
+
+@cache
+def _blocks_of_span(step: timedelta) -> Column:
+    return F.explode(F.sequence(time_block("ts_utc"), time_block(_last_slot(step))))
+
+
+@cache
+def _offsets_in_block(step: timedelta) -> Column:
+    def last_offset_before(block: Column) -> Column:
+        return floor_div(block * micros(TIME_BLOCK) - F.unix_micros("ts_utc") - 1, micros(step))
+
+    first = F.greatest(last_offset_before(F.col("time_block")) + 1, F.lit(0))
+    last = F.least(last_offset_before(F.col("time_block") + 1), F.col("slots") - 1)
+    return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
 def expand_spans(spans: DataFrame, cluster_by: Sequence[str], step: timedelta) -> DataFrame:
@@ -59,21 +102,52 @@ def expand_spans(spans: DataFrame, cluster_by: Sequence[str], step: timedelta) -
     centuries behind one stray date is shared out like any other work. The result is partitioned
     by ``cluster_by`` and ``time_block``; grouping by those and more columns needs no shuffle.
     """
-    last_offset = F.col("slots") - 1
-    blocks = F.sequence(time_block("ts_utc"), time_block(add_steps("ts_utc", last_offset, step)))
-    pieces = spans.withColumn("time_block", F.explode(blocks)).repartition(
-        fixed_task_count(spans), *cluster_by, "time_block"
+    return (
+        spans.withColumn("time_block", _blocks_of_span(step))
+        .repartition(fixed_task_count(spans.sparkSession), *cluster_by, "time_block")
+        .withColumn("offset", _offsets_in_block(step))
+        .withColumn("ts_utc", add_steps("ts_utc", F.col("offset"), step))
     )
 
-    def last_offset_before(block: Column) -> Column:
-        return floor_div(block * micros(TIME_BLOCK) - F.unix_micros("ts_utc") - 1, micros(step))
 
-    first = F.greatest(last_offset_before(F.col("time_block")) + 1, F.lit(0))
-    last = F.least(last_offset_before(F.col("time_block") + 1), last_offset)
-    slots = pieces.withColumn("offset", F.explode(F.when(first <= last, F.sequence(first, last))))
-    return slots.withColumn("ts_utc", add_steps("ts_utc", F.col("offset"), step))
+@cache
+def _span_ends(step: timedelta, zone: str) -> dict[str, Column]:
+    start, end = F.greatest("ts_utc", "first_ts"), F.least(_last_slot(step), "last_ts")
+    return {
+        "start": start,
+        "end": end,
+        "start_date": local_date(start, zone),
+        "end_date": local_date(end, zone),
+    }
 
 
-def value_along_span() -> Column:
-    """A slot's value on the line from its span's ``value`` to ``next_value``."""
-    return interpolate(F.col("value"), F.col("next_value"), F.col("offset"), F.col("slots"))
+@cache
+def _days_of_span() -> Column:
+    days = F.sequence(F.lit(0), F.datediff("end_date", "start_date"))
+    return F.explode(F.when(F.col("start") <= F.col("end"), days))
+
+
+@cache
+def _day_piece(step: timedelta, zone: str) -> dict[str, Column]:
+    date = F.date_add("start_date", "day")
+    day_end = add_steps(local_midnight(F.date_add(date, 1), zone), -1, timedelta.resolution)
+    start = F.when(F.col("day") == 0, F.col("start")).otherwise(local_midnight(date, zone))
+    end = F.when(date == F.col("end_date"), F.col("end")).otherwise(day_end)
+    first, last = -steps_between(start, "ts_utc", step), steps_between("ts_utc", end, step)
+    slots = last - first + 1
+    total = slots * _value_at((first + last) / 2)
+    return {"local_date": date, "offset": first, "slots": slots, "total": total}
+
+
+def span_days(spans: DataFrame, step: timedelta, zone: str) -> DataFrame:
+    """Cut spans at local midnights, keeping their slots from ``first_ts`` to ``last_ts``.
+
+    Each piece has its ``local_date``, the ``offset`` of its first slot, its number of ``slots``
+    and the ``total`` of their values, which on a line is their number times the middle value.
+    A step of more than a day can leave a piece without slots.
+    """
+    return (
+        spans.withColumns(_span_ends(step, zone))
+        .withColumn("day", _days_of_span())
+        .withColumns(_day_piece(step, zone))
+    )

@@ -10,7 +10,7 @@ Operators are written once, against ``SeriesLayout``, and give the same rows eit
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.measures import named
@@ -44,6 +44,10 @@ class SeriesLayout(ABC):
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over the row's whole series."""
 
+    @abstractmethod
+    def with_owner_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add aggregates over all series of the row's owner. They must be laid out ``together``."""
+
     @abstractmethod
     def with_quartiles(self, rows: DataFrame) -> DataFrame:
         """Add ``quartiles``, the exact first and third quartile of the series' ``value``."""
@@ -59,20 +63,27 @@ class SeriesLayout(ABC):
         """Add ``previous_<column>`` and ``next_<column>``: the nearest non-null value each way."""
 
 
-def _previous(column: str, window: WindowSpec) -> Column:
-    return F.expr(f"lag(`{column}`) IGNORE NULLS").over(window)
+def _nearest(
+    direction: str, column: str, partition_by: Sequence[str], order: Sequence[str]
+) -> Column:
+    """The nearest non-null value by ``lag`` or ``lead``.
 
+    Unlike ``first`` over a frame without an upper bound, this is linear in the partition's length.
+    Only SQL offers it.
+    """
 
-def _next(column: str, window: WindowSpec) -> Column:
-    # Linear in the partition's length, unlike ``first`` over a frame without an upper bound.
-    return F.expr(f"lead(`{column}`) IGNORE NULLS").over(window)
+    def listed(columns: Sequence[str]) -> str:
+        return ", ".join(f"`{name}`" for name in columns)
+
+    window = f"PARTITION BY {listed(partition_by)} ORDER BY {listed(order)}"
+    return F.expr(f"{direction}(`{column}`) IGNORE NULLS OVER ({window})")
 
 
 def _neighbours(
-    before: Sequence[str], after: Sequence[str], window: WindowSpec
+    before: Sequence[str], after: Sequence[str], partition_by: Sequence[str], order: Sequence[str]
 ) -> dict[str, Column]:
-    earlier = {f"previous_{column}": _previous(column, window) for column in before}
-    return earlier | {f"next_{column}": _next(column, window) for column in after}
+    earlier = {f"previous_{name}": _nearest("lag", name, partition_by, order) for name in before}
+    return earlier | {f"next_{name}": _nearest("lead", name, partition_by, order) for name in after}
 
 
 class WholeSeries(SeriesLayout):
@@ -86,6 +97,10 @@ class WholeSeries(SeriesLayout):
         whole = self._along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
 
+    def with_owner_totals(self, rows, **aggregates):
+        owner = Window.partitionBy(self.keys[0])
+        return rows.withColumns({name: total.over(owner) for name, total in aggregates.items()})
+
     def with_quartiles(self, rows):
         return self.with_totals(rows, quartiles=exact_quartiles())
 
@@ -93,7 +108,7 @@ class WholeSeries(SeriesLayout):
         return rows.withColumn("position", F.row_number().over(self._along).cast("long"))
 
     def with_neighbours(self, rows, before=(), after=()):
-        return rows.withColumns(_neighbours(before, after, self._along))
+        return rows.withColumns(_neighbours(before, after, self.keys, self.order))
 
 
 class SlicedSeries(SeriesLayout):
@@ -119,6 +134,10 @@ class SlicedSeries(SeriesLayout):
     def with_totals(self, rows, **aggregates):
         return self._attach(rows, rows.groupBy(self.keys).agg(*named(**aggregates)), self.keys)
 
+    def with_owner_totals(self, rows, **aggregates):
+        owner = self.keys[:1]
+        return self._attach(rows, rows.groupBy(owner).agg(*named(**aggregates)), owner)
+
     def with_quartiles(self, rows):
         return self._attach(rows, narrowed_quartiles(rows, self.keys), self.keys)
 
@@ -137,10 +156,10 @@ class SlicedSeries(SeriesLayout):
         firsts = {f"next_{column}": F.min_by(column, rank(column)) for column in after}
         edges = rows.groupBy(self._slice_keys).agg(*named(**lasts, **firsts))
         outside = edges.withColumns(
-            {name: _previous(name, self._across) for name in lasts}
-            | {name: _next(name, self._across) for name in firsts}
+            {name: _nearest("lag", name, self.keys, [_SLICE]) for name in lasts}
+            | {name: _nearest("lead", name, self.keys, [_SLICE]) for name in firsts}
         )
-        inside = _neighbours(before, after, self._inside)
+        inside = _neighbours(before, after, self._slice_keys, self.order)
         return self._attach(rows, outside, self._slice_keys).withColumns(
             {name: F.coalesce(nearby, name) for name, nearby in inside.items()}
         )
@@ -176,6 +195,7 @@ def per_series(
     work: Callable[[DataFrame, SeriesLayout], DataFrame],
     prepare: Prepare = as_they_are,
     order: Sequence[str] = ("ts_utc",),
+    together: bool = False,
 ) -> DataFrame:
     """Run ``prepare`` and then ``work`` on every series, in the layout that suits its size.
 
@@ -184,20 +204,28 @@ def per_series(
     prepared where they lie, so an aggregating ``prepare`` collapses their copies before any
     shuffle; they are sliced only if a series is still too long after that.
 
-    ``order`` must be unique within a prepared series.
+    ``order`` must be unique within a prepared series. ``together`` places and sizes all series of
+    an owner as one, for work that compares them.
     """
+    spark = rows.sparkSession
     is_hot, limit = _find_hot_owners(rows, keys[0])
+    unit = keys[:1] if together else keys
     whole = WholeSeries(keys, order)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    gathered = ordinary.repartition(*[key for key in keys if key in rows.columns])
+    gathered = ordinary.repartition(*[key for key in unit if key in rows.columns])
     result = work(prepare(gathered, keys), whole)
     if is_hot is None:
         return result
 
     hot = materialize(prepare(rows.where(is_hot), keys))
-    longest, total = hot.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    longest, total = hot.groupBy(*unit).count().agg(F.max("count"), F.sum("count")).first()
     if longest is None or longest <= limit:
-        return result.unionByName(work(hot, whole))
+        return result.unionByName(work(hot.repartition(*unit), whole))
     sliced = SlicedSeries(keys, order)
-    slices = max(rows.sparkSession.sparkContext.defaultParallelism, 2 * total // limit)
+    slices = max(spark.sparkContext.defaultParallelism, 2 * total // limit)
     return result.unionByName(work(sliced.cut(hot, slices), sliced).drop(_SLICE))
+
+
+def prepared(rows: DataFrame, keys: Sequence[str], prepare: Prepare) -> DataFrame:
+    """``per_series`` without further work: one shuffle, which leaves each series in order."""
+    return per_series(rows, keys, lambda series, layout: series, prepare)

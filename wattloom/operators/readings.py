@@ -65,8 +65,8 @@ def keep_last(
 
     As an aggregate this collapses copies before the shuffle, however many there are.
     """
-    rank = F.struct(*order)
-    return rows.groupBy(*keys).agg(*[F.max_by(column, rank).alias(column) for column in columns])
+    last = F.max(F.struct(*dict.fromkeys([*order, *columns])))
+    return rows.groupBy(*keys).agg(*[last[column].alias(column) for column in columns])
 
 
 def latest_readings(raw: DataFrame, keys: Sequence[str]) -> DataFrame:

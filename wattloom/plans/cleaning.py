@@ -12,6 +12,7 @@ from wattloom.operators.cleaning import (
     STANDARD_RULES,
     WITHOUT_FLAGS,
     CleaningRules,
+    clean_days,
     clean_slots,
     clean_spans,
     with_calendar,
@@ -87,13 +88,12 @@ def outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimated_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's clean data was measured and how much estimated."""
-    return audit.estimated_share(clean_slots(raw_meter_lines(spark, data_dir), rules=WITHOUT_FLAGS))
+    return audit.estimated_share(clean_days(raw_meter_lines(spark, data_dir)))
 
 
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months and years of each clean series are complete."""
-    slots = clean_slots(raw_meter_lines(spark, data_dir), rules=WITHOUT_FLAGS)
-    return audit.coverage_by_period(slots)
+    return audit.coverage_by_period(clean_days(raw_meter_lines(spark, data_dir)))
 
 
 def local_calendar_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

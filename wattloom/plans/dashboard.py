@@ -65,7 +65,7 @@ def weekday_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean consumption and production by local hour of day."""
-    return balance.hour_of_day_profile(inputs.paired_slots(spark, data_dir))
+    return overview.hour_of_day_profile(balance.hourly_totals(inputs.paired_slots(spark, data_dir)))
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:

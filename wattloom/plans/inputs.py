@@ -32,7 +32,7 @@ def paired_slots(
 def daily_totals(
     spark: SparkSession, data_dir: str, series: Sequence[str] = SUPPLY_AND_DEMAND
 ) -> DataFrame:
-    return balance.daily_totals(paired_slots(spark, data_dir, series), series)
+    return balance.daily_totals(raw_meter_lines(spark, data_dir), series)
 
 
 def monthly_totals(

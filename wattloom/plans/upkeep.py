@@ -31,7 +31,7 @@ def resumable_extract_load(
     downloads, raw = read_table(spark, data_dir, "meter_files"), raw_meter_lines(spark, data_dir)
     for offered in (downloads.where(F.col("pulled_at") < backlog_end), downloads):
         LoadedFiles(spark, folder).load(offered, raw)
-    return LoadedFiles(spark, folder).ledger.read()
+    return LoadedFiles(spark, folder).ledger()
 
 
 def upsert_meter_updates(

@@ -1,45 +1,40 @@
 """Live tables over raw lines and raw files, where the line that sorts last wins."""
 
 from collections.abc import Collection, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from wattloom.conventions import FILE_ORDER, FOLDER_SERIES, PRICE_ZONE, SPILL_OVER_MONTHS
+from wattloom.functions.clock import local_date, month_key
 from wattloom.operators.prices import monthly_prices
 from wattloom.operators.readings import drop_untimed, parse_readings
 from wattloom.sources.raw_files import RawFiles
 from wattloom.sources.specs import DatasetSpec
-from wattloom.storage.versioned import VersionedTable, by_local_month
-from wattloom.storage.workspace import materialize
-from wattloom.streaming.live_table import MergedTable
-from wattloom.streaming.winners import merge_winners
+from wattloom.storage.keyed import matching
+from wattloom.streaming.live_table import WinnersTable
 
 _LINE = "ts_utc timestamp, value double, file_name string, line_no bigint"
+_LONGER_THAN_ANY_MONTH = timedelta(days=32)
 
 
-def _merge_lines(table: VersionedTable, raw: DataFrame, keys: Sequence[str]) -> set[int]:
-    typed = materialize(drop_untimed(parse_readings(raw)).drop("time_text", "value_text"))
-    return merge_winners(table, typed, [*keys, "ts_utc"], FILE_ORDER)
-
-
-class IngestedFiles(MergedTable):
+class IngestedFiles(WinnersTable):
     """The latest value of every instant in a stream of ``scan_lines``. Files must land whole."""
 
     def __init__(self, spark: SparkSession, folder: str, specs: Sequence[DatasetSpec]):
         super().__init__(spark, folder)
         self._specs = specs
         schema = f"folder_id string, series string, {_LINE}"
-        self._winners = self._table("latest_lines", schema, by_local_month("ts_utc"))
+        self._winners = self._table("latest_lines", schema, [*FOLDER_SERIES, "ts_utc"], FILE_ORDER)
 
-    def merge(self, batch):
-        _merge_lines(self._winners, RawFiles(batch, self._specs).readings(), FOLDER_SERIES)
+    def _candidates(self, batch):
+        return drop_untimed(parse_readings(RawFiles(batch, self._specs).readings()))
 
     def read(self):
         return self._winners.read().withColumnRenamed("line_no", "row_no")
 
 
-class MonthlyPrices(MergedTable):
+class MonthlyPrices(WinnersTable):
     """The mean price per zone and local month, from a stream of raw price lines."""
 
     def __init__(
@@ -48,19 +43,22 @@ class MonthlyPrices(MergedTable):
         super().__init__(spark, folder)
         self._excluded_months = excluded_months
         self._winners = self._table(
-            "latest_prices", f"zone_id bigint, {_LINE}", by_local_month("ts_utc")
+            "latest_prices", f"zone_id bigint, {_LINE}", [*PRICE_ZONE, "ts_utc"], FILE_ORDER
         )
         self._months = self._table(
             "monthly_prices",
             "zone_id bigint, year int, month int, priced_hours bigint, avg_price_eur_mwh double",
-            F.col("year") * 12 + F.col("month"),
+            [*PRICE_ZONE, "year", "month"],
         )
 
-    def merge(self, batch):
-        months = _merge_lines(self._winners, batch, PRICE_ZONE)
-        if months:
-            means = monthly_prices(self._winners.read(months), PRICE_ZONE, self._excluded_months)
-            self._months.replace(means, months)
+    def _candidates(self, batch):
+        return drop_untimed(parse_readings(batch))
+
+    def _refresh(self, touched):
+        month = month_key(local_date("ts_utc"))
+        months = touched.select(*PRICE_ZONE, month.alias("month")).distinct()
+        prices = self._winners_near(touched, _LONGER_THAN_ANY_MONTH, matching(months, month=month))
+        self._months.upsert(monthly_prices(prices, PRICE_ZONE, self._excluded_months))
 
     def read(self):
         return self._months.read()

@@ -1,54 +1,50 @@
 """Live tables over the feed of new and revised meter readings.
 
-Each keeps the winning message per interval, partitioned by local month, and derives again only
-those months of its result that a batch can have changed.
+Each keeps the winning message per interval, and derives again only those rows of its result that
+a batch can have changed.
 """
 
 from abc import abstractmethod
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.analytics.balance import SUPPLY_AND_DEMAND, surplus, value_of
-from wattloom.analytics.overview import trailing_week
+from wattloom.analytics.overview import WEEK_DAYS, trailing_week
+from wattloom.concurrency import run_concurrently
 from wattloom.conventions import AREA_SERIES, MESSAGE_ORDER, METER_STEP
-from wattloom.functions.clock import (
-    floor_div,
-    is_on_clock,
-    local_date,
-    micros,
-    micros_between,
-    month_number,
-)
+from wattloom.functions.clock import is_on_clock, local_date, steps_between
 from wattloom.functions.measures import named
+from wattloom.operators.distribution import Lookup
 from wattloom.operators.grid import expand_spans, value_along_span
-from wattloom.operators.layout import per_series
+from wattloom.operators.layout import SeriesLayout, per_series
 from wattloom.operators.readings import timed_messages
-from wattloom.storage.versioned import by_local_month
+from wattloom.storage.keyed import KeyedTable, Scope, matching
 from wattloom.storage.workspace import materialize
-from wattloom.streaming.live_table import MergedTable
-from wattloom.streaming.winners import merge_winners
+from wattloom.streaming.live_table import WinnersTable
 
 _SERIES = "area_id bigint, series string"
 _POINT = f"{_SERIES}, ts_utc timestamp, value double"
+_INTERVAL = (*AREA_SERIES, "ts_utc")
+_SERIES_DAY = (*AREA_SERIES, "local_date")
 
 
-class LatestReadings(MergedTable):
+def _positive(value: Column) -> Column:
+    return F.when(value > 0, value)
+
+
+class LatestReadings(WinnersTable):
     """The current value of every interval."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{_POINT}, update_id bigint, published_at timestamp"
-        self._winners = self._table("latest_messages", schema, by_local_month("ts_utc"))
+        self._winners = self._table("latest_messages", schema, _INTERVAL, MESSAGE_ORDER)
 
-    def merge(self, batch):
-        interval = [*AREA_SERIES, "ts_utc"]
-        months = merge_winners(self._winners, timed_messages(batch), interval, MESSAGE_ORDER)
-        if months:
-            self._refresh(months)
-
-    def _refresh(self, months: set[int]) -> None:
-        """Update whatever is derived from the winners of these months."""
+    def _candidates(self, batch):
+        return timed_messages(batch)
 
     def read(self):
         return self._winners.read().withColumnRenamed("ts_utc", "start_utc")
@@ -63,17 +59,19 @@ class BalancePairs(LatestReadings):
             "area_id bigint, start_utc timestamp, consumption double, production double, "
             "surplus double, settled_at timestamp"
         )
-        self._pairs = self._table("balance_pairs", schema, by_local_month("start_utc"))
+        self._pairs = self._table("balance_pairs", schema, ["area_id", "start_utc"])
+
+    def _candidates(self, batch):
+        return timed_messages(batch).where(F.col("series").isin(*SUPPLY_AND_DEMAND))
 
-    def _refresh(self, months):
+    def _refresh(self, touched):
         pairs = (
-            self._winners.read(months)
-            .where(F.col("series").isin(*SUPPLY_AND_DEMAND) & (F.col("value") > 0))
+            self._winners_near(touched, timedelta(0), matching(touched.drop("series")))
+            .withColumn("value", _positive(F.col("value")))
             .groupBy("area_id", F.col("ts_utc").alias("start_utc"))
             .agg(*map(value_of, SUPPLY_AND_DEMAND), F.max("published_at").alias("settled_at"))
-            .dropna(subset=list(SUPPLY_AND_DEMAND))
         )
-        self._pairs.replace(pairs.withColumn("surplus", surplus()), months)
+        self._pairs.upsert(pairs.withColumn("surplus", surplus()), delete_where=F.isnull("surplus"))
 
     def read(self):
         return self._pairs.read()
@@ -88,103 +86,123 @@ class RollingWeek(LatestReadings):
             f"{_SERIES}, local_date date, readings bigint, daily_mean double, mean_7d double, "
             "days_in_window int"
         )
-        self._means = self._table("rolling_week", schema, month_number("local_date"))
+        self._means = self._table("rolling_week", schema, _SERIES_DAY)
+
+    def _refresh(self, touched):
+        date, reach = local_date("ts_utc"), WEEK_DAYS - 1
+        days = touched.select(*AREA_SERIES, date.alias("local_date")).distinct()
+
+        def dates_from(days_before: int) -> DataFrame:
+            shifted = days.withColumn("shift", F.explode(F.sequence(F.lit(-days_before), F.lit(reach))))
+            return shifted.select(*AREA_SERIES, F.date_add("local_date", "shift").alias("local_date"))
 
-    def _refresh(self, months):
-        # A week reaches across at most one month end.
-        affected = months | {month + 1 for month in months}
-        needed = affected | {month - 1 for month in months}
         week = trailing_week(*AREA_SERIES)
+        needed = matching(dates_from(reach), local_date=date)
         means = (
-            self._winners.read(needed)
-            .where(F.col("value") > 0)
-            .groupBy(*AREA_SERIES, local_date("ts_utc").alias("local_date"))
-            .agg(*named(readings=F.count("*"), daily_mean=F.avg("value")))
-            .withColumns(
-                {"mean_7d": F.avg("daily_mean").over(week), "days_in_window": F.count("*").over(week)}
-            )
+            self._winners_near(touched, timedelta(days=WEEK_DAYS + 1), needed)
+            .withColumns({"local_date": date, "value": _positive(F.col("value"))})
+            .groupBy(*_SERIES_DAY)
+            .agg(*named(readings=F.count("value"), daily_mean=F.avg("value")))
+            .withColumn("mean_7d", F.avg("daily_mean").over(week))
+            .withColumn("days_in_window", F.count("daily_mean").over(week))
         )
-        self._means.replace(means, affected)
+        affected = means.transform(matching(dates_from(0)))
+        self._means.upsert(affected, delete_where=F.col("readings") == 0)
 
     def read(self):
         return self._means.read()
 
 
+def _spans(points: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """Each point with the next one, and the ``slots`` that begin before the next one."""
+    slots = F.coalesce(-steps_between("next_ts_utc", "ts_utc", METER_STEP), F.lit(1))
+    return layout.with_neighbours(points, after=["ts_utc", "value"]).withColumn("slots", slots)
+
+
+def _within(reach: Lookup, instant: str, with_end: bool = False) -> Scope:
+    """The rows from their series' ``since`` up to its ``until``. A null bound is open."""
+    time, until = F.col(instant), F.col("until")
+    is_inside = (F.isnull("since") | (time >= F.col("since"))) & (
+        until.isNull() | (time <= until if with_end else time < until)
+    )
+    return lambda rows: reach.join(rows, [instant], "inner").where(is_inside).select(rows.columns)
+
+
 class _NeighbourTable(LatestReadings):
     """A result made from each series' neighbouring points, which may lie any time apart.
 
-    A small table holds the first and last point of every series and month. It tells how far a
-    change reaches, and stands in for the months that are not read.
+    A table of the first and last point of every series and date tells how far a change reaches:
+    to the nearest points on the dates before and after those that the batch touched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, instant: str):
         super().__init__(spark, folder)
-        self._edges = self._table("month_edges", _POINT, F.lit(0))
+        self._instant = instant
+        self._result: KeyedTable = self._table(name, schema, [*AREA_SERIES, instant])
+        edges = f"{_SERIES}, local_date date, first_ts timestamp, last_ts timestamp"
+        self._edges = self._table("daily_edges", edges, _SERIES_DAY)
 
     @abstractmethod
     def _is_point(self) -> Column:
         """Which winning messages count as points."""
 
     @abstractmethod
-    def _store(self, spans: DataFrame, months: set[int]) -> None:
-        """Replace these months of the result, given each point with the ``slots`` to the next."""
-
-    def _points(self, months: set[int]) -> DataFrame:
-        """All points of these months, and the edge points of every other month."""
-        elsewhere = self._edges.read().where(~by_local_month("ts_utc").isin(sorted(months)))
-        inside = self._winners.read(months).where(self._is_point())
-        return inside.select(elsewhere.columns).unionByName(elsewhere)
-
-    def _month_edges(self, months: set[int]) -> DataFrame:
-        """The edge points of all months, with those of these months found anew."""
-        first = F.struct(*named(ts_utc=F.min("ts_utc"), value=F.min_by("value", "ts_utc")))
-        last = F.struct(*named(ts_utc=F.max("ts_utc"), value=F.max_by("value", "ts_utc")))
-        ends = self._points(months).groupBy(*AREA_SERIES, by_local_month("ts_utc"))
-        edges = ends.agg(F.array_distinct(F.array(first, last)).alias("ends"))
-        return edges.select(*AREA_SERIES, F.inline("ends"))
-
-    @staticmethod
-    def _months_spanned() -> Column:
-        end = F.coalesce("next_ts_utc", "ts_utc")
-        return F.sequence(by_local_month("ts_utc"), by_local_month(end))
-
-    def _reach(self, edges: DataFrame, months: set[int]) -> DataFrame:
-        """The months crossed by the spans that touch any of these months."""
-        along = Window.partitionBy(*AREA_SERIES).orderBy("ts_utc")
-        spans = edges.withColumn("next_ts_utc", F.lead("ts_utc").over(along))
-        touching = spans.where(F.arrays_overlap(self._months_spanned(), F.lit(sorted(months))))
-        return touching.select(F.explode(self._months_spanned()))
-
-    def _refresh(self, months):
-        old_edges = self._edges.read()
-        new_edges = materialize(self._month_edges(months))
-        reach = self._reach(old_edges, months).union(self._reach(new_edges, months))
-        affected = months | {row[0] for row in reach.distinct().collect()}
-
-        spans = per_series(
-            self._points(affected),
-            AREA_SERIES,
-            lambda points, layout: layout.with_neighbours(points, after=["ts_utc", "value"]),
-        ).where(F.arrays_overlap(self._months_spanned(), F.lit(sorted(affected))))
-        between = floor_div(micros_between("ts_utc", "next_ts_utc") - 1, micros(METER_STEP))
-        self._store(spans.withColumn("slots", F.coalesce(between, F.lit(0)) + 1), affected)
-        # Last, so that a batch that is repeated after a stop still sees how far the old spans went.
-        self._edges.replace(new_edges)
+    def _rows_of(self, spans: DataFrame) -> DataFrame:
+        """The result rows that these spans give."""
+
+    def _reach(self, touched: DataFrame) -> Lookup:
+        date = F.col("local_date")
+        dates = touched.groupBy(*AREA_SERIES).agg(
+            *named(first_date=local_date(F.min("ts_utc")), last_date=local_date(F.max("ts_utc")))
+        )
+        bounds = (
+            dates.join(self._edges.read(), list(AREA_SERIES), "left")
+            .groupBy(*AREA_SERIES)
+            .agg(
+                F.max(F.when(date < F.col("first_date"), F.col("last_ts"))).alias("since"),
+                F.min(F.when(date > F.col("last_date"), F.col("first_ts"))).alias("until"),
+            )
+        )
+        return Lookup(materialize(bounds), AREA_SERIES)
+
+    def _store_edges(self, winners: DataFrame, touched: DataFrame) -> None:
+        date, instant = local_date("ts_utc"), F.when(self._is_point(), F.col("ts_utc"))
+        edges = winners.groupBy(*AREA_SERIES, date.alias("local_date")).agg(
+            *named(first_ts=F.min(instant), last_ts=F.max(instant))
+        )
+        dates = touched.select(*AREA_SERIES, date.alias("local_date")).distinct()
+        self._edges.upsert(edges.transform(matching(dates)), delete_where=F.isnull("first_ts"))
+
+    def _store(self, winners: DataFrame, reach: Lookup) -> None:
+        points = winners.where(self._is_point()).select(*_INTERVAL, "value")
+        scope = _within(reach, self._instant)
+        self._result.rewrite(scope(self._rows_of(per_series(points, AREA_SERIES, _spans))), scope)
+
+    def _refresh(self, touched):
+        reach = self._reach(touched)
+        winners = materialize(self._winners.read(_within(reach, "ts_utc", with_end=True)))
+        run_concurrently(
+            self._spark,
+            partial(self._store, winners, reach),
+            partial(self._store_edges, winners, touched),
+        )
+
+    def read(self):
+        return self._result.read()
 
 
 class OpenGaps(_NeighbourTable):
     """The stretches of a series for which no message of any value has come yet."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         schema = f"{_SERIES}, last_seen timestamp, next_seen timestamp, missing_slots bigint"
-        self._gaps = self._table("open_gaps", schema, by_local_month("last_seen"))
+        super().__init__(spark, folder, "open_gaps", schema, instant="last_seen")
 
     def _is_point(self):
         return F.lit(True)
 
-    def _store(self, spans, months):
-        gaps = spans.where(F.col("slots") > 1).select(
+    def _rows_of(self, spans):
+        return spans.where(F.col("slots") > 1).select(
             *AREA_SERIES,
             *named(
                 last_seen=F.col("ts_utc"),
@@ -192,28 +210,19 @@ class OpenGaps(_NeighbourTable):
                 missing_slots=F.col("slots") - 1,
             ),
         )
-        self._gaps.replace(gaps, months)
-
-    def read(self):
-        return self._gaps.read()
 
 
 class FilledGrid(_NeighbourTable):
     """Every series as a dense quarter-hour grid, with estimates wherever readings are lacking."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         schema = f"{_POINT}, is_estimated boolean"
-        self._grid = self._table("filled_grid", schema, by_local_month("ts_utc"))
+        super().__init__(spark, folder, "filled_grid", schema, instant="ts_utc")
 
     def _is_point(self):
         return (F.col("value") > 0) & is_on_clock("ts_utc", METER_STEP)
 
-    def _store(self, spans, months):
-        slots = expand_spans(spans, AREA_SERIES, METER_STEP).withColumns(
+    def _rows_of(self, spans):
+        return expand_spans(spans, AREA_SERIES, METER_STEP).withColumns(
             {"value": value_along_span(), "is_estimated": F.col("offset") > 0}
         )
-        self._grid.replace(slots, months)
-
-    def read(self):
-        return self._grid.read()

@@ -1,15 +1,19 @@
 """The common shape of the streaming jobs."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattloom.storage.versioned import VersionedTable
+from wattloom.functions.clock import micros
+from wattloom.storage.keyed import KeyedTable, Scope
 
 
 class LiveTable(ABC):
-    """A stored result that a stream keeps current. Its data and saved progress lie in ``folder``."""
+    """A stored result that a stream keeps current, with its data and progress in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -33,21 +37,41 @@ class LiveTable(ABC):
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/_progress")
         return writer.trigger(**trigger).start()
 
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self.folder}/{name}", schema, keys, order)
 
-class MergedTable(LiveTable):
-    """A live table that merges each batch into stored tables.
+
+class WinnersTable(LiveTable):
+    """A live table that keeps the winning row of every instant, and what follows from the winners.
 
     Revisions can come months late, so no watermark could ever release their state. It is kept in
-    the stored tables instead of executor memory. A batch may be delivered again after a stop, so
-    ``merge`` must leave the same result when it is repeated.
+    stored tables instead of on the executors. The winner is a maximum, which is indifferent to
+    order and repetition, so a batch that is delivered again after a stop changes nothing.
     """
 
+    _winners: KeyedTable
+
     @abstractmethod
+    def _candidates(self, batch: DataFrame) -> DataFrame:
+        """The batch as rows of the winners' table."""
+
+    def _refresh(self, touched: DataFrame) -> None:
+        """Derive again whatever depends on the winners with these keys."""
+
     def merge(self, batch: DataFrame) -> None:
         """Take in one batch."""
+        self._refresh(self._winners.upsert(self._candidates(batch)))
 
     def _writer(self, stream):
         return stream.writeStream.foreachBatch(lambda batch, _: self.merge(batch))
 
-    def _table(self, name: str, schema: str, partition_by: Column) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self.folder}/{name}", schema, partition_by)
+    def _winners_near(self, touched: DataFrame, reach: timedelta, scope: Scope) -> DataFrame:
+        """The winners in a scope that begins at most ``reach`` before the touched instants.
+
+        The bound lets the scan skip older files.
+        """
+        earliest = touched.agg(F.min(F.unix_micros("ts_utc"))).first()[0] or 0
+        is_recent = F.col("ts_utc") >= F.timestamp_micros(F.lit(earliest - micros(reach)))
+        return self._winners.read(lambda rows: scope(rows.where(is_recent)))

@@ -11,7 +11,6 @@ from wattloom.operators.profile import value_statistics
 from wattloom.operators.quartiles import is_high_outlier, is_low_outlier
 from wattloom.operators.readings import parse_readings
 from wattloom.storage.folders import Folder
-from wattloom.storage.versioned import VersionedTable, by_hash
 from wattloom.storage.workspace import materialize
 from wattloom.streaming.live_table import LiveTable
 
@@ -31,9 +30,7 @@ class QualityCounters(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counters = VersionedTable(
-            spark, f"{folder}/quality_counters", _COUNTERS, by_hash("area_id")
-        )
+        self._counters = self._table("quality_counters", _COUNTERS, AREA_SERIES)
 
     def _writer(self, stream):
         series = parse_readings(stream).groupBy(*AREA_SERIES)
@@ -48,7 +45,7 @@ class QualityCounters(LiveTable):
             *value_statistics(),
         )
         return counters.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: self._counters.upsert(materialize(changed), AREA_SERIES)
+            lambda changed, _: self._counters.upsert(changed)
         )
 
     def read(self):
