@@ -1 +1 @@
-"""Column expressions built from Spark's own functions; none runs Python on a row."""
+"""Expressions and helpers built from Spark's own functions; none runs Python on a row."""

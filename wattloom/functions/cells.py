@@ -29,10 +29,12 @@ def _whole_second_in_utc(text: Column) -> Column:
     """
     is_candidate = (
         F.substr(text, F.lit(20)).isin(".000Z", "Z", "")
+        & (F.octet_length(text) >= 19)
         & (F.substring(text, 5, 1) == "-")
         & ~text.startswith("0000")
     )
-    return F.when(is_candidate, F.concat(F.rpad(text, 19, "?"), F.lit(".0Z")).try_cast("timestamp"))
+    in_utc = F.concat(F.substring(text, 1, 19), F.lit(".0Z"))
+    return F.when(is_candidate, in_utc.try_cast("timestamp"))
 
 
 def _any_iso_instant(text: Column) -> Column:

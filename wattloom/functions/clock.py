@@ -12,6 +12,8 @@ ColumnOrName = Column | str
 # Grid slots are generated and processed in blocks of this length: 2,688 quarter-hours.
 TIME_BLOCK = timedelta(days=28)
 
+_MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
+
 
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
@@ -87,6 +89,11 @@ def month_key(date: ColumnOrName) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def month_name(date: ColumnOrName) -> Column:
+    """The English three-letter name. Spark's ``monthname`` builds a formatter for every row."""
+    return F.element_at(F.split(F.lit(_MONTH_NAMES), " "), F.month(date))
+
+
 def month_year(date: ColumnOrName) -> Column:
     """A month label such as ``01-2024``."""
     return F.concat_ws("-", F.lpad(F.month(date), 2, "0"), F.lpad(F.year(date), 4, "0"))
@@ -111,7 +118,7 @@ def calendar_fields(ts_local: ColumnOrName) -> dict[str, Column]:
     return {
         "year": F.year(ts_local),
         "month": F.month(ts_local),
-        "month_name": F.monthname(ts_local),
+        "month_name": month_name(ts_local),
         "month_year": month_year(ts_local),
         "month_year_sort": month_key(ts_local),
         "day": F.dayofmonth(ts_local),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wattloom.conventions import AREA_SERIES, FILE_ORDER, METER_STEP
 from wattloom.functions.clock import (
     add_steps,
-    local_date,
     micros,
     period_grain,
     period_label,
@@ -23,16 +22,14 @@ from wattloom.operators.cleaning import (
     flag_outliers,
     repair_non_positive,
 )
-from wattloom.operators.grid import expand_spans, grid_length, grid_spans, is_on_grid, with_extent
+from wattloom.operators.grid import grid_length, is_on_grid, with_extent
 from wattloom.operators.layout import SeriesLayout, per_series
-from wattloom.operators.profile import file_instants
 from wattloom.operators.readings import (
     drop_incomplete,
     drop_untimed,
     latest_readings,
     parse_readings,
 )
-from wattloom.storage.workspace import materialize
 
 
 def _parsed(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -171,25 +168,6 @@ def outages(
     )
 
 
-def absent_slots(
-    raw: DataFrame, keys: Sequence[str] = AREA_SERIES, step: timedelta = METER_STEP
-) -> DataFrame:
-    """The slots that each file lacks within its own range, and whether another file has them."""
-    file_keys = [*keys, "file_name"]
-    instants = materialize(drop_untimed(file_instants(raw, keys)).drop("copies"))
-
-    def work(rows: DataFrame, layout: SeriesLayout) -> DataFrame:
-        spans = grid_spans(with_extent(rows, layout), layout, step)
-        return spans.where(F.col("slots") > 1).select(*file_keys, "ts_utc", "slots")
-
-    slots = expand_spans(per_series(instants, file_keys, work), file_keys, step)
-    absent = slots.where(F.col("offset") > 0).select(*file_keys, "ts_utc")
-    present = instants.select(*keys, "ts_utc", F.lit(True).alias("is_present")).distinct()
-    return absent.join(present, [*keys, "ts_utc"], "left").select(
-        *file_keys, "ts_utc", F.isnotnull("is_present").alias("in_other_file")
-    )
-
-
 def estimated_share(days: DataFrame, keys: Sequence[str] = AREA_SERIES) -> DataFrame:
     """From ``clean_days``: how many slots of each month were measured, repaired and filled."""
     slots, measured, repaired = F.sum("slots"), F.sum("measured_slots"), F.sum("repaired_slots")

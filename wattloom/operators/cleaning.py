@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, FENCE_WIDTH, LOCAL_ZONE, METER_STEP
 from wattloom.functions.clock import calendar_fields, wall_clock
+from wattloom.functions.frames import require_columns
 from wattloom.functions.measures import interpolate, named
 from wattloom.operators.grid import (
     expand_spans,
@@ -26,7 +27,7 @@ from wattloom.operators.grid import (
 )
 from wattloom.operators.layout import Prepare, SeriesLayout, per_series
 from wattloom.operators.quartiles import is_outlier, with_fences
-from wattloom.operators.readings import drop_incomplete, latest_readings, require_columns
+from wattloom.operators.readings import drop_incomplete, latest_readings
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         limit = table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS))
-        self._is_small = table.count() <= int(limit)
+        self.size = table.count()
+        self._is_small = self.size <= int(limit)
         self._table = table
         self._keys = list(keys)
 

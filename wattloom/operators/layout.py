@@ -149,8 +149,11 @@ class SlicedSeries(SeriesLayout):
         return self._attach(rows, offsets, self._slice_keys).withColumn("position", position)
 
     def with_neighbours(self, rows, before=(), after=()):
+        # Ranking by a bare column keeps the summary a hash aggregate; a struct needs a sort.
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+
         def rank(column: str) -> Column:
-            return F.when(F.isnotnull(column), F.struct(*self.order))
+            return F.when(F.isnotnull(column), place)
 
         lasts = {f"previous_{column}": F.max_by(column, rank(column)) for column in before}
         firsts = {f"next_{column}": F.min_by(column, rank(column)) for column in after}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, FENCE_WIDTH, METER_STEP
 from wattloom.functions.measures import named
-from wattloom.operators.distribution import join_lookup
+from wattloom.operators.distribution import Lookup
 from wattloom.operators.layout import SeriesLayout, max_series_rows, per_series
 from wattloom.operators.quartiles import (
     QUARTILES,
@@ -89,10 +89,10 @@ def settled_fences(
     for number in itertools.count(1):
         test = materialize(_fence_test(values, keys, fence_width, narrow))
         tests.append(test.withColumn("number", F.lit(number)))
-        unsettled = test.where(~F.col("settled"))
-        if unsettled.isEmpty():
+        unsettled = Lookup(test.where(~F.col("settled")), keys)
+        if not unsettled.size:
             break
-        fenced = join_lookup(values, unsettled, keys, spread_by=["ts_utc"], how="inner")
+        fenced = unsettled.join(values, spread_by=["ts_utc"], how="inner")
         values = materialize(fenced.where(~is_outlier(F.col("value"))).select(values.columns))
 
     return (

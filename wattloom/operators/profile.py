@@ -17,7 +17,7 @@ from wattloom.functions.clock import (
 )
 from wattloom.functions.measures import named
 from wattloom.operators.distribution import join_lookup, spread_scan
-from wattloom.operators.grid import grid_length
+from wattloom.operators.presence import file_gaps, file_presence, time_profile
 from wattloom.operators.readings import drop_untimed, parse_readings, with_cell_states
 from wattloom.storage.workspace import materialize, materialize_all
 
@@ -34,52 +34,6 @@ class QualityReport(NamedTuple):
     files: DataFrame
 
 
-def file_instants(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many lines (``copies``) each file has for each instant, the null instant included."""
-    parsed = parse_readings(spread_scan(raw))
-    return parsed.groupBy(*keys, "file_name", "ts_utc").agg(F.count("*").alias("copies"))
-
-
-def file_gaps(instants: DataFrame, keys: Sequence[str], step_micros: Column | int) -> DataFrame:
-    """Per file, the slots of its own range and how many of them it has no line for.
-
-    No grid is built. Instants are counted by their phase within the step, and the phase of the
-    file's first instant is the one on its grid.
-    """
-    phase = F.pmod(F.unix_micros("ts_utc"), F.lit(step_micros))
-    phases = instants.groupBy(*keys, "file_name", phase.alias("phase")).agg(
-        *named(
-            row_count=F.sum("copies"),
-            instants=F.count("ts_utc"),
-            first_ts=F.min("ts_utc"),
-            last_ts=F.max("ts_utc"),
-        )
-    )
-    expected = grid_length(F.min("first_ts"), F.max("last_ts"), step_micros)
-    covered = F.coalesce(F.min_by("instants", "first_ts"), F.lit(0))
-    return phases.groupBy(*keys, "file_name").agg(
-        *named(
-            row_count=F.sum("row_count"),
-            first_ts=F.min("first_ts"),
-            last_ts=F.max("last_ts"),
-            expected_rows=expected,
-            missing_intervals=expected - covered,
-        )
-    )
-
-
-def time_profile(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lines, unreadable times and repeated times. All unreadable times count as one instant."""
-    distinct = instants.groupBy(*keys, "ts_utc").agg(F.sum("copies").alias("copies"))
-    return distinct.groupBy(*keys).agg(
-        *named(
-            row_count=F.sum("copies"),
-            null_time=F.sum(F.when(F.isnull("ts_utc"), F.col("copies")).otherwise(0)),
-            duplicate_time=F.sum("copies") - F.count("*"),
-        )
-    )
-
-
 def value_statistics() -> list[Column]:
     """Aggregates: the range, mean and sample standard deviation of ``value``."""
     return named(
@@ -112,10 +66,10 @@ def value_profile(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quality_report(raw: DataFrame, keys: Sequence[str], step_micros: Column | int) -> QualityReport:
     """Profile every series over all its raw lines, repeats included. Each cell is parsed once."""
     keys = list(keys)
-    instants, values = materialize_all(file_instants(raw, keys), value_profile(raw, keys))
-    gaps, times = materialize_all(
-        file_gaps(instants, keys, step_micros), time_profile(instants, keys)
+    presence, values = materialize_all(
+        file_presence(raw, keys, step_micros), value_profile(raw, keys)
     )
+    gaps = file_gaps(presence, keys, step_micros)
     gap_totals = gaps.groupBy(keys).agg(
         *named(
             files=F.count("*"),
@@ -126,7 +80,8 @@ def quality_report(raw: DataFrame, keys: Sequence[str], step_micros: Column | in
     counts = ["files", "row_count", "null_time", "null_value", "duplicate_time"]
     statistics = [column for column in values.columns if column not in keys + counts]
     report = (
-        times.join(values, keys)
+        time_profile(presence, keys)
+        .join(values, keys)
         .join(gap_totals, keys)
         .select(*keys, *counts, *statistics, "expected_rows", "missing_intervals")
     )

@@ -14,12 +14,7 @@ from wattloom.functions.cells import (
     parse_instant,
     parse_number,
 )
-
-
-def require_columns(rows: DataFrame, required: Sequence[str], what: str) -> None:
-    absent = [column for column in required if column not in rows.columns]
-    if absent:
-        raise ValueError(f"Required columns are absent from {what}: {', '.join(absent)}")
+from wattloom.functions.frames import keep_last, require_columns
 
 
 @functools.cache
@@ -58,17 +53,6 @@ def with_cell_states(parsed: DataFrame) -> DataFrame:
     )
 
 
-def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Per key, the ``columns`` of the row that sorts last by ``order``, nulls and all.
-
-    As an aggregate this collapses copies before the shuffle, however many there are.
-    """
-    last = F.max(F.struct(*dict.fromkeys([*order, *columns])))
-    return rows.groupBy(*keys).agg(*[last[column].alias(column) for column in columns])
-
-
 def latest_readings(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last raw line per series and instant. Unreadable times collapse into one null instant.
 

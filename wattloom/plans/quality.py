@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.conventions import AREA_SERIES, FILE_ORDER, METER_STEP, PRICE_STEP, PRICE_ZONE
 from wattloom.functions.clock import micros
 from wattloom.jobs.reports import store_reports
-from wattloom.operators import audit, profile
+from wattloom.operators import audit, presence, profile
 from wattloom.operators.distribution import spread_scan
 from wattloom.operators.readings import parse_readings, with_cell_states
 from wattloom.sources.tables import raw_meter_lines, raw_price_lines, read_table
@@ -80,19 +80,19 @@ def price_quality_report(
 
 def meter_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many quarter-hours each meter file lacks within its own range."""
-    instants = profile.file_instants(raw_meter_lines(spark, data_dir), AREA_SERIES)
-    return profile.file_gaps(instants, AREA_SERIES, micros(METER_STEP))
+    raw, step = raw_meter_lines(spark, data_dir), micros(METER_STEP)
+    return presence.file_gaps(presence.file_presence(raw, AREA_SERIES, step), AREA_SERIES, step)
 
 
 def price_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours each price file lacks within its own range."""
-    instants = profile.file_instants(raw_price_lines(spark, data_dir), PRICE_ZONE)
-    return profile.file_gaps(instants, PRICE_ZONE, micros(PRICE_STEP))
+    raw, step = raw_price_lines(spark, data_dir), micros(PRICE_STEP)
+    return presence.file_gaps(presence.file_presence(raw, PRICE_ZONE, step), PRICE_ZONE, step)
 
 
 def missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter-hours that each meter file lacks, and whether another download has them."""
-    return audit.absent_slots(raw_meter_lines(spark, data_dir))
+    return presence.absent_slots(raw_meter_lines(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

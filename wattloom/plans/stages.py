@@ -5,15 +5,11 @@ from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, FILE_ORDER, PRICE_STEP
 from wattloom.functions.clock import slots_between
+from wattloom.functions.frames import keep_last
 from wattloom.operators import prices, profile
 from wattloom.operators.cleaning import WITHOUT_FLAGS, clean_slots, repaired_readings
 from wattloom.operators.distribution import join_lookup, spread_scan
-from wattloom.operators.readings import (
-    drop_incomplete,
-    keep_last,
-    parse_readings,
-    parse_readings_strictly,
-)
+from wattloom.operators.readings import drop_incomplete, parse_readings, parse_readings_strictly
 from wattloom.plans import inputs
 from wattloom.sources.tables import raw_meter_lines
 from wattloom.storage.workspace import materialize

@@ -94,9 +94,10 @@ class RawFiles:
         return F.coalesce(*splits, F.lit(None).cast("array<string>"))
 
     def _describe_splits(self) -> DataFrame:
-        splits = self._lines.groupBy(_SPLIT).agg(
-            *named(lines=F.count("*"), first_id=F.min("id"), first_line=F.min_by("line", "id"))
-        )
+        # The first lines are joined in, since aggregating text would sort all lines.
+        sizes = self._lines.groupBy(_SPLIT).agg(*named(lines=F.count("*"), first_id=F.min("id")))
+        texts = self._lines.select(*named(first_id=F.col("id"), first_line=F.col("line")))
+        splits = join_lookup(texts, materialize(sizes), ["first_id"], ["first_id"], how="inner")
         in_file = Window.partitionBy("file").orderBy(F.length("path"), *_SPLIT)
         lines_before = F.sum("lines").over(in_file) - F.col("lines")
         names = F.transform(self._cells(without_byte_order_mark(F.col("header"))), unquote)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.operators.readings import require_columns
+from wattloom.functions.frames import require_columns
 from wattloom.storage.workspace import store_table
 
 TABLE_COLUMNS = {

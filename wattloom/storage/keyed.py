@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.operators.readings import keep_last
+from wattloom.functions.frames import keep_last
 from wattloom.storage.folders import Journal
 
 # Narrows a table to some of its rows, going by nothing but their keys.
