@@ -14,7 +14,8 @@ BAD_TIMES = [
     "2025-1-1", "2025-01-01t00:00z", "2025-01-01T00:00:00.1234567Z", "\t2025-01-01", "0000-01-01",
 ]
 BAD_VALUES = [
-    None, "", "NaN", "nan", "N/A", "1,5", "12 MW", "Infinity", "1e999", "0x10", "1d", "−3", ".", "1_0",
+    None, "", "NaN", "nan", "N/A", "1,5", "12 MW", "Infinity", "1e999", "0x10", "1d", "−3", ".",
+    "1_0",
 ]
 ODD_NUMBERS = ["0", "0", "-0.0", "-9999", "+12.", ".5e3", " 1E2 ", "99999"]
 
@@ -52,14 +53,15 @@ def _spell(rng: random.Random, instant: datetime) -> str:
 
 
 def _cells(rng: random.Random, start: datetime, count: int, step: timedelta, mean: float) -> list:
-    """(time, value) cells with gaps, repeats, off-grid times and bad values after a sound first one."""
+    """(time, value) cells: a sound one, then gaps, repeats, off-grid times and bad values."""
     cells = [(_spell(rng, start), str(mean))]
     for number in range(1, count):
         for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 2])):
             instant = start + number * step + timedelta(minutes=7 * (rng.random() < 0.06))
             time = rng.choice(BAD_TIMES) if rng.random() < 0.03 else _spell(rng, instant)
             sound = [f"{rng.gauss(mean, 10):.2f}"]
-            cells.append((time, rng.choice(rng.choices([sound, ODD_NUMBERS, BAD_VALUES], [8, 2, 1])[0])))
+            [values] = rng.choices([sound, ODD_NUMBERS, BAD_VALUES], [8, 2, 1])
+            cells.append((time, rng.choice(values)))
     rng.shuffle(cells)
     return cells
 
@@ -91,11 +93,13 @@ def _update_rows(rng: random.Random) -> list[tuple]:
         for series in ("consumption", "production") * count:
             instant = start + rng.randrange(1, count + 9) * step
             instant += timedelta(minutes=4 * (rng.random() < 0.05))
-            reading = rng.choice(odd_readings) if rng.random() < 0.3 else round(rng.gauss(100, 9), 1)
+            is_odd = rng.random() < 0.3
+            reading = rng.choice(odd_readings) if is_odd else round(rng.gauss(100, 9), 1)
             messages.append((area, series, None if rng.random() < 0.02 else instant, reading))
     # One message moves a whole grid off the clock, and one interval is revised again and again.
     messages.append((3, "production", utc("2024-12-31T18:55"), 80.0))
-    messages += [(13, "wind", utc("2025-06-01T00:00"), rng.choice([1.0, 2.0, None])) for _ in range(150)]
+    revised = utc("2025-06-01T00:00")
+    messages += [(13, "wind", revised, rng.choice([1.0, 2.0, None])) for _ in range(150)]
     rng.shuffle(messages)
     rows = [
         (number, *message, utc("2026-08-01T00:00") + rng.randrange(40) * HOUR)
@@ -140,7 +144,8 @@ def _extract_rows(rng: random.Random) -> list[tuple]:
     for folder, start, count, _ in PERIODS[:1] + PERIODS[3:6]:
         for spec, name in zip(SPECS, names):
             for suffix, share in (("2025", 1), ("2025 (1)=%41ä", 4)):
-                cells = _cells(rng, start, count // share, HOUR if spec[0] == "price" else QUARTER, 90)
+                step = HOUR if spec[0] == "price" else QUARTER
+                cells = _cells(rng, start, count // share, step, 90)
                 files[folder, name.format(suffix)] = _file_text(rng, spec, cells)
     files[1, "production_wind.csv"] = ["startTime;Output;Output", "2025-10-26;1;2"]
     files[2, "production_error.csv"] = ["<html>", "x" * 20_000, '"y";' * 5_000]

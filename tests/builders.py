@@ -13,6 +13,11 @@ from wattloom.sources.tables import TABLE_COLUMNS
 QUARTER = timedelta(minutes=15)
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
+DAILY_TOTALS = (
+    "area_id bigint, local_date date, slots bigint, total_consumption double, "
+    "total_production double"
+)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -57,7 +62,9 @@ def lines(
     """Raw meter rows for one file, from (time, value) pairs."""
 
     def text(cell) -> str | None:
-        return None if cell is None else cell.isoformat() if isinstance(cell, datetime) else str(cell)
+        if cell is None:
+            return None
+        return cell.isoformat() if isinstance(cell, datetime) else str(cell)
 
     return [(area, series, file, n, text(t), text(v)) for n, (t, v) in enumerate(cells, start=2)]
 

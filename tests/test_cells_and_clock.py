@@ -62,7 +62,9 @@ def test_only_finite_decimals_are_numbers(spark):
 
 def test_missing_markers_are_told_from_junk(spark):
     expected = {"1": "ok", None: "missing", " N/A ": "missing", "nan": "junk", "\t": "junk"}
-    states = evaluate(spark, "string", expected, lambda x: cells.cell_state(x, cells.parse_number(x)))
+    states = evaluate(
+        spark, "string", expected, lambda cell: cells.cell_state(cell, cells.parse_number(cell))
+    )
     assert states == expected
 
 

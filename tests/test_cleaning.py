@@ -85,7 +85,8 @@ def test_profile_describes_raw_lines_and_gaps_per_file(dirty):
         "value_std": pytest.approx(246.99, abs=0.005),
     }
     assert records(report.series.select(*expected)) == [expected]
-    gaps = report.files.orderBy("file_name").select("row_count", "expected_rows", "missing_intervals")
+    figures = ["row_count", "expected_rows", "missing_intervals"]
+    gaps = report.files.orderBy("file_name").select(figures)
     assert gaps.collect() == [(8, 9, 2), (7, 11, 5)]
 
 
@@ -145,7 +146,8 @@ def test_prices_are_only_deduplicated_and_averaged(spark):
         ("2026-07-31T21:00:00.000Z", 7.0),
     ]
     latest = prices.latest_prices(raw(spark, lines(cells)).withColumnRenamed("area_id", "zone_id"))
-    assert sorted(prices.monthly_prices(latest).collect()) == [(1, 2024, 1, 3, 1), (1, 2024, 2, 1, 6)]
+    months = sorted(prices.monthly_prices(latest).collect())
+    assert months == [(1, 2024, 1, 3, 1), (1, 2024, 2, 1, 6)]
     other_choice = prices.monthly_prices(latest, excluded_months=[202401])
     assert column(other_choice, "avg_price_eur_mwh", "year") == [6, 7]
 

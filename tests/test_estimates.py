@@ -15,7 +15,8 @@ from wattloom.plans import cleaning, pricing, quality
 def long_dir(tmp_path_factory) -> str:
     """Series long enough that the sketches cannot keep every value, with repeats."""
     folder, rng = tmp_path_factory.mktemp("long"), np.random.default_rng(11)
-    cells = list(zip(map(slot, rng.integers(0, 92_000, 60_000).tolist()), rng.lognormal(size=60_000)))
+    instants = map(slot, rng.integers(0, 92_000, 60_000).tolist())
+    cells = list(zip(instants, rng.lognormal(size=60_000)))
     rows = lines(cells)
     write_table(folder, "meter_readings", rows)
     write_table(folder, "price_readings", [(area, *rest) for area, _, *rest in rows])

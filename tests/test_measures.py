@@ -3,17 +3,15 @@
 import random
 from datetime import date, timedelta
 
-from tests.builders import QUARTER, column, frame, lines, raw, records, utc
+from tests.builders import DAILY_TOTALS, QUARTER, column, frame, lines, raw, records, utc
 from tests.comparison import assert_same_rows
 from wattloom.analytics import balance, forecast, market, overview, trends
 from wattloom.functions.clock import local_date
 from wattloom.operators.cleaning import clean_slots
 
-DAILY = "area_id bigint, local_date date, slots bigint, total_consumption double, total_production double"
-
 
 def daily(spark, rates: dict[date, tuple[float, float]]):
-    return frame(spark, DAILY, [(1, day, 1, *pair) for day, pair in rates.items()])
+    return frame(spark, DAILY_TOTALS, [(1, day, 1, *pair) for day, pair in rates.items()])
 
 
 def test_self_sufficiency_is_a_ratio_of_sums(spark):
@@ -61,13 +59,16 @@ def test_filters_apply_after_the_window(spark):
 def test_changes_cross_year_ends_but_not_absent_months(spark):
     pcts = {date(2024, 12, 1): 80, date(2025, 1, 1): 100, date(2025, 3, 1): 90}
     monthly = balance.monthly_totals(daily(spark, {day: (100, pct) for day, pct in pcts.items()}))
-    assert column(trends.monthly_changes(monthly), "change_pct", "year", "month") == [None, 25, None]
+    changes = trends.monthly_changes(monthly)
+    assert column(changes, "change_pct", "year", "month") == [None, 25, None]
 
 
 def test_the_study_labels_moves_and_ranks_swings(spark):
-    schema = "area_id bigint, year int, month int, self_sufficiency_pct double, avg_price_eur_mwh double"
+    schema = (
+        "area_id bigint, year int, month int, self_sufficiency_pct double, avg_price_eur_mwh double"
+    )
     figures = [(80, 10), (90, -5), (95, 0), (95, 7), (47.5, None)]
-    overlay = frame(spark, schema, [(1, 2025, month, *pair) for month, pair in enumerate(figures, 1)])
+    overlay = frame(spark, schema, [(1, 2025, n, *pair) for n, pair in enumerate(figures, 1)])
     study = market.dependency_study(overlay).orderBy("month")
     assert study.select("price_change_pct", "direction", "swing_rank").collect() == [
         (None, None, None),

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NEW_YEAR, frame, records
+from tests.builders import DAILY_TOTALS, NEW_YEAR, frame, records
 from tests.comparison import assert_same_rows, sql_result, to_pandas
 from wattloom.analytics.overview import rolling_means
 from wattloom.functions.clock import local_date
@@ -16,8 +16,6 @@ from wattloom.models.level_forecast import held_out_forecasts
 from wattloom.models.price_risk import high_price_risk
 from wattloom.plans import outlook
 
-DAILY = "area_id bigint, local_date date, slots bigint, total_consumption double, total_production double"
-
 
 def wander(rng: np.random.Generator, days: int) -> np.ndarray:
     """A series that strays from zero and returns, like the weather."""
@@ -40,7 +38,8 @@ def test_the_learned_forecast_beats_no_change_on_held_out_dates(spark, sample_di
     assert error < (known.r / known.actual - 1).abs().mean()
     assert 0.6 <= coverage <= 0.95
 
-    [report] = records(spark.read.parquet(str(tmp_path / "forecast_accuracy")).where("series IS NULL"))
+    accuracy = spark.read.parquet(str(tmp_path / "forecast_accuracy"))
+    [report] = records(accuracy.where("series IS NULL"))
     assert report["error_pct"] == pytest.approx(100 * error, abs=0.005)
     assert report["band_coverage_pct"] == pytest.approx(100 * coverage, abs=0.005)
 
@@ -48,7 +47,7 @@ def test_the_learned_forecast_beats_no_change_on_held_out_dates(spark, sample_di
 def test_a_forecast_does_not_see_past_its_origin(spark):
     demand = 100 + 10 * wander(np.random.default_rng(1), 80)
     days = [(1, date(2025, 1, 1) + timedelta(n), 1, x, 50.0) for n, x in enumerate(demand)]
-    totals, cut = frame(spark, DAILY, days), date(2025, 3, 10)
+    totals, cut = frame(spark, DAILY_TOTALS, days), date(2025, 3, 10)
     factor = F.when(F.col("local_date") > cut, 3).otherwise(1)
     altered = totals.withColumn("total_consumption", factor * F.col("total_consumption"))
     honest, tampered = [
@@ -63,15 +62,18 @@ def test_price_risk_learns_from_self_sufficiency_and_not_from_the_future(spark):
     rng, dates = np.random.default_rng(2), [date(2025, 1, 1) + timedelta(n) for n in range(600)]
     supply = rng.uniform(70, 130, 600)
     price = 50 + 10 * wander(rng, 600) - 0.5 * np.roll(supply - 100, 1)
-    rolling = rolling_means(frame(spark, DAILY, [(1, d, 1, 100.0, s) for d, s in zip(dates, supply)]))
+    totals = [(1, day, 1, 100.0, produced) for day, produced in zip(dates, supply)]
+    rolling = rolling_means(frame(spark, DAILY_TOTALS, totals))
     zones = frame(spark, "area_id bigint, zone_id bigint", [(1, 9)])
-    prices = frame(spark, "zone_id bigint, local_date date, price double", zip([9] * 600, dates, price))
+    price_rows = zip([9] * 600, dates, price)
+    prices = frame(spark, "zone_id bigint, local_date date, price double", price_rows)
 
     risks = high_price_risk(rolling, zones, prices)
     found = to_pandas(risks)
     assert list(found.local_date) == dates[364:-1]
     assert list(found.high_next_day) == list(price[365:] > np.quantile(price[:365], 0.75))
-    high, low = found.risk[found.high_next_day].to_numpy(), found.risk[~found.high_next_day].to_numpy()
+    high = found.risk[found.high_next_day].to_numpy()
+    low = found.risk[~found.high_next_day].to_numpy()
     assert (high[:, None] > low).mean() > 0.9
 
     is_early = F.col("local_date") <= date(2026, 3, 1)
@@ -83,8 +85,9 @@ def test_price_risk_learns_from_self_sufficiency_and_not_from_the_future(spark):
 def test_load_shapes_are_grouped_around_their_centres(spark, sample_dir, tmp_path):
     found = to_pandas(outlook.load_shape_clusters(spark, sample_dir, str(tmp_path)))
     slots = sql_result("meter_slots", sample_dir)
-    slots = slots[(slots.series == "consumption") & (slots.origin == "measured") & ~slots.is_outlier]
-    hours = slots.groupby(["area_id", slots.ts_local.dt.date, slots.ts_local.dt.hour.rename("hour")])
+    slots = slots.query("series == 'consumption' and origin == 'measured' and not is_outlier")
+    clock = slots.ts_local.dt
+    hours = slots.groupby(["area_id", clock.date, clock.hour.rename("hour")])
     means = hours.value.mean().unstack().dropna()
     assert list(zip(found.area_id, found.local_date)) == list(means.index)
     np.testing.assert_allclose(found.day_level, means.mean(axis=1))
@@ -96,12 +99,14 @@ def test_load_shapes_are_grouped_around_their_centres(spark, sample_dir, tmp_pat
     assert nearest.sum() < 0.5 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
     stored = records(spark.read.parquet(str(tmp_path / "load_shape_centres")), "cluster_id")
     np.testing.assert_allclose([row["centre"] for row in stored], centres)
-    assert to_pandas(outlook.load_shape_clusters(spark, sample_dir)).cluster_id.equals(found.cluster_id)
+    rerun = to_pandas(outlook.load_shape_clusters(spark, sample_dir))
+    assert rerun.cluster_id.equals(found.cluster_id)
 
 
 def test_expected_demand_beats_the_median(spark, sample_dir):
     found = to_pandas(outlook.expected_demand_anomalies(spark, sample_dir))
-    readings = sql_result("drop_invalid_rows", sample_dir).query("series == 'consumption' and value > 0")
+    readings = sql_result("drop_invalid_rows", sample_dir)
+    readings = readings.query("series == 'consumption' and value > 0")
     dates = readings.ts_utc.dt.tz_localize("UTC").dt.tz_convert("Europe/Helsinki").dt.date
     assert len(found) == (dates.groupby(readings.area_id).transform("nunique") >= 14).sum()
 
@@ -119,7 +124,8 @@ def test_a_dates_own_readings_do_not_shape_its_expectation(spark):
     readings = frame(spark, "area_id bigint, ts_utc timestamp, value double", rows)
     on_the_day = local_date("ts_utc") == date(2024, 1, 10)
     doubled = readings.withColumn("value", F.when(on_the_day, 2).otherwise(1) * F.col("value"))
-    usual, odd = [to_pandas(demand_anomalies(rows).where(on_the_day)) for rows in (readings, doubled)]
+    usual = to_pandas(demand_anomalies(readings).where(on_the_day))
+    odd = to_pandas(demand_anomalies(doubled).where(on_the_day))
     np.testing.assert_allclose(odd.expected_value, usual.expected_value, rtol=1e-12)
     assert (odd.is_anomaly.sum(), usual.is_anomaly.sum()) == (24, 0)
 

@@ -63,14 +63,16 @@ def test_clean_files_have_their_columns_and_utc_order(project, raw_dir, tmp_path
     assert written_lines(tmp_path, "price") == ({"year,month,avg_price_eur_mwh"}, ["2025,10,1.5"])
 
     [month] = records(project.monthly_dashboard())
-    assert (month["folder_id"], month["slots"], month["avg_price_eur_mwh"]) == ("north shore", 12, 1.5)
+    assert (month["folder_id"], month["slots"]) == ("north shore", 12)
+    assert month["avg_price_eur_mwh"] == 1.5
     assert {path: path.read_bytes() for path in raw_dir.rglob("*") if path.is_file()} == downloads
 
 
 def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    download(tmp_path / "raw", CONSUMPTION, "x", [(slot(-n), n) for n in range(1, 401)], reverse=True)
+    cells = [(slot(-n), n) for n in range(1, 401)]
+    download(tmp_path / "raw", CONSUMPTION, "x", cells, reverse=True)
     rows = Project(session, str(tmp_path / "raw"), str(tmp_path / "out"), [CONSUMPTION]).load()
     assert sorted(rows.select("row_no", "value").collect()) == [(n, n) for n in range(1, 401)]
 
@@ -124,6 +126,14 @@ def test_the_command_line_goes_from_raw_files_to_a_measure(spark, raw_dir, tmp_p
     assert month["avg_price_eur_mwh"] == 1.5
 
 
+def test_the_command_line_passes_parameters_to_a_query(spark, awkward_dir, tmp_path, capsys):
+    command = ["query", "balance_kpis", awkward_dir, "--output-dir", str(tmp_path)]
+    assert main([*command, "--set", "years=[1969]"]) == 0
+    assert column(spark.read.parquet(str(tmp_path / "results/balance_kpis")), "area_id") == [5]
+    assert main([*command, "--set", "year=1969"]) == 1
+    assert "has no parameter year" in capsys.readouterr().err
+
+
 def test_the_command_line_reports_a_wrong_folder_briefly(spark, tmp_path, capsys):
     assert main(["check", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "No raw file matches" in capsys.readouterr().err

@@ -73,7 +73,8 @@ def test_narrowed_quartiles_are_exact(spark):
 def test_runs_are_stitched_across_time_blocks(spark):
     rng, day = random.Random(5), timedelta(days=1)
     days = [n for n in range(400) if 100 < n < 200 or rng.random() < 0.8]
-    rows = frame(spark, "k int, ts_utc timestamp, n int", [(1, NEW_YEAR + n * day, n) for n in days])
+    instants = [(1, NEW_YEAR + n * day, n) for n in days]
+    rows = frame(spark, "k int, ts_utc timestamp, n int", instants)
     runs = consecutive_runs(rows, ["k"], day, sums=["n"], minima=["n"], maxima=["n"])
     stretches = [[n for _, n in run] for _, run in groupby(enumerate(days), lambda p: p[1] - p[0])]
     assert runs.orderBy("first_slot").select("min_n", "max_n", "sum_n", "slots").collect() == [

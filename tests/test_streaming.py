@@ -19,7 +19,7 @@ JANUARY, MARCH, MAY = utc("2025-01-31T12:00"), utc("2025-03-15T12:00"), utc("202
 def messages(spark, *contents: tuple):
     """Feed rows from (id, instant, reading[, series]); higher ids are published later."""
     rows = [
-        (number, 1, series[0] if series else "consumption", instant, reading, MAY + number * QUARTER)
+        (number, 1, *(series or ["consumption"]), instant, reading, MAY + number * QUARTER)
         for number, instant, reading, *series in contents
     ]
     return table(spark, "meter_updates", rows)
@@ -79,7 +79,7 @@ def test_a_day_that_loses_its_last_reading_leaves_the_week(spark, tmp_path):
         (feed.FilledGrid, "stream_gap_fill"),
     ],
 )
-def test_batches_that_touch_separate_periods_join_up(spark, awkward_dir, tmp_path, live_table, name):
+def test_batches_of_separate_periods_join_up(spark, awkward_dir, tmp_path, live_table, name):
     updates = read_table(spark, awkward_dir, "meter_updates")
     live = live_table(spark, str(tmp_path))
     start = F.col("start_utc")
@@ -97,7 +97,7 @@ def test_a_stream_that_dies_within_a_batch_resumes(spark, awkward_dir, tmp_path)
     assert_matches_sql(resumed, "stream_balance_pairs", awkward_dir)
 
 
-def test_counters_stored_just_before_a_stop_are_not_doubled(spark, awkward_dir, tmp_path, monkeypatch):
+def test_counters_stored_before_a_stop_are_not_doubled(spark, awkward_dir, tmp_path, monkeypatch):
     rows, upsert = raw_meter_lines(spark, awkward_dir), KeyedTable.upsert
 
     def store_then_stop(*arguments):

@@ -9,6 +9,7 @@ from tests.faults import stopped_at
 from wattloom.jobs.loading import LoadedFiles
 from wattloom.jobs.reports import round_statistics
 from wattloom.jobs.warehouse import Warehouse
+from wattloom.operators.revisions import as_of, reading_versions
 from wattloom.plans import cleaning, dashboard, quality
 from wattloom.plans.sql import statement
 from wattloom.sources.tables import raw_meter_lines, read_table
@@ -36,7 +37,8 @@ def test_a_stop_between_lines_and_ledger_loses_and_doubles_nothing(spark, tmp_pa
 
 def test_repeated_and_stale_messages_change_nothing(spark, tmp_path):
     def message(number: int, reading: float | None):
-        return table(spark, "meter_updates", [(number, 1, "consumption", slot(0), reading, slot(number))])
+        row = (number, 1, "consumption", slot(0), reading, slot(number))
+        return table(spark, "meter_updates", [row])
 
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.build_readings(raw(spark, consecutive([10, 20])))
@@ -46,6 +48,14 @@ def test_repeated_and_stale_messages_change_nothing(spark, tmp_path):
         assert stored.collect() == [(None, 5, "changed"), (20, None, "untouched")]
 
 
+def test_the_history_gives_the_reading_as_it_was_known_at_any_moment(spark):
+    sent = [(1, 10.0, slot(4)), (2, 11.0, slot(8)), (3, 12.0, slot(8)), (4, None, slot(9))]
+    rows = [(number, 1, "wind", slot(0), reading, time) for number, reading, time in sent]
+    versions = reading_versions(table(spark, "meter_updates", rows))
+    known = {moment: column(as_of(versions, slot(moment)), "value") for moment in (3, 4, 8, 99)}
+    assert known == {3: [], 4: [10], 8: [12], 99: [None]}
+
+
 def test_incremental_upkeep_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
     updates = read_table(spark, awkward_dir, "meter_updates")
     warehouse = Warehouse(spark, str(tmp_path))

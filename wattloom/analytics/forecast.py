@@ -19,11 +19,14 @@ def level_history(rolling: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataF
     ``ahead`` maps the day numbers within the horizon to their levels.
     """
     per_series = [
-        F.struct(*named(series=F.lit(name), daily=F.col(f"daily_{name}"), level=F.col(f"{name}_7d")))
+        F.struct(named(series=F.lit(name), daily=F.col(f"daily_{name}"), level=F.col(f"{name}_7d")))
         for name in SUPPLY_AND_DEMAND
     ]
     days = rolling.select(
-        "area_id", "local_date", F.unix_date("local_date").alias("day"), F.inline(F.array(per_series))
+        "area_id",
+        "local_date",
+        F.unix_date("local_date").alias("day"),
+        F.inline(F.array(per_series)),
     )
     horizon = Window.partitionBy(*AREA_SERIES).orderBy("day").rangeBetween(1, horizon_days)
     ahead = F.map_from_entries(F.collect_list(F.struct("day", "level")).over(horizon))
@@ -137,7 +140,7 @@ def smoothed_forecast(
         error = day["daily_consumption"] - state["level"] - F.get(state["terms"], weekday)
         terms = F.transform(
             state["terms"],
-            lambda term, index: F.when(index == weekday, term + weekday_gain * error).otherwise(term),
+            lambda term, index: term + F.when(index == weekday, weekday_gain * error).otherwise(0),
         )
         return F.struct(*named(level=state["level"] + level_gain * error, terms=terms))
 
@@ -152,7 +155,8 @@ def smoothed_forecast(
         )
     )
     date = F.date_add("last_date", "horizon")
-    return fitted.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).select(
+    horizons = F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))
+    return fitted.withColumn("horizon", horizons).select(
         "area_id",
         "horizon",
         date.alias("forecast_date"),

@@ -166,9 +166,8 @@ def _priced_hours(
     slots: DataFrame, zones: DataFrame, prices: DataFrame, **rates: Column
 ) -> DataFrame:
     """Per area, local month and UTC hour: the energy of each rate, and the hour's ``price``."""
-    hours = slots.groupBy(
-        "area_id", *year_and_month(local_date("ts_utc")), floor_to("ts_utc", PRICE_STEP).alias("hour")
-    ).agg(
+    hour = floor_to("ts_utc", PRICE_STEP).alias("hour")
+    hours = slots.groupBy("area_id", *year_and_month(local_date("ts_utc")), hour).agg(
         F.count("*").alias("slots"),
         *[(SLOT_HOURS * F.sum(rate)).alias(name) for name, rate in rates.items()],
     )
@@ -226,7 +225,7 @@ def import_costs(
 def lead_correlations(
     daily: DataFrame, zones: DataFrame, daily_prices: DataFrame, max_lead_days: int = 14
 ) -> DataFrame:
-    """The correlation of daily self-sufficiency with the price 0 to ``max_lead_days`` days later."""
+    """How daily self-sufficiency correlates with the price 0 to ``max_lead_days`` days later."""
     leads = F.explode(F.sequence(F.lit(0), F.lit(max_lead_days)))
     # Each date's later prices travel as one short list, so area rows are joined once, not per lead.
     outlook = (

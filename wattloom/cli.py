@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -30,6 +31,14 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _assignment(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        raise argparse.ArgumentTypeError(f"expected NAME=JSON, not {text}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="wattloom", description="Profile, repair and analyse electricity time series."
@@ -55,6 +64,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="store the result and the query's other tables here")
+    query.add_argument(
+        "--set",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="NAME=JSON",
+        help="a parameter of the query, such as top=5 or years=[2025,2026]",
+    )
     return parser
 
 
@@ -69,10 +86,15 @@ def _run_project(args: argparse.Namespace) -> DataFrame:
 
 def _run_query(args: argparse.Namespace) -> DataFrame:
     query = QUERIES[args.name]
-    stores_tables = "output_dir" in inspect.signature(query).parameters
-    options = {"output_dir": args.output_dir} if stores_tables else {}
+    accepted, options = list(inspect.signature(query).parameters)[2:], dict(args.set)
+    if unknown := [name for name in options if name not in accepted]:
+        raise ValueError(f"{args.name} has no parameter {unknown[0]}; it takes {accepted}")
+    if "output_dir" in accepted:
+        options.setdefault("output_dir", args.output_dir)
     result = query(build_session(args.master), args.data_dir, **options)
-    return store_table(result, f"{args.output_dir}/results", args.name) if args.output_dir else result
+    if args.output_dir:
+        return store_table(result, f"{args.output_dir}/results", args.name)
+    return result
 
 
 def main(argv: Sequence[str] | None = None) -> int:

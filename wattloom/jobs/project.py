@@ -164,7 +164,7 @@ class Project:
         return (
             pairs.groupBy("folder_id", *year_and_month("ts_local"))
             .agg(*slot_totals())
-            .select(*month, "slots", *mean_rates(), self_sufficiency().alias("self_sufficiency_pct"))
+            .select(*month, "slots", *mean_rates(), *named(self_sufficiency_pct=self_sufficiency()))
             .join(self._clean.read_monthly_prices(), month, "left")
         )
 
@@ -228,7 +228,9 @@ class Project:
         written = (
             meters.unionByName(prices, allowMissingColumns=True)
             .groupBy(keys)
-            .agg(*named(rows_written=F.count("*"), first_month=F.min(month), last_month=F.max(month)))
+            .agg(
+                *named(rows_written=F.count("*"), first_month=F.min(month), last_month=F.max(month))
+            )
         )
         read = self._spark.read.parquet(f"{self._reports_dir}/quality").select(
             *keys, "files", F.col("row_count").alias("raw_rows")

@@ -105,13 +105,14 @@ class Warehouse:
         One message can move a series' fences or shift its whole grid, so the series is the
         smallest unit that can be redone.
         """
-        updated = _belonging_to(materialize(timed_messages(updates).select(*AREA_SERIES).distinct()))
+        series = materialize(timed_messages(updates).select(*AREA_SERIES).distinct())
+        updated = _belonging_to(series)
         cleaned = clean_slots(materialize(self.readings.read(updated)), prepare=as_they_are)
         old = _side(self.clean.read(updated), _SLOT, "old", value="value", is_outlier="is_outlier")
         new = _side(cleaned, _SLOT, "new", value="value", is_outlier="is_outlier")
         same_flag = F.equal_null("old_is_outlier", "new_is_outlier")
         differences = materialize(
-            old.join(new, _SLOT, "full").where(~(same_flag & F.equal_null("old_value", "new_value")))
+            old.join(new, _SLOT, "full").where(~same_flag | ~F.equal_null("old_value", "new_value"))
         )
 
         is_gone = F.isnull("new_is_outlier")

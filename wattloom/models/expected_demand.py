@@ -37,7 +37,7 @@ def _hourly_cells(readings: DataFrame) -> DataFrame:
 
 
 def _fit_effect(cells: DataFrame, *grouping: Column | str) -> DataFrame:
-    """Move each fold's median residual per group out of ``residual`` and into the other's ``shape``.
+    """Move each fold's median residual per group from ``residual`` into the other fold's ``shape``.
 
     A median of few cells is shrunk towards no effect.
     """
@@ -58,6 +58,7 @@ def _fit_effect(cells: DataFrame, *grouping: Column | str) -> DataFrame:
 
 def _expected_by_cell(readings: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("area_id").orderBy("date_no")
+    same_date = Window.partitionBy("area_id", "date_no")
     nearby_in_fold = (
         Window.partitionBy("area_id", "fold")
         .orderBy("date_no")
@@ -69,11 +70,12 @@ def _expected_by_cell(readings: DataFrame) -> DataFrame:
         .withColumns({"residual": F.col("log_demand") - F.col("trend"), "shape": F.lit(0.0)})
         .transform(_fit_effect, "hour")
         .transform(_fit_effect, "hour", is_weekend("local_date"))
-        .withColumn("level", F.col("trend") + F.median("residual").over(Window.partitionBy("area_id", "date_no")))
+        .withColumn("level", F.col("trend") + F.median("residual").over(same_date))
     )
-    neighbours = [F.max("level").over(by_date.rangeBetween(away, away)) for away in _NEIGHBOUR_DATES]
+    neighbours = [F.max("level").over(by_date.rangeBetween(n, n)) for n in _NEIGHBOUR_DATES]
     count = F.size("levels")
-    middle = (F.get("levels", F.shiftright(count - 1, 1)) + F.get("levels", F.shiftright(count, 1))) / 2
+    lower, upper = (F.get("levels", F.shiftright(n, 1)) for n in (count - 1, count))
+    middle = (lower + upper) / 2
     return cells.withColumn("levels", F.sort_array(F.array_compact(F.array(neighbours)))).select(
         *_CELL, F.exp(middle + F.col("shape")).alias("expected_value")
     )

@@ -42,7 +42,7 @@ def _features() -> list[Column]:
         F.lag(level, 7).over(so_far),
         *[F.avg(daily).over(so_far.rangeBetween(1 - days, 0)) for days in (28, 91)],
     ]
-    ratios = [F.coalesce(clamp(F.log(x / level), _FEATURE_LIMIT), F.lit(0.0)) for x in against_level]
+    ratios = [F.nvl(clamp(F.log(x / level), _FEATURE_LIMIT), F.lit(0.0)) for x in against_level]
     angle = F.dayofyear("local_date") * (2 * math.pi / 365.25)
     # The season is scaled to the size of the ratios, so that one penalty suits all weights.
     return [*ratios, 0.1 * F.sin(angle), 0.1 * F.cos(angle)]
@@ -53,6 +53,7 @@ def _examples(rolling: DataFrame, features: list[Column]) -> DataFrame:
     so_far = series.orderBy("day")
     weekly_move = F.abs(F.log(F.col("daily") / F.lag("daily", 7).over(so_far)))
     recent_move = F.avg(clamp(weekly_move, _FEATURE_LIMIT)).over(so_far.rangeBetween(-55, 0))
+    is_training = F.col("date_no") <= TRAINING_SHARE * F.col("dates")
     return (
         level_history(rolling)
         .withColumn("dates", F.count("*").over(series))
@@ -64,10 +65,7 @@ def _examples(rolling: DataFrame, features: list[Column]) -> DataFrame:
                 "date_no": F.row_number().over(so_far),
             }
         )
-        .withColumn(
-            "last_training_day",
-            F.max(F.when(F.col("date_no") <= TRAINING_SHARE * F.col("dates"), F.col("day"))).over(series),
-        )
+        .withColumn("last_training_day", F.max(F.when(is_training, F.col("day"))).over(series))
     )
 
 

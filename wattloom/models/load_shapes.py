@@ -55,14 +55,16 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 1) -> Shape
     if days:
         points = shapes.withColumn("features", array_to_vector("shape"))
         # The seeded start samples by position, so positions must follow from the data alone.
-        arranged = points.repartition(days // _SHAPES_PER_TASK + 1, *_DAY).sortWithinPartitions(_DAY)
+        tasks = days // _SHAPES_PER_TASK + 1
+        arranged = points.repartition(tasks, *_DAY).sortWithinPartitions(_DAY)
         model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(arranged)
         assigned = model.transform(points)
     else:
         assigned = shapes.withColumn("cluster_id", F.lit(0))
 
     centre = F.array([F.avg(F.get("shape", hour)) for hour in range(_HOURS)])
-    centres = materialize(assigned.groupBy("cluster_id").agg(*named(days=F.count("*"), centre=centre)))
+    members = assigned.groupBy("cluster_id")
+    centres = materialize(members.agg(*named(days=F.count("*"), centre=centre)))
     distance = _total(F.zip_with("shape", "centre", lambda x, y: (x - y) * (x - y)))
     placed = assigned.join(F.broadcast(centres), "cluster_id")
     return ShapeClusters(

@@ -24,12 +24,7 @@ from wattloom.operators.cleaning import (
 )
 from wattloom.operators.grid import grid_length, is_on_grid, with_extent
 from wattloom.operators.layout import SeriesLayout, per_series
-from wattloom.operators.readings import (
-    drop_incomplete,
-    drop_untimed,
-    latest_readings,
-    parse_readings,
-)
+from wattloom.operators.readings import drop_incomplete, latest_readings, parse_readings
 
 
 def _parsed(raw: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -173,7 +173,7 @@ def max_series_rows(spark: SparkSession) -> int:
 
 
 def _find_hot_owners(rows: DataFrame, owner: str) -> tuple[Column | None, int]:
-    """A filter for the owners with more than a fair share of rows (None without any); that share."""
+    """A filter for the owners with over a fair share of rows (None without any), and that share."""
     spark = rows.sparkSession
     sizes = rows.rollup(owner).agg(F.count("*").alias("n"), F.grouping(owner).alias("is_total"))
     largest = sizes.orderBy(F.desc("is_total"), F.desc("n")).take(_MAX_LISTED_OWNERS + 2)

@@ -16,7 +16,7 @@ _FENCE_TOLERANCE = 1e-9
 
 
 def exact_quartiles(value: Column | str = "value") -> Column:
-    """Aggregate: both quartiles, linearly interpolated. Holds a group's distinct values in memory."""
+    """Aggregate: both quartiles, linearly interpolated. Holds all distinct values in memory."""
     return F.percentile(value, QUARTILES)
 
 

@@ -1,5 +1,7 @@
 """The history of revised readings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,9 @@ def reading_versions(updates: DataFrame) -> DataFrame:
         prepare=lambda messages, keys: messages.distinct(),
         order=MESSAGE_ORDER,
     )
+
+
+def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """From ``reading_versions``: the version of each interval that was current at that moment."""
+    is_over = F.isnotnull("valid_to") & (F.col("valid_to") <= moment)
+    return versions.where((F.col("valid_from") <= moment) & ~is_over)

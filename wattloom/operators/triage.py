@@ -18,7 +18,7 @@ _SENSOR_FAULTS = ("stuck_value", "isolated_jump")
 
 
 def _flagged_in_context(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Flagged slots with the ``baseline`` of the normal readings around their run, and its length."""
+    """Flagged slots with the length of their run and the ``baseline`` of the readings around it."""
     value, is_normal = F.col("value"), ~F.col("is_outlier")
     flagged = flag_outliers(with_extent(drop_incomplete(readings), layout), layout, FENCE_WIDTH)
     positive = layout.with_totals(flagged.where(value > 0), readings=F.count("*"))
@@ -27,7 +27,8 @@ def _flagged_in_context(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
         "normal_position": F.when(is_normal, F.col("position")),
     }
     around = ["value", *normal]
-    rows = layout.with_neighbours(layout.with_position(positive).withColumns(normal), around, around)
+    marked = layout.with_position(positive).withColumns(normal)
+    rows = layout.with_neighbours(marked, before=around, after=around)
 
     before, after = F.col("previous_normal_value"), F.col("next_normal_value")
     run_end = F.coalesce(F.col("next_normal_position") - 1, "readings")
@@ -39,7 +40,7 @@ def _flagged_in_context(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
             is_high=value > F.col("upper_fence"),
             baseline=F.coalesce((before + after) / 2, before, after),
             run_length=run_end - F.coalesce("previous_normal_position", F.lit(0)),
-            is_repeated=value.eqNullSafe(F.col("previous_value")) | value.eqNullSafe(F.col("next_value")),
+            is_repeated=F.equal_null(value, "previous_value") | F.equal_null(value, "next_value"),
         ),
     )
 

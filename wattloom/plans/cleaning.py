@@ -1,10 +1,11 @@
 """The two cleaners, and the accounts of what cleaning did."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.analytics.sensitivity import TRIAL_GAPS, gap_fill_errors
 from wattloom.conventions import AREA_SERIES, FILE_ORDER, SPILL_OVER_MONTHS
 from wattloom.jobs.reports import store_reports
 from wattloom.operators import audit, outliers, prices, triage
@@ -18,6 +19,7 @@ from wattloom.operators.cleaning import (
     with_calendar,
 )
 from wattloom.operators.distribution import spread_scan
+from wattloom.operators.layout import prepared
 from wattloom.operators.readings import drop_untimed, latest_readings, parse_readings
 from wattloom.operators.time_zones import with_area_calendar
 from wattloom.plans import inputs
@@ -91,6 +93,14 @@ def estimated_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.estimated_share(clean_days(raw_meter_lines(spark, data_dir)))
 
 
+def gap_fill_accuracy(
+    spark: SparkSession, data_dir: str, gap_slots: Sequence[int] = TRIAL_GAPS
+) -> DataFrame:
+    """How far filled gaps of each length can be trusted, found by hiding real readings."""
+    spans = clean_spans(raw_meter_lines(spark, data_dir), rules=WITHOUT_FLAGS)
+    return gap_fill_errors(spans, gap_slots)
+
+
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months and years of each clean series are complete."""
     return audit.coverage_by_period(clean_days(raw_meter_lines(spark, data_dir)))
@@ -117,8 +127,8 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str, rank_error: float = 0.
 
 def iterative_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences that remain when the outlier test is repeated until it settles."""
-    lines = spread_scan(raw_meter_lines(spark, data_dir))
-    return outliers.settled_fences(latest_readings(lines, AREA_SERIES))
+    readings = prepared(raw_meter_lines(spark, data_dir), AREA_SERIES, latest_readings)
+    return outliers.settled_fences(readings)
 
 
 def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.analytics import balance, overview, trends
+from wattloom.analytics import balance, overview, sensitivity, trends
 from wattloom.jobs.publishing import publish_dashboard
-from wattloom.operators.cleaning import STANDARD_RULES
+from wattloom.operators.cleaning import STANDARD_RULES, clean_slots
 from wattloom.plans import inputs
 from wattloom.sources.tables import area_zones
 from wattloom.storage.workspace import output_folder
@@ -38,9 +38,15 @@ def supply_demand_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.interval_balance(inputs.paired_slots(spark, data_dir, rules=STANDARD_RULES))
 
 
-def balance_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    years: Collection[int] | None = None,
+    month_years: Collection[str] | None = None,
+) -> DataFrame:
     """Each area's mean consumption, production and surplus, and its self-sufficiency."""
-    return overview.headline_figures(inputs.daily_totals(spark, data_dir))
+    daily = inputs.daily_totals(spark, data_dir)
+    return overview.headline_figures(daily.where(overview.in_periods(years, month_years)))
 
 
 def kpis_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +64,15 @@ def filtered_overview(
     return overview.selected_overview(inputs.daily_totals(spark, data_dir), years, month_years)
 
 
-def weekday_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_weekend(
+    spark: SparkSession,
+    data_dir: str,
+    years: Collection[int] | None = None,
+    month_years: Collection[str] | None = None,
+) -> DataFrame:
     """Mean consumption and production on weekdays and at weekends."""
-    return overview.day_type_profile(inputs.daily_totals(spark, data_dir))
+    daily = inputs.daily_totals(spark, data_dir)
+    return overview.day_type_profile(daily.where(overview.in_periods(years, month_years)))
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +137,12 @@ def swing_against_other_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.swings_against_usual(inputs.monthly_totals(spark, data_dir))
 
 
+def sufficiency_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a month's self-sufficiency still holds without estimated and flagged slots."""
+    slots = clean_slots(inputs.lines_of(spark, data_dir, balance.SUPPLY_AND_DEMAND))
+    return sensitivity.sufficiency_without_estimates(slots)
+
+
 def recurring_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar months with a surplus in every complete year."""
     return trends.surplus_months(inputs.monthly_totals(spark, data_dir))

@@ -30,7 +30,9 @@ def validate_csv_extracts(
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).validate())
 
 
-def load_csv_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All raw CSV files as one stored, typed table that keeps each row's origin."""
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).load())
 
@@ -42,12 +44,16 @@ def quality_check_files(
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).check_quality())
 
 
-def clean_meter_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_meter_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One clean ten-column CSV dataset per folder and meter series, as read back."""
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).clean_meters())
 
 
-def clean_price_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_price_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One monthly price CSV per folder, as read back."""
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).clean_prices())
 

@@ -59,5 +59,7 @@ def monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sufficiency_and_price(
-        monthly_totals(spark, data_dir), area_zones(spark, data_dir), monthly_prices(spark, data_dir)
+        monthly_totals(spark, data_dir),
+        area_zones(spark, data_dir),
+        monthly_prices(spark, data_dir),
     )

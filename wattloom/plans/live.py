@@ -21,7 +21,8 @@ def stream_latest_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The current value of every interval in the feed."""
-    return _replay_feed(spark, data_dir, feed.LatestReadings(spark, output_folder(spark, output_dir)))
+    latest = feed.LatestReadings(spark, output_folder(spark, output_dir))
+    return _replay_feed(spark, data_dir, latest)
 
 
 def stream_balance_pairs(
@@ -38,7 +39,9 @@ def stream_rolling_week(
     return _replay_feed(spark, data_dir, feed.RollingWeek(spark, output_folder(spark, output_dir)))
 
 
-def stream_gap_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_gap_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The gaps in each live series that no late message has closed yet."""
     return _replay_feed(spark, data_dir, feed.OpenGaps(spark, output_folder(spark, output_dir)))
 

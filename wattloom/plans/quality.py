@@ -37,7 +37,7 @@ def parse_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_time_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Which meter files hold a junk time, and where. With ``strict``, such a file is an error."""
     report = profile.strict_time_report(raw_meter_lines(spark, data_dir))
-    failed = report.where(~F.col("passed")).orderBy("area_id", "file_name").first() if strict else None
+    failed = strict and report.where(~F.col("passed")).orderBy("area_id", "file_name").first()
     if failed:
         raise ValueError(
             f"Unreadable time {failed.first_junk_text!r} in {failed.file_name} of area "

@@ -18,4 +18,5 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """The self-contained SQL for a query."""
     template = Template(_FILES[name].read_text("utf-8"))
-    return template.substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})
+    subqueries = {part: f"(\n{statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(subqueries)

@@ -1,0 +1,20 @@
+WITH measured AS (
+    SELECT area_id, series, value, floor(epoch(ts_utc) / 900)::BIGINT AS slot
+    FROM $meter_slots
+    WHERE origin = 'measured'
+), trials AS (
+    SELECT *, floor(slot / (gap_slots + 1))::BIGINT * (gap_slots + 1) AS anchor
+    FROM (SELECT *, unnest([3, 23, 95]) AS gap_slots FROM measured)
+), errors AS (
+    SELECT t.area_id, t.series, gap_slots, t.value,
+        a.value + (b.value - a.value) * (t.slot - anchor) / (gap_slots + 1) - t.value AS error
+    FROM trials t
+    JOIN measured a ON a.area_id = t.area_id AND a.series = t.series AND a.slot = anchor
+    JOIN measured b ON b.area_id = t.area_id AND b.series = t.series
+        AND b.slot = anchor + gap_slots + 1
+    WHERE t.slot > anchor
+)
+SELECT area_id, series, gap_slots, count(*) AS hidden_slots, avg(abs(error)) AS mae,
+    avg(error) AS bias, 100 * sum(abs(error)) / sum(value) AS error_pct
+FROM errors
+GROUP BY ALL

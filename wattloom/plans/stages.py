@@ -18,7 +18,7 @@ _INSTANT = (*AREA_SERIES, "ts_utc")
 
 
 def parse_utc_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strictly parsed lines of the meter files that have no junk time; other files are refused."""
+    """The strictly parsed lines of the meter files without a junk time; others are refused."""
     raw, file = raw_meter_lines(spark, data_dir), ["area_id", "file_name"]
     accepted = materialize(profile.strict_time_report(raw).where("passed").select(file))
     lines = join_lookup(spread_scan(raw), accepted, file, spread_by=["line_no"], how="inner")

@@ -14,7 +14,9 @@ from wattloom.storage.workspace import output_folder, store_table
 BACKLOG_END = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
-def _warehouse_of_downloads(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+def _warehouse_of_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> Warehouse:
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.build_readings(raw_meter_lines(spark, data_dir))
     return warehouse

@@ -67,10 +67,10 @@ class CleanFiles:
     def _read_meter_series(self, spec: DatasetSpec) -> DataFrame:
         measure = spec.output_column.replace("`", "``")
         header = f"{_LOCAL_TIME_HEADER} timestamp_ntz, `{measure}` double, {_AFTER_MEASURE}"
-        path = F.col("_metadata.file_path")
+        part = F.col("_metadata.file_name")
         written_order = named(
-            name_length=F.length(path),
-            path=path,
+            name_length=F.length(part),
+            part=part,
             split_start=F.col("_metadata.file_block_start"),
             row=F.monotonically_increasing_id(),
         )

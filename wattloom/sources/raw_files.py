@@ -36,7 +36,8 @@ _SPLIT = ["path", "split_start"]
 def write_raw_files(lines: DataFrame, root: str, group_by: Sequence[str] = ()) -> None:
     """Restore archived lines to files under a new ``root``. Long files are written in parts."""
     folders = [*group_by, "folder_id", "file_name"]
-    ordered = lines.repartitionByRange(*folders, "line_no").sortWithinPartitions(*folders, "line_no")
+    order = [*folders, "line_no"]
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(order)
     ordered.select(*folders, "line_text").write.partitionBy(folders).text(root)
 
 
@@ -79,7 +80,7 @@ class RawFiles:
         self._scan = lines
         self._specs = sorted(specs, key=lambda spec: spec.series)
         # Ids run on without a break within a split. They are stored, so that retries agree.
-        numbered = lines.where(F.col("line") != "").withColumn("id", F.monotonically_increasing_id())
+        numbered = lines.where("line != ''").withColumn("id", F.monotonically_increasing_id())
         self._lines = materialize(numbered)
         self._splits = materialize(self._describe_splits())
 

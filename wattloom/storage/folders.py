@@ -71,7 +71,8 @@ class Journal:
         entries = [name for name in self._folder.names() if name.endswith(".json")]
         if not entries:
             return 0, {}
-        return int(entries[-1].removesuffix(".json")), json.loads(self._folder.read_text(entries[-1]))
+        last = entries[-1]
+        return int(last.removesuffix(".json")), json.loads(self._folder.read_text(last))
 
     def record(self, number: int, state: dict) -> None:
         """Add an entry. Fails if another writer has taken the number in the meantime."""

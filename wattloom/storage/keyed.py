@@ -30,7 +30,7 @@ def everything(rows: DataFrame) -> DataFrame:
 
 
 def matching(wanted: DataFrame, **derived: Column) -> Scope:
-    """The rows that equal a row of ``wanted`` in all its columns: keys, or ``derived`` from them."""
+    """The rows that match a ``wanted`` row in all its columns: keys, or ``derived`` from them."""
     return lambda rows: (
         rows.withColumns(derived).join(wanted, wanted.columns, "left_semi").select(rows.columns)
     )
@@ -83,7 +83,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         version = self.version + 1
-        base = self._write(self._stamped(rows, version, F.lit(False)), version)
+        base = self._write(self._stamped(rows, version, delete_where=None), version)
         self._journal.record(version, {"base": [base], "changes": {}})
 
     def compact(self) -> None:
@@ -97,7 +97,7 @@ class KeyedTable:
         """
         previous, base, changes = self._state()
         version = previous + 1
-        stamped = self._stamped(rows, version, F.lit(False) if delete_where is None else delete_where)
+        stamped = self._stamped(rows, version, delete_where)
         folder = self._write(self._latest(stamped) if self._order else stamped, version)
         changes = self._consolidated(changes | {folder: 1}, version)
         self._journal.record(version, {"base": base, "changes": changes})
@@ -120,9 +120,11 @@ class KeyedTable:
         if not folders:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self._schema]
             return self._spark.range(0).selectExpr(nulls).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{f}" for f in folders])
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _stamped(self, rows: DataFrame, version: int, is_deleted: Column) -> DataFrame:
+    def _stamped(self, rows: DataFrame, version: int, delete_where: Column | None) -> DataFrame:
+        is_deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         return rows.withColumns({_DELETED: is_deleted, _VERSION: F.lit(version)}).to(self._schema)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

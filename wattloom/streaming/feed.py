@@ -92,9 +92,9 @@ class RollingWeek(LatestReadings):
         date, reach = local_date("ts_utc"), WEEK_DAYS - 1
         days = touched.select(*AREA_SERIES, date.alias("local_date")).distinct()
 
-        def dates_from(days_before: int) -> DataFrame:
-            shifted = days.withColumn("shift", F.explode(F.sequence(F.lit(-days_before), F.lit(reach))))
-            return shifted.select(*AREA_SERIES, F.date_add("local_date", "shift").alias("local_date"))
+        def dates_from(before: int) -> DataFrame:
+            dates = F.sequence(F.date_sub("local_date", before), F.date_add("local_date", reach))
+            return days.withColumn("local_date", F.explode(dates))
 
         week = trailing_week(*AREA_SERIES)
         needed = matching(dates_from(reach), local_date=date)

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.clock import micros
 from wattloom.storage.keyed import KeyedTable, Scope
@@ -19,9 +19,13 @@ class LiveTable(ABC):
         self._spark = spark
         self.folder = folder
 
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        """Streaming transformations. Of an aggregate, ``merge`` gets the rows that changed."""
+        return stream
+
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The stream's transformations and sink."""
+    def merge(self, batch: DataFrame) -> None:
+        """Take in one batch. It may come again after a stop, which must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -34,8 +38,14 @@ class LiveTable(ABC):
         stops once it has taken in what has arrived.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/_progress")
-        return writer.trigger(**trigger).start()
+        return (
+            self._prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: self.merge(batch))
+            .option("checkpointLocation", f"{self.folder}/_progress")
+            .trigger(**trigger)
+            .start()
+        )
 
     def _table(
         self, name: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()
@@ -48,7 +58,7 @@ class WinnersTable(LiveTable):
 
     Revisions can come months late, so no watermark could ever release their state. It is kept in
     stored tables instead of on the executors. The winner is a maximum, which is indifferent to
-    order and repetition, so a batch that is delivered again after a stop changes nothing.
+    the order and the repetition of batches.
     """
 
     _winners: KeyedTable
@@ -60,13 +70,9 @@ class WinnersTable(LiveTable):
     def _refresh(self, touched: DataFrame) -> None:
         """Derive again whatever depends on the winners with these keys."""
 
-    def merge(self, batch: DataFrame) -> None:
-        """Take in one batch."""
+    def merge(self, batch):
         self._refresh(self._winners.upsert(self._candidates(batch)))
 
-    def _writer(self, stream):
-        return stream.writeStream.foreachBatch(lambda batch, _: self.merge(batch))
-
     def _winners_near(self, touched: DataFrame, reach: timedelta, scope: Scope) -> DataFrame:
         """The winners in a scope that begins at most ``reach`` before the touched instants.
 

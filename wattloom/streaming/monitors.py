@@ -1,4 +1,4 @@
-"""Live quality monitors. Their state is small, and Spark's state store keeps it."""
+"""Live monitors of data quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from wattloom.conventions import AREA_SERIES
 from wattloom.functions.cells import finite_or_null
 from wattloom.functions.measures import named
-from wattloom.operators.distribution import join_lookup
+from wattloom.operators.distribution import Lookup
 from wattloom.operators.profile import value_statistics
 from wattloom.operators.quartiles import is_high_outlier, is_low_outlier
 from wattloom.operators.readings import parse_readings
-from wattloom.storage.folders import Folder
+from wattloom.storage.keyed import matching
 from wattloom.storage.workspace import materialize
 from wattloom.streaming.live_table import LiveTable
 
@@ -32,9 +32,9 @@ class QualityCounters(LiveTable):
         super().__init__(spark, folder)
         self._counters = self._table("quality_counters", _COUNTERS, AREA_SERIES)
 
-    def _writer(self, stream):
+    def _prepare(self, stream):
         series = parse_readings(stream).groupBy(*AREA_SERIES)
-        counters = series.agg(
+        return series.agg(
             *named(
                 row_count=F.count("*"),
                 null_time=F.count_if(F.isnull("ts_utc")),
@@ -44,9 +44,9 @@ class QualityCounters(LiveTable):
             ),
             *value_statistics(),
         )
-        return counters.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: self._counters.upsert(changed)
-        )
+
+    def merge(self, batch):
+        self._counters.upsert(batch)
 
     def read(self):
         return self._counters.read()
@@ -55,29 +55,27 @@ class QualityCounters(LiveTable):
 class OutlierAlerts(LiveTable):
     """One alert per feed message that is not positive or lies outside its series' ``fences``.
 
-    Only the ids of alerted messages are remembered, to drop redeliveries however late they come.
+    Redeliveries are dropped against the stored alerts, however late they come. Spark's streaming
+    deduplication would send all copies of a message to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fences: DataFrame):
         super().__init__(spark, folder)
-        self._fences = materialize(fences.select(*AREA_SERIES, "lower_fence", "upper_fence"))
-        self._alerts = Folder(spark, f"{folder}/alerts")
-        self._alerts.create()
+        bounds = materialize(fences.select(*AREA_SERIES, "lower_fence", "upper_fence"))
+        self._fences = Lookup(bounds, AREA_SERIES)
+        self._alerts = self._table("alerts", _ALERTS, ["update_id"])
 
-    def _writer(self, stream):
+    def merge(self, batch):
         reading = finite_or_null(F.col("reading"))
         alert = (
             F.when(reading <= 0, "non_positive")
             .when(is_low_outlier(reading), "low")
             .when(is_high_outlier(reading), "high")
         )
-        alerts = (
-            join_lookup(stream, self._fences, AREA_SERIES, spread_by=["update_id"])
-            .withColumn("alert", alert)
-            .where(F.isnotnull("alert"))
-            .dropDuplicates(["update_id"])
-        )
-        return alerts.writeStream.format("parquet").option("path", self._alerts.path)
+        fenced = self._fences.join(batch.distinct(), spread_by=["update_id"])
+        alerts = fenced.withColumn("alert", alert).where(F.isnotnull("alert"))
+        known = self._alerts.read(matching(alerts.select("update_id")))
+        self._alerts.upsert(alerts.join(known, "update_id", "left_anti"))
 
     def read(self):
-        return self._spark.read.schema(_ALERTS).parquet(self._alerts.path)
+        return self._alerts.read()
