@@ -116,6 +116,16 @@ def test_a_refresh_resumes_after_a_stop_and_notices_changes(spark, project, raw_
     assert written_lines(tmp_path, "price")[1] == ["2025,10,1.5", "2026,1,9.0"]
 
 
+def test_a_watched_file_that_lands_later_but_sorts_earlier_displaces_nothing(project, raw_dir):
+    def prices() -> list[float]:
+        return column(project.watch().where("series = 'price'"), "value", "ts_utc")
+
+    assert prices() == [4, -1]
+    download(raw_dir / "north shore", PRICE, "2024", [(AUTUMN[0], 7), (AUTUMN[8], 8)])
+    download(raw_dir / "north shore", PRICE, "2026", [(AUTUMN[4], 9)], reverse=True)
+    assert prices() == [4, 9, 8]
+
+
 def test_the_command_line_goes_from_raw_files_to_a_measure(spark, raw_dir, tmp_path):
     specs, tables = tmp_path / "specs.json", str(tmp_path / "tables")
     specs.write_text(json.dumps([asdict(spec) for spec in DEFAULT_SPECS]))

@@ -52,6 +52,8 @@ def test_many_changes_are_merged_and_compacted_without_changing_the_table(spark,
     assert (dict(stored.read().collect()), len(folders())) == (expected, 4)
     stored.compact()
     assert (dict(stored.read().collect()), len(folders())) == (expected, 1)
+    unused = {f"file://{path}" for path in stored.unused_folders()}
+    assert (len(unused), unused & folders()) == (20, set())
 
 
 def test_with_an_order_a_late_but_older_row_loses(spark, tmp_path):

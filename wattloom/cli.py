@@ -23,6 +23,7 @@ _PROJECT_COMMANDS = {
     "clean-meters": Project.clean_meters,
     "clean-prices": Project.clean_prices,
     "refresh": Project.refresh,
+    "watch": Project.watch,
     "import": Project.import_tables,
 }
 
@@ -58,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--allow-absent", action="store_true", help="go on if only some datasets have files"
         )
+    commands.choices["watch"].add_argument(
+        "--every", metavar="INTERVAL", help="keep watching, and look this often, as in '1 minute'"
+    )
 
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query on a folder of input tables.")
@@ -81,7 +85,8 @@ def _run_project(args: argparse.Namespace) -> DataFrame:
     project = Project(
         spark, args.raw_dir, args.output_dir, specs, args.exclude_months, args.allow_absent
     )
-    return _PROJECT_COMMANDS[args.command](project)
+    options = {"every": args.every} if args.command == "watch" else {}
+    return _PROJECT_COMMANDS[args.command](project, **options)
 
 
 def _run_query(args: argparse.Namespace) -> DataFrame:

@@ -37,6 +37,7 @@ from wattloom.sources.specs import DEFAULT_SPECS, DatasetSpec
 from wattloom.sources.tables import store_raw_lines
 from wattloom.storage.folders import Folder, Journal
 from wattloom.storage.workspace import materialize, store_table
+from wattloom.streaming.downloads import IngestedFiles
 
 _log = logging.getLogger(__name__)
 
@@ -89,6 +90,15 @@ class Project:
         )
         return store_table(rows, self._output_dir, "typed_readings")
 
+    def watch(self, every: str | None = None) -> DataFrame:
+        """Take in the files that have landed since the last time; return all latest values.
+
+        With ``every``, such as ``"1 minute"``, this keeps watching until it is stopped.
+        """
+        table = IngestedFiles(self._spark, f"{self._output_dir}/ingested", self._specs)
+        table.start(scan_lines(self._spark.readStream, self._raw_dir), every).awaitTermination()
+        return table.read()
+
     def import_tables(self) -> DataFrame:
         """Store the raw folders as input tables for the named queries; return the area register.
 

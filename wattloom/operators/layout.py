@@ -22,8 +22,8 @@ from wattloom.storage.workspace import materialize
 MAX_SERIES_ROWS_SETTING = "spark.wattloom.maxSeriesRows"
 _MAX_SERIES_ROWS = 2_000_000
 
-# Below this many rows, a task is done with a series sooner than the extra passes of slicing.
-_WORTH_SLICING_ROWS = 250_000
+# Below this many rows, one task is done with an owner sooner than an extra pass over it would be.
+_MIN_HOT_ROWS = 250_000
 
 # Hot owners are picked out by a pushed-down filter. Beyond this many, all owners count as hot.
 _MAX_LISTED_OWNERS = 1_000
@@ -172,19 +172,19 @@ def max_series_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_SERIES_ROWS_SETTING, str(_MAX_SERIES_ROWS)))
 
 
-def _find_hot_owners(rows: DataFrame, owner: str) -> tuple[Column | None, int]:
-    """A filter for the owners with over a fair share of rows (None without any), and that share."""
+def _hot_owners(rows: DataFrame, owner: str) -> Column | None:
+    """A filter for the owners with more than one core's share of the rows; None without any."""
     spark = rows.sparkSession
     sizes = rows.rollup(owner).agg(F.count("*").alias("n"), F.grouping(owner).alias("is_total"))
     largest = sizes.orderBy(F.desc("is_total"), F.desc("n")).take(_MAX_LISTED_OWNERS + 2)
     per_core = largest[0].n // spark.sparkContext.defaultParallelism if largest else 0
-    limit = min(max(per_core, _WORTH_SLICING_ROWS), max_series_rows(spark))
+    limit = min(max(per_core, _MIN_HOT_ROWS), max_series_rows(spark))
     hot = [size[owner] for size in largest[1:] if size.n > limit]
     if not hot:
-        return None, limit
+        return None
     if len(hot) > _MAX_LISTED_OWNERS or None in hot:
-        return F.lit(True), limit
-    return F.isnotnull(owner) & F.col(owner).isin(hot), limit
+        return F.lit(True)
+    return F.isnotnull(owner) & F.col(owner).isin(hot)
 
 
 def as_they_are(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -211,7 +211,7 @@ def per_series(
     an owner as one, for work that compares them.
     """
     spark = rows.sparkSession
-    is_hot, limit = _find_hot_owners(rows, keys[0])
+    is_hot = _hot_owners(rows, keys[0])
     unit = keys[:1] if together else keys
     whole = WholeSeries(keys, order)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
@@ -222,6 +222,7 @@ def per_series(
 
     hot = materialize(prepare(rows.where(is_hot), keys))
     longest, total = hot.groupBy(*unit).count().agg(F.max("count"), F.sum("count")).first()
+    limit = max_series_rows(spark)
     if longest is None or longest <= limit:
         return result.unionByName(work(hot.repartition(*unit), whole))
     sliced = SlicedSeries(keys, order)

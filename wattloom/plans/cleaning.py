@@ -33,10 +33,11 @@ def clean_meter_series(
     output_dir: str | None = None,
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Dense clean series with their local calendar, stored as a table."""
+    """Dense clean series with their local calendar, stored as a table partitioned by year."""
     slots = clean_slots(raw_meter_lines(spark, data_dir), rules=rules)
     clean = with_calendar(slots, zone=rules.zone)
-    return store_table(clean, output_folder(spark, output_dir), "clean_meter_series")
+    folder = output_folder(spark, output_dir)
+    return store_table(clean, folder, "clean_meter_series", partition_by=["year"])
 
 
 def clean_monthly_prices(

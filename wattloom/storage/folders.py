@@ -61,19 +61,25 @@ class Folder:
 
 
 class Journal:
-    """A durable state, kept as numbered JSON documents of which the last one counts."""
+    """A durable state, kept as consecutively numbered JSON documents of which the last counts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        entries = [name for name in self._folder.names() if name.endswith(".json")]
+        self._last_seen = int(entries[-1].removesuffix(".json")) if entries else 0
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
 
     def latest(self) -> tuple[int, dict]:
         """The current entry's number and contents; ``(0, {})`` before the first."""
-        entries = [name for name in self._folder.names() if name.endswith(".json")]
-        if not entries:
-            return 0, {}
-        last = entries[-1]
-        return int(last.removesuffix(".json")), json.loads(self._folder.read_text(last))
+        number = self._last_seen
+        while self._folder.exists(self._name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number, json.loads(self._folder.read_text(self._name(number))) if number else {}
 
     def record(self, number: int, state: dict) -> None:
-        """Add an entry. Fails if another writer has taken the number in the meantime."""
-        self._folder.publish_text(f"{number:010d}.json", json.dumps(state))
+        """Add the next entry. Fails if another writer has taken the number in the meantime."""
+        self._folder.publish_text(self._name(number), json.dumps(state))

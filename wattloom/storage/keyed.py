@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.functions.frames import keep_last
-from wattloom.storage.folders import Journal
+from wattloom.storage.folders import Folder, Journal
 
 # Narrows a table to some of its rows, going by nothing but their keys.
 Scope = Callable[[DataFrame], DataFrame]
 
+_JOURNAL = "_versions"
 _VERSION, _DELETED = "_version", "_deleted"
 
 # This many change folders of one size are merged, which keeps their number logarithmic.
@@ -58,7 +59,7 @@ class KeyedTable:
         self._columns = self._schema.names[:-2]
         self._keys = list(keys)
         self._order = list(order)
-        self._journal = Journal(spark, f"{path}/_versions")
+        self._journal = Journal(spark, f"{path}/{_JOURNAL}")
 
     @property
     def version(self) -> int:
@@ -111,6 +112,12 @@ class KeyedTable:
         differences = old.join(new, self._keys, "full").where(~F.equal_null("old", "new"))
         self.upsert(differences.select(*self._keys, "new", "new.*"), F.isnull("new"))
 
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and abandoned data. They may be removed while no job runs."""
+        _, base, changes = self._state()
+        names = Folder(self._spark, self._path).names()
+        return [f"{self._path}/{name}" for name in names if name not in (_JOURNAL, *base, *changes)]
+
     def _state(self) -> tuple[int, list[str], dict[str, int]]:
         """The version, the base folder if any, and each change folder with the commits it holds."""
         version, state = self._journal.latest()
