@@ -4,13 +4,16 @@ import random
 import re
 from datetime import timedelta
 from itertools import groupby
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import NEW_YEAR, column, frame, lines, raw
+from tests.comparison import assert_matches_sql
 from wattloom.conventions import AREA_SERIES
 from wattloom.operators.distribution import join_lookup
 from wattloom.operators.layout import SlicedSeries, WholeSeries, per_series
@@ -54,6 +57,28 @@ def test_copies_collapse_before_a_series_is_judged_too_long(cramped_spark):
     assert set(layouts) == {WholeSeries}
 
 
+def test_large_areas_get_a_task_each(spark):
+    area = F.when(F.col("id") < 120_000, F.col("id") % 4).otherwise(F.col("id"))
+    rows = spark.range(120_100).select(area.alias("area_id"), F.timestamp_seconds("id").alias("t"))
+
+    def work(part, layout):
+        return layout.with_position(part).withColumn("task", F.spark_partition_id())
+
+    with mock.patch.object(SparkContext, "defaultParallelism", 4):
+        placed = per_series(rows, ["area_id"], work, order=["t"])
+    tasks = placed.groupBy("task").agg(F.count("*"), F.max("position")).where("task < 4")
+    assert sorted(tasks.collect()) == [(task, 30_000, 30_000) for task in range(4)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["rolling_surplus", "cleaning_report", "duplicate_rows", "reading_revision_history"],
+)
+def test_placing_large_areas_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("wattloom.operators.layout._MIN_LARGE_ROWS", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_narrowed_quartiles_are_exact(spark):
     rng = np.random.default_rng(3)
     samples = [

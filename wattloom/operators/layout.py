@@ -9,12 +9,13 @@ Operators are written once, against ``SeriesLayout``, and give the same rows eit
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.measures import named
-from wattloom.operators.distribution import join_lookup
+from wattloom.operators.distribution import fixed_task_count, join_lookup
 from wattloom.operators.quartiles import exact_quartiles, narrowed_quartiles
 from wattloom.storage.workspace import materialize
 
@@ -28,7 +29,10 @@ _MIN_HOT_ROWS = 250_000
 # Hot owners are picked out by a pushed-down filter. Beyond this many, all owners count as hot.
 _MAX_LISTED_OWNERS = 1_000
 
-_SLICE = "_slice"
+# An owner with fewer rows is not worth starting a task for.
+_MIN_LARGE_ROWS = 20_000
+
+_SLICE, _TASK = "_slice", "_task"
 
 Prepare = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -98,7 +102,7 @@ class WholeSeries(SeriesLayout):
         return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
 
     def with_owner_totals(self, rows, **aggregates):
-        owner = Window.partitionBy(self.keys[0])
+        owner = Window.partitionBy([key for key in self.keys if key in (self.keys[0], _TASK)])
         return rows.withColumns({name: total.over(owner) for name, total in aggregates.items()})
 
     def with_quartiles(self, rows):
@@ -172,19 +176,44 @@ def max_series_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_SERIES_ROWS_SETTING, str(_MAX_SERIES_ROWS)))
 
 
-def _hot_owners(rows: DataFrame, owner: str) -> Column | None:
-    """A filter for the owners with more than one core's share of the rows; None without any."""
+class _Owners(NamedTuple):
+    """The owners that need care, by their number of rows."""
+
+    # A filter for those with more than one core's share; None without any.
+    is_hot: Column | None
+    # Those among the rest that have more than a quarter of it, largest first.
+    large: list
+
+
+def _size_up(rows: DataFrame, owner: str) -> _Owners:
     spark = rows.sparkSession
     sizes = rows.rollup(owner).agg(F.count("*").alias("n"), F.grouping(owner).alias("is_total"))
     largest = sizes.orderBy(F.desc("is_total"), F.desc("n")).take(_MAX_LISTED_OWNERS + 2)
-    per_core = largest[0].n // spark.sparkContext.defaultParallelism if largest else 0
-    limit = min(max(per_core, _MIN_HOT_ROWS), max_series_rows(spark))
-    hot = [size[owner] for size in largest[1:] if size.n > limit]
-    if not hot:
-        return None
+    share = largest.pop(0).n // spark.sparkContext.defaultParallelism if largest else 0
+    limit = min(max(share, _MIN_HOT_ROWS), max_series_rows(spark))
+    hot = [size[owner] for size in largest if size.n > limit]
     if len(hot) > _MAX_LISTED_OWNERS or None in hot:
-        return F.lit(True)
-    return F.isnotnull(owner) & F.col(owner).isin(hot)
+        return _Owners(F.lit(True), [])
+    large = [size[owner] for size in largest if max(share // 4, _MIN_LARGE_ROWS) < size.n <= limit]
+    return _Owners(F.isnotnull(owner) & F.col(owner).isin(hot) if hot else None, large)
+
+
+def _gather(
+    rows: DataFrame, keys: Sequence[str], unit: Sequence[str], large: list
+) -> tuple[DataFrame, list[str]]:
+    """Shuffle the rows of each ``unit`` into one task; return them with the keys to group them by.
+
+    Hashing could pile several large owners onto one task. They get a task each and start first,
+    and the task number joins the keys, so that Spark knows no further shuffle is needed.
+    """
+    hashed = [key for key in unit if key in rows.columns]
+    if not large:
+        return rows.repartition(*hashed), list(keys)
+    shared = fixed_task_count(rows.sparkSession)
+    rank = F.array_position(F.lit(large), F.col(keys[0]))
+    task = F.when(rank > 0, rank - 1).otherwise(len(large) + F.pmod(F.hash(*hashed), F.lit(shared)))
+    placed = rows.withColumn(_TASK, task.cast("int")).repartitionById(len(large) + shared, _TASK)
+    return placed, [keys[0], _TASK, *keys[1:]]
 
 
 def as_they_are(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -211,12 +240,11 @@ def per_series(
     an owner as one, for work that compares them.
     """
     spark = rows.sparkSession
-    is_hot = _hot_owners(rows, keys[0])
+    is_hot, large = _size_up(rows, keys[0])
     unit = keys[:1] if together else keys
-    whole = WholeSeries(keys, order)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    gathered = ordinary.repartition(*[key for key in unit if key in rows.columns])
-    result = work(prepare(gathered, keys), whole)
+    gathered, grouping = _gather(ordinary, keys, unit, large)
+    result = work(prepare(gathered, grouping), WholeSeries(grouping, order)).drop(_TASK)
     if is_hot is None:
         return result
 
@@ -224,7 +252,7 @@ def per_series(
     longest, total = hot.groupBy(*unit).count().agg(F.max("count"), F.sum("count")).first()
     limit = max_series_rows(spark)
     if longest is None or longest <= limit:
-        return result.unionByName(work(hot.repartition(*unit), whole))
+        return result.unionByName(work(hot.repartition(*unit), WholeSeries(keys, order)))
     sliced = SlicedSeries(keys, order)
     slices = max(spark.sparkContext.defaultParallelism, 2 * total // limit)
     return result.unionByName(work(sliced.cut(hot, slices), sliced).drop(_SLICE))
