@@ -1,6 +1,8 @@
 """The file workflow on real folders. The downloads are made up for these tests."""
 
 import json
+import os
+import re
 from dataclasses import asdict
 from pathlib import Path
 
@@ -10,6 +12,7 @@ from tests.builders import QUARTER, column, records, slot, utc
 from tests.faults import stopped_at
 from wattloom.cli import main
 from wattloom.jobs.project import Project
+from wattloom.plans.quality import latest_pull_conflicts
 from wattloom.sources.clean_files import CleanFiles
 from wattloom.sources.specs import DEFAULT_SPECS
 
@@ -68,6 +71,21 @@ def test_clean_files_have_their_columns_and_utc_order(project, raw_dir, tmp_path
     assert {path: path.read_bytes() for path in raw_dir.rglob("*") if path.is_file()} == downloads
 
 
+def test_only_a_dataset_that_spans_eras_is_split_into_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ends = [(utc("2001-12-20T00:00"), 1), (utc("2002-01-10T00:00"), 2)]
+    download(tmp_path / "raw", CONSUMPTION, "x", ends)
+    download(tmp_path / "raw", PRODUCTION, "x", [(slot(0), 1), (slot(9_000), 2)])
+    specs = [CONSUMPTION, PRODUCTION]
+    Project(session, str(tmp_path / "raw"), str(tmp_path / "out"), specs).clean_meters()
+
+    files = [len(list(tmp_path.glob(f"out/clean/series={s.series}/*/*.csv"))) for s in specs]
+    assert files == [2, 1]
+    rows = written_lines(tmp_path, "consumption")[1]
+    assert (len(rows), rows) == (21 * 96 + 1, sorted(rows))
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
@@ -136,6 +154,19 @@ def test_the_command_line_goes_from_raw_files_to_a_measure(spark, raw_dir, tmp_p
     assert month["avg_price_eur_mwh"] == 1.5
 
 
+def test_imported_file_times_show_that_an_older_download_won(spark, project, raw_dir, tmp_path):
+    [revision] = raw_dir.glob("*/*_r2.csv")
+    os.utime(revision, (0, AUTUMN[0].timestamp()))
+    project.import_tables()
+    conflicts = latest_pull_conflicts(spark, str(tmp_path / "out"))
+    assert conflicts.select("name_value", "pull_value").collect() == [(99.5, 100)]
+
+
+def test_the_command_line_prints_the_cleaning_counters(spark, raw_dir, tmp_path, capsys):
+    assert main(["clean-meters", str(raw_dir), str(tmp_path / "out")]) == 0
+    assert re.search(r"missing_intervals_filled +\| 10\b", capsys.readouterr().out)
+
+
 def test_the_command_line_passes_parameters_to_a_query(spark, awkward_dir, tmp_path, capsys):
     command = ["query", "balance_kpis", awkward_dir, "--output-dir", str(tmp_path)]
     assert main([*command, "--set", "years=[1969]"]) == 0
@@ -147,3 +178,5 @@ def test_the_command_line_passes_parameters_to_a_query(spark, awkward_dir, tmp_p
 def test_the_command_line_reports_a_wrong_folder_briefly(spark, tmp_path, capsys):
     assert main(["check", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "No raw file matches" in capsys.readouterr().err
+    assert main(["query", "mom_price", str(tmp_path)]) == 1
+    assert "no table price_readings" in capsys.readouterr().err

@@ -8,7 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.conventions import SPILL_OVER_MONTHS
 from wattloom.jobs.project import Project
@@ -17,10 +17,19 @@ from wattloom.session import build_session
 from wattloom.sources.specs import DEFAULT_SPECS, specs_from_json
 from wattloom.storage.workspace import store_table
 
+_MAX_COLUMNS_ACROSS = 13
+
+
+def _clean_meters(project: Project) -> DataFrame:
+    """Write the clean meter datasets, and report the counters of every cleaning stage."""
+    project.clean_meters()
+    return project.cleaning_report()
+
+
 _PROJECT_COMMANDS = {
     "validate": Project.validate,
     "check": Project.check_quality,
-    "clean-meters": Project.clean_meters,
+    "clean-meters": _clean_meters,
     "clean-prices": Project.clean_prices,
     "refresh": Project.refresh,
     "watch": Project.watch,
@@ -45,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
         prog="wattloom", description="Profile, repair and analyse electricity time series."
     )
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -79,11 +91,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
+
+
 def _run_project(args: argparse.Namespace) -> DataFrame:
     specs = specs_from_json(args.specs) if args.specs else DEFAULT_SPECS
-    spark = build_session(args.master)
     project = Project(
-        spark, args.raw_dir, args.output_dir, specs, args.exclude_months, args.allow_absent
+        _session(args), args.raw_dir, args.output_dir, specs, args.exclude_months, args.allow_absent
     )
     options = {"every": args.every} if args.command == "watch" else {}
     return _PROJECT_COMMANDS[args.command](project, **options)
@@ -96,7 +111,7 @@ def _run_query(args: argparse.Namespace) -> DataFrame:
         raise ValueError(f"{args.name} has no parameter {unknown[0]}; it takes {accepted}")
     if "output_dir" in accepted:
         options.setdefault("output_dir", args.output_dir)
-    result = query(build_session(args.master), args.data_dir, **options)
+    result = query(_session(args), args.data_dir, **options)
     if args.output_dir:
         return store_table(result, f"{args.output_dir}/results", args.name)
     return result
@@ -116,5 +131,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, ValueError, AnalysisException) as error:
         print(f"wattloom: {error}", file=sys.stderr)
         return 1
-    result.show(args.show, truncate=40)
+    result.show(args.show, truncate=40, vertical=len(result.columns) > _MAX_COLUMNS_ACROSS)
     return 0

@@ -34,7 +34,7 @@ from wattloom.operators.readings import parse_readings
 from wattloom.sources.clean_files import CleanFiles
 from wattloom.sources.raw_files import RawFiles, may_match, scan_lines
 from wattloom.sources.specs import DEFAULT_SPECS, DatasetSpec
-from wattloom.sources.tables import store_raw_lines
+from wattloom.sources.tables import write_table
 from wattloom.storage.folders import Folder, Journal
 from wattloom.storage.workspace import materialize, store_table
 from wattloom.streaming.downloads import IngestedFiles
@@ -71,10 +71,13 @@ class Project:
         self._reports_dir = f"{output_dir}/reports"
         self._clean = CleanFiles(spark, f"{output_dir}/clean")
 
-    def _read_raw(self, specs: Sequence[DatasetSpec]) -> DataFrame:
+    def _raw_files(self, specs: Sequence[DatasetSpec]) -> RawFiles:
         files = RawFiles(scan_lines(self._spark.read, self._raw_dir).where(may_match(specs)), specs)
         files.check_patterns(self._allow_absent)
-        return files.readings()
+        return files
+
+    def _read_raw(self, specs: Sequence[DatasetSpec]) -> DataFrame:
+        return self._raw_files(specs).readings()
 
     def validate(self) -> DataFrame:
         """Check every file's name, header and line shapes, and store the list of rejected files."""
@@ -107,16 +110,21 @@ class Project:
         """
         name, number = F.col("folder_id"), F.col("folder_id").try_cast("long")
         folder_number = F.when(number.cast("string") == name, number).otherwise(F.xxhash64(name))
-        raw = materialize(self._read_raw(self._specs)).withColumns(
-            {"area_id": folder_number, "zone_id": folder_number}
-        )
-        is_price = F.col("series") == PRICE
-        store_raw_lines(raw.where(~is_price), self._output_dir, "meter_readings")
-        store_raw_lines(raw.where(is_price), self._output_dir, "price_readings")
-        areas = raw.select(
+        ids = {"area_id": folder_number, "zone_id": folder_number}
+        files = self._raw_files(self._specs)
+        raw, downloads = files.readings().withColumns(ids), files.downloads().withColumns(ids)
+        areas = downloads.select(
             "area_id", name.alias("area_name"), "zone_id", F.lit(LOCAL_ZONE).alias("time_zone")
-        )
-        return store_table(areas.distinct(), self._output_dir, "grid_areas.parquet")
+        ).distinct()
+        is_price = F.col("series") == PRICE
+        tables = {
+            "meter_readings": raw.where(~is_price),
+            "meter_files": downloads.where(~is_price),
+            "price_readings": raw.where(is_price),
+        }
+        store = partial(write_table, self._output_dir)
+        run_concurrently(self._spark, *[partial(store, *table) for table in tables.items()])
+        return store_table(areas, self._output_dir, "grid_areas.parquet")
 
     def check_quality(self) -> DataFrame:
         """Profile every dataset and check every file for gaps. Stores both reports."""
@@ -127,6 +135,10 @@ class Project:
         self._write_meters(materialize(self._read_raw(self._meter_specs)))
         return self._clean.read_meter_series(self._meter_specs).drop("written_order")
 
+    def cleaning_report(self) -> DataFrame:
+        """The stored counters of every cleaning stage, from when the meters were last cleaned."""
+        return self._spark.read.parquet(f"{self._reports_dir}/cleaning")
+
     def clean_prices(self) -> DataFrame:
         """Write each folder's monthly mean prices; return the rows as written."""
         self._write_prices(self._read_raw([s for s in self._specs if s.series == PRICE]))

@@ -2,6 +2,7 @@
 
 import functools
 from collections.abc import Sequence
+from datetime import timedelta
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.conventions import PRICE
-from wattloom.functions.clock import calendar_fields, wall_clock
+from wattloom.functions.clock import calendar_fields, floor_to, wall_clock
 from wattloom.functions.measures import named
 from wattloom.sources.specs import DatasetSpec
 
@@ -21,11 +22,15 @@ _AFTER_MEASURE = (
 )
 _MONTHLY_PRICES = "year int, month int, avg_price_eur_mwh double"
 
+# A dataset is split into part files only between eras: 32 years, or 1.1 million quarter-hours.
+_ERA = timedelta(days=32 * 365.25)
+
 
 class CleanFiles:
     """One dataset per series and folder, at ``<root>/series=<series>/folder_id=<folder>/``.
 
-    Every part file has a header, and the parts in name order hold the rows in time order.
+    A dataset of ordinary length is a single file. If there are several, each has a header, and in
+    name order they hold the rows in time order.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -55,8 +60,9 @@ class CleanFiles:
             "is_outlier",
             *named(**calendar_fields(local)),
         ]
-        own = slots.where(F.col("series") == spec.series).repartitionByRange("folder_id", "ts_utc")
-        self._write(own, spec.series, ["ts_utc"], columns)
+        own = slots.where(F.col("series") == spec.series)
+        ranged = own.repartitionByRange("folder_id", floor_to("ts_utc", _ERA))
+        self._write(ranged, spec.series, ["ts_utc"], columns)
 
     def read_meter_series(self, specs: Sequence[DatasetSpec]) -> DataFrame:
         """The specs' series; ``written_order`` tells apart the labels that repeat in autumn."""

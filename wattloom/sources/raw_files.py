@@ -44,7 +44,10 @@ def write_raw_files(lines: DataFrame, root: str, group_by: Sequence[str] = ()) -
 def scan_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """Every ``line`` under a folder with the file split it came from, as a table or a stream."""
     return reader.text(root, recursiveFileLookup=True).selectExpr(
-        "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS split_start"
+        "value AS line",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_modification_time AS saved_at",
     )
 
 
@@ -96,7 +99,9 @@ class RawFiles:
 
     def _describe_splits(self) -> DataFrame:
         # The first lines are joined in, since aggregating text would sort all lines.
-        sizes = self._lines.groupBy(_SPLIT).agg(*named(lines=F.count("*"), first_id=F.min("id")))
+        sizes = self._lines.groupBy(_SPLIT).agg(
+            *named(lines=F.count("*"), first_id=F.min("id"), saved_at=F.max("saved_at"))
+        )
         texts = self._lines.select(*named(first_id=F.col("id"), first_line=F.col("line")))
         splits = join_lookup(texts, materialize(sizes), ["first_id"], ["first_id"], how="inner")
         in_file = Window.partitionBy("file").orderBy(F.length("path"), *_SPLIT)
@@ -159,6 +164,11 @@ class RawFiles:
             unquote(F.try_element_at("cells", "value_cell")).alias("value_text"),
         )
 
+    def downloads(self) -> DataFrame:
+        """One row per non-empty file of a dataset, with the time it was saved as ``pulled_at``."""
+        files = self._splits.dropna(subset=["series"]).groupBy("folder_id", "series", "file_name")
+        return files.agg(F.max("saved_at").alias("pulled_at"))
+
     def validation(self) -> DataFrame:
         """One row per file, empty ones included, with its ``status`` and its line shapes."""
         cells, width = F.array_size("cells"), F.col("width")
@@ -169,6 +179,7 @@ class RawFiles:
             (F.sum("lines") - 1).alias("data_lines"),
             F.bool_or(F.isnotnull("time_cell") & F.isnotnull("value_cell")).alias("is_bound"),
         )
+        # A file of no bytes gives no rows in any scan, so only Spark's file listing shows it.
         paths = [(path,) for path in self._scan.inputFiles()]
         listed = self._scan.sparkSession.createDataFrame(paths, "path string")
         files = (

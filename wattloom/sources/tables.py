@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.frames import require_columns
+from wattloom.storage.folders import Folder
 from wattloom.storage.workspace import store_table
 
 TABLE_COLUMNS = {
@@ -60,6 +61,8 @@ _CELL_COLUMNS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns and types. Fails if a column is absent."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     columns = TABLE_COLUMNS[name]
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(rows, list(columns), f"table {name}")
@@ -76,11 +79,11 @@ def raw_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumnsRenamed(_CELL_COLUMNS["price_readings"])
 
 
-def store_raw_lines(raw: DataFrame, data_dir: str, name: str) -> None:
-    """Store raw rows as ``meter_readings`` or ``price_readings``."""
-    cells = {cell: column for column, cell in _CELL_COLUMNS[name].items()}
-    rows = raw.withColumnsRenamed(cells).select(*TABLE_COLUMNS[name])
-    store_table(rows, data_dir, f"{name}.parquet")
+def write_table(data_dir: str, name: str, rows: DataFrame) -> None:
+    """Store rows as an input table. The cells of raw rows get that table's names for them."""
+    cells = {cell: column for column, cell in _CELL_COLUMNS.get(name, {}).items()}
+    declared = rows.withColumnsRenamed(cells).select(*TABLE_COLUMNS[name])
+    store_table(declared, data_dir, f"{name}.parquet")
 
 
 def area_zones(spark: SparkSession, data_dir: str) -> DataFrame:

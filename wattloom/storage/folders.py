@@ -10,7 +10,7 @@ class Folder:
     """One folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._fs = self._hadoop.Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -155,8 +155,9 @@ class _NeighbourTable(LatestReadings):
         dates = touched.groupBy(*AREA_SERIES).agg(
             *named(first_date=local_date(F.min("ts_utc")), last_date=local_date(F.max("ts_utc")))
         )
+        edges = self._edges.read(matching(dates.select(*AREA_SERIES)))
         bounds = (
-            dates.join(self._edges.read(), list(AREA_SERIES), "left")
+            dates.join(edges, list(AREA_SERIES), "left")
             .groupBy(*AREA_SERIES)
             .agg(
                 F.max(F.when(date < F.col("first_date"), F.col("last_ts"))).alias("since"),
