@@ -5,7 +5,7 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from wattloom.operators.distribution import MAX_BROADCAST_ROWS_SETTING
-from wattloom.operators.layout import MAX_SERIES_ROWS_SETTING
+from wattloom.operators.series import MAX_SERIES_ROWS_SETTING
 from wattloom.session import build_session
 
 

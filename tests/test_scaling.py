@@ -16,10 +16,11 @@ from tests.builders import NEW_YEAR, column, frame, lines, raw
 from tests.comparison import assert_matches_sql
 from wattloom.conventions import AREA_SERIES
 from wattloom.operators.distribution import join_lookup
-from wattloom.operators.layout import SlicedSeries, WholeSeries, per_series
+from wattloom.operators.layout import SlicedSeries, WholeSeries
 from wattloom.operators.quartiles import narrowed_quartiles
 from wattloom.operators.readings import latest_readings
 from wattloom.operators.runs import consecutive_runs
+from wattloom.operators.series import per_series
 from wattloom.plans.catalog import QUERIES
 
 
@@ -75,10 +76,19 @@ def test_large_areas_get_a_task_each(spark):
     ["rolling_surplus", "cleaning_report", "duplicate_rows", "reading_revision_history"],
 )
 def test_placing_large_areas_changes_no_result(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("wattloom.operators.layout._MIN_LARGE_ROWS", 0)
+    monkeypatch.setattr("wattloom.operators.series._MIN_LARGE_ROWS", 0)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["import_dependency_study", "cleaning_report", "duplicate_rows"])
+def test_collapsing_hot_areas_first_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("wattloom.operators.series._MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(QUERIES[name](session, awkward_dir), name, awkward_dir)
+
+
 def test_narrowed_quartiles_are_exact(spark):
     rng = np.random.default_rng(3)
     samples = [

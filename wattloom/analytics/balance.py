@@ -14,9 +14,9 @@ from wattloom.functions.clock import local_date, local_hour, wall_clock, year_an
 from wattloom.functions.measures import NEGLIGIBLE, in_millionths, named, percent
 from wattloom.operators.cleaning import overlapping_pieces
 from wattloom.operators.distribution import join_lookup
-from wattloom.operators.layout import Prepare
 from wattloom.operators.readings import latest_readings
 from wattloom.operators.runs import consecutive_runs
+from wattloom.operators.series import Prepare
 
 SUPPLY_AND_DEMAND = (CONSUMPTION, PRODUCTION)
 

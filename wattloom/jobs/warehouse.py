@@ -11,13 +11,13 @@ from wattloom.conventions import AREA_SERIES, MESSAGE_ORDER
 from wattloom.functions.measures import NEGLIGIBLE
 from wattloom.operators.cleaning import clean_slots, with_calendar
 from wattloom.operators.distribution import Lookup
-from wattloom.operators.layout import as_they_are, prepared
 from wattloom.operators.readings import (
     drop_untimed,
     latest_messages,
     latest_readings,
     timed_messages,
 )
+from wattloom.operators.series import as_they_are, prepared
 from wattloom.storage.keyed import KeyedTable, Scope, matching
 from wattloom.storage.workspace import materialize
 

@@ -23,8 +23,9 @@ from wattloom.operators.cleaning import (
     repair_non_positive,
 )
 from wattloom.operators.grid import grid_length, is_on_grid, with_extent
-from wattloom.operators.layout import SeriesLayout, per_series
+from wattloom.operators.layout import SeriesLayout
 from wattloom.operators.readings import drop_incomplete, latest_readings, parse_readings
+from wattloom.operators.series import per_series
 
 
 def _parsed(raw: DataFrame, keys: Sequence[str]) -> DataFrame:

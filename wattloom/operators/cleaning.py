@@ -25,9 +25,10 @@ from wattloom.operators.grid import (
     value_along_span,
     with_extent,
 )
-from wattloom.operators.layout import Prepare, SeriesLayout, per_series
+from wattloom.operators.layout import SeriesLayout
 from wattloom.operators.quartiles import is_outlier, with_fences
 from wattloom.operators.readings import drop_incomplete, latest_readings
+from wattloom.operators.series import Prepare, per_series
 
 
 @dataclass(frozen=True)

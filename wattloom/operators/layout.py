@@ -1,47 +1,35 @@
-"""Ordered work on series of any length.
+"""Two ways to look along a series.
 
-Cleaning looks along a series: at a row's position, its nearest usable neighbours and totals such
-as the quartiles. One window per series does that in a single pass, but puts the series in a single
-task. So ``per_series`` measures first. Ordinary series are laid out whole. Oversized ones are cut
-into slices that are processed in parallel and stitched together through one summary row each.
-Operators are written once, against ``SeriesLayout``, and give the same rows either way.
+Cleaning needs a row's position, its nearest usable neighbours and totals such as the quartiles.
+One window per series gives all that in a single pass, but puts the series in a single task. A
+series too long for that is cut into slices, which are processed in parallel and stitched together
+through one summary row each. Operators are written once, against ``SeriesLayout``, and give the
+same rows either way; ``per_series`` chooses.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.measures import named
-from wattloom.operators.distribution import fixed_task_count, join_lookup
+from wattloom.operators.distribution import join_lookup
 from wattloom.operators.quartiles import exact_quartiles, narrowed_quartiles
 from wattloom.storage.workspace import materialize
 
-# The most rows of one series that a single task may be given.
-MAX_SERIES_ROWS_SETTING = "spark.wattloom.maxSeriesRows"
-_MAX_SERIES_ROWS = 2_000_000
-
-# Below this many rows, one task is done with an owner sooner than an extra pass over it would be.
-_MIN_HOT_ROWS = 250_000
-
-# Hot owners are picked out by a pushed-down filter. Beyond this many, all owners count as hot.
-_MAX_LISTED_OWNERS = 1_000
-
-# An owner with fewer rows is not worth starting a task for.
-_MIN_LARGE_ROWS = 20_000
-
-_SLICE, _TASK = "_slice", "_task"
-
-Prepare = Callable[[DataFrame, Sequence[str]], DataFrame]
+SLICE = "_slice"
 
 
 class SeriesLayout(ABC):
-    """What an operator can ask about the series that each row belongs to."""
+    """What an operator can ask about the series that each row belongs to.
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        self.keys = list(keys)
+    The ``owner`` columns and then the ``member`` columns name a series, and ``order`` sorts it.
+    """
+
+    def __init__(self, owner: Sequence[str], member: Sequence[str], order: Sequence[str]):
+        self.owner = list(owner)
+        self.keys = [*owner, *member]
         self.order = list(order)
 
     @abstractmethod
@@ -93,36 +81,38 @@ def _neighbours(
 class WholeSeries(SeriesLayout):
     """One window per series, for series of a checked size. All steps share one sort."""
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(keys, order)
-        self._along = Window.partitionBy(*keys).orderBy(*order)
+    def __init__(self, owner: Sequence[str], member: Sequence[str], order: Sequence[str]):
+        super().__init__(owner, member, order)
+        self._along = Window.partitionBy(self.keys).orderBy(*order)
 
-    def with_totals(self, rows, **aggregates):
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         whole = self._along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
 
-    def with_owner_totals(self, rows, **aggregates):
-        owner = Window.partitionBy([key for key in self.keys if key in (self.keys[0], _TASK)])
+    def with_owner_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        owner = Window.partitionBy(self.owner)
         return rows.withColumns({name: total.over(owner) for name, total in aggregates.items()})
 
-    def with_quartiles(self, rows):
+    def with_quartiles(self, rows: DataFrame) -> DataFrame:
         return self.with_totals(rows, quartiles=exact_quartiles())
 
-    def with_position(self, rows):
+    def with_position(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("position", F.row_number().over(self._along).cast("long"))
 
-    def with_neighbours(self, rows, before=(), after=()):
+    def with_neighbours(
+        self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()
+    ) -> DataFrame:
         return rows.withColumns(_neighbours(before, after, self.keys, self.order))
 
 
 class SlicedSeries(SeriesLayout):
     """Windows inside each slice, plus a window across the slices' summaries."""
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(keys, order)
-        self._slice_keys = [*keys, _SLICE]
+    def __init__(self, owner: Sequence[str], member: Sequence[str], order: Sequence[str]):
+        super().__init__(owner, member, order)
+        self._slice_keys = [*self.keys, SLICE]
         self._inside = Window.partitionBy(*self._slice_keys).orderBy(*order)
-        self._across = Window.partitionBy(*keys).orderBy(_SLICE)
+        self._across = Window.partitionBy(self.keys).orderBy(SLICE)
 
     def cut(self, rows: DataFrame, slices: int) -> DataFrame:
         """Assign rows to ordered slices of about equal size, however they crowd in time.
@@ -130,29 +120,30 @@ class SlicedSeries(SeriesLayout):
         The assignment is stored, so that a retried task cannot see different boundaries.
         """
         ranged = rows.repartitionByRange(slices, *dict.fromkeys(self.keys + self.order))
-        return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def _attach(self, rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return join_lookup(rows, materialize(summary), keys, spread_by=[_SLICE])
+        return join_lookup(rows, materialize(summary), keys, spread_by=[SLICE])
 
-    def with_totals(self, rows, **aggregates):
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return self._attach(rows, rows.groupBy(self.keys).agg(*named(**aggregates)), self.keys)
 
-    def with_owner_totals(self, rows, **aggregates):
-        owner = self.keys[:1]
-        return self._attach(rows, rows.groupBy(owner).agg(*named(**aggregates)), owner)
+    def with_owner_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        return self._attach(rows, rows.groupBy(self.owner).agg(*named(**aggregates)), self.owner)
 
-    def with_quartiles(self, rows):
+    def with_quartiles(self, rows: DataFrame) -> DataFrame:
         return self._attach(rows, narrowed_quartiles(rows, self.keys), self.keys)
 
-    def with_position(self, rows):
+    def with_position(self, rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy(self._slice_keys).count()
         rows_before = F.sum("count").over(self._across) - F.col("count")
         offsets = sizes.select(*self._slice_keys, rows_before.alias("position"))
         position = F.col("position") + F.row_number().over(self._inside)
         return self._attach(rows, offsets, self._slice_keys).withColumn("position", position)
 
-    def with_neighbours(self, rows, before=(), after=()):
+    def with_neighbours(
+        self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()
+    ) -> DataFrame:
         # Ranking by a bare column keeps the summary a hash aggregate; a struct needs a sort.
         place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
 
@@ -163,101 +154,10 @@ class SlicedSeries(SeriesLayout):
         firsts = {f"next_{column}": F.min_by(column, rank(column)) for column in after}
         edges = rows.groupBy(self._slice_keys).agg(*named(**lasts, **firsts))
         outside = edges.withColumns(
-            {name: _nearest("lag", name, self.keys, [_SLICE]) for name in lasts}
-            | {name: _nearest("lead", name, self.keys, [_SLICE]) for name in firsts}
+            {name: _nearest("lag", name, self.keys, [SLICE]) for name in lasts}
+            | {name: _nearest("lead", name, self.keys, [SLICE]) for name in firsts}
         )
         inside = _neighbours(before, after, self._slice_keys, self.order)
         return self._attach(rows, outside, self._slice_keys).withColumns(
             {name: F.coalesce(nearby, name) for name, nearby in inside.items()}
         )
-
-
-def max_series_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_SERIES_ROWS_SETTING, str(_MAX_SERIES_ROWS)))
-
-
-class _Owners(NamedTuple):
-    """The owners that need care, by their number of rows."""
-
-    # A filter for those with more than one core's share; None without any.
-    is_hot: Column | None
-    # Those among the rest that have more than a quarter of it, largest first.
-    large: list
-
-
-def _size_up(rows: DataFrame, owner: str) -> _Owners:
-    spark = rows.sparkSession
-    sizes = rows.rollup(owner).agg(F.count("*").alias("n"), F.grouping(owner).alias("is_total"))
-    largest = sizes.orderBy(F.desc("is_total"), F.desc("n")).take(_MAX_LISTED_OWNERS + 2)
-    share = largest.pop(0).n // spark.sparkContext.defaultParallelism if largest else 0
-    limit = min(max(share, _MIN_HOT_ROWS), max_series_rows(spark))
-    hot = [size[owner] for size in largest if size.n > limit]
-    if len(hot) > _MAX_LISTED_OWNERS or None in hot:
-        return _Owners(F.lit(True), [])
-    large = [size[owner] for size in largest if max(share // 4, _MIN_LARGE_ROWS) < size.n <= limit]
-    return _Owners(F.isnotnull(owner) & F.col(owner).isin(hot) if hot else None, large)
-
-
-def _gather(
-    rows: DataFrame, keys: Sequence[str], unit: Sequence[str], large: list
-) -> tuple[DataFrame, list[str]]:
-    """Shuffle the rows of each ``unit`` into one task; return them with the keys to group them by.
-
-    Hashing could pile several large owners onto one task. They get a task each and start first,
-    and the task number joins the keys, so that Spark knows no further shuffle is needed.
-    """
-    hashed = [key for key in unit if key in rows.columns]
-    if not large:
-        return rows.repartition(*hashed), list(keys)
-    shared = fixed_task_count(rows.sparkSession)
-    rank = F.array_position(F.lit(large), F.col(keys[0]))
-    task = F.when(rank > 0, rank - 1).otherwise(len(large) + F.pmod(F.hash(*hashed), F.lit(shared)))
-    placed = rows.withColumn(_TASK, task.cast("int")).repartitionById(len(large) + shared, _TASK)
-    return placed, [keys[0], _TASK, *keys[1:]]
-
-
-def as_they_are(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The preparation of rows that need none."""
-    return rows
-
-
-def per_series(
-    rows: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[DataFrame, SeriesLayout], DataFrame],
-    prepare: Prepare = as_they_are,
-    order: Sequence[str] = ("ts_utc",),
-    together: bool = False,
-) -> DataFrame:
-    """Run ``prepare`` and then ``work`` on every series, in the layout that suits its size.
-
-    Rows are counted at once by owner, the first key, so they should be cheap to scan. Ordinary
-    owners are shuffled once, by series, and everything else happens in place. Hot owners are
-    prepared where they lie, so an aggregating ``prepare`` collapses their copies before any
-    shuffle; they are sliced only if a series is still too long after that.
-
-    ``order`` must be unique within a prepared series. ``together`` places and sizes all series of
-    an owner as one, for work that compares them.
-    """
-    spark = rows.sparkSession
-    is_hot, large = _size_up(rows, keys[0])
-    unit = keys[:1] if together else keys
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    gathered, grouping = _gather(ordinary, keys, unit, large)
-    result = work(prepare(gathered, grouping), WholeSeries(grouping, order)).drop(_TASK)
-    if is_hot is None:
-        return result
-
-    hot = materialize(prepare(rows.where(is_hot), keys))
-    longest, total = hot.groupBy(*unit).count().agg(F.max("count"), F.sum("count")).first()
-    limit = max_series_rows(spark)
-    if longest is None or longest <= limit:
-        return result.unionByName(work(hot.repartition(*unit), WholeSeries(keys, order)))
-    sliced = SlicedSeries(keys, order)
-    slices = max(spark.sparkContext.defaultParallelism, 2 * total // limit)
-    return result.unionByName(work(sliced.cut(hot, slices), sliced).drop(_SLICE))
-
-
-def prepared(rows: DataFrame, keys: Sequence[str], prepare: Prepare) -> DataFrame:
-    """``per_series`` without further work: one shuffle, which leaves each series in order."""
-    return per_series(rows, keys, lambda series, layout: series, prepare)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattloom.conventions import AREA_SERIES, FENCE_WIDTH, METER_STEP
 from wattloom.functions.measures import named
 from wattloom.operators.distribution import Lookup
-from wattloom.operators.layout import SeriesLayout, max_series_rows, per_series
+from wattloom.operators.layout import SeriesLayout
 from wattloom.operators.quartiles import (
     QUARTILES,
     exact_quartiles,
@@ -22,6 +22,7 @@ from wattloom.operators.quartiles import (
 )
 from wattloom.operators.readings import drop_incomplete, latest_readings
 from wattloom.operators.runs import consecutive_runs
+from wattloom.operators.series import max_series_rows, per_series
 from wattloom.storage.workspace import materialize
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, MESSAGE_ORDER
 from wattloom.functions.measures import named
-from wattloom.operators.layout import SeriesLayout, per_series
+from wattloom.operators.layout import SeriesLayout
 from wattloom.operators.readings import timed_messages
+from wattloom.operators.series import per_series
 
 
 def reading_versions(updates: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from wattloom.conventions import AREA_SERIES, FENCE_WIDTH, METER_STEP
 from wattloom.functions.measures import named
 from wattloom.operators.cleaning import flag_outliers
 from wattloom.operators.grid import is_on_grid, with_extent
-from wattloom.operators.layout import SeriesLayout, per_series
+from wattloom.operators.layout import SeriesLayout
 from wattloom.operators.readings import drop_incomplete, latest_readings
+from wattloom.operators.series import per_series
 
 _SENSOR_FAULTS = ("stuck_value", "isolated_jump")
 

@@ -19,9 +19,10 @@ from wattloom.functions.clock import is_on_clock, local_date, steps_between
 from wattloom.functions.measures import named
 from wattloom.operators.distribution import Lookup
 from wattloom.operators.grid import expand_spans, value_along_span
-from wattloom.operators.layout import SeriesLayout, per_series
+from wattloom.operators.layout import SeriesLayout
 from wattloom.operators.readings import timed_messages
-from wattloom.storage.keyed import KeyedTable, Scope, matching
+from wattloom.operators.series import per_series
+from wattloom.storage.keyed import Scope, matching
 from wattloom.storage.workspace import materialize
 from wattloom.streaming.live_table import WinnersTable
 
@@ -43,10 +44,10 @@ class LatestReadings(WinnersTable):
         schema = f"{_POINT}, update_id bigint, published_at timestamp"
         self._winners = self._table("latest_messages", schema, _INTERVAL, MESSAGE_ORDER)
 
-    def _candidates(self, batch):
+    def _candidates(self, batch: DataFrame) -> DataFrame:
         return timed_messages(batch)
 
-    def read(self):
+    def read(self) -> DataFrame:
         return self._winners.read().withColumnRenamed("ts_utc", "start_utc")
 
 
@@ -61,10 +62,10 @@ class BalancePairs(LatestReadings):
         )
         self._pairs = self._table("balance_pairs", schema, ["area_id", "start_utc"])
 
-    def _candidates(self, batch):
+    def _candidates(self, batch: DataFrame) -> DataFrame:
         return timed_messages(batch).where(F.col("series").isin(*SUPPLY_AND_DEMAND))
 
-    def _refresh(self, touched):
+    def _refresh(self, touched: DataFrame) -> None:
         pairs = (
             self._winners_near(touched, timedelta(0), matching(touched.drop("series")))
             .withColumn("value", _positive(F.col("value")))
@@ -73,7 +74,7 @@ class BalancePairs(LatestReadings):
         )
         self._pairs.upsert(pairs.withColumn("surplus", surplus()), delete_where=F.isnull("surplus"))
 
-    def read(self):
+    def read(self) -> DataFrame:
         return self._pairs.read()
 
 
@@ -88,7 +89,7 @@ class RollingWeek(LatestReadings):
         )
         self._means = self._table("rolling_week", schema, _SERIES_DAY)
 
-    def _refresh(self, touched):
+    def _refresh(self, touched: DataFrame) -> None:
         date, reach = local_date("ts_utc"), WEEK_DAYS - 1
         days = touched.select(*AREA_SERIES, date.alias("local_date")).distinct()
 
@@ -109,7 +110,7 @@ class RollingWeek(LatestReadings):
         affected = means.transform(matching(dates_from(0)))
         self._means.upsert(affected, delete_where=F.col("readings") == 0)
 
-    def read(self):
+    def read(self) -> DataFrame:
         return self._means.read()
 
 
@@ -138,7 +139,7 @@ class _NeighbourTable(LatestReadings):
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, instant: str):
         super().__init__(spark, folder)
         self._instant = instant
-        self._result: KeyedTable = self._table(name, schema, [*AREA_SERIES, instant])
+        self._result = self._table(name, schema, [*AREA_SERIES, instant])
         edges = f"{_SERIES}, local_date date, first_ts timestamp, last_ts timestamp"
         self._edges = self._table("daily_edges", edges, _SERIES_DAY)
 
@@ -179,7 +180,7 @@ class _NeighbourTable(LatestReadings):
         scope = _within(reach, self._instant)
         self._result.rewrite(scope(self._rows_of(per_series(points, AREA_SERIES, _spans))), scope)
 
-    def _refresh(self, touched):
+    def _refresh(self, touched: DataFrame) -> None:
         reach = self._reach(touched)
         winners = materialize(self._winners.read(_within(reach, "ts_utc", with_end=True)))
         run_concurrently(
@@ -188,7 +189,7 @@ class _NeighbourTable(LatestReadings):
             partial(self._store_edges, winners, touched),
         )
 
-    def read(self):
+    def read(self) -> DataFrame:
         return self._result.read()
 
 
@@ -199,10 +200,10 @@ class OpenGaps(_NeighbourTable):
         schema = f"{_SERIES}, last_seen timestamp, next_seen timestamp, missing_slots bigint"
         super().__init__(spark, folder, "open_gaps", schema, instant="last_seen")
 
-    def _is_point(self):
+    def _is_point(self) -> Column:
         return F.lit(True)
 
-    def _rows_of(self, spans):
+    def _rows_of(self, spans: DataFrame) -> DataFrame:
         return spans.where(F.col("slots") > 1).select(
             *AREA_SERIES,
             *named(
@@ -220,10 +221,10 @@ class FilledGrid(_NeighbourTable):
         schema = f"{_POINT}, is_estimated boolean"
         super().__init__(spark, folder, "filled_grid", schema, instant="ts_utc")
 
-    def _is_point(self):
+    def _is_point(self) -> Column:
         return (F.col("value") > 0) & is_on_clock("ts_utc", METER_STEP)
 
-    def _rows_of(self, spans):
+    def _rows_of(self, spans: DataFrame) -> DataFrame:
         return expand_spans(spans, AREA_SERIES, METER_STEP).withColumns(
             {"value": value_along_span(), "is_estimated": F.col("offset") > 0}
         )
