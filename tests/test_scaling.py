@@ -17,7 +17,7 @@ from tests.comparison import assert_matches_sql
 from wattloom.conventions import AREA_SERIES
 from wattloom.operators.distribution import join_lookup
 from wattloom.operators.layout import SlicedSeries, WholeSeries
-from wattloom.operators.quartiles import narrowed_quartiles
+from wattloom.operators.quartiles import ranked_quartiles
 from wattloom.operators.readings import latest_readings
 from wattloom.operators.runs import consecutive_runs
 from wattloom.operators.series import per_series
@@ -89,7 +89,7 @@ def test_collapsing_hot_areas_first_changes_no_result(spark, awkward_dir, monkey
     assert_matches_sql(QUERIES[name](session, awkward_dir), name, awkward_dir)
 
 
-def test_narrowed_quartiles_are_exact(spark):
+def test_ranked_quartiles_are_exact(spark):
     rng = np.random.default_rng(3)
     samples = [
         rng.lognormal(size=20_001),
@@ -97,14 +97,19 @@ def test_narrowed_quartiles_are_exact(spark):
         np.arange(10_002, dtype=float),
         np.repeat([1.0, 2.0, 3.0], [2_500, 5_000, 2_500]),
         rng.normal(size=51),
-        rng.normal(size=3),
+        *[rng.normal(size=n) for n in range(1, 6)],
     ]
     rows = [(area, NEW_YEAR, value) for area, values in enumerate(samples) for value in values]
     values = frame(spark, "area_id bigint, ts_utc timestamp, value double", rows).repartition(7)
-    found = column(narrowed_quartiles(values, ["area_id"], accuracy=50), "quartiles", "area_id")
+    found = column(ranked_quartiles(values, ["area_id"]), "quartiles", "area_id")
     np.testing.assert_allclose(found, [np.quantile(s, [0.25, 0.75]) for s in samples], rtol=1e-12)
 
 
+def test_a_quartile_may_fall_between_two_ranges_of_values(spark):
+    values = frame(spark, "area_id bigint, value double", [(1, n * n) for n in range(8)])
+    assert column(ranked_quartiles(values, ["area_id"]), "quartiles") == [[3.25, 27.75]]
+
+
 def test_runs_are_stitched_across_time_blocks(spark):
     rng, day = random.Random(5), timedelta(days=1)
     days = [n for n in range(400) if 100 < n < 200 or rng.random() < 0.8]

@@ -58,6 +58,7 @@ def pair_by_local_time(rows: DataFrame, owner: str) -> DataFrame:
 
 
 def surplus() -> Column:
+    """Of a paired slot: production minus consumption."""
     return F.col(PRODUCTION) - F.col(CONSUMPTION)
 
 
@@ -85,10 +86,12 @@ def summed_totals(totals: DataFrame) -> list[Column]:
 
 
 def mean_of(series: str) -> Column:
+    """Of totals: the series' mean rate, in MWh/h."""
     return F.col(f"total_{series}") / F.col("slots")
 
 
 def share_of_demand(series: str) -> Column:
+    """Of totals: the series in percent of consumption."""
     return percent(F.col(f"total_{series}"), F.col(f"total_{CONSUMPTION}"))
 
 

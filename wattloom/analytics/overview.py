@@ -14,6 +14,7 @@ WEEK_DAYS = 7
 
 
 def mean_rates() -> list[Column]:
+    """Of totals: ``avg_consumption`` and ``avg_production``."""
     return named(avg_consumption=mean_of(CONSUMPTION), avg_production=mean_of(PRODUCTION))
 
 
@@ -33,6 +34,7 @@ def trailing_week(*keys: str) -> WindowSpec:
 
 
 def is_weekend(date: Column | str) -> Column:
+    """Saturday or Sunday. Holidays get no special treatment."""
     return F.weekday(date) >= 5
 
 

@@ -69,10 +69,12 @@ def finite_or_null(number: Column) -> Column:
 
 
 def is_missing(cell: Column) -> Column:
+    """Whether a cell is null or holds one of the markers for no data."""
     return cell.isNull() | F.trim(cell).isin(*MISSING_MARKERS)
 
 
 def is_whole_number(cell: Column) -> Column:
+    """Whether a cell holds only digits, with an optional sign."""
     return cell.isNotNull() & F.trim(cell).rlike(_WHOLE_NUMBER)
 
 

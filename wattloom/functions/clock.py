@@ -16,6 +16,7 @@ _MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
 
 
 def micros(span: timedelta) -> int:
+    """A length of time in whole microseconds, the unit of all grid arithmetic."""
     return span // timedelta(microseconds=1)
 
 
@@ -25,10 +26,12 @@ def floor_div(number: Column, divisor: Column | int) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Real elapsed time, whatever the clocks did in between."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
 def add_steps(instant: ColumnOrName, steps: Column | int, step: timedelta) -> Column:
+    """The instant a number of steps later, or earlier if the number is negative."""
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(steps).cast("long") * micros(step))
 
 
@@ -44,6 +47,7 @@ def is_on_clock(instant: ColumnOrName, step: timedelta) -> Column:
 
 
 def time_block(instant: ColumnOrName) -> Column:
+    """The number of the ``TIME_BLOCK`` that holds the instant."""
     return floor_div(F.unix_micros(instant), micros(TIME_BLOCK))
 
 
@@ -58,11 +62,13 @@ def wall_clock(instant: ColumnOrName, zone: Column | str = LOCAL_ZONE) -> Column
 
 
 def local_date(instant: ColumnOrName, zone: Column | str = LOCAL_ZONE) -> Column:
+    """The date on the local calendar."""
     days = floor_div(_local_micros(instant, zone), micros(timedelta(days=1)))
     return F.date_from_unix_date(days.cast("int"))
 
 
 def local_hour(instant: ColumnOrName, zone: Column | str = LOCAL_ZONE) -> Column:
+    """The hour on the local clock, from 0 to 23."""
     time_of_day = F.pmod(_local_micros(instant, zone), F.lit(micros(timedelta(days=1))))
     return (time_of_day / micros(timedelta(hours=1))).cast("int")
 
@@ -100,6 +106,7 @@ def month_year(date: ColumnOrName) -> Column:
 
 
 def year_and_month(date: ColumnOrName) -> list[Column]:
+    """The columns ``year`` and ``month``, for ``select`` and ``groupBy``."""
     return [F.year(date).alias("year"), F.month(date).alias("month")]
 
 
@@ -110,6 +117,7 @@ def period_label(year: ColumnOrName, month: ColumnOrName) -> Column:
 
 
 def period_grain(year: ColumnOrName, month: ColumnOrName) -> Column:
+    """``month``, ``year`` or ``all``: the kind of period that ``period_label`` names."""
     return F.when(F.isnull(year), "all").when(F.isnull(month), "year").otherwise("month")
 
 

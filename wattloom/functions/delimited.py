@@ -27,4 +27,5 @@ def unquote(cell: Column) -> Column:
 
 
 def without_byte_order_mark(line: Column) -> Column:
+    """A header line without the mark that some tools put at the start of a file."""
     return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", "")

@@ -13,6 +13,7 @@ def named(**columns: Column) -> list[Column]:
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """The part in percent of the whole; null if the whole is zero."""
     return F.try_divide(100 * part, whole)
 
 

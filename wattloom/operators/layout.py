@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.measures import named
 from wattloom.operators.distribution import join_lookup
-from wattloom.operators.quartiles import exact_quartiles, narrowed_quartiles
+from wattloom.operators.quartiles import exact_quartiles, ranked_quartiles
 from wattloom.storage.workspace import materialize
 
 SLICE = "_slice"
@@ -132,7 +132,7 @@ class SlicedSeries(SeriesLayout):
         return self._attach(rows, rows.groupBy(self.owner).agg(*named(**aggregates)), self.owner)
 
     def with_quartiles(self, rows: DataFrame) -> DataFrame:
-        return self._attach(rows, narrowed_quartiles(rows, self.keys), self.keys)
+        return self._attach(rows, ranked_quartiles(rows, self.keys), self.keys)
 
     def with_position(self, rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy(self._slice_keys).count()

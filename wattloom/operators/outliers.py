@@ -17,7 +17,7 @@ from wattloom.operators.quartiles import (
     is_high_outlier,
     is_low_outlier,
     is_outlier,
-    narrowed_quartiles,
+    ranked_quartiles,
     with_fences,
 )
 from wattloom.operators.readings import drop_incomplete, latest_readings
@@ -60,11 +60,11 @@ def series_fences(
     return per_series(raw, keys, work, latest_readings)
 
 
-def _fence_test(values: DataFrame, keys: list[str], width: float, narrow: bool) -> DataFrame:
+def _fence_test(values: DataFrame, keys: list[str], width: float, too_long: bool) -> DataFrame:
     """Per series, its size, its fences and whether all its values lie within them."""
     extent = named(n=F.count("*"), lowest=F.min("value"), highest=F.max("value"))
-    if narrow:
-        summary = values.groupBy(keys).agg(*extent).join(narrowed_quartiles(values, keys), keys)
+    if too_long:
+        summary = values.groupBy(keys).agg(*extent).join(ranked_quartiles(values, keys), keys)
     else:
         summary = values.groupBy(keys).agg(*extent, exact_quartiles().alias("quartiles"))
     settled = ~is_outlier(F.col("lowest")) & ~is_outlier(F.col("highest"))
@@ -84,11 +84,11 @@ def settled_fences(
     keys = list(keys)
     values = materialize(drop_incomplete(readings).where(F.col("value") > 0))
     longest = values.groupBy(keys).count().agg(F.max("count")).first()[0] or 0
-    narrow = longest > max_series_rows(readings.sparkSession)
+    too_long = longest > max_series_rows(readings.sparkSession)
 
     tests = []
     for number in itertools.count(1):
-        test = materialize(_fence_test(values, keys, fence_width, narrow))
+        test = materialize(_fence_test(values, keys, fence_width, too_long))
         tests.append(test.withColumn("number", F.lit(number)))
         unsettled = Lookup(test.where(~F.col("settled")), keys)
         if not unsettled.size:

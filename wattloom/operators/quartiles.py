@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.conventions import FENCE_WIDTH
-from wattloom.operators.distribution import join_lookup
+from wattloom.operators.distribution import fixed_task_count, join_lookup
 from wattloom.storage.workspace import materialize
 
 QUARTILES = [0.25, 0.75]
@@ -20,28 +20,41 @@ def exact_quartiles(value: Column | str = "value") -> Column:
     return F.percentile(value, QUARTILES)
 
 
-def narrowed_quartiles(rows: DataFrame, keys: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+def ranked_quartiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact ``quartiles`` of ``value`` per series, for series too long to hold in memory.
 
-    A sketch with a rank error of 1/accuracy brackets each quartile. Values outside the brackets
-    are then moved onto a bracket's edge, which keeps every rank inside the brackets but leaves
-    at most 16/accuracy of the distinct values for the exact aggregate.
+    The distinct values are counted and cut into ordered ranges. The sizes of the ranges tell which
+    of them hold the four ranks around the quartiles, and only those are sorted.
     """
-    margin = 3 / accuracy
-    ranks = [quartile + side * margin for quartile in QUARTILES for side in (-1, 1)]
-    sketches = rows.groupBy(*keys).agg(
-        F.count("value").alias("n"), F.percentile_approx("value", ranks, accuracy).alias("edges")
+    counts = rows.dropna(subset=["value"]).groupBy(*keys, "value").count()
+    ranged = counts.repartitionByRange(fixed_task_count(rows.sparkSession), *keys, "value")
+    values = materialize(ranged.withColumn("range", F.spark_partition_id()))
+
+    series, range_keys = Window.partitionBy(*keys), [*keys, "range"]
+    size, before = F.col("size"), F.col("before")
+    ranges = values.groupBy(range_keys).agg(F.sum("count").alias("size"))
+    placed = ranges.withColumns(
+        {"n": F.sum(size).over(series), "before": F.sum(size).over(series.orderBy("range")) - size}
     )
-    brackets = materialize(sketches.where(F.col("n") > accuracy).drop("n"))
-    value, edges = F.col("value"), F.col("edges")
-    narrowed = (
-        F.when(value < edges[0], edges[0])
-        .when((value > edges[1]) & (value < edges[2]), edges[1])
-        .when(value > edges[3], edges[3])
-        .otherwise(value)
+    positions = [quartile * (F.col("n") - 1) for quartile in QUARTILES]
+    holds_q1, holds_q3 = ((F.ceil(p) >= before) & (F.floor(p) < before + size) for p in positions)
+    wanted = materialize(placed.where(holds_q1 | holds_q3))
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("values_so_far") > rank, F.col("value")))
+
+    def quartile_at(position: Column) -> Column:
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return below + (above - below) * (position - F.floor(position))
+
+    in_range = F.sum("count").over(Window.partitionBy(range_keys).orderBy("value"))
+    return (
+        join_lookup(values, wanted, range_keys, spread_by=["value"], how="inner")
+        .withColumn("values_so_far", before + in_range)
+        .groupBy(*keys, "n")
+        .agg(F.array(*map(quartile_at, positions)).alias("quartiles"))
+        .drop("n")
     )
-    bracketed = join_lookup(rows, brackets, keys, spread_by=["ts_utc"])
-    return bracketed.groupBy(*keys).agg(exact_quartiles(narrowed).alias("quartiles"))
 
 
 def with_fences(rows: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
@@ -58,8 +71,10 @@ def is_low_outlier(value: Column) -> Column:
 
 
 def is_high_outlier(value: Column) -> Column:
+    """Whether a positive value lies above the row's ``upper_fence``."""
     return (value > 0) & (value > F.col("upper_fence") + _FENCE_TOLERANCE)
 
 
 def is_outlier(value: Column) -> Column:
+    """Whether a positive value lies outside the row's fences."""
     return is_low_outlier(value) | is_high_outlier(value)

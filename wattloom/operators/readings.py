@@ -63,6 +63,7 @@ def latest_readings(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def drop_untimed(readings: DataFrame) -> DataFrame:
+    """Keep the readings that have an instant, with or without a value."""
     return readings.where(F.isnotnull("ts_utc"))
 
 

@@ -39,6 +39,7 @@ Prepare = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def max_series_rows(spark: SparkSession) -> int:
+    """The session's limit on the rows of one series in one task."""
     return int(spark.conf.get(MAX_SERIES_ROWS_SETTING, str(_MAX_SERIES_ROWS)))
 
 

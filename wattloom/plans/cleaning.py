@@ -33,7 +33,12 @@ def clean_meter_series(
     output_dir: str | None = None,
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Dense clean series with their local calendar, stored as a table partitioned by year."""
+    """Dense clean series with their local calendar, stored as a table partitioned by year.
+
+    This is the table that all analysis rests on: one row per area, series and quarter-hour, with
+    revisions resolved, outliers flagged, errors repaired and gaps filled. It fails if the input
+    lacks a column, and a rerun into the same folder replaces the table.
+    """
     slots = clean_slots(raw_meter_lines(spark, data_dir), rules=rules)
     clean = with_calendar(slots, zone=rules.zone)
     folder = output_folder(spark, output_dir)
@@ -46,7 +51,12 @@ def clean_monthly_prices(
     output_dir: str | None = None,
     excluded_months: Collection[int] = SPILL_OVER_MONTHS,
 ) -> DataFrame:
-    """The mean price per zone and local month, stored as a table."""
+    """The mean price per zone and local month, stored as a table.
+
+    Only revisions are resolved; zero and negative prices are real and count. ``excluded_months``,
+    in the form 202608, leaves out months into which a download merely spilled over. A rerun into
+    the same folder replaces the table.
+    """
     latest = inputs.latest_prices(spark, data_dir)
     monthly = prices.monthly_prices(latest, excluded_months=excluded_months).drop("priced_hours")
     return store_table(monthly, output_folder(spark, output_dir), "clean_monthly_prices")
@@ -58,7 +68,11 @@ def cleaning_report(
     output_dir: str | None = None,
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
-    """The counters of every cleaning stage, which account for every raw row. Stored rounded."""
+    """The counters of every cleaning stage, which account for every raw row. Stored rounded.
+
+    Per series, raw rows minus duplicates minus dropped rows plus filled slots equals the clean
+    rows, so nothing can go missing unnoticed.
+    """
     report = materialize(audit.cleaning_counters(raw_meter_lines(spark, data_dir), rules=rules))
     store_reports({"cleaning_report": report}, output_folder(spark, output_dir))
     return report
@@ -67,7 +81,12 @@ def cleaning_report(
 def quarantine_rejected_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The raw lines that cleaning discards, stored unchanged with the reason."""
+    """The raw lines that cleaning discards, stored unchanged with the reason.
+
+    A line with a garbled time may still hold a good reading, so it is kept for someone to look at.
+    The reasons are ``bad_time``, ``superseded``, ``missing_value`` and ``off_grid``. A rerun into
+    the same folder replaces the table.
+    """
     rejected = audit.rejected_lines(raw_meter_lines(spark, data_dir)).select(
         "area_id",
         *FILE_ORDER,
@@ -103,7 +122,10 @@ def gap_fill_accuracy(
 
 
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which months and years of each clean series are complete."""
+    """Which months and years of each clean series are complete.
+
+    A partial year must not be compared with full ones. Expected slots allow for clock changes.
+    """
     return audit.coverage_by_period(clean_days(raw_meter_lines(spark, data_dir)))
 
 
@@ -127,13 +149,19 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str, rank_error: float = 0.
 
 
 def iterative_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fences that remain when the outlier test is repeated until it settles."""
+    """The fences that remain when the outlier test is repeated until it settles.
+
+    Large extremes widen the fences and so hide smaller ones, which this uncovers.
+    """
     readings = prepared(raw_meter_lines(spark, data_dir), AREA_SERIES, latest_readings)
     return outliers.settled_fences(readings)
 
 
 def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of flagged readings, and how far another series of the area shared them."""
+    """Runs of flagged readings, and how far another series of the area shared them.
+
+    An extreme that two meters saw at once is more likely an event than a fault.
+    """
     return outliers.flagged_episodes(clean_spans(raw_meter_lines(spark, data_dir)))
 
 

@@ -23,7 +23,11 @@ def publish_dashboard_tables(
     output_dir: str | None = None,
     years: Sequence[int] = COMPARED_YEARS,
 ) -> DataFrame:
-    """Rebuild the ten dashboard datasets from raw data, and count what was stored."""
+    """Rebuild the ten dashboard datasets from raw data, and count what was stored.
+
+    The data is cleaned once, so the overview, pattern, trend, price and forecast pages agree. Each
+    dataset holds the query of its name and replaces that of an earlier run.
+    """
     return publish_dashboard(
         inputs.paired_slots(spark, data_dir),
         area_zones(spark, data_dir),
@@ -44,7 +48,10 @@ def balance_kpis(
     years: Collection[int] | None = None,
     month_years: Collection[str] | None = None,
 ) -> DataFrame:
-    """Each area's mean consumption, production and surplus, and its self-sufficiency."""
+    """Each area's mean consumption, production and surplus, and its self-sufficiency.
+
+    ``years`` and ``month_years`` (such as ``01-2025``) restrict the dates; by default all count.
+    """
     daily = inputs.daily_totals(spark, data_dir)
     return overview.headline_figures(daily.where(overview.in_periods(years, month_years)))
 
@@ -118,7 +125,10 @@ def zone_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_month_profile(
     spark: SparkSession, data_dir: str, years: Sequence[int] = COMPARED_YEARS
 ) -> DataFrame:
-    """Monthly self-sufficiency with the years side by side."""
+    """Monthly self-sufficiency with the years side by side.
+
+    A mean over all years would hide whether the seasons really repeat.
+    """
     return trends.years_side_by_side(inputs.monthly_totals(spark, data_dir), years)
 
 
@@ -128,7 +138,10 @@ def mom_self_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_swings(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Each area's largest month-over-month changes of self-sufficiency."""
+    """Each area's largest month-over-month changes of self-sufficiency.
+
+    These are the months to look into first when searching for anomalies.
+    """
     return trends.top_swings(inputs.monthly_totals(spark, data_dir), top)
 
 
@@ -144,7 +157,10 @@ def sufficiency_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar months with a surplus in every complete year."""
+    """The calendar months with a surplus in every complete year.
+
+    One year could be chance, so a surplus counts as recurring only after two complete years.
+    """
     return trends.surplus_months(inputs.monthly_totals(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ from wattloom.storage.workspace import output_folder, scratch_folder
 
 
 def _restored_project(spark: SparkSession, data_dir: str, output_dir: str | None) -> Project:
+    """Lay the archived lines out as raw files again, and open a project on those files."""
     raw_dir = scratch_folder(spark)
     write_raw_files(read_table(spark, data_dir, "extract_lines"), raw_dir)
     specs = specs_from_table(read_table(spark, data_dir, "dataset_specs"))
@@ -26,14 +27,22 @@ def _with_numeric_ids(rows: DataFrame) -> DataFrame:
 def validate_csv_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The status and line shapes of every raw file. The rejected ones are stored as a list."""
+    """The status and line shapes of every raw file. The rejected ones are stored as a list.
+
+    A misnamed file or a saved error page gives no rows when loaded. This shows such files
+    beforehand, and one bad file does not stop the check of the others.
+    """
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).validate())
 
 
 def load_csv_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """All raw CSV files as one stored, typed table that keeps each row's origin."""
+    """All raw CSV files as one stored, typed table that keeps each row's origin.
+
+    Patterns, separators and column names come from ``dataset_specs``. Columns are found by name in
+    each file, since downloads reorder them.
+    """
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).load())
 
 
@@ -47,7 +56,11 @@ def quality_check_files(
 def clean_meter_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """One clean ten-column CSV dataset per folder and meter series, as read back."""
+    """One clean ten-column CSV dataset per folder and meter series, as read back.
+
+    The files hold zone-less local times in UTC order, ready for a dashboard tool, and replace those
+    of an earlier run. The counters of every cleaning stage are stored beside them.
+    """
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).clean_meters())
 
 
@@ -61,7 +74,11 @@ def clean_price_files(
 def dashboard_from_clean_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monthly self-sufficiency beside price, as a dashboard would get it from the clean files."""
+    """Monthly self-sufficiency beside price, as a dashboard would get it from the clean files.
+
+    The clean files are written first. They hold no UTC time, so the labels that repeat in autumn
+    are paired in their written order.
+    """
     project = _restored_project(spark, data_dir, output_dir)
     project.clean()
     return _with_numeric_ids(project.monthly_dashboard())

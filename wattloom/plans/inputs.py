@@ -17,6 +17,7 @@ WITH_WIND = (*SUPPLY_AND_DEMAND, WIND)
 
 
 def lines_of(spark: SparkSession, data_dir: str, series: Sequence[str]) -> DataFrame:
+    """The raw meter lines of the named series."""
     return raw_meter_lines(spark, data_dir).where(F.col("series").isin(*series))
 
 
@@ -26,38 +27,46 @@ def paired_slots(
     series: Sequence[str] = SUPPLY_AND_DEMAND,
     rules: CleaningRules = WITHOUT_FLAGS,
 ) -> DataFrame:
+    """The instants at which an area has a clean value in all the series, with a column for each."""
     return balance.side_by_side(clean_slots(lines_of(spark, data_dir, series), rules=rules), series)
 
 
 def daily_totals(
     spark: SparkSession, data_dir: str, series: Sequence[str] = SUPPLY_AND_DEMAND
 ) -> DataFrame:
+    """The paired slots counted and summed per area and local date."""
     return balance.daily_totals(raw_meter_lines(spark, data_dir), series)
 
 
 def monthly_totals(
     spark: SparkSession, data_dir: str, series: Sequence[str] = SUPPLY_AND_DEMAND
 ) -> DataFrame:
+    """The paired slots counted and summed per area and local month, with self-sufficiency."""
     return balance.monthly_totals(daily_totals(spark, data_dir, series))
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and 7-day mean consumption and production per area."""
     return overview.rolling_means(daily_totals(spark, data_dir))
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current price of every zone and instant."""
     return prices.latest_prices(spread_scan(raw_price_lines(spark, data_dir)))
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean price per zone and local date."""
     return prices.daily_prices(latest_prices(spark, data_dir))
 
 
 def monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean price per zone and local month, without the spill-over months."""
     return prices.monthly_prices(latest_prices(spark, data_dir))
 
 
 def monthly_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's monthly self-sufficiency beside its zone's mean price."""
     return market.sufficiency_and_price(
         monthly_totals(spark, data_dir),
         area_zones(spark, data_dir),

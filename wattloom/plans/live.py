@@ -1,4 +1,9 @@
-"""The streaming jobs, each backfilled from the stored history of its input."""
+"""The streaming jobs, each backfilled from the stored history of its input.
+
+The history arrives in several batches, and the stream is stopped and restarted from its saved
+progress between them. Each job returns its stored table as it stands after the last batch. No row
+is too late, and neither the order nor the repetition of messages changes a result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

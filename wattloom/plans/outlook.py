@@ -20,7 +20,10 @@ def forecast_14d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of the 14-day forecast from every past date, beside those of "no change"."""
+    """The errors of the 14-day forecast from every past date, beside those of "no change".
+
+    A forecast is worth showing only where its ``mae`` is below the ``flat_mae``.
+    """
     return forecast.backtest(inputs.rolling_means(spark, data_dir))
 
 
@@ -64,6 +67,10 @@ def load_shape_clusters(
 
 
 def expected_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each demand reading beside what was to be expected for its area and time."""
+    """Each demand reading beside what was to be expected for its area and time.
+
+    Fences apply to a whole series, so a winter-noon load on a summer night passes them. It does not
+    pass here.
+    """
     lines = spread_scan(inputs.lines_of(spark, data_dir, [CONSUMPTION]))
     return expected_demand.demand_anomalies(latest_readings(lines, AREA_SERIES))

@@ -13,7 +13,12 @@ from wattloom.sources.tables import area_zones
 
 
 def import_dependency_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly self-sufficiency beside price, with both changes, their direction and swing rank."""
+    """Monthly self-sufficiency beside price, with both changes, their direction and swing rank.
+
+    The study asks whether the months in which an area leans on imports are also the dear ones.
+    ``direction`` is ``inverse`` where price moved against self-sufficiency, as scarcity would have
+    it.
+    """
     return market.dependency_study(inputs.monthly_overlay(spark, data_dir))
 
 
@@ -51,7 +56,10 @@ def negative_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly price weighted by consumption, beside the simple mean."""
+    """The monthly price weighted by consumption, beside the simple mean.
+
+    Demand is high when power is dear, so the simple mean understates what was paid.
+    """
     demand = clean_slots(inputs.lines_of(spark, data_dir, [CONSUMPTION]), rules=WITHOUT_FLAGS)
     return market.weighted_prices(
         demand, area_zones(spark, data_dir), inputs.latest_prices(spark, data_dir)
@@ -59,7 +67,10 @@ def demand_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winter_import_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imported energy at hourly prices, in winter and in the rest of the year."""
+    """Imported energy at hourly prices, in winter and in the rest of the year.
+
+    Winter is January and February, when demand peaks. Slots without a price are left unvalued.
+    """
     return market.import_costs(
         inputs.paired_slots(spark, data_dir),
         area_zones(spark, data_dir),

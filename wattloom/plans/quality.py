@@ -55,7 +55,11 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A profile of every raw meter series. Stored rounded, beside the gaps of each file."""
+    """A profile of every raw meter series. Stored rounded, beside the gaps of each file.
+
+    Run this before cleaning, to see whether a download is worth it: lines, unreadable and repeated
+    times, the type and statistics of the values, and missing quarter-hours. It changes no input.
+    """
     raw = raw_meter_lines(spark, data_dir)
     report, gaps = profile.quality_report(raw, AREA_SERIES, micros(METER_STEP))
     report = report.drop("negative_count", "zero_count")
@@ -68,7 +72,11 @@ def meter_quality_report(
 def price_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A profile of every zone's raw prices. Stored rounded, beside the gaps of each file."""
+    """A profile of every zone's raw prices. Stored rounded, beside the gaps of each file.
+
+    Like the meter profile, on an hourly step. It also counts negative and zero prices, which are
+    signs of oversupply and not errors.
+    """
     raw = raw_price_lines(spark, data_dir)
     report, gaps = profile.quality_report(raw, PRICE_ZONE, micros(PRICE_STEP))
     report = report.withColumnsRenamed(_PRICE_REPORT_NAMES)
@@ -91,7 +99,10 @@ def price_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarter-hours that each meter file lacks, and whether another download has them."""
+    """The quarter-hours that each meter file lacks, and whether another download has them.
+
+    What no download has is what needs to be fetched again.
+    """
     return presence.absent_slots(raw_meter_lines(spark, data_dir))
 
 
@@ -102,7 +113,11 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_pull_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instants where file name order keeps another value than the latest download gave."""
+    """Instants where file name order keeps another value than the latest download gave.
+
+    Cleaning trusts the file that sorts last. Names such as ``_r10`` and ``_r2`` sort against the
+    order of download, and then an outdated value wins.
+    """
     downloads = read_table(spark, data_dir, "meter_files")
     return profile.pull_conflicts(raw_meter_lines(spark, data_dir), downloads)
 

@@ -12,6 +12,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def has_statement(name: str) -> bool:
+    """Whether a query has one. Sketches and learned models have no exact result to state."""
     return name in _FILES
 
 

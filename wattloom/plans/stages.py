@@ -37,14 +37,14 @@ def drop_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those readings, unchanged, beside their series' fences and their outlier flag."""
+    """Every usable reading, unchanged, beside its series' fences and its outlier flag."""
     return repaired_readings(raw_meter_lines(spark, data_dir)).select(
         *_INSTANT, F.col("raw_value").alias("value"), "lower_fence", "upper_fence", "is_outlier"
     )
 
 
 def repair_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those readings before and after zero and negative values are replaced."""
+    """Every usable reading before and after zero and negative values are replaced."""
     return repaired_readings(raw_meter_lines(spark, data_dir)).drop("lower_fence", "upper_fence")
 
 

@@ -28,7 +28,11 @@ def resumable_extract_load(
     output_dir: str | None = None,
     backlog_end: datetime = BACKLOG_END,
 ) -> DataFrame:
-    """Load the files pulled before ``backlog_end``, then whatever is new; returns the ledger."""
+    """Load the files pulled before ``backlog_end``, then whatever is new; returns the ledger.
+
+    The second run is offered all files again, and learns from the stored ledger alone which to
+    skip. Every line is stored exactly once, wherever a run is stopped.
+    """
     folder = output_folder(spark, output_dir)
     downloads, raw = read_table(spark, data_dir, "meter_files"), raw_meter_lines(spark, data_dir)
     for offered in (downloads.where(F.col("pulled_at") < backlog_end), downloads):
@@ -39,7 +43,10 @@ def resumable_extract_load(
 def upsert_meter_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored latest readings after the feed is merged in, with what it did to each."""
+    """The stored latest readings after the feed is merged in, with what it did to each.
+
+    The table starts from the downloads. The merge is one commit, and repeating it changes nothing.
+    """
     warehouse = _warehouse_of_downloads(spark, data_dir, output_dir)
     warehouse.merge_updates(read_table(spark, data_dir, "meter_updates"))
     return warehouse.readings.read().drop("published_at")
@@ -48,7 +55,11 @@ def upsert_meter_updates(
 def incremental_clean_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored clean series up to date with the feed; returns the slots that changed."""
+    """Bring the stored clean series up to date with the feed; returns the slots that changed.
+
+    The clean table is first stored as the downloads give it. Then only the series that received
+    messages are cleaned again, and their inserts, updates and deletes are applied in one commit.
+    """
     updates = read_table(spark, data_dir, "meter_updates")
     warehouse = _warehouse_of_downloads(spark, data_dir, output_dir)
     warehouse.build_clean()
@@ -59,7 +70,11 @@ def incremental_clean_refresh(
 def restate_monthly_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Restate stored monthly self-sufficiency after the feed; returns old beside new."""
+    """Restate stored monthly self-sufficiency after the feed; returns old beside new.
+
+    Figures that have been published must not change silently. Each month is marked ``added``,
+    ``removed``, ``restated`` or ``same``, and the stored table is changed to match.
+    """
     updates = read_table(spark, data_dir, "meter_updates")
     warehouse = _warehouse_of_downloads(spark, data_dir, output_dir)
     warehouse.build_monthly()
@@ -70,6 +85,9 @@ def restate_monthly_balance(
 def reading_revision_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every version of every fed reading with its period of validity, stored as a table."""
+    """Every version of every fed reading with its period of validity, stored as a table.
+
+    ``revisions.as_of`` reads from it what was known at any earlier moment.
+    """
     history = reading_versions(read_table(spark, data_dir, "meter_updates"))
     return store_table(history, output_folder(spark, output_dir), "reading_history")

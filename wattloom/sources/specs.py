@@ -59,6 +59,7 @@ DEFAULT_SPECS = (
 
 
 def specs_from_table(table: DataFrame) -> list[DatasetSpec]:
+    """Read a small configuration table whose columns are the fields of ``DatasetSpec``."""
     rows = table.take(_MAX_SPECS + 1)
     if len(rows) > _MAX_SPECS:
         raise ValueError(f"A raw folder can have at most {_MAX_SPECS} kinds of dataset")

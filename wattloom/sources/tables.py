@@ -70,11 +70,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_meter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``meter_readings`` as raw rows, keyed by area and series."""
     lines = read_table(spark, data_dir, "meter_readings")
     return lines.withColumnsRenamed(_CELL_COLUMNS["meter_readings"])
 
 
 def raw_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``price_readings`` as raw rows, keyed by zone."""
     lines = read_table(spark, data_dir, "price_readings")
     return lines.withColumnsRenamed(_CELL_COLUMNS["price_readings"])
 

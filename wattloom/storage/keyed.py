@@ -27,6 +27,7 @@ _FOLDERS_PER_MERGE = 8
 
 
 def everything(rows: DataFrame) -> DataFrame:
+    """The scope of the whole table."""
     return rows
 
 
