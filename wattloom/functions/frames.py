@@ -1,10 +1,33 @@
 """DataFrame helpers that know nothing about electricity."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Hashable, Sequence
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Expressions = TypeVar("Expressions")
+
+
+def built_once(build: Callable[..., Expressions]) -> Callable[..., Expressions]:
+    """Keep the column expressions that a function builds, for as long as the application runs.
+
+    Every operation on a ``Column`` is a call into the JVM, which for the expressions that most jobs
+    share would add up to about a second per job. No data is kept.
+    """
+
+    @functools.cache
+    def build_in(context: SparkContext, *arguments: Hashable) -> Expressions:
+        return build(*arguments)
+
+    @functools.wraps(build)
+    def kept(*arguments: Hashable) -> Expressions:
+        return build_in(SparkContext.getOrCreate(), *arguments)
+
+    return kept
+
 
 def require_columns(rows: DataFrame, required: Sequence[str], what: str) -> None:
     """Fail with a message that names the absent columns and ``what`` lacks them."""

@@ -8,14 +8,13 @@ the gaps.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, FENCE_WIDTH, LOCAL_ZONE, METER_STEP
 from wattloom.functions.clock import calendar_fields, wall_clock
-from wattloom.functions.frames import require_columns
+from wattloom.functions.frames import built_once, require_columns
 from wattloom.functions.measures import interpolate, named
 from wattloom.operators.grid import (
     expand_spans,
@@ -59,14 +58,14 @@ def flag_outliers(rows: DataFrame, layout: SeriesLayout, fence_width: float | No
     return fenced.withColumn("is_outlier", is_outlier(F.col("value")))
 
 
-@cache
+@built_once
 def _good_columns() -> dict[str, Column]:
     is_good = F.col("value") > 0
     sources = {"good_value": "value", "good_position": "position", "good_ts": "ts_utc"}
     return {name: F.when(is_good, F.col(source)) for name, source in sources.items()}
 
 
-@cache
+@built_once
 def _repaired_columns() -> dict[str, Column]:
     start = F.col("previous_good_position")
     estimate = interpolate(

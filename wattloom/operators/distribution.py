@@ -12,6 +12,9 @@ _MAX_BROADCAST_ROWS = 500_000
 _SALT = "_salt"
 _SALTS = 32
 
+# About the rows of one Parquet row group, which only a single task can read.
+_ROWS_PER_SPLIT = 500_000
+
 
 class Lookup:
     """A table with one row per key, to be joined to rows of which any number may share a key.
@@ -67,6 +70,6 @@ def spread_scan(raw: DataFrame) -> DataFrame:
     Parsing a line costs several times more than moving it. A larger table is left as it is.
     """
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores / 2:
+    if raw.count() >= cores * _ROWS_PER_SPLIT:
         return raw
     return raw.repartition(cores, raw.columns[0], "file_name", F.shiftright("line_no", 10))

@@ -3,14 +3,10 @@
 A grid is first described by spans: each on-grid row together with the number of slots from it up
 to the next. Spans take no more room than the readings, and are expanded into slots only when a
 job needs every slot. Counts and sums per date follow from the spans themselves.
-
-Most jobs pass through here, and each operation on a ``Column`` is a call into the JVM, so the
-larger expressions are built once and kept.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +22,7 @@ from wattloom.functions.clock import (
     steps_between,
     time_block,
 )
+from wattloom.functions.frames import built_once
 from wattloom.functions.measures import interpolate
 from wattloom.operators.distribution import fixed_task_count
 from wattloom.operators.layout import SeriesLayout
@@ -37,7 +34,7 @@ def with_extent(rows: DataFrame, layout: SeriesLayout, usable: Column | None = N
     return layout.with_totals(rows, first_ts=F.min(instant), last_ts=F.max(instant))
 
 
-@cache
+@built_once
 def is_on_grid(step: timedelta) -> Column:
     """The grid starts at the series' first instant, which need not be a clock quarter-hour."""
     return micros_between("first_ts", "ts_utc") % micros(step) == 0
@@ -48,13 +45,13 @@ def grid_length(first: Column | str, last: Column | str, step_micros: Column | i
     return F.coalesce(floor_div(micros_between(first, last), step_micros) + 1, F.lit(0))
 
 
-@cache
+@built_once
 def _span_length(step: timedelta) -> Column:
     end = F.coalesce(add_steps("next_ts_utc", -1, step), "last_ts")
     return grid_length("ts_utc", end, micros(step))
 
 
-@cache
+@built_once
 def _last_slot(step: timedelta) -> Column:
     return add_steps("ts_utc", F.col("slots") - 1, step)
 
@@ -63,7 +60,7 @@ def _value_at(offset: Column) -> Column:
     return interpolate(F.col("value"), F.col("next_value"), offset, F.col("slots"))
 
 
-@cache
+@built_once
 def value_along_span() -> Column:
     """The value at ``offset`` on the line from its span's ``value`` to ``next_value``."""
     return _value_at(F.col("offset"))
@@ -80,12 +77,12 @@ def grid_spans(
     return spans.withColumn("slots", _span_length(step))
 
 
-@cache
+@built_once
 def _blocks_of_span(step: timedelta) -> Column:
     return F.explode(F.sequence(time_block("ts_utc"), time_block(_last_slot(step))))
 
 
-@cache
+@built_once
 def _offsets_in_block(step: timedelta) -> Column:
     def last_offset_before(block: Column) -> Column:
         return floor_div(block * micros(TIME_BLOCK) - F.unix_micros("ts_utc") - 1, micros(step))
@@ -110,7 +107,7 @@ def expand_spans(spans: DataFrame, cluster_by: Sequence[str], step: timedelta) -
     )
 
 
-@cache
+@built_once
 def _span_ends(step: timedelta, zone: str) -> dict[str, Column]:
     start, end = F.greatest("ts_utc", "first_ts"), F.least(_last_slot(step), "last_ts")
     return {
@@ -121,13 +118,13 @@ def _span_ends(step: timedelta, zone: str) -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _days_of_span() -> Column:
     days = F.sequence(F.lit(0), F.datediff("end_date", "start_date"))
     return F.explode(F.when(F.col("start") <= F.col("end"), days))
 
 
-@cache
+@built_once
 def _day_piece(step: timedelta, zone: str) -> dict[str, Column]:
     date = F.date_add("start_date", "day")
     day_end = add_steps(local_midnight(F.date_add(date, 1), zone), -1, timedelta.resolution)

@@ -1,6 +1,5 @@
 """From raw lines and feed messages to one typed reading per instant."""
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +13,10 @@ from wattloom.functions.cells import (
     parse_instant,
     parse_number,
 )
-from wattloom.functions.frames import keep_last, require_columns
+from wattloom.functions.frames import built_once, keep_last, require_columns
 
 
-@functools.cache
+@built_once
 def _typed_columns() -> tuple[Column, Column]:
     # The one-element explode keeps later filters on the instant from being pushed below this
     # step, where they would parse every cell a second time.
