@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattloom.plans.sql import statement
+from wattloom.plans.statements import statement
 from wattloom.sources.tables import TABLE_COLUMNS
 
 

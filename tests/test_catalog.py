@@ -4,7 +4,7 @@ import re
 from pathlib import Path
 
 from wattloom.plans.catalog import QUERIES
-from wattloom.plans.sql import has_statement
+from wattloom.plans.statements import has_statement
 
 TESTS = Path(__file__).parent
 

@@ -8,7 +8,9 @@ import pytest
 
 from tests.builders import lines, slot, write_table
 from tests.comparison import sql_result, to_pandas
-from wattloom.plans import cleaning, pricing, quality
+from wattloom.plans.cleaning import queries as cleaning
+from wattloom.plans.pricing import queries as pricing
+from wattloom.plans.quality import queries as quality
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from wattloom.functions.clock import local_date
 from wattloom.models.expected_demand import demand_anomalies
 from wattloom.models.level_forecast import held_out_forecasts
 from wattloom.models.price_risk import high_price_risk
-from wattloom.plans import outlook
+from wattloom.plans.outlook import queries as outlook
 
 
 def wander(rng: np.random.Generator, days: int) -> np.ndarray:

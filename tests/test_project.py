@@ -12,7 +12,7 @@ from tests.builders import QUARTER, column, records, slot, utc
 from tests.faults import stopped_at
 from wattloom.cli import main
 from wattloom.jobs.project import Project
-from wattloom.plans.quality import latest_pull_conflicts
+from wattloom.plans.quality.queries import latest_pull_conflicts
 from wattloom.sources.clean_files import CleanFiles
 from wattloom.sources.specs import DEFAULT_SPECS
 

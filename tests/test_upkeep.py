@@ -10,8 +10,10 @@ from wattloom.jobs.loading import LoadedFiles
 from wattloom.jobs.reports import round_statistics
 from wattloom.jobs.warehouse import Warehouse
 from wattloom.operators.revisions import as_of, reading_versions
-from wattloom.plans import cleaning, dashboard, quality
-from wattloom.plans.sql import statement
+from wattloom.plans.cleaning import queries as cleaning
+from wattloom.plans.dashboard import queries as dashboard
+from wattloom.plans.quality import queries as quality
+from wattloom.plans.statements import statement
 from wattloom.sources.tables import raw_meter_lines, read_table
 from wattloom.storage.keyed import KeyedTable
 

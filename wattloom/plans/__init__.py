@@ -1,6 +1,7 @@
 """Named queries over a folder of input tables.
 
-Every public function of the topic modules takes ``(spark, data_dir)`` and returns a DataFrame.
-Those that store something also take an ``output_dir``, which defaults to a new folder in the
-cluster's shared folder. ``sql/`` states the exact ones a second time, for an independent engine.
+Each topic has a ``queries`` module, whose public functions take ``(spark, data_dir)`` and return a
+DataFrame. Those that store something also take an ``output_dir``, which defaults to a new folder
+in the cluster's shared folder. The ``.sql`` files beside them state the exact queries a second
+time, for an independent engine.
 """

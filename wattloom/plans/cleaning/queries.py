@@ -22,7 +22,7 @@ from wattloom.operators.distribution import spread_scan
 from wattloom.operators.readings import drop_untimed, latest_readings, parse_readings
 from wattloom.operators.series import prepared
 from wattloom.operators.time_zones import with_area_calendar
-from wattloom.plans import inputs
+from wattloom.plans.shared import inputs
 from wattloom.sources.tables import raw_meter_lines, read_table
 from wattloom.storage.workspace import materialize, output_folder, store_table
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.analytics import balance, overview, sensitivity, trends
 from wattloom.jobs.publishing import publish_dashboard
 from wattloom.operators.cleaning import STANDARD_RULES, clean_slots
-from wattloom.plans import inputs
+from wattloom.plans.shared import inputs
 from wattloom.sources.tables import area_zones
 from wattloom.storage.workspace import output_folder
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.jobs.project import Project
-from wattloom.plans.dashboard import publish_dashboard_tables
+from wattloom.plans.dashboard.queries import publish_dashboard_tables
 from wattloom.sources.raw_files import write_raw_files
 from wattloom.sources.specs import specs_from_table
 from wattloom.sources.tables import read_table

@@ -9,7 +9,7 @@ from wattloom.models import expected_demand, level_forecast, load_shapes, price_
 from wattloom.operators.cleaning import clean_spans
 from wattloom.operators.distribution import spread_scan
 from wattloom.operators.readings import latest_readings
-from wattloom.plans import inputs
+from wattloom.plans.shared import inputs
 from wattloom.sources.tables import area_zones
 from wattloom.storage.workspace import output_folder, store_table
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.analytics import market
 from wattloom.conventions import CONSUMPTION
 from wattloom.operators.cleaning import WITHOUT_FLAGS, clean_slots
-from wattloom.plans import inputs
+from wattloom.plans.shared import inputs
 from wattloom.sources.tables import area_zones
 
 

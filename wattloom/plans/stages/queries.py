@@ -10,7 +10,7 @@ from wattloom.operators import prices, profile
 from wattloom.operators.cleaning import WITHOUT_FLAGS, clean_slots, repaired_readings
 from wattloom.operators.distribution import join_lookup, spread_scan
 from wattloom.operators.readings import drop_incomplete, parse_readings, parse_readings_strictly
-from wattloom.plans import inputs
+from wattloom.plans.shared import inputs
 from wattloom.sources.tables import raw_meter_lines
 from wattloom.storage.workspace import materialize
 
