@@ -89,6 +89,23 @@ def test_batches_of_separate_periods_join_up(spark, awkward_dir, tmp_path, live_
     assert_matches_sql(live.read(), name, awkward_dir)
 
 
+def test_a_running_stream_takes_in_revisions_as_they_land(spark, tmp_path):
+    inbox, first = str(tmp_path / "inbox"), messages(spark, (1, MARCH, 10.0))
+    first.write.parquet(inbox)
+    latest = feed.LatestReadings(spark, str(tmp_path / "latest"))
+    query = latest.start(spark.readStream.schema(first.schema).parquet(inbox), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert column(latest.read(), "value") == [10]
+        messages(spark, (2, MARCH, 11.0)).write.mode("append").parquet(inbox)
+        # The first call may return on a look at the folder that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert column(latest.read(), "value") == [11]
+    finally:
+        query.stop()
+
+
 def test_a_stream_that_dies_within_a_batch_resumes(spark, awkward_dir, tmp_path):
     updates, order = read_table(spark, awkward_dir, "meter_updates"), ["reading"]
     with stopped_at(feed.BalancePairs, "_refresh"):
