@@ -1,0 +1,33 @@
+"""Running totals over a whole table, without a window over the whole table."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wattloom.storage.workspace import materialize
+
+
+def with_running_totals(
+    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, the total of that amount up to and including the row.
+
+    The rows are range-partitioned and stored, which fixes the sampled ranges against task retries.
+    Each range is then summed by itself and offset by the totals of those before it. The offsets
+    have one row per shuffle partition, so they can be broadcast.
+    """
+    ordered = rows.repartitionByRange(*order)
+    ranged = materialize(ordered.withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(*[F.sum(a).alias(name) for name, a in amounts.items()])
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]
+    offsets = totals.select("_range", F.struct(*before).alias("_before"))
+
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .join(F.broadcast(offsets), "_range")
+        .withColumns({name: F.col(name) + F.col("_before")[name] for name in amounts})
+        .drop("_range", "_before")
+    )
