@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from wattloom.operators.distribution import MAX_BROADCAST_ROWS_SETTING
+from wattloom.operators.distribution import MAX_BROADCAST_ROWS_SETTING, MAX_KEY_ROWS_SETTING
 from wattloom.operators.series import MAX_SERIES_ROWS_SETTING
 from wattloom.session import build_session
 
@@ -31,6 +31,7 @@ def cramped_spark(spark):
     session = spark.newSession()
     session.conf.set(MAX_SERIES_ROWS_SETTING, "60")
     session.conf.set(MAX_BROADCAST_ROWS_SETTING, "0")
+    session.conf.set(MAX_KEY_ROWS_SETTING, "25")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,9 +16,10 @@ _MAX_CONCURRENT_ACTIONS = 6
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run the actions at once, so that small ones do not leave the cluster idle in turn.
 
-    They inherit the caller's job group and scheduler pool. All of them end before an error is
-    raised, so no write is still under way when the caller sees it.
+    They inherit the caller's job group, scheduler pool and scratch scope. All of them end before an
+    error is raised, so no write is still under way when the caller sees it.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in running]

@@ -2,46 +2,99 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# The most rows of a lookup table that may be sent to every executor.
+from wattloom.storage.workspace import materialize
+
+# The most rows and bytes of a lookup table that may be sent to every executor.
 MAX_BROADCAST_ROWS_SETTING = "spark.wattloom.maxBroadcastRows"
-_MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES_SETTING = "spark.wattloom.maxBroadcastBytes"
+# The most rows with one join key that go to the same task.
+MAX_KEY_ROWS_SETTING = "spark.wattloom.maxKeyRows"
+_LIMITS = {
+    MAX_BROADCAST_ROWS_SETTING: 500_000,
+    MAX_BROADCAST_BYTES_SETTING: 32 << 20,
+    MAX_KEY_ROWS_SETTING: 100_000,
+}
+
+# Any key beyond this many of the hottest has less than this fraction of the rows.
+_MAX_SALTED_KEYS = 50_000
 
-_SALT = "_salt"
-_SALTS = 32
+_SALT, _SALTS = "_salt", "_salts"
 
 # About the rows of one Parquet row group, which only a single task can read.
 _ROWS_PER_SPLIT = 500_000
 
 
+def _limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_LIMITS[setting])))
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About the memory that a value takes in a row."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        elements = F.aggregate(value, slot, lambda total, e: total + _bytes_of(e, kind.elementType))
+        return F.coalesce(elements, slot)
+    if isinstance(kind, T.StringType | T.BinaryType | T.MapType):
+        return slot + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+    return slot
+
+
+def _join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.equal_null(key, twin) for key, twin in twins.items()]
+    return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
 class Lookup:
-    """A table with one row per key, to be joined to rows of which any number may share a key.
+    """A table with few rows per key, to be joined to rows of which any number may share a key.
 
-    The table is counted at once, so it should be a stored one. If it is small enough it is
-    broadcast. Otherwise it is replicated and each key's rows are salted; adaptive execution splits
-    whatever skew is left.
+    The table is measured at once, so it should be a stored one. If both its rows and its bytes are
+    few enough, it is broadcast. Otherwise the join shuffles, and only hot keys are salted, each
+    into as many parts as its rows need. Finding them takes a pass over the rows, unless the
+    table's ``demand`` column says how many rows will ask for each key.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        limit = table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS))
-        self.size = table.count()
-        self._is_small = self.size <= int(limit)
+    def __init__(self, table: DataFrame, keys: Sequence[str], demand: str | None = None):
+        spark = table.sparkSession
+        row_bytes = _bytes_of(F.struct("*"), table.schema)
+        self.size, total_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
+        has_few_rows = self.size <= _limit(spark, MAX_BROADCAST_ROWS_SETTING)
+        has_few_bytes = (total_bytes or 0) <= _limit(spark, MAX_BROADCAST_BYTES_SETTING)
+        self.is_small = has_few_rows and has_few_bytes
         self._table = table
         self._keys = list(keys)
+        self._demand = demand
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Add the table's columns; ``spread_by`` gives the salt. A null key matches a null key."""
-        if self._is_small:
-            table, keys = F.broadcast(self._table), self._keys
-        else:
-            salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-            table, keys = self._table.withColumn(_SALT, salts).hint("merge"), [*self._keys, _SALT]
-            rows = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-        twins = {key: f"_lookup_{key}" for key in keys}
-        matches = [F.equal_null(key, twin) for key, twin in twins.items()]
-        return rows.join(table.withColumnsRenamed(twins), matches, how).drop(_SALT, *twins.values())
+        if self.is_small:
+            return _join_on(rows, F.broadcast(self._table), self._keys, how)
+        rows, table = self.salted(rows, spread_by)
+        return _join_on(rows, table.hint("merge"), [*self._keys, _SALT], how).drop(_SALT)
+
+    def salted(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows, each with a salt, and the table with a copy of a key for each of its salts."""
+        per_task = _limit(rows.sparkSession, MAX_KEY_ROWS_SETTING)
+        counts = self._table if self._demand else rows.groupBy(self._keys).count()
+        demand = F.col(self._demand or "count")
+        hottest = counts.where(demand > per_task).orderBy(demand.desc()).limit(_MAX_SALTED_KEYS)
+        hot = materialize(hottest.select(*self._keys, F.ceil(demand / per_task).alias(_SALTS)))
+        salts = F.coalesce(_SALTS, F.lit(1))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            marked = _join_on(side, F.broadcast(hot), self._keys, "left")
+            return marked.withColumn(_SALT, salt).drop(_SALTS)
+
+        return (
+            with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts)),
+            with_salt(self._table, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
 
 
 def join_lookup(

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +61,16 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def passing_folder(self, label: str) -> Iterator[str]:
+        """Create a uniquely named subfolder, and remove that one when the block ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._entry(name), True)
+
 
 class Journal:
     """A durable state, kept as consecutively numbered JSON documents of which the last counts."""

@@ -1,8 +1,9 @@
 """Tables in the cluster's shared folder, which outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,31 +14,48 @@ from wattloom.storage.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only local mode may leave it unset."""
+    """The folder that all executors can reach: that for checkpoints, or else the warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    is_one_machine = context.master.partition("[")[0] == "local"
+    if warehouse.startswith("file:") and not is_one_machine:
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
-def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """Where a job stores its results: the requested folder, or a new one in the shared folder."""
-    return requested or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """An unused path for intermediate data, which lasts until the application ends."""
+def _scratch_root(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _scratch_roots:
         _scratch_roots[shared] = Folder(spark, shared).new_temporary_folder("scratch")
-    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    return _scratch_roots[shared]
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for intermediate data. It lasts until its scope or the application ends."""
+    return f"{_scope_folder.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables made within the block when it ends. None may be read later."""
+    with Folder(spark, _scratch_root(spark)).passing_folder("scope") as path:
+        outer = _scope_folder.set(path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def output_folder(spark: SparkSession, requested: str | None) -> str:
+    """Where a job stores its results: the requested folder, or else a scratch folder."""
+    return requested or scratch_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
