@@ -26,17 +26,20 @@ def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
         yield start, end - start
 
 
-def batched_udf(
-    compute: Callable[[pa.Array], pa.Array | list], returns: str
-) -> Callable[[Column], Column]:
-    """A column function from one that maps a slice of values to as many results."""
+def batched_udf(compute: Callable[..., pa.Array | list], returns: str) -> Callable[..., Column]:
+    """A column function from one that maps slices of its arguments to as many results.
+
+    The first argument is the bulky one, by which the slices are sized.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for offset, length in slice_bounds(batch):
-                yield pa.array(compute(batch.slice(offset, length)), arrow_type)
+            arguments = batch if isinstance(batch, tuple) else (batch,)
+            for offset, length in slice_bounds(arguments[0]):
+                results = compute(*[values.slice(offset, length) for values in arguments])
+                yield pa.array(results, arrow_type)
 
     return F.arrow_udf(in_slices, spark_type)
 

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.bpe import BytePairCodec, encode_documents
+from wattloom.llm.embeddings import near_duplicate_vectors
+from wattloom.llm.jaccard import JaccardJoin
 from wattloom.llm.language import fit_language_model, identify_languages
 from wattloom.llm.licenses import scan_licenses
 from wattloom.llm.mixing import Recipe, cyclic_weights, plan_mix
 from wattloom.llm.quality import BASE_RULES, judge_documents
+from wattloom.llm.templates import extract_main_text
 
 RECIPE = Recipe(cyclic_weights(1, 2, 3), max_epochs=3)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -50,6 +53,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_corpus_table(spark, data_dir, "documents"), RECIPE)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by sharing 80% or more of all 5-word shingles of a pair."""
+    return JaccardJoin(read_corpus_table(spark, data_dir, "documents")).components()
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, found through the template of its host."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out ones."""
     docs = read_corpus_table(spark, data_dir, "documents")
