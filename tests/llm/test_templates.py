@@ -73,6 +73,12 @@ def test_marked_furniture_is_left_out_of_a_lone_page():
     assert PageLayout("<nav>Home</nav><footer>Bye</footer>").main_text({}) == ""
 
 
+def test_teasers_do_not_outweigh_a_story_with_its_headline_beside_it():
+    teasers = "<article><h2>More</h2><p>A teaser</p></article>" * 3
+    html = f"<div><h1>Title</h1><div>{paragraphs(story(4))}</div></div><div>{teasers}</div>"
+    assert PageLayout(html).main_text({}).split("\n") == ["Title", *story(4)]
+
+
 def test_classes_must_be_ordered_and_nested():
     class_of = {1: "outer", 2: "outer", 3: "outer", 4: "inner", 5: "inner"}
 

@@ -25,7 +25,7 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # How much a character counts toward a slot, if it is the template's or lies in marked content.
-_FIXED_WEIGHT, _MAIN_WEIGHT, _ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 0.01, 100.0, 10_000.0, 3.0
+_FIXED_WEIGHT, _MAIN_WEIGHT, _ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 0.01, 100.0, 1e7, 3.0
 # How far a slot is judged by the host's average page rather than by the page in hand.
 _HOST_SAY = 0.75
 # The article lies in a child that holds this share of its parent's weight.
@@ -42,7 +42,9 @@ class TokenFigures(NamedTuple):
 
 
 def _name_words(attributes: Mapping[str, str], *names: str) -> list[str]:
-    text = " ".join(attributes.get(name, "") for name in names) if attributes else ""
+    if not attributes:
+        return []
+    text = " ".join(attributes.get(name, "") for name in names)
     return [word.lower() for word in _NAME_WORD.findall(text)]
 
 
@@ -112,30 +114,36 @@ class PageLayout:
     def _element_weights(self) -> list[float]:
         """What the markup itself says: 0 for furniture, more than 1 for marked content.
 
-        An element with a headline and most of the page's text wraps the page, whatever
-        it is called. Of a header, only the headings within marked content count.
+        An element with a headline and most of the page's text wraps the page, whatever it is
+        called, and so does a form around marked content. Repeated articles without a headline are
+        teasers or comments. Of a header, only the headings within marked content count.
         """
         chars = self._subtotals([len(block.text) - block.link_chars for block in self._blocks])
-        headlines = self._subtotals(self._is_headline())
-        wraps_content = [_is_main(element) or _is_article(element) for element in self._elements]
+        headlines, repeats = self._subtotals(self._is_headline()), Counter(self._roles)
+        has_content = [_is_main(element) or _is_article(element) for element in self._elements]
         for index in range(len(self._elements) - 1, 0, -1):
-            wraps_content[self._elements[index].parent] |= wraps_content[index]
+            has_content[self._elements[index].parent] |= has_content[index]
+
+        def is_furniture(index: int, element: Element) -> bool:
+            if element.tag in _FURNITURE_TAGS and element.tag != "form":
+                return True
+            if _is_main(element) or (headlines[index] and 2 * chars[index] > chars[0]):
+                return False
+            if element.tag == "form":
+                return not has_content[index]
+            return _is_marked_furniture(element.attributes)
 
         weights, in_header = [1.0], [False]
         for index, element in enumerate(self._elements[1:], 1):
             tag, attributes, parent = element
-            holds_most = 2 * chars[index] > chars[0]
-            is_wrapper = holds_most and tag not in ("nav", "aside", "footer") and headlines[index]
-            is_marked = tag in _FURNITURE_TAGS or (attributes and _is_marked_furniture(attributes))
-            is_furniture = is_marked and not is_wrapper and not _is_main(element)
-            if not weights[parent] or (is_furniture and not (tag == "form" and wraps_content[index])):
+            if not weights[parent] or is_furniture(index, element):
                 weights.append(0.0)
-            elif _is_article(element):
+            elif _is_article(element) and (headlines[index] or repeats[self._roles[index]] == 1):
                 weights.append(_ARTICLE_WEIGHT)
             else:
                 weights.append(max(weights[parent], _MAIN_WEIGHT * _is_main(element)))
             is_header = tag == "header" or "header" in _name_words(attributes, "class", "id")
-            in_header.append(in_header[parent] or (is_header and not wraps_content[index]))
+            in_header.append(in_header[parent] or (is_header and not has_content[index]))
         return [
             weight if not headed or (weight > 1 and element.tag in _HEADINGS) else 0.0
             for weight, headed, element in zip(weights, in_header, self._elements)
