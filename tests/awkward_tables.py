@@ -83,6 +83,9 @@ def _meter_rows(rng: random.Random) -> list[tuple]:
         rows += lines(zip(day, consumption), area, "consumption", "c.csv")
         rows += lines(zip(day, production), area, "production", "p.csv")
     rows += lines([(day[0], n % 3) for n in range(100)] + [("never", 1)] * 100, 15, "Consumption")
+    # Untimed lines between timed ones, forwards and backwards, some of them for the same slot.
+    untimed = [(day[0], 10), ("?", 11), (None, 12), (day[3], 16), ("?", 17), (day[5], 18), ("?", 1)]
+    rows += lines(untimed, 16) + lines(untimed[::-1] + [(day[4], 20)], 16, file="b.csv")
     return rows
 
 
@@ -108,6 +111,22 @@ def _update_rows(rng: random.Random) -> list[tuple]:
     return rows + rng.sample(rows, 80)
 
 
+def _review_rows(rng: random.Random) -> list[tuple]:
+    """Several reviews of most readings, flagged or not, which disagree and tie in time."""
+    verdicts = ["sensor_error", "sensor_error", "real_event", "unclear", "Sensor_Error", "", None]
+    readings = [
+        (area, series, start + number * step + timedelta(minutes=minutes))
+        for area, start, count, step in PERIODS
+        for series in ("consumption", "wind")
+        for number in range(count)
+        for minutes in (0, 0, 0, 7)
+    ]
+    return [
+        (number, *reading, rng.choice(verdicts), utc("2026-08-01T00:00") + rng.randrange(3) * HOUR)
+        for number, reading in enumerate([*readings, (1, "consumption", None)])
+    ]
+
+
 def _price_rows(rng: random.Random) -> list[tuple]:
     rows = []
     for area, start, count, step in PERIODS:
@@ -152,6 +171,7 @@ def _extract_rows(rng: random.Random) -> list[tuple]:
     files[2, "production_header.csv"] = ["startTime;Output"]
     files[2, "production_blank.csv"] = [None, ""]
     files[2, "production_long.csv"] = ["startTime;Output", '"z";' * 5_000]
+    files[2, "production_1.csv._COPYING_"] = files[2, ""] = ["startTime;Output", "2025-01-01;1"]
     files[2, "PRODUCTION_1.CSV"] = files[2, "_notes"] = ["startTime;Output", "2025-01-01;1"]
     return [(*file, n, text) for file, texts in files.items() for n, text in enumerate(texts, 1)]
 
@@ -180,6 +200,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "grid_areas": areas,
         "extract_lines": _extract_rows(rng),
         "dataset_specs": SPECS,
+        "outlier_reviews": _review_rows(rng),
     }
     for name, rows in tables.items():
         write_table(folder, name, rng.sample(rows, len(rows)))

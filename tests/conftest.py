@@ -37,8 +37,13 @@ def cramped_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_root() -> Path:
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir(sample_root) -> str:
+    return str(sample_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -3,15 +3,19 @@
 import json
 import os
 import re
+import shutil
+import time
 from dataclasses import asdict
 from pathlib import Path
 
 import pytest
 
-from tests.builders import QUARTER, column, records, slot, utc
+from tests.awkward_tables import SPECS
+from tests.builders import QUARTER, column, records, slot, utc, write_table
 from tests.faults import stopped_at
 from wattloom.cli import main
 from wattloom.jobs.project import Project
+from wattloom.plans.files import queries as files
 from wattloom.plans.quality.queries import latest_pull_conflicts
 from wattloom.sources.clean_files import CleanFiles
 from wattloom.sources.specs import DEFAULT_SPECS
@@ -80,8 +84,8 @@ def test_only_a_dataset_that_spans_eras_is_split_into_files(spark, tmp_path):
     specs = [CONSUMPTION, PRODUCTION]
     Project(session, str(tmp_path / "raw"), str(tmp_path / "out"), specs).clean_meters()
 
-    files = [len(list(tmp_path.glob(f"out/clean/series={s.series}/*/*.csv"))) for s in specs]
-    assert files == [2, 1]
+    parts = [len(list(tmp_path.glob(f"out/clean/series={s.series}/*/*.csv"))) for s in specs]
+    assert parts == [2, 1]
     rows = written_lines(tmp_path, "consumption")[1]
     assert (len(rows), rows) == (21 * 96 + 1, sorted(rows))
 
@@ -101,7 +105,7 @@ def test_a_pattern_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="electricity-production"):
         Project(*locations).clean_meters()
     with pytest.raises(FileNotFoundError, match="electricity-prices"):
-        Project(*locations, allow_absent=True).clean_prices()
+        Project(*locations, optional_series=["production"]).clean()
     assert not (tmp_path / "out").exists()
 
 
@@ -180,3 +184,67 @@ def test_the_command_line_reports_a_wrong_folder_briefly(spark, tmp_path, capsys
     assert "No raw file matches" in capsys.readouterr().err
     assert main(["query", "mom_price", str(tmp_path)]) == 1
     assert "no table price_readings" in capsys.readouterr().err
+
+
+def test_a_watched_file_counts_however_old_its_time_is(project, raw_dir):
+    project.watch()
+    download(raw_dir / "north shore", PRICE, "2026", [(AUTUMN[8], 8)])
+    year_ago = time.time() - 365 * 86_400
+    os.utime(next(raw_dir.glob("*/*2026.csv")), (year_ago, year_ago))
+    assert column(project.watch().where("series = 'price'"), "value", "ts_utc") == [4, -1, 8]
+
+
+def test_nested_folders_of_one_name_stay_apart(spark, tmp_path):
+    root = tmp_path / "raw + ä%41"
+    prices = {"north/2025": 10, "south/2025": 90, root.name: 5}
+    for folder, price in (prices | {"": 7}).items():
+        download(root / folder, PRICE, "2025", [(AUTUMN[0], price)])
+    nested = Project(spark, f"{root}/", str(tmp_path / "out"), [PRICE])
+    monthly = nested.clean_prices().select("folder_id", "avg_price_eur_mwh")
+    assert dict(monthly.collect()) == prices | {f"{root.name}/": 7}
+    assert column(nested.validate(), "status") == ["ok"] * 4
+
+
+def test_names_that_spark_hides_are_reported(project, raw_dir, tmp_path, caplog):
+    download(raw_dir / "_east", PRICE, "2025", [(AUTUMN[0], 1)])
+    for name in ("_notes.txt", ".draft.csv", "a.csv._COPYING_"):
+        (raw_dir / "north shore" / name).write_text("x")
+    rejected = project.validate().where("status != 'ok'").select("folder_id", "file_name", "status")
+    assert sorted(rejected.collect()) == [
+        ("_east", "electricity-prices-hourly-2025.csv", "hidden"),
+        ("north shore", ".draft.csv", "hidden"),
+        ("north shore", "_notes.txt", "hidden"),
+        ("north shore", "a.csv._COPYING_", "hidden"),
+    ]
+    assert main(["clean-prices", str(raw_dir), str(tmp_path / "out")]) == 0
+    assert "hidden name: 4" in caplog.text
+
+
+def test_the_quality_check_shows_the_files_with_most_gaps(spark, raw_dir, tmp_path, capsys):
+    assert main(["check", str(raw_dir), str(tmp_path / "out")]) == 0
+    profile, ranking = capsys.readouterr().out.split("gap_rank")
+    assert "value_mean" in profile
+    assert re.search(r"74_2025.csv\| *production\| *2\| *12\| *10\|", ranking.splitlines()[2])
+
+
+def test_in_the_archive_only_wind_may_lack_files(spark, awkward_dir, tmp_path):
+    tables = shutil.copytree(awkward_dir, tmp_path / "tables")
+
+    def mistype(series: str) -> None:
+        specs = [(s[0], "typo*", *s[2:]) if s[0] == series else s for s in SPECS]
+        write_table(tables, "dataset_specs", specs)
+
+    mistype("wind")
+    assert not files.load_csv_extracts(spark, str(tables)).isEmpty()
+    mistype("production")
+    for query in (files.load_csv_extracts, files.quality_check_files, files.clean_meter_files):
+        with pytest.raises(FileNotFoundError, match="typo"):
+            query(spark, str(tables))
+
+
+def test_a_second_refresh_of_one_archive_skips_all_stages(spark, awkward_dir, tmp_path, caplog):
+    first = files.refresh_all_outputs(spark, awkward_dir, str(tmp_path)).collect()
+    caplog.clear()
+    with caplog.at_level("INFO", "wattloom"):
+        second = files.refresh_all_outputs(spark, awkward_dir, str(tmp_path)).collect()
+    assert set(first) == set(second) and "Running stage" not in caplog.text

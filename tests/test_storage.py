@@ -103,4 +103,5 @@ def cluster_session(settings: dict) -> SimpleNamespace:
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({SHARED_FOLDER_SETTING: "/shared/"})) == "/shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster_session({}))
+        shared_folder(cluster_session({"spark.sql.warehouse.dir": "file:/local"}))
+    assert shared_folder(cluster_session({"spark.sql.warehouse.dir": "hdfs://a/b"})) == "hdfs://a/b"

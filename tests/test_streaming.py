@@ -1,15 +1,24 @@
 """Live tables under late messages, revisions, stops and restarts."""
 
-from datetime import date
+import re
+import shutil
+from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import QUARTER, column, records, table, utc
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
+from wattloom.concurrency import run_concurrently
+from wattloom.functions.clock import TIME_BLOCK
+from wattloom.plans.catalog import QUERIES
 from wattloom.sources.tables import raw_meter_lines, read_table
 from wattloom.storage.keyed import KeyedTable
+from wattloom.storage.workspace import shared_folder
 from wattloom.streaming import feed, monitors
 from wattloom.streaming.replay import replay_rows
 
@@ -127,3 +136,45 @@ def test_counters_stored_before_a_stop_are_not_doubled(spark, awkward_dir, tmp_p
     resumed = replay_rows(rows, ["line_no"], monitors.QualityCounters(spark, str(tmp_path)))
     assert_matches_sql(resumed, "stream_quality_counters", awkward_dir)
     assert len(list((tmp_path / "_progress/commits").glob("[0-9]*"))) == 3
+
+
+def test_every_stream_catches_up_with_tables_that_have_grown(spark, awkward_dir, tmp_path):
+    earlier = shutil.copytree(awkward_dir, tmp_path / "earlier")
+    for name in ("meter_updates", "meter_readings", "price_readings", "extract_lines"):
+        rows = pq.read_table(earlier / f"{name}.parquet")
+        rows = rows.sort_by("line_no") if name == "extract_lines" else rows
+        pq.write_table(rows[: len(rows) * 2 // 3], earlier / f"{name}.parquet")
+
+    def run_twice(name: str) -> None:
+        QUERIES[name](spark, str(earlier), str(tmp_path / name))
+        grown = QUERIES[name](spark, awkward_dir, str(tmp_path / name))
+        assert_matches_sql(grown, name, awkward_dir)
+
+    streams = [name for name in QUERIES if name.startswith("stream_")]
+    run_concurrently(spark, *[partial(run_twice, name) for name in streams])
+
+
+@pytest.mark.parametrize("live_table", [feed.FilledGrid, feed.RollingWeek])
+def test_a_batch_reads_only_the_blocks_around_it(spark, tmp_path, monkeypatch, live_table):
+    live, instants = live_table(spark, str(tmp_path)), [MAY - timedelta(n) for n in range(400)]
+    live.merge(messages(spark, *[(n, instant, 10.0) for n, instant in enumerate(instants)]))
+    scanned, scan = [], KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", lambda *call: scanned.extend(call[1]) or scan(*call))
+    live.merge(messages(spark, (500, instants[0], 20.0), (501, instants[180], 20.0)))
+
+    history = [path for path in scanned if "/v1-" in path and "block_edges" not in path]
+    read = {int(re.search(r"time_block=(\d+)$", path)[1]) for path in history}
+    touched = {int(instants[n].timestamp() // TIME_BLOCK.total_seconds()) for n in (0, 180)}
+    assert touched <= read <= {block + step for block in touched for step in (-1, 0, 1)}
+
+
+def test_a_long_stream_leaves_no_scratch_tables_and_compacts_itself(spark, tmp_path):
+    def scratch_tables() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*/*"))
+
+    gaps, before = feed.OpenGaps(spark, str(tmp_path)), scratch_tables()
+    for number in range(20):
+        gaps.merge(messages(spark, (number, MAY + 2 * number * QUARTER, 1.0)))
+        assert scratch_tables() == before
+    assert column(gaps.read(), "missing_slots") == [1] * 19
+    assert len({Path(file).parents[1] for file in gaps.read().inputFiles()}) == 1 + 4

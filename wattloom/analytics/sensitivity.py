@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.analytics.balance import SUPPLY_AND_DEMAND, value_of
 from wattloom.conventions import AREA_SERIES, CONSUMPTION, METER_STEP, PRODUCTION
 from wattloom.functions.clock import floor_div, local_date, micros, year_and_month
 from wattloom.functions.measures import interpolate, named, percent
+from wattloom.operators.distribution import fixed_task_count
 
 # Gaps that leave one hour, six hours and one day between two quarter-hourly readings.
 TRIAL_GAPS = (3, 23, 95)
@@ -20,40 +21,46 @@ def gap_fill_errors(
 ) -> DataFrame:
     """From ``clean_spans``: per series and gap length, how far linear filling misses real readings.
 
-    Time is cut into stretches of one anchor and one gap. Wherever a stretch and the next both have
-    a measured anchor, the measured readings in the gap are hidden and estimated from the two.
+    Every two measured readings with such a gap between them make a trial, in which the measured
+    readings in the gap are hidden and estimated from the two. So trials start at all times of day,
+    and ``hidden_slots`` counts a reading once for each trial that hides it.
+
+    Time is cut into stretches as long as the longest trial. Each stretch is shuffled as one array,
+    together with the next, and its trials are run in place.
     """
-    value, offset, length = F.col("value"), F.col("offset"), F.col("gap_slots") + 1
+    width = max(gap_slots) + 1
     slot = floor_div(F.unix_micros("ts_utc"), micros(step))
-    stretch, place = floor_div(slot, length), F.pmod(slot, length)
-    # An anchor also closes the stretch before its own.
-    roles = F.array(
-        F.struct(named(stretch=stretch, offset=place)),
-        F.when(place == 0, F.struct(named(stretch=stretch - 1, offset=length))),
-    )
-    readings = (
+    stretch, place = floor_div(slot, width), F.pmod(slot, F.lit(width)).cast("int")
+    roles = [F.struct(named(stretch=stretch - back, place=place + back * width)) for back in (0, 1)]
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "value")))
+    places = F.sequence(F.lit(0), F.lit(2 * width - 1))
+    stretches = (
         spans.where(~F.col("is_repaired"))
-        .withColumn("gap_slots", F.explode(F.lit(list(gap_slots))))
-        .select(*AREA_SERIES, "gap_slots", value, F.inline(roles))
-        .where(offset.isNotNull())
+        .select(*AREA_SERIES, "value", F.inline(F.array(roles)))
+        .repartition(fixed_task_count(spans.sparkSession), *AREA_SERIES, "stretch")
+        .groupBy(*AREA_SERIES, "stretch")
+        .agg(by_place.alias("by_place"))
+        .withColumn("values", F.transform(places, lambda at: F.try_element_at("by_place", at)))
     )
 
-    def anchor(at: Column | int) -> Column:
-        same_stretch = Window.partitionBy("stretch", *AREA_SERIES, "gap_slots")
-        return F.max(F.when(offset == at, value)).over(same_stretch)
-
-    anchored = readings.withColumns({"start": anchor(0), "end": anchor(length)}).dropna()
-    error = interpolate(F.col("start"), F.col("end"), offset, length) - value
-    return (
-        anchored.where(offset.between(1, F.col("gap_slots")))
-        .groupBy(*AREA_SERIES, "gap_slots")
-        .agg(
-            *named(
-                hidden_slots=F.count("*"),
-                mae=F.avg(F.abs(error)),
-                bias=F.avg(error),
-                error_pct=percent(F.sum(F.abs(error)), F.sum(value)),
-            )
+    start, offset, length = F.col("start"), F.col("offset"), F.col("gap_slots") + 1
+    hidden = (
+        stretches.select(*AREA_SERIES, "values", F.explode("by_place").alias("start", "first"))
+        .where(start < width)
+        .withColumn("gap_slots", F.explode(F.lit(list(gap_slots))))
+        .withColumn("last", F.get("values", start + length))
+        .where(F.isnotnull("last"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), "gap_slots")))
+        .withColumn("value", F.get("values", start + offset))
+        .where(F.isnotnull("value"))
+    )
+    error = interpolate(F.col("first"), F.col("last"), offset, length) - F.col("value")
+    return hidden.groupBy(*AREA_SERIES, "gap_slots").agg(
+        *named(
+            hidden_slots=F.count("*"),
+            mae=F.avg(F.abs(error)),
+            bias=F.avg(error),
+            error_pct=percent(F.sum(F.abs(error)), F.sum("value")),
         )
     )
 

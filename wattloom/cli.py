@@ -17,6 +17,8 @@ from wattloom.session import build_session
 from wattloom.sources.specs import DEFAULT_SPECS, specs_from_json
 from wattloom.storage.workspace import store_table
 
+_log = logging.getLogger(__name__)
+
 _MAX_COLUMNS_ACROSS = 13
 
 
@@ -69,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
             "--exclude-months", type=int, nargs="*", default=SPILL_OVER_MONTHS, metavar="YYYYMM"
         )
         command.add_argument(
-            "--allow-absent", action="store_true", help="go on if only some datasets have files"
+            "--optional", nargs="*", default=[], metavar="SERIES", help="series that may lack files"
         )
     commands.choices["watch"].add_argument(
         "--every", metavar="INTERVAL", help="keep watching, and look this often, as in '1 minute'"
@@ -95,13 +97,18 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
 
 
-def _run_project(args: argparse.Namespace) -> DataFrame:
+def _run_project(args: argparse.Namespace) -> list[DataFrame]:
     specs = specs_from_json(args.specs) if args.specs else DEFAULT_SPECS
     project = Project(
-        _session(args), args.raw_dir, args.output_dir, specs, args.exclude_months, args.allow_absent
+        _session(args), args.raw_dir, args.output_dir, specs, args.exclude_months, args.optional
     )
+    if hidden := project.hidden_files().count():
+        _log.warning("Files skipped because of a hidden name: %d. Validate lists them.", hidden)
     options = {"every": args.every} if args.command == "watch" else {}
-    return _PROJECT_COMMANDS[args.command](project, **options)
+    result = _PROJECT_COMMANDS[args.command](project, **options)
+    if args.command == "check":
+        return [result, project.gap_ranking().orderBy("gap_rank")]
+    return [result]
 
 
 def _run_query(args: argparse.Namespace) -> DataFrame:
@@ -127,9 +134,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
     try:
-        result = _run_query(args) if args.command == "query" else _run_project(args)
+        results = [_run_query(args)] if args.command == "query" else _run_project(args)
     except (FileNotFoundError, ValueError, AnalysisException) as error:
         print(f"wattloom: {error}", file=sys.stderr)
         return 1
-    result.show(args.show, truncate=40, vertical=len(result.columns) > _MAX_COLUMNS_ACROSS)
+    for result in results:
+        result.show(args.show, truncate=50, vertical=len(result.columns) > _MAX_COLUMNS_ACROSS)
     return 0

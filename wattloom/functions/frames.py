@@ -45,3 +45,9 @@ def keep_last(
     """
     last = F.max(F.struct(*dict.fromkeys([*order, *columns])))
     return rows.groupBy(*keys).agg(*[last[column].alias(column) for column in columns])
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short name for a table's distinct rows, whatever their order."""
+    digest = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns)))
+    return rows.agg(F.lower(F.hex(digest))).first()[0]

@@ -26,13 +26,14 @@ from wattloom.conventions import (
 from wattloom.functions.clock import micros, year_and_month
 from wattloom.functions.measures import named
 from wattloom.jobs.reports import store_reports
-from wattloom.operators.audit import cleaning_counters
-from wattloom.operators.cleaning import clean_slots
+from wattloom.operators.audit import count_stages, judged_instants, with_file_counts
+from wattloom.operators.cleaning import spans_of_judged
+from wattloom.operators.presence import rank_by_gaps
 from wattloom.operators.prices import latest_prices, monthly_prices
 from wattloom.operators.profile import quality_report
 from wattloom.operators.readings import parse_readings
 from wattloom.sources.clean_files import CleanFiles
-from wattloom.sources.raw_files import RawFiles, may_match, scan_lines
+from wattloom.sources.raw_files import RawFiles, list_files, may_match, scan_lines
 from wattloom.sources.specs import DEFAULT_SPECS, DatasetSpec
 from wattloom.sources.tables import write_table
 from wattloom.storage.folders import Folder, Journal
@@ -47,9 +48,8 @@ STAGES = ("quality", "meters", "prices")
 class Project:
     """The jobs over one raw location, which they only read, and one output location.
 
-    Each subfolder of ``raw_dir`` is one area, identified in all results by its name as
-    ``folder_id``. A spec that matches no file is an error; ``allow_absent`` makes that a warning
-    as long as a job finds some of its datasets.
+    Each subfolder of ``raw_dir`` is one area, identified in all results by its path from there as
+    ``folder_id``. A spec that matches no file is an error, or for ``optional_series`` a warning.
     """
 
     def __init__(
@@ -59,7 +59,7 @@ class Project:
         output_dir: str,
         specs: Sequence[DatasetSpec] = DEFAULT_SPECS,
         excluded_months: Collection[int] = SPILL_OVER_MONTHS,
-        allow_absent: bool = False,
+        optional_series: Collection[str] = (),
     ):
         self._spark = spark
         self._raw_dir = raw_dir
@@ -67,28 +67,30 @@ class Project:
         self._specs = sorted(specs, key=lambda spec: spec.series)
         self._meter_specs = [spec for spec in self._specs if spec.series != PRICE]
         self._excluded_months = sorted(excluded_months)
-        self._allow_absent = allow_absent
+        self._optional_series = optional_series
         self._reports_dir = f"{output_dir}/reports"
         self._clean = CleanFiles(spark, f"{output_dir}/clean")
 
     def _raw_files(self, specs: Sequence[DatasetSpec]) -> RawFiles:
-        files = RawFiles(scan_lines(self._spark.read, self._raw_dir).where(may_match(specs)), specs)
-        files.check_patterns(self._allow_absent)
+        files = RawFiles(scan_lines(self._spark, self._raw_dir).where(may_match(specs)), specs)
+        files.check_patterns(self._optional_series)
         return files
 
-    def _read_raw(self, specs: Sequence[DatasetSpec]) -> DataFrame:
-        return self._raw_files(specs).readings()
+    def hidden_files(self) -> DataFrame:
+        """The raw files that no job can read, because Spark hides their name or their folder's."""
+        hidden = list_files(self._spark, self._raw_dir).where("is_hidden")
+        return hidden.select("folder_id", "file_name")
 
     def validate(self) -> DataFrame:
         """Check every file's name, header and line shapes, and store the list of rejected files."""
-        files = RawFiles(scan_lines(self._spark.read, self._raw_dir), self._specs)
-        verdicts = materialize(files.validation())
+        files = RawFiles(scan_lines(self._spark, self._raw_dir), self._specs)
+        verdicts = materialize(files.validation(list_files(self._spark, self._raw_dir)))
         store_table(verdicts.where(F.col("status") != "ok"), self._reports_dir, "rejected_files")
         return verdicts
 
     def load(self) -> DataFrame:
         """Store every data line as a typed row that keeps its origin."""
-        rows = parse_readings(self._read_raw(self._specs)).select(
+        rows = parse_readings(self._raw_files(self._specs).readings()).select(
             "folder_id", "file_name", F.col("line_no").alias("row_no"), "series", "ts_utc", "value"
         )
         return store_table(rows, self._output_dir, "typed_readings")
@@ -99,7 +101,8 @@ class Project:
         With ``every``, such as ``"1 minute"``, this keeps watching until it is stopped.
         """
         table = IngestedFiles(self._spark, f"{self._output_dir}/ingested", self._specs)
-        table.start(scan_lines(self._spark.readStream, self._raw_dir), every).awaitTermination()
+        lines = scan_lines(self._spark, self._raw_dir, as_stream=True)
+        table.start(lines, every).awaitTermination()
         return table.read()
 
     def import_tables(self) -> DataFrame:
@@ -128,11 +131,15 @@ class Project:
 
     def check_quality(self) -> DataFrame:
         """Profile every dataset and check every file for gaps. Stores both reports."""
-        return self._write_quality(materialize(self._read_raw(self._specs)))
+        return self._write_quality(self._raw_files(self._specs))
+
+    def gap_ranking(self) -> DataFrame:
+        """The files by their missing intervals, from when the quality was last checked."""
+        return rank_by_gaps(self._spark.read.parquet(f"{self._reports_dir}/file_gaps"))
 
     def clean_meters(self) -> DataFrame:
         """Write the clean meter datasets and the cleaning report; return the rows as written."""
-        self._write_meters(materialize(self._read_raw(self._meter_specs)))
+        self._write_meters(self._raw_files(self._meter_specs))
         return self._clean.read_meter_series(self._meter_specs).drop("written_order")
 
     def cleaning_report(self) -> DataFrame:
@@ -141,40 +148,44 @@ class Project:
 
     def clean_prices(self) -> DataFrame:
         """Write each folder's monthly mean prices; return the rows as written."""
-        self._write_prices(self._read_raw([s for s in self._specs if s.series == PRICE]))
+        self._write_prices(self._raw_files([s for s in self._specs if s.series == PRICE]))
         return self._clean.read_monthly_prices()
 
     def clean(self) -> None:
         """Run both cleaners on one reading of the raw files."""
-        raw = materialize(self._read_raw(self._specs))
+        files = self._raw_files(self._specs)
         run_concurrently(
-            self._spark, partial(self._write_meters, raw), partial(self._write_prices, raw)
+            self._spark, partial(self._write_meters, files), partial(self._write_prices, files)
         )
 
-    def _write_quality(self, raw: DataFrame) -> DataFrame:
+    def _write_quality(self, files: RawFiles) -> DataFrame:
         is_price = F.col("series") == PRICE
         step = F.when(is_price, micros(PRICE_STEP)).otherwise(micros(METER_STEP))
-        report, gaps = quality_report(raw, FOLDER_SERIES, step)
+        report, gaps = quality_report(materialize(files.readings()), FOLDER_SERIES, step)
         signs = {name: F.when(is_price, F.col(name)) for name in ("negative_count", "zero_count")}
         report = report.withColumns(signs)
         store_reports({"quality": report, "file_gaps": gaps}, self._reports_dir)
         return report
 
-    def _write_meters(self, raw: DataFrame) -> None:
-        lines = raw.where(F.col("series") != PRICE)
+    def _write_meters(self, files: RawFiles) -> None:
+        series = F.col("series")
+        lines = files.readings().where(series != PRICE)
+        judged = materialize(judged_instants(lines, FOLDER_SERIES))
 
         def write_report() -> None:
-            store_reports({"cleaning": cleaning_counters(lines, FOLDER_SERIES)}, self._reports_dir)
+            stages = count_stages(judged, FOLDER_SERIES)
+            report = with_file_counts(stages, files.file_counts(), FOLDER_SERIES)
+            store_reports({"cleaning": report}, self._reports_dir)
 
-        def write_datasets() -> None:
-            slots = materialize(clean_slots(lines, FOLDER_SERIES).drop("time_block", "origin"))
-            write = partial(self._clean.write_meter_series, slots)
-            run_concurrently(self._spark, *[partial(write, spec) for spec in self._meter_specs])
+        def write_dataset(spec: DatasetSpec) -> None:
+            spans = spans_of_judged(judged.where(series == spec.series), FOLDER_SERIES)
+            self._clean.write_meter_series(spans, spec)
 
-        run_concurrently(self._spark, write_datasets, write_report)
+        datasets = [partial(write_dataset, spec) for spec in self._meter_specs]
+        run_concurrently(self._spark, *datasets, write_report)
 
-    def _write_prices(self, raw: DataFrame) -> None:
-        prices = latest_prices(raw.where(F.col("series") == PRICE), ["folder_id"])
+    def _write_prices(self, files: RawFiles) -> None:
+        prices = latest_prices(files.readings().where(F.col("series") == PRICE), ["folder_id"])
         monthly = monthly_prices(prices, ["folder_id"], self._excluded_months)
         self._clean.write_monthly_prices(monthly)
 
@@ -210,11 +221,11 @@ class Project:
         if not pending:
             return []
 
-        raw = materialize(self._read_raw(self._specs))
+        files = self._raw_files(self._specs)
         journal.record(entry + 1, {"inputs": inputs, "finished": finished})
         for number, stage in enumerate(pending, start=entry + 2):
             _log.info("Running stage %s", stage)
-            work[stage](raw)
+            work[stage](files)
             finished.append(stage)
             journal.record(number, {"inputs": inputs, "finished": finished})
         return pending

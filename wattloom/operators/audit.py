@@ -47,42 +47,68 @@ def _latest_with_copies(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def cleaning_counters(
+def _judged(instants: DataFrame, layout: SeriesLayout, rules: CleaningRules) -> DataFrame:
+    extent = with_extent(instants, layout, usable=F.isnotnull("value"))
+    return flag_outliers(extent, layout, rules.fence_width)
+
+
+def judged_instants(
     raw: DataFrame, keys: Sequence[str] = AREA_SERIES, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """Per series, the counters of every cleaning stage. No grid is built to get them.
+    """The latest value of every instant, flagged: all that both counting and cleaning need."""
+    reading = ["ts_utc", "value", "copies", "is_mismatch", "is_outlier"]
+    series = ["first_ts", "last_ts", "lower_fence", "upper_fence"]
+
+    def work(instants: DataFrame, layout: SeriesLayout) -> DataFrame:
+        return _judged(instants, layout, rules).select(*keys, *reading, *series)
+
+    return per_series(raw, keys, work, _latest_with_copies)
+
+
+def count_stages(judged: DataFrame, keys: Sequence[str], step: timedelta = METER_STEP) -> DataFrame:
+    """From ``judged_instants``: the counters of every cleaning stage. No grid is built.
 
     ``missing_intervals_filled`` is the net change in rows, so discarded ``off_grid_rows`` lower
     it. That keeps raw - duplicates - dropped + filled equal to the clean rows.
     """
     value = F.col("value")
+    clean_rows = grid_length(F.min("first_ts"), F.max("last_ts"), micros(step))
+    counters = named(
+        raw_rows=F.sum("copies"),
+        duplicate_timestamps_removed=F.sum("copies") - F.count("*"),
+        duplicates_with_mismatched_values=F.count_if("is_mismatch"),
+        dropped_bad_timestamp=F.count_if(F.isnull("ts_utc")),
+        dropped_missing_value=F.count("ts_utc") - F.count(value),
+        rows_dropped_total=F.count_if(value.isNull()),
+        iqr_lower_bound=F.min("lower_fence"),
+        iqr_upper_bound=F.max("upper_fence"),
+        values_non_positive=F.count_if(value <= 0),
+        values_flagged_outlier=F.count_if("is_outlier"),
+        off_grid_rows=F.count_if(value.isNotNull() & ~is_on_grid(step)),
+        missing_intervals_filled=clean_rows - F.count(value),
+        clean_rows=clean_rows,
+    )
+    return judged.groupBy(*keys).agg(*counters)
 
-    def work(instants: DataFrame, layout: SeriesLayout) -> DataFrame:
-        extent = with_extent(instants, layout, usable=value.isNotNull())
-        clean_rows = grid_length(F.min("first_ts"), F.max("last_ts"), micros(rules.step))
-        counters = named(
-            raw_rows=F.sum("copies"),
-            duplicate_timestamps_removed=F.sum("copies") - F.count("*"),
-            duplicates_with_mismatched_values=F.count_if("is_mismatch"),
-            dropped_bad_timestamp=F.count_if(F.isnull("ts_utc")),
-            dropped_missing_value=F.count("ts_utc") - F.count(value),
-            rows_dropped_total=F.count_if(value.isNull()),
-            iqr_lower_bound=F.min("lower_fence"),
-            iqr_upper_bound=F.max("upper_fence"),
-            values_non_positive=F.count_if(value <= 0),
-            values_flagged_outlier=F.count_if("is_outlier"),
-            off_grid_rows=F.count_if(value.isNotNull() & ~is_on_grid(rules.step)),
-            missing_intervals_filled=clean_rows - F.count(value),
-            clean_rows=clean_rows,
-        )
-        return flag_outliers(extent, layout, rules.fence_width).groupBy(*keys).agg(*counters)
 
-    stages = per_series(raw, keys, work, _latest_with_copies)
-    files = raw.groupBy(*keys).agg(F.count_distinct("file_name").alias("files"))
+def with_file_counts(stages: DataFrame, files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put each series' number of ``files`` beside its raw rows."""
     later = [column for column in stages.columns if column not in (*keys, "raw_rows")]
     return stages.join(files, list(keys)).select(*keys, "raw_rows", "files", *later)
 
 
+def cleaning_counters(
+    raw: DataFrame, keys: Sequence[str] = AREA_SERIES, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
+    """Per series, its files and the counters of every cleaning stage."""
+
+    def work(instants: DataFrame, layout: SeriesLayout) -> DataFrame:
+        return count_stages(_judged(instants, layout, rules), keys, rules.step)
+
+    files = raw.groupBy(*keys).agg(F.count_distinct("file_name").alias("files"))
+    return with_file_counts(per_series(raw, keys, work, _latest_with_copies), files, keys)
+
+
 def rejected_lines(
     raw: DataFrame, keys: Sequence[str] = AREA_SERIES, step: timedelta = METER_STEP
 ) -> DataFrame:

@@ -46,6 +46,8 @@ class CleaningRules:
 STANDARD_RULES = CleaningRules()
 WITHOUT_FLAGS = CleaningRules(fence_width=None)
 
+_SPAN = ("ts_utc", "slots", "value", "next_value", "is_repaired", "is_outlier")
+
 
 def flag_outliers(rows: DataFrame, layout: SeriesLayout, fence_width: float | None) -> DataFrame:
     """Add the series' fences and ``is_outlier``. Extremes may be real events, so they stay."""
@@ -107,10 +109,13 @@ def repaired_readings(
     return per_series(raw, keys, work, latest_readings)
 
 
+def _spans_of(flagged: DataFrame, layout: SeriesLayout, step: timedelta) -> DataFrame:
+    return grid_spans(repair_non_positive(flagged, layout), layout, step, look_ahead=["value"])
+
+
 def _cleaned(readings: DataFrame, layout: SeriesLayout, rules: CleaningRules) -> DataFrame:
     usable = with_extent(drop_incomplete(readings), layout)
-    repaired = repair_non_positive(flag_outliers(usable, layout, rules.fence_width), layout)
-    return grid_spans(repaired, layout, rules.step, look_ahead=["value"])
+    return _spans_of(flag_outliers(usable, layout, rules.fence_width), layout, rules.step)
 
 
 def clean_spans(
@@ -127,13 +132,22 @@ def clean_spans(
     require_columns(rows, keys, "the readings")
 
     def work(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
-        return _cleaned(readings, layout, rules).select(
-            *keys, "ts_utc", "slots", "value", "next_value", "is_repaired", "is_outlier"
-        )
+        return _cleaned(readings, layout, rules).select(*keys, *_SPAN)
 
     return per_series(rows, keys, work, prepare)
 
 
+def spans_of_judged(
+    judged: DataFrame, keys: Sequence[str], step: timedelta = METER_STEP
+) -> DataFrame:
+    """``clean_spans`` from stored ``judged_instants``, without parsing or flagging again."""
+
+    def work(flagged: DataFrame, layout: SeriesLayout) -> DataFrame:
+        return _spans_of(flagged, layout, step).select(*keys, *_SPAN)
+
+    return per_series(drop_incomplete(judged), keys, work)
+
+
 def clean_days(
     raw: DataFrame, keys: Sequence[str] = AREA_SERIES, rules: CleaningRules = WITHOUT_FLAGS
 ) -> DataFrame:
@@ -183,6 +197,19 @@ def overlapping_pieces(
     return per_series(rows, keys, work, prepare, together=True)
 
 
+def _slots_of(spans: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
+    is_filled = F.col("offset") > 0
+    origin = F.when(is_filled, "filled").when(F.col("is_repaired"), "repaired")
+    return expand_spans(spans, keys[:1], step).select(
+        *keys,
+        "time_block",
+        "ts_utc",
+        value_along_span().alias("value"),
+        (F.col("is_outlier") & ~is_filled).alias("is_outlier"),
+        origin.otherwise("measured").alias("origin"),
+    )
+
+
 def clean_slots(
     rows: DataFrame,
     keys: Sequence[str] = AREA_SERIES,
@@ -193,17 +220,29 @@ def clean_slots(
 
     All series of one owner (the first key) come out side by side, partitioned by ``time_block``.
     """
-    slots = expand_spans(clean_spans(rows, keys, rules, prepare), keys[:1], rules.step)
-    is_filled = F.col("offset") > 0
-    origin = F.when(is_filled, "filled").when(F.col("is_repaired"), "repaired")
-    return slots.select(
-        *keys,
-        "time_block",
-        "ts_utc",
-        value_along_span().alias("value"),
-        (F.col("is_outlier") & ~is_filled).alias("is_outlier"),
-        origin.otherwise("measured").alias("origin"),
-    )
+    return _slots_of(clean_spans(rows, keys, rules, prepare), keys, rules.step)
+
+
+def overlapping_slots(
+    raw: DataFrame, series_count: int, rules: CleaningRules = WITHOUT_FLAGS
+) -> DataFrame:
+    """The ``clean_slots`` of the areas with so many series, in the time that all of them cover.
+
+    So a stray date in one series makes no slots that pairing would only throw away.
+    """
+
+    def work(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
+        spans = layout.with_owner_totals(
+            _cleaned(readings, layout, rules),
+            since=F.max("first_ts"),
+            until=F.min("last_ts"),
+            series_count=F.count_if(F.col("ts_utc") == F.col("first_ts")),
+        )
+        complete = spans.where(F.col("series_count") == series_count)
+        return complete.select(*AREA_SERIES, *_SPAN, "since", "until")
+
+    spans = per_series(raw, AREA_SERIES, work, latest_readings, together=True)
+    return _slots_of(spans, AREA_SERIES, rules.step)
 
 
 def with_calendar(

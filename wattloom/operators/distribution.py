@@ -56,11 +56,14 @@ class Lookup:
 
     The table is measured at once, so it should be a stored one. If both its rows and its bytes are
     few enough, it is broadcast. Otherwise the join shuffles, and only hot keys are salted, each
-    into as many parts as its rows need. Finding them takes a pass over the rows, unless the
-    table's ``demand`` column says how many rows will ask for each key.
+    into as many parts as its rows need. Finding them takes a pass over the rows, unless ``demand``
+    says how many rows may ask for a key: as a column of the table, or as a table of its own with a
+    ``count`` per value of some of the keys.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], demand: str | None = None):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], demand: str | DataFrame | None = None
+    ):
         spark = table.sparkSession
         row_bytes = _bytes_of(F.struct("*"), table.schema)
         self.size, total_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
@@ -69,6 +72,8 @@ class Lookup:
         self.is_small = has_few_rows and has_few_bytes
         self._table = table
         self._keys = list(keys)
+        if isinstance(demand, str):
+            demand = table.select(*keys, F.col(demand).alias("count"))
         self._demand = demand
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
@@ -81,14 +86,14 @@ class Lookup:
     def salted(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows, each with a salt, and the table with a copy of a key for each of its salts."""
         per_task = _limit(rows.sparkSession, MAX_KEY_ROWS_SETTING)
-        counts = self._table if self._demand else rows.groupBy(self._keys).count()
-        demand = F.col(self._demand or "count")
+        counts = rows.groupBy(self._keys).count() if self._demand is None else self._demand
+        demand, counted_by = F.col("count"), counts.drop("count").columns
         hottest = counts.where(demand > per_task).orderBy(demand.desc()).limit(_MAX_SALTED_KEYS)
-        hot = materialize(hottest.select(*self._keys, F.ceil(demand / per_task).alias(_SALTS)))
+        hot = materialize(hottest.select(*counted_by, F.ceil(demand / per_task).alias(_SALTS)))
         salts = F.coalesce(_SALTS, F.lit(1))
 
         def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-            marked = _join_on(side, F.broadcast(hot), self._keys, "left")
+            marked = _join_on(side, F.broadcast(hot), counted_by, "left")
             return marked.withColumn(_SALT, salt).drop(_SALTS)
 
         return (
@@ -117,12 +122,17 @@ def fixed_task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
+def fills_all_cores(spark: SparkSession, rows: int) -> bool:
+    """Whether a table of so many rows has a file split for every core."""
+    return rows >= spark.sparkContext.defaultParallelism * _ROWS_PER_SPLIT
+
+
 def spread_scan(raw: DataFrame) -> DataFrame:
     """Share out the lines of a table that is too small to give every core a file split.
 
     Parsing a line costs several times more than moving it. A larger table is left as it is.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.count() >= cores * _ROWS_PER_SPLIT:
+    if fills_all_cores(raw.sparkSession, raw.count()):
         return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
     return raw.repartition(cores, raw.columns[0], "file_name", F.shiftright("line_no", 10))

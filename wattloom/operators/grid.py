@@ -5,7 +5,7 @@ to the next. Spans take no more room than the readings, and are expanded into sl
 job needs every slot. Counts and sums per date follow from the spans themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,6 @@ from wattloom.functions.clock import (
     micros,
     micros_between,
     steps_between,
-    time_block,
 )
 from wattloom.functions.frames import built_once
 from wattloom.functions.measures import interpolate
@@ -77,36 +76,56 @@ def grid_spans(
     return spans.withColumn("slots", _span_length(step))
 
 
-@built_once
-def _blocks_of_span(step: timedelta) -> Column:
-    return F.explode(F.sequence(time_block("ts_utc"), time_block(_last_slot(step))))
+def _first_and_last_slot(step: timedelta, clipped: bool) -> tuple[Column, Column]:
+    if clipped:
+        return F.greatest("ts_utc", "since"), F.least(_last_slot(step), "until")
+    return F.col("ts_utc"), _last_slot(step)
 
 
 @built_once
-def _offsets_in_block(step: timedelta) -> Column:
-    def last_offset_before(block: Column) -> Column:
-        return floor_div(block * micros(TIME_BLOCK) - F.unix_micros("ts_utc") - 1, micros(step))
+def _blocks_of_span(step: timedelta, block: timedelta, clipped: bool) -> Column:
+    first, last = _first_and_last_slot(step, clipped)
+    blocks = F.sequence(*[floor_div(F.unix_micros(end), micros(block)) for end in (first, last)])
+    return F.explode(F.when(first <= last, blocks))
+
 
-    first = F.greatest(last_offset_before(F.col("time_block")) + 1, F.lit(0))
-    last = F.least(last_offset_before(F.col("time_block") + 1), F.col("slots") - 1)
+@built_once
+def _offsets_in_block(step: timedelta, block: timedelta, clipped: bool) -> Column:
+    start, end = map(F.unix_micros, _first_and_last_slot(step, clipped))
+    opens, origin = F.col("time_block") * micros(block), F.unix_micros("ts_utc")
+    first = -floor_div(origin - F.greatest(start, opens), micros(step))
+    last = floor_div(F.least(end, opens + (micros(block) - 1)) - origin, micros(step))
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
-def expand_spans(spans: DataFrame, cluster_by: Sequence[str], step: timedelta) -> DataFrame:
+def expand_in_blocks(
+    spans: DataFrame, step: timedelta, block: timedelta, deal: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """One row per slot of every span, with its ``ts_utc`` and its ``offset`` in the span.
 
-    Spans are cut at time block boundaries and shuffled before they are expanded, so a gap of
-    centuries behind one stray date is shared out like any other work. The result is partitioned
-    by ``cluster_by`` and ``time_block``; grouping by those and more columns needs no shuffle.
+    Spans are first cut into a piece per ``time_block``, and ``deal`` shuffles the pieces. So a gap
+    of centuries behind one stray date is shared out like any other work, and no slot is shuffled.
+    Spans with the columns ``since`` and ``until`` give only their slots within that time.
     """
+    clipped = "since" in spans.columns
     return (
-        spans.withColumn("time_block", _blocks_of_span(step))
-        .repartition(fixed_task_count(spans.sparkSession), *cluster_by, "time_block")
-        .withColumn("offset", _offsets_in_block(step))
+        deal(spans.withColumn("time_block", _blocks_of_span(step, block, clipped)))
+        .withColumn("offset", _offsets_in_block(step, block, clipped))
         .withColumn("ts_utc", add_steps("ts_utc", F.col("offset"), step))
     )
 
 
+def expand_spans(spans: DataFrame, cluster_by: Sequence[str], step: timedelta) -> DataFrame:
+    """``expand_in_blocks``, partitioned by ``cluster_by`` and ``time_block``.
+
+    Grouping the slots by those and more columns needs no shuffle.
+    """
+    tasks = fixed_task_count(spans.sparkSession)
+    return expand_in_blocks(
+        spans, step, TIME_BLOCK, lambda pieces: pieces.repartition(tasks, *cluster_by, "time_block")
+    )
+
+
 @built_once
 def _span_ends(step: timedelta, zone: str) -> dict[str, Column]:
     start, end = F.greatest("ts_utc", "first_ts"), F.least(_last_slot(step), "last_ts")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, METER_STEP
 from wattloom.functions.clock import floor_div, micros
-from wattloom.functions.measures import named
+from wattloom.functions.measures import named, percent
 from wattloom.operators.distribution import fixed_task_count, spread_scan
 from wattloom.operators.grid import grid_length
 from wattloom.operators.readings import parse_readings
+from wattloom.operators.running import with_running_totals
 from wattloom.storage.workspace import materialize
 
 _WORD_BITS = 64
@@ -93,6 +94,18 @@ def file_gaps(presence: DataFrame, keys: Sequence[str], step_micros: Column | in
     )
 
 
+def rank_by_gaps(gaps: DataFrame, owner: str = "folder_id") -> DataFrame:
+    """Number all files of ``file_gaps`` from the one that lacks the most intervals.
+
+    Ties go by owner, with names that are numbers in numeric order, and then by file name.
+    """
+    missing, expected = F.col("missing_intervals"), F.col("expected_rows")
+    order = [missing.desc(), F.col(owner).try_cast("long"), owner, "file_name"]
+    share = percent(missing, expected).alias("missing_pct")
+    files = gaps.select(owner, "file_name", "series", "row_count", expected, missing, share)
+    return with_running_totals(files, order, {"gap_rank": F.lit(1)})
+
+
 def absent_slots(
     raw: DataFrame, keys: Sequence[str] = AREA_SERIES, step: timedelta = METER_STEP
 ) -> DataFrame:

@@ -5,11 +5,11 @@ Zero and negative prices are real signs of oversupply, and an absent hour is not
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.conventions import PRICE_ZONE, SPILL_OVER_MONTHS
-from wattloom.functions.clock import local_date, year_and_month
+from wattloom.functions.clock import local_date, local_midnight, year_and_month
 from wattloom.operators.readings import drop_untimed, latest_readings
 
 
@@ -18,9 +18,13 @@ def latest_prices(raw: DataFrame, keys: Sequence[str] = PRICE_ZONE) -> DataFrame
     return drop_untimed(latest_readings(raw, keys))
 
 
+def _is_among(months: Collection[int]) -> Column:
+    return (F.col("year") * 100 + F.col("month")).isin(list(months))
+
+
 def exclude_months(rows: DataFrame, months: Collection[int]) -> DataFrame:
     """Leave out the rows whose ``year`` and ``month`` are listed, in the form 202608."""
-    return rows.where(~(F.col("year") * 100 + F.col("month")).isin(list(months)))
+    return rows.where(~_is_among(months))
 
 
 def monthly_prices(
@@ -35,6 +39,24 @@ def monthly_prices(
     return exclude_months(months, excluded_months)
 
 
+def prices_without_spill_over(
+    prices: DataFrame, keys: Sequence[str] = PRICE_ZONE, unpriced_months: Collection[int] = ()
+) -> DataFrame:
+    """Monthly means that are null for the listed months and where ``is_spill_over``.
+
+    A download that ends at midnight UTC runs a few hours into the next local month. A month that
+    has nothing but those hours is spill-over, whichever month it is.
+    """
+    months = prices.groupBy(*keys, *year_and_month(local_date("ts_utc"))).agg(
+        F.max("ts_utc").alias("last_ts"), F.avg("value").alias("mean")
+    )
+    spills = F.col("last_ts") < local_midnight(F.make_date("year", "month", F.lit(1)), "UTC")
+    price = F.when(~spills & ~_is_among(unpriced_months), F.col("mean"))
+    return months.select(
+        *keys, "year", "month", spills.alias("is_spill_over"), price.alias("avg_price_eur_mwh")
+    )
+
+
 def daily_prices(prices: DataFrame, keys: Sequence[str] = PRICE_ZONE) -> DataFrame:
     """The mean ``price`` of every local date that has one."""
     priced = prices.dropna(subset=["value"])

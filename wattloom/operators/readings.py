@@ -25,9 +25,9 @@ def _typed_columns() -> tuple[Column, Column]:
 
 
 def parse_readings(raw: DataFrame) -> DataFrame:
-    """Add ``ts_utc`` and ``value``, each null where its cell cannot be read."""
+    """Add ``ts_utc`` and ``value`` if not yet done. Each is null where its cell cannot be read."""
     require_columns(raw, ["time_text", "value_text"], "the raw readings")
-    return raw.select("*", *_typed_columns())
+    return raw if "ts_utc" in raw.columns else raw.select("*", *_typed_columns())
 
 
 def parse_readings_strictly(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,3 +85,17 @@ def latest_messages(updates: DataFrame) -> DataFrame:
     """The most recently published message per series and instant."""
     keys = [*AREA_SERIES, "ts_utc"]
     return keep_last(timed_messages(updates), keys, MESSAGE_ORDER, ["value", *MESSAGE_ORDER])
+
+
+def lines_and_messages(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Raw lines and feed messages as one table, for ``latest_of_either``."""
+    fed = timed_messages(updates).withColumnsRenamed({"ts_utc": "fed_ts", "value": "fed_value"})
+    return raw.unionByName(fed, allowMissingColumns=True)
+
+
+def latest_of_either(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series and instant, the last message, or without one the last raw line."""
+    typed = parse_readings(rows).withColumns(
+        {"ts_utc": F.coalesce("fed_ts", "ts_utc"), "value": F.coalesce("fed_value", "value")}
+    )
+    return keep_last(typed, [*keys, "ts_utc"], [*MESSAGE_ORDER, *FILE_ORDER], ["value"])

@@ -6,17 +6,18 @@ Rows are counted per owner before anything is shuffled, and each owner then goes
 - Ordinary owners share tasks, by hash.
 - Large owners get a task each.
 - Hot owners, which exceed one core's share, have their copies collapsed before any shuffle.
-- If a series is still too long for a task after that, the hot owners are cut into slices.
+- If a series is still too long for a task after that, it alone is cut into slices.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.distribution import fixed_task_count
+from wattloom.operators.distribution import Lookup, fills_all_cores, fixed_task_count
 from wattloom.operators.layout import SLICE, SeriesLayout, SlicedSeries, WholeSeries
+from wattloom.operators.readings import parse_readings
 from wattloom.storage.workspace import materialize
 
 # The most rows of one series that a single task may be given.
@@ -29,10 +30,10 @@ _MIN_LARGE_ROWS = 20_000
 # Below this many rows, one task is done with an owner sooner than an extra pass over it would be.
 _MIN_HOT_ROWS = 250_000
 
-# Hot owners are picked out by a pushed-down filter. Beyond this many, all owners count as hot.
+# Hot owners are picked out by a pushed-down filter. Beyond this many, they are picked by a join.
 _MAX_LISTED_OWNERS = 1_000
 
-_TASK = "_task"
+_TASK, _SIZE = "_task", "_size"
 
 # Takes rows and their series keys; returns typed rows that still have those keys.
 Prepare = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -44,25 +45,42 @@ def max_series_rows(spark: SparkSession) -> int:
 
 
 class _Owners(NamedTuple):
-    """The owners that need care, by their number of rows."""
+    """The rows, divided by the size of their owners."""
 
-    # A filter for those with more than one core's share; None without any.
-    is_hot: Column | None
-    # Those among the rest that have more than a quarter of it, largest first.
+    ordinary: DataFrame
+    # The rows of the owners with more than one core's share; None without any.
+    hot: DataFrame | None
+    # The ordinary owners that have more than a quarter of it, largest first.
     large: list
+    total_rows: int
+
+
+def _divide(rows: DataFrame, unit: Sequence[str], oversized: DataFrame) -> tuple[DataFrame, ...]:
+    """The rows of all other units, and those of the units with a ``count`` in ``oversized``."""
+    sizes = Lookup(oversized.withColumnRenamed("count", _SIZE), unit, demand=_SIZE)
+    sized = sizes.join(rows, spread_by=rows.columns)
+    return tuple(sized.where(test(_SIZE)).drop(_SIZE) for test in (F.isnull, F.isnotnull))
+
+
+def _units_beyond(rows: DataFrame, unit: Sequence[str], limit: int) -> DataFrame:
+    return materialize(rows.groupBy(*unit).count().where(F.col("count") > limit))
 
 
 def _size_up(rows: DataFrame, owner: str) -> _Owners:
     spark = rows.sparkSession
     sizes = rows.rollup(owner).agg(F.count("*").alias("n"), F.grouping(owner).alias("is_total"))
     largest = sizes.orderBy(F.desc("is_total"), F.desc("n")).take(_MAX_LISTED_OWNERS + 2)
-    share = largest.pop(0).n // spark.sparkContext.defaultParallelism if largest else 0
+    total = largest.pop(0).n if largest else 0
+    share = total // spark.sparkContext.defaultParallelism
     limit = min(max(share, _MIN_HOT_ROWS), max_series_rows(spark))
     hot = [size[owner] for size in largest if size.n > limit]
-    if len(hot) > _MAX_LISTED_OWNERS or None in hot:
-        return _Owners(F.lit(True), [])
     large = [size[owner] for size in largest if max(share // 4, _MIN_LARGE_ROWS) < size.n <= limit]
-    return _Owners(F.isnotnull(owner) & F.col(owner).isin(hot) if hot else None, large)
+    if not hot:
+        return _Owners(rows, None, large, total)
+    if len(hot) > _MAX_LISTED_OWNERS or None in hot:
+        return _Owners(*_divide(rows, [owner], _units_beyond(rows, [owner], limit)), large, total)
+    is_hot = F.isnotnull(owner) & F.col(owner).isin(hot)
+    return _Owners(rows.where(~is_hot), rows.where(is_hot), large, total)
 
 
 def _gather(rows: DataFrame, unit: Sequence[str], large: list) -> DataFrame:
@@ -97,7 +115,8 @@ def per_series(
 
     The rows are counted at once, so they should be cheap to scan. All but hot owners are shuffled
     once, and everything else happens in place. Hot owners are prepared where they lie, which is
-    how an aggregating ``prepare`` collapses their copies.
+    how an aggregating ``prepare`` collapses their copies. Raw cells are parsed before the shuffle,
+    which then moves no text, unless the scan is too small to keep all cores busy with that.
 
     ``order`` must be unique within a prepared series. ``together`` places and sizes all series of
     an owner as one, for work that compares them.
@@ -105,23 +124,24 @@ def per_series(
     spark = rows.sparkSession
     owner, *member = keys
     unit = [owner] if together else keys
-    is_hot, large = _size_up(rows, owner)
+    ordinary, hot, large, total_rows = _size_up(rows, owner)
+    if "time_text" in rows.columns and fills_all_cores(spark, total_rows):
+        ordinary = parse_readings(ordinary)
 
-    gathered = _gather(rows if is_hot is None else rows.where(~is_hot), unit, large)
     # With the task number among the keys, Spark knows that no further shuffle is needed.
     layout = WholeSeries([owner, _TASK] if large else [owner], member, order)
-    result = work(prepare(gathered, layout.keys), layout).drop(_TASK)
-    if is_hot is None:
+    result = work(prepare(_gather(ordinary, unit, large), layout.keys), layout).drop(_TASK)
+    if hot is None:
         return result
 
-    hot = materialize(prepare(rows.where(is_hot), keys))
-    longest, total = hot.groupBy(*unit).count().agg(F.max("count"), F.sum("count")).first()
-    limit = max_series_rows(spark)
-    if longest is None or longest <= limit:
-        return result.unionByName(work(hot.repartition(*unit), WholeSeries([owner], member, order)))
-    sliced = SlicedSeries([owner], member, order)
-    slices = max(spark.sparkContext.defaultParallelism, 2 * total // limit)
-    return result.unionByName(work(sliced.cut(hot, slices), sliced).drop(SLICE))
+    hot, limit = materialize(prepare(hot, keys)), max_series_rows(spark)
+    oversized = _units_beyond(hot, unit, limit)
+    if oversized_rows := oversized.agg(F.sum("count")).first()[0]:
+        hot, too_long = _divide(hot, unit, oversized)
+        sliced = SlicedSeries([owner], member, order)
+        slices = max(spark.sparkContext.defaultParallelism, 2 * oversized_rows // limit)
+        result = result.unionByName(work(sliced.cut(too_long, slices), sliced).drop(SLICE))
+    return result.unionByName(work(hot.repartition(*unit), WholeSeries([owner], member, order)))
 
 
 def prepared(rows: DataFrame, keys: Sequence[str], prepare: Prepare) -> DataFrame:

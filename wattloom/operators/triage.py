@@ -1,47 +1,70 @@
 """A first verdict on flagged readings: real event or sensor error.
 
-There are no labelled faults to learn from, so this is a short list of physical plausibility rules.
+Reviews come later and only for some readings, so this is a short list of plausibility rules.
 Each verdict comes with the rule that gave it and the figures behind it, for a person to check.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, FENCE_WIDTH, METER_STEP
+from wattloom.functions.clock import micros, micros_between
 from wattloom.functions.measures import named
 from wattloom.operators.cleaning import flag_outliers
-from wattloom.operators.grid import is_on_grid, with_extent
 from wattloom.operators.layout import SeriesLayout
 from wattloom.operators.readings import drop_incomplete, latest_readings
 from wattloom.operators.series import per_series
 
 _SENSOR_FAULTS = ("stuck_value", "isolated_jump")
 
+# A normal reading farther away than this says nothing about the level that a series jumped from.
+_BASELINE_REACH = timedelta(hours=6)
+
+
+def _is_within(other_instant: str, reach: timedelta) -> Column:
+    return (F.abs(micros_between("ts_utc", other_instant)) <= micros(reach)).eqNullSafe(True)
+
 
 def _flagged_in_context(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Flagged slots with the length of their run and the ``baseline`` of the readings around it."""
-    value, is_normal = F.col("value"), ~F.col("is_outlier")
-    flagged = flag_outliers(with_extent(drop_incomplete(readings), layout), layout, FENCE_WIDTH)
-    positive = layout.with_totals(flagged.where(value > 0), readings=F.count("*"))
-    normal = {
-        "normal_value": F.when(is_normal, value),
-        "normal_position": F.when(is_normal, F.col("position")),
-    }
-    around = ["value", *normal]
-    marked = layout.with_position(positive).withColumns(normal)
-    rows = layout.with_neighbours(marked, before=around, after=around)
+    """Flagged readings with the length of their run and the ``baseline`` of those around it.
 
-    before, after = F.col("previous_normal_value"), F.col("next_normal_value")
-    run_end = F.coalesce(F.col("next_normal_position") - 1, "readings")
-    return rows.where(F.col("is_outlier") & is_on_grid(METER_STEP)).select(
+    A run ends at a normal reading, and wherever more than a step passes without a positive one.
+    """
+    value, is_outlier, position = F.col("value"), F.col("is_outlier"), F.col("position")
+    positive = flag_outliers(drop_incomplete(readings), layout, FENCE_WIDTH).where(value > 0)
+    reading = F.struct("ts_utc", "value", "is_outlier")
+    marks = {"reading": reading, "normal": F.when(~is_outlier, reading)}
+    marked = layout.with_position(positive).withColumns(marks)
+    flagged = layout.with_neighbours(marked, before=[*marks], after=[*marks]).where(is_outlier)
+
+    def runs_on(side: str) -> Column:
+        is_adjacent = _is_within(f"{side}_reading.ts_utc", METER_STEP)
+        return is_adjacent & F.col(f"{side}_reading.is_outlier")
+
+    def level(side: str) -> Column:
+        is_near = _is_within(f"{side}_normal.ts_utc", _BASELINE_REACH)
+        return F.when(is_near, F.col(f"{side}_normal.value"))
+
+    def repeats(side: str) -> Column:
+        return runs_on(side) & (value == F.col(f"{side}_reading.value"))
+
+    ends = {
+        "start": F.when(~runs_on("previous"), position),
+        "end": F.when(~runs_on("next"), position),
+    }
+    runs = layout.with_neighbours(flagged.withColumns(ends), before=["start"], after=["end"])
+    before, after = level("previous"), level("next")
+    return runs.select(
         *AREA_SERIES,
         "ts_utc",
         value,
         *named(
             is_high=value > F.col("upper_fence"),
             baseline=F.coalesce((before + after) / 2, before, after),
-            run_length=run_end - F.coalesce("previous_normal_position", F.lit(0)),
-            is_repeated=F.equal_null(value, "previous_value") | F.equal_null(value, "next_value"),
+            run_length=F.coalesce("end", "next_end") - F.coalesce("start", "previous_start") + 1,
+            is_repeated=repeats("previous") | repeats("next"),
         ),
     )
 
@@ -49,7 +72,7 @@ def _flagged_in_context(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
 def triage_outliers(
     raw: DataFrame, max_smooth_ratio: float = 1.5, min_sustained_readings: int = 4
 ) -> DataFrame:
-    """Give every flagged slot a ``cause``, by the first kind of ``evidence`` that applies.
+    """Give every flagged reading a ``cause``, by the first kind of ``evidence`` that applies.
 
     - ``other_series``: another meter of the area is extreme the same way at the same time. Real.
     - ``smooth_crossing``: the series crossed its fence without a jump. Real.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.analytics.sensitivity import TRIAL_GAPS, gap_fill_errors
 from wattloom.conventions import AREA_SERIES, FILE_ORDER, SPILL_OVER_MONTHS
 from wattloom.jobs.reports import store_reports
-from wattloom.operators import audit, outliers, prices, triage
+from wattloom.operators import audit, outliers, prices, recovery, reviews, triage
 from wattloom.operators.cleaning import (
     STANDARD_RULES,
     WITHOUT_FLAGS,
@@ -166,5 +166,33 @@ def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_cause_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each flagged slot, whether it looks like a real event or a sensor error, and why."""
+    """For each flagged reading, whether it looks like a real event or a sensor error, and why."""
     return triage.triage_outliers(raw_meter_lines(spark, data_dir))
+
+
+def apply_outlier_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair the flagged readings that reviews call sensor errors; returns every corrected slot.
+
+    A reading's latest deciding review counts. Real events and unreviewed outliers keep their
+    values. All series are stored as ``reviewed_meter_series``, beside the ordinary clean table.
+    """
+    verdicts = read_table(spark, data_dir, "outlier_reviews")
+    spans = materialize(reviews.reviewed_spans(raw_meter_lines(spark, data_dir), verdicts))
+    reviewed = with_calendar(reviews.reviewed_slots(spans))
+    store_table(reviewed, output_folder(spark, output_dir), "reviewed_meter_series", ["year"])
+    return reviews.corrections(spans)
+
+
+def recover_untimed_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Place the good readings that lack a readable time by the lines around them in their file.
+
+    Those that would replace an estimate are stored as ``recovered_readings``, with file and line.
+    """
+    lines = recovery.place_untimed_lines(raw_meter_lines(spark, data_dir))
+    recovered = lines.where(F.col("status") == "recovered").drop("status")
+    store_table(recovered, output_folder(spark, output_dir), "recovered_readings")
+    return lines

@@ -1,23 +1,44 @@
 """The file workflow, run on the raw folders that are archived in ``extract_lines``."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.conventions import WIND
+from wattloom.functions.frames import content_digest
 from wattloom.jobs.project import Project
 from wattloom.plans.dashboard.queries import publish_dashboard_tables
 from wattloom.sources.raw_files import write_raw_files
 from wattloom.sources.specs import specs_from_table
 from wattloom.sources.tables import read_table
+from wattloom.storage.folders import Folder
 from wattloom.storage.workspace import output_folder, scratch_folder
 
 
+def _restored_files(lines: DataFrame, output_dir: str | None) -> str:
+    """Lay the archived lines out as raw files, and return their folder.
+
+    With an output folder they are kept there and reused while the archive is unchanged, so that
+    recorded progress still holds on the next call.
+    """
+    spark = lines.sparkSession
+    if output_dir is None:
+        write_raw_files(lines, raw_dir := scratch_folder(spark))
+        return raw_dir
+    restored, version = Folder(spark, f"{output_dir}/restored"), content_digest(lines)
+    if not restored.exists(version):
+        draft = f"draft-{uuid.uuid4().hex}"
+        write_raw_files(lines, f"{restored.path}/{draft}")
+        restored.rename(draft, version)
+    return f"{restored.path}/{version}"
+
+
 def _restored_project(spark: SparkSession, data_dir: str, output_dir: str | None) -> Project:
-    """Lay the archived lines out as raw files again, and open a project on those files."""
-    raw_dir = scratch_folder(spark)
-    write_raw_files(read_table(spark, data_dir, "extract_lines"), raw_dir)
+    """A project on the restored files. Of its datasets, only wind may be absent."""
+    raw_dir = _restored_files(read_table(spark, data_dir, "extract_lines"), output_dir)
     specs = specs_from_table(read_table(spark, data_dir, "dataset_specs"))
-    # The table lists every dataset that a folder may have; wind, for one, is often absent.
-    return Project(spark, raw_dir, output_folder(spark, output_dir), specs, allow_absent=True)
+    return Project(spark, raw_dir, output_folder(spark, output_dir), specs, optional_series=[WIND])
 
 
 def _with_numeric_ids(rows: DataFrame) -> DataFrame:
@@ -53,6 +74,15 @@ def quality_check_files(
     return _with_numeric_ids(_restored_project(spark, data_dir, output_dir).check_quality())
 
 
+def extract_gap_ranking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """All raw files, ranked by the intervals they lack, to show which to download again first."""
+    project = _restored_project(spark, data_dir, output_dir)
+    project.check_quality()
+    return _with_numeric_ids(project.gap_ranking())
+
+
 def clean_meter_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

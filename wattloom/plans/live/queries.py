@@ -2,17 +2,21 @@
 
 The history arrives in several batches, and the stream is stopped and restarted from its saved
 progress between them. Each job returns its stored table as it stands after the last batch. No row
-is too late, and neither the order nor the repetition of messages changes a result.
+is too late, and neither the order nor the repetition of messages changes a result. Called again
+with the same ``output_dir``, a job takes in just the rows that its input has gained.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.conventions import FILE_ORDER, MESSAGE_ORDER
+from wattloom.conventions import AREA_SERIES, FILE_ORDER, MESSAGE_ORDER, SPILL_OVER_MONTHS
+from wattloom.functions.frames import content_digest
 from wattloom.operators.outliers import series_fences
 from wattloom.sources.specs import specs_from_table
 from wattloom.sources.tables import raw_meter_lines, raw_price_lines, read_table
-from wattloom.storage.workspace import output_folder
+from wattloom.storage.workspace import materialize, output_folder
 from wattloom.streaming import downloads, feed, monitors
 from wattloom.streaming.live_table import LiveTable
 from wattloom.streaming.replay import replay_files, replay_rows
@@ -59,9 +63,14 @@ def stream_gap_fill(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_outlier_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """An alert for each live reading that is implausible or beyond its historical fences."""
+    """An alert for each live reading that is implausible or beyond its historical fences.
+
+    If new downloads have moved the fences, the whole feed is judged again, in a new subfolder.
+    """
     fences = series_fences(raw_meter_lines(spark, data_dir))
-    alerts = monitors.OutlierAlerts(spark, output_folder(spark, output_dir), fences)
+    fences = materialize(fences.select(*AREA_SERIES, "lower_fence", "upper_fence"))
+    folder = f"{output_folder(spark, output_dir)}/fences-{content_digest(fences)}"
+    alerts = monitors.OutlierAlerts(spark, folder, fences)
     return _replay_feed(spark, data_dir, alerts)
 
 
@@ -74,10 +83,13 @@ def stream_quality_counters(
 
 
 def stream_monthly_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    excluded_months: Collection[int] = SPILL_OVER_MONTHS,
 ) -> DataFrame:
     """The monthly price table, kept current as price lines and their revisions come in."""
-    months = downloads.MonthlyPrices(spark, output_folder(spark, output_dir))
+    months = downloads.MonthlyPrices(spark, output_folder(spark, output_dir), excluded_months)
     return replay_rows(raw_price_lines(spark, data_dir), [*FILE_ORDER, "zone_id"], months)
 
 

@@ -8,7 +8,7 @@ from wattloom.functions.clock import slots_between
 from wattloom.functions.frames import keep_last
 from wattloom.operators import prices, profile
 from wattloom.operators.cleaning import WITHOUT_FLAGS, clean_slots, repaired_readings
-from wattloom.operators.distribution import join_lookup, spread_scan
+from wattloom.operators.distribution import Lookup, spread_scan
 from wattloom.operators.readings import drop_incomplete, parse_readings, parse_readings_strictly
 from wattloom.plans.shared import inputs
 from wattloom.sources.tables import raw_meter_lines
@@ -17,12 +17,19 @@ from wattloom.storage.workspace import materialize
 _INSTANT = (*AREA_SERIES, "ts_utc")
 
 
-def parse_utc_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strictly parsed lines of the meter files without a junk time; others are refused."""
+def parse_utc_strict(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every meter line, parsed, with whether a strict parser would accept its file.
+
+    With ``strict``, the first junk time in any file fails the job and names its line.
+    """
     raw, file = raw_meter_lines(spark, data_dir), ["area_id", "file_name"]
-    accepted = materialize(profile.strict_time_report(raw).where("passed").select(file))
-    lines = join_lookup(spread_scan(raw), accepted, file, spread_by=["line_no"], how="inner")
-    return parse_readings_strictly(lines, ["area_id"]).select(*_INSTANT, "value", *FILE_ORDER)
+    if strict:
+        lines = parse_readings_strictly(spread_scan(raw), ["area_id"])
+        return lines.select(*_INSTANT, "value", *FILE_ORDER, F.lit(True).alias("file_passed"))
+    refused = profile.strict_time_report(raw).where("NOT passed").select(*file, "row_count")
+    lines = Lookup(materialize(refused), file).join(spread_scan(raw), spread_by=["line_no"])
+    passed = F.isnull("row_count").alias("file_passed")
+    return parse_readings(lines).select(*_INSTANT, "value", *FILE_ORDER, passed)
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:

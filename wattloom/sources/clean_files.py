@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.conventions import PRICE
-from wattloom.functions.clock import calendar_fields, floor_to, wall_clock
+from wattloom.conventions import METER_STEP, PRICE
+from wattloom.functions.clock import calendar_fields, wall_clock
 from wattloom.functions.measures import named
+from wattloom.operators.grid import expand_in_blocks, value_along_span
 from wattloom.sources.specs import DatasetSpec
 
 # The time header of a clean meter file, and the columns that follow its measure.
@@ -51,18 +52,22 @@ class CleanFiles:
         schema = StructType.fromDDL(f"{columns}, folder_id string")
         return self._spark.read.csv(self.path(series), schema, header=True, enforceSchema=False)
 
-    def write_meter_series(self, slots: DataFrame, spec: DatasetSpec) -> None:
-        """Write the spec's series with zone-less local times, which no tool will convert again."""
+    def write_meter_series(self, spans: DataFrame, spec: DatasetSpec) -> None:
+        """Write one series' ``clean_spans`` with zone-less local times, which no tool will convert.
+
+        The slots are generated by the tasks that write them.
+        """
         local = wall_clock("ts_utc")
         columns = [
             local.cast("string").alias(_LOCAL_TIME_HEADER),
-            F.col("value").alias(spec.output_column),
-            "is_outlier",
+            value_along_span().alias(spec.output_column),
+            (F.col("is_outlier") & (F.col("offset") == 0)).alias("is_outlier"),
             *named(**calendar_fields(local)),
         ]
-        own = slots.where(F.col("series") == spec.series)
-        ranged = own.repartitionByRange("folder_id", floor_to("ts_utc", _ERA))
-        self._write(ranged, spec.series, ["ts_utc"], columns)
+        slots = expand_in_blocks(
+            spans, METER_STEP, _ERA, lambda eras: eras.repartitionByRange("folder_id", "time_block")
+        )
+        self._write(slots, spec.series, ["ts_utc"], columns)
 
     def read_meter_series(self, specs: Sequence[DatasetSpec]) -> DataFrame:
         """The specs' series; ``written_order`` tells apart the labels that repeat in autumn."""

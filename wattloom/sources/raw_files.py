@@ -5,69 +5,104 @@ their column order, and line order decides which revision wins, so they are read
 split is summarised, the summaries give every split its file's header and its line offset, and
 those are joined back. A file of any size is read in parallel.
 
-A file is either ``<folder>/<name>``, or a Spark-written ``folder_id=<folder>/file_name=<name>/``
-whose part files hold its lines in order.
+A file is either ``<folder>/<name>``, or a Spark-written ``folder_id=<folder>/file=<name>.parts/``
+whose part files hold its lines in order. A folder is named by its whole path below the root, such
+as ``north/2025``; the root itself goes by its own name, followed by a slash.
 """
 
 import functools
 import logging
 import operator
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from wattloom.functions.delimited import split_cells, unquote, without_byte_order_mark
 from wattloom.functions.measures import named
-from wattloom.operators.distribution import join_lookup
+from wattloom.operators.distribution import Lookup
 from wattloom.sources.specs import DatasetSpec
+from wattloom.storage.folders import Folder
 from wattloom.storage.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
-_FILE_IN_PARTS = r"(/folder_id=([^/]*)/file_name=([^/]*))/[^/]+\z"
-_PLAIN_FILE = r"(/([^/]*)/([^/]+))\z"
-_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# By default a file stream skips files saved a week before the newest, yet moving keeps old times.
+ANY_FILE_AGE = "10000000d"
+
+_FILE_IN_PARTS = r"(?s)(/folder_id=([^/]*)/file=([^/]*)\.parts)/[^/]+\z"
+_PLAIN_FILE = r"(?s)\A/(.+)/([^/]+)\z"
+# The names that Spark's listing passes over, and those among them that its writers leave.
+_HIDDEN = r"/\.|/_[^/=]*(/|\z)|\._COPYING_(/|\z)"
+_WRITER_MARKS = r"/(_SUCCESS|\.[^/]*\.crc)\z"
 _SPLIT = ["path", "split_start"]
 
 
 def write_raw_files(lines: DataFrame, root: str, group_by: Sequence[str] = ()) -> None:
-    """Restore archived lines to files under a new ``root``. Long files are written in parts."""
-    folders = [*group_by, "folder_id", "file_name"]
+    """Restore archived lines to files under a new ``root``. Long files are written in parts.
+
+    The suffix keeps Spark from hiding any name, such as one that ends in ``._COPYING_``.
+    """
+    folders = [*group_by, "folder_id", "file"]
     order = [*folders, "line_no"]
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(order)
+    filed = lines.withColumn("file", F.concat("file_name", F.lit(".parts")))
+    ordered = filed.repartitionByRange(*order).sortWithinPartitions(order)
     ordered.select(*folders, "line_text").write.partitionBy(folders).text(root)
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _root_of(folder: Folder) -> Column:
+    return F.lit(folder.uri().rstrip("/")).alias("root")
+
+
+def scan_lines(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
     """Every ``line`` under a folder with the file split it came from, as a table or a stream."""
-    return reader.text(root, recursiveFileLookup=True).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_modification_time AS saved_at",
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if as_stream else spark.read
+    return reader.text(root, recursiveFileLookup=True).select(
+        _root_of(Folder(spark, root)),
+        *named(
+            line=F.col("value"),
+            path=F.col("_metadata.file_path"),
+            split_start=F.col("_metadata.file_block_start"),
+            saved_at=F.col("_metadata.file_modification_time"),
+        ),
     )
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _below_root(path: Column) -> Column:
+    """The part of a path after as many levels as the ``root`` has, with its leading slash."""
+    levels, depth = F.split(path, "/+"), F.size(F.split("root", "/+"))
+    return F.concat_ws("/", F.lit(""), F.slice(levels, depth + 1, F.size(levels)))
 
 
-def _file_identity() -> dict[str, Column]:
-    """The ``file`` that a ``path`` belongs to, and that file's ``folder_id`` and ``file_name``."""
-    is_part = F.col("path").rlike(_FILE_IN_PARTS)
+def _file_identity(path: Column) -> dict[str, Column]:
+    """The ``file`` that an unescaped path belongs to, with its ``folder_id`` and ``file_name``."""
+    below = _below_root(path)
+    is_part = below.rlike(_FILE_IN_PARTS)
 
-    def segment(group: int) -> Column:
-        escaped = _percent_decoded(F.regexp_extract("path", _FILE_IN_PARTS, group))
-        value = F.when(escaped == _EMPTY_PARTITION_VALUE, "").otherwise(_percent_decoded(escaped))
-        plain = _percent_decoded(F.regexp_extract("path", _PLAIN_FILE, group))
-        return F.when(is_part, value).otherwise(plain)
+    def partition_value(group: int) -> Column:
+        return _percent_decoded(F.regexp_extract(below, _FILE_IN_PARTS, group))
 
-    # Listings spell a local path file:///a, and file metadata file:/a.
-    file = F.regexp_replace(F.replace("path", F.lit(":///"), F.lit(":/")), _FILE_IN_PARTS, "$1")
-    return {"file": file, "folder_id": segment(2), "file_name": segment(3)}
+    root_name = F.concat(F.substring_index("root", "/", -1), F.lit("/"))
+    folder = F.coalesce(F.nullif(F.regexp_extract(below, _PLAIN_FILE, 1), F.lit("")), root_name)
+    name = F.substring_index(path, "/", -1)
+    return {
+        "file": F.regexp_replace(below, _FILE_IN_PARTS, "$1"),
+        "folder_id": F.when(is_part, partition_value(2)).otherwise(folder),
+        "file_name": F.when(is_part, partition_value(3)).otherwise(name),
+    }
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw file under a folder, even if it has no bytes or ``is_hidden`` from Spark."""
+    folder, path = Folder(spark, root), F.col("path")
+    found = folder.all_files().where(~path.rlike(_WRITER_MARKS)).select(path, _root_of(folder))
+    is_hidden = _below_root(path).rlike(_HIDDEN)
+    return found.select(named(**_file_identity(path), is_hidden=is_hidden)).distinct()
 
 
 def may_match(specs: Sequence[DatasetSpec]) -> Column:
@@ -80,7 +115,6 @@ class RawFiles:
     """The files behind the rows of ``scan_lines``, each bound to its dataset and its own header."""
 
     def __init__(self, lines: DataFrame, specs: Sequence[DatasetSpec]):
-        self._scan = lines
         self._specs = sorted(specs, key=lambda spec: spec.series)
         # Ids run on without a break within a split. They are stored, so that retries agree.
         numbered = lines.where("line != ''").withColumn("id", F.monotonically_increasing_id())
@@ -98,12 +132,15 @@ class RawFiles:
         return F.coalesce(*splits, F.lit(None).cast("array<string>"))
 
     def _describe_splits(self) -> DataFrame:
-        # The first lines are joined in, since aggregating text would sort all lines.
-        sizes = self._lines.groupBy(_SPLIT).agg(
+        # The first lines are joined in, since aggregating text would sort all lines. Only those
+        # that mention a time column can be usable headers, so no other text is shuffled.
+        sizes = self._lines.groupBy("root", *_SPLIT).agg(
             *named(lines=F.count("*"), first_id=F.min("id"), saved_at=F.max("saved_at"))
         )
-        texts = self._lines.select(*named(first_id=F.col("id"), first_line=F.col("line")))
-        splits = join_lookup(texts, materialize(sizes), ["first_id"], ["first_id"], how="inner")
+        clues = {max(spec.time_column.split('"'), key=len) for spec in self._specs}
+        has_clue = functools.reduce(operator.or_, map(F.col("line").contains, clues), F.lit(False))
+        texts = self._lines.where(has_clue).selectExpr("id AS first_id", "line AS first_line")
+        splits = sizes.join(texts, "first_id", "left")
         in_file = Window.partitionBy("file").orderBy(F.length("path"), *_SPLIT)
         lines_before = F.sum("lines").over(in_file) - F.col("lines")
         names = F.transform(self._cells(without_byte_order_mark(F.col("header"))), unquote)
@@ -112,7 +149,7 @@ class RawFiles:
             return F.nullif(F.array_position("names", self._matching_spec(field)), F.lit(0))
 
         return (
-            splits.withColumns(_file_identity())
+            splits.withColumns(_file_identity(_percent_decoded(F.col("path"))))
             .withColumns(
                 {
                     "header": F.first("first_line").over(in_file),
@@ -129,29 +166,35 @@ class RawFiles:
                     "value_cell": position_of(lambda spec: spec.value_column).cast("int"),
                 }
             )
-            .drop("first_id", "first_line", "header", "names")
+            .drop("root", "first_id", "first_line", "header", "names")
         )
 
     def _data_lines(self) -> DataFrame:
         """The lines after the header of every usable file, numbered from 1 and split into cells."""
         usable = self._splits.dropna(subset=["time_cell", "value_cell"])
         return (
-            join_lookup(self._lines, usable, _SPLIT, spread_by=["id"], how="inner")
+            Lookup(usable, _SPLIT, demand="lines")
+            .join(self._lines, spread_by=["id"], how="inner")
             .withColumn("line_no", F.col("id") - F.col("header_id"))
             .where(F.col("line_no") > 0)
             .withColumn("cells", self._cells(F.col("line")))
         )
 
-    def check_patterns(self, allow_absent: bool = False) -> None:
-        """Fail if a pattern matches no file; with ``allow_absent``, only if all of them do."""
+    def check_patterns(self, optional_series: Collection[str] = ()) -> None:
+        """Fail if a pattern matches no file. For an optional series that is only a warning."""
         found = {row.series for row in self._splits.select("series").distinct().collect()}
-        unmatched = [spec.file_pattern for spec in self._specs if spec.series not in found]
-        if not unmatched:
-            return
-        message = f"No raw file matches {' or '.join(unmatched)}"
-        if not allow_absent or len(unmatched) == len(self._specs):
-            raise FileNotFoundError(message)
-        _log.warning(message)
+        absent = [spec for spec in self._specs if spec.series not in found]
+        if required := [spec.file_pattern for spec in absent if spec.series not in optional_series]:
+            raise FileNotFoundError(f"No raw file matches {' or '.join(required)}")
+        for spec in absent:
+            _log.warning("No raw file matches %s", spec.file_pattern)
+
+    def file_counts(self) -> DataFrame:
+        """Per ``folder_id`` and ``series``, the number of ``files`` that give readings."""
+        usable = self._splits.dropna(subset=["time_cell", "value_cell"])
+        files = usable.groupBy("folder_id", "series", "file").agg(F.sum("lines").alias("lines"))
+        datasets = files.where("lines > 1").groupBy("folder_id", "series")
+        return datasets.agg(F.count("*").alias("files"))
 
     def readings(self) -> DataFrame:
         """Raw rows keyed by ``folder_id`` and ``series``. An absent cell is null."""
@@ -169,8 +212,8 @@ class RawFiles:
         files = self._splits.dropna(subset=["series"]).groupBy("folder_id", "series", "file_name")
         return files.agg(F.max("saved_at").alias("pulled_at"))
 
-    def validation(self) -> DataFrame:
-        """One row per file, empty ones included, with its ``status`` and its line shapes."""
+    def validation(self, listed: DataFrame) -> DataFrame:
+        """One row per file of ``list_files``, with its ``status`` and its line shapes."""
         cells, width = F.array_size("cells"), F.col("width")
         shapes = self._data_lines().groupBy("file").agg(
             *named(short=F.count_if(cells < width), long=F.count_if(cells > width))
@@ -179,20 +222,16 @@ class RawFiles:
             (F.sum("lines") - 1).alias("data_lines"),
             F.bool_or(F.isnotnull("time_cell") & F.isnotnull("value_cell")).alias("is_bound"),
         )
-        # A file of no bytes gives no rows in any scan, so only Spark's file listing shows it.
-        paths = [(path,) for path in self._scan.inputFiles()]
-        listed = self._scan.sparkSession.createDataFrame(paths, "path string")
         files = (
-            listed.select(named(**_file_identity()))
-            .distinct()
-            .withColumn("series", self._matching_spec(lambda spec: spec.series))
+            listed.withColumn("series", self._matching_spec(lambda spec: spec.series))
             .join(sizes, "file", "left")
             .join(shapes, "file", "left")
             .fillna({"data_lines": 0, "is_bound": False, "short": 0, "long": 0})
         )
         is_bound = F.col("is_bound")
         status = (
-            F.when(F.isnull("series"), "unmatched")
+            F.when(F.col("is_hidden"), "hidden")
+            .when(F.isnull("series"), "unmatched")
             .when(~is_bound, "bad_header")
             .when(F.col("data_lines") == 0, "no_rows")
             .otherwise("ok")

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from wattloom.conventions import CONSUMPTION, PRICE, PRODUCTION
 from wattloom.functions.delimited import regex_literal
 
-_MAX_SPECS = 1_000
-
 
 @dataclass(frozen=True)
 class DatasetSpec:
@@ -60,10 +58,7 @@ DEFAULT_SPECS = (
 
 def specs_from_table(table: DataFrame) -> list[DatasetSpec]:
     """Read a small configuration table whose columns are the fields of ``DatasetSpec``."""
-    rows = table.take(_MAX_SPECS + 1)
-    if len(rows) > _MAX_SPECS:
-        raise ValueError(f"A raw folder can have at most {_MAX_SPECS} kinds of dataset")
-    return [DatasetSpec(**row.asDict()) for row in rows]
+    return [DatasetSpec(**row.asDict()) for row in table.collect()]
 
 
 def specs_from_json(path: str) -> list[DatasetSpec]:

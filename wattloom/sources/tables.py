@@ -29,6 +29,14 @@ TABLE_COLUMNS = {
         "reading": "double",
         "published_at": "timestamp",
     },
+    "outlier_reviews": {
+        "review_id": "bigint",
+        "area_id": "bigint",
+        "series": "string",
+        "start_utc": "timestamp",
+        "verdict": "string",
+        "reviewed_at": "timestamp",
+    },
     "price_readings": {
         "zone_id": "bigint",
         "file_name": "string",

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -13,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._fs = self._hadoop.Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,6 +32,30 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry()))
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, as Spark reports it for the files in the folder."""
+        return self._fs.makeQualified(self._entry()).toString()
+
+    def all_files(self) -> DataFrame:
+        """The ``path`` of every file at any depth, also of those that Spark's readers pass over.
+
+        Like Spark's own file index, the list stays in the JVM.
+        """
+        if not self.exists():
+            raise FileNotFoundError(f"There is no folder {self.path}")
+        jvm, gateway = self._spark._jvm, self._spark.sparkContext._gateway
+        scala, guava = jvm.scala, jvm.com.google.common
+        root = self._fs.makeQualified(self._entry())
+        found = jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(self._fs, root)
+        statuses = gateway.new_array(self._hadoop.FileStatus, found.size())
+        found.copyToArray(statuses)
+        paths = scala.Predef.genericWrapArray(self._hadoop.FileUtil.stat2Paths(statuses))
+        as_list = scala.jdk.javaapi.CollectionConverters.asJava(paths)
+        names = guava.collect.Lists.transform(as_list, guava.base.Functions.toStringFunction())
+        as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = self._spark._jsparkSession.createDataset(names, as_text)
+        return DataFrame(listed.toDF(), self._spark).toDF("path")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

@@ -3,16 +3,18 @@
 Revisions come months late, so overwriting the partitions they fall in would rewrite most of a
 table for every batch. Instead each change is written beside the table, as a folder of just the
 changed rows, and applied when the table is read. A folder counts only once a journal entry names
-it, so a stop at any point leaves the old or the new table whole.
+it, so a stop at any point leaves the old or the new table whole. A table with a time column is
+also partitioned by time block, so that a change can read just the blocks that it touches.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.functions.clock import time_block
 from wattloom.functions.frames import keep_last
 from wattloom.storage.folders import Folder, Journal
 
@@ -20,7 +22,7 @@ from wattloom.storage.folders import Folder, Journal
 Scope = Callable[[DataFrame], DataFrame]
 
 _JOURNAL = "_versions"
-_VERSION, _DELETED = "_version", "_deleted"
+_VERSION, _DELETED, _BLOCK = "_version", "_deleted", "time_block"
 
 # This many change folders of one size are merged, which keeps their number logarithmic.
 _FOLDERS_PER_MERGE = 8
@@ -43,7 +45,7 @@ class KeyedTable:
 
     Of the rows written for a key, the one that sorts last by ``order`` counts, or without an
     ``order`` the one written last. Superseded files are kept, so a DataFrame obtained from
-    ``read`` stays valid.
+    ``read`` stays valid. ``time`` names an instant that is never null and that the key determines.
     """
 
     def __init__(
@@ -53,6 +55,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
+        time: str | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -60,6 +63,8 @@ class KeyedTable:
         self._columns = self._schema.names[:-2]
         self._keys = list(keys)
         self._order = list(order)
+        self._time = time
+        self._stored_blocks: dict[str, list[int]] = {}
         self._journal = Journal(spark, f"{path}/{_JOURNAL}")
 
     @property
@@ -67,9 +72,10 @@ class KeyedTable:
         """The number of commits made so far."""
         return self._journal.latest()[0]
 
-    def read(self, scope: Scope = everything) -> DataFrame:
-        """The current rows within ``scope``. A new table is empty."""
+    def read(self, scope: Scope = everything, blocks: Collection[int] | None = None) -> DataFrame:
+        """The current rows within ``scope`` and these time ``blocks``. A new table is empty."""
         _, base, changes = self._state()
+        base, changes = self._paths(base, blocks), self._paths(changes, blocks)
         if not changes:
             return scope(self._scan(base)).select(self._columns)
         changed = scope(self._scan(changes))
@@ -92,6 +98,13 @@ class KeyedTable:
         """Apply all changes for good, after which reading is a plain scan again."""
         self.replace(self.read())
 
+    def compact_if_due(self) -> None:
+        """Compact whenever the number of commits has doubled, so that it stays a minor cost."""
+        version, _, changes = self._state()
+        pending = sum(changes.values())
+        if pending >= max(2 * _FOLDERS_PER_MERGE, version - pending):
+            self.compact()
+
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
         """Insert or replace rows by key, or delete their keys where the condition holds.
 
@@ -103,12 +116,12 @@ class KeyedTable:
         folder = self._write(self._latest(stamped) if self._order else stamped, version)
         changes = self._consolidated(changes | {folder: 1}, version)
         self._journal.record(version, {"base": base, "changes": changes})
-        return self._scan([folder]).select(self._keys)
+        return self._scan(self._paths([folder])).select(self._keys)
 
-    def rewrite(self, rows: DataFrame, scope: Scope) -> None:
-        """Make ``rows`` the table's contents within ``scope``. Only differences are stored."""
+    def rewrite(self, rows: DataFrame, scope: Scope, blocks: Collection[int] | None = None) -> None:
+        """Let ``rows`` replace what ``read`` gives. Only differences are stored."""
         contents = F.struct([column for column in self._columns if column not in self._keys])
-        old = self.read(scope).select(*self._keys, contents.alias("old"))
+        old = self.read(scope, blocks).select(*self._keys, contents.alias("old"))
         new = rows.select(*self._keys, contents.alias("new"))
         differences = old.join(new, self._keys, "full").where(~F.equal_null("old", "new"))
         self.upsert(differences.select(*self._keys, "new", "new.*"), F.isnull("new"))
@@ -124,12 +137,32 @@ class KeyedTable:
         version, state = self._journal.latest()
         return version, state.get("base", []), state.get("changes", {})
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _paths(self, folders: Collection[str], blocks: Collection[int] | None = None) -> list[str]:
+        """The folders, or their subfolders for the blocks. Other blocks are not even listed."""
+        if blocks is None:
+            return [f"{self._path}/{folder}" for folder in folders]
+        wanted = set(blocks)
+        return [
+            f"{self._path}/{folder}/{_BLOCK}={block}"
+            for folder in folders
+            for block in self._blocks_in(folder)
+            if block in wanted
+        ]
+
+    def _blocks_in(self, folder: str) -> list[int]:
+        if folder not in self._stored_blocks:
+            names = Folder(self._spark, f"{self._path}/{folder}").names()
+            if any(name.endswith(".parquet") for name in names):
+                raise ValueError(f"{self._path} is not stored by time block; compact() it once")
+            blocks = [name.partition("=")[2] for name in names if name.startswith(f"{_BLOCK}=")]
+            self._stored_blocks[folder] = list(map(int, blocks))
+        return self._stored_blocks[folder]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self._schema]
             return self._spark.range(0).selectExpr(nulls).limit(0)
-        paths = [f"{self._path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _stamped(self, rows: DataFrame, version: int, delete_where: Column | None) -> DataFrame:
         is_deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
@@ -141,7 +174,11 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = f"v{version}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._path}/{folder}")
+        if self._time:
+            by_block = rows.withColumn(_BLOCK, time_block(self._time)).hint("rebalance", _BLOCK)
+            by_block.write.partitionBy(_BLOCK).parquet(f"{self._path}/{folder}")
+        else:
+            rows.write.parquet(f"{self._path}/{folder}")
         return folder
 
     def _consolidated(self, changes: dict[str, int], version: int) -> dict[str, int]:
@@ -149,6 +186,7 @@ class KeyedTable:
         peers = [folder for folder, commits in changes.items() if commits == smallest]
         if len(peers) < _FOLDERS_PER_MERGE:
             return changes
-        merged = self._write(self._latest(self._scan(peers)), version)
+        merged = self._write(self._latest(self._scan(self._paths(peers))), version)
+        self._stored_blocks.clear()
         larger = {folder: commits for folder, commits in changes.items() if commits > smallest}
         return self._consolidated(larger | {merged: smallest * len(peers)}, version)

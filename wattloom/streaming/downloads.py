@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.conventions import FILE_ORDER, FOLDER_SERIES, PRICE_ZONE, SPILL_OVER_MONTHS
 from wattloom.functions.clock import local_date, month_key
-from wattloom.operators.prices import monthly_prices
+from wattloom.operators.prices import exclude_months, monthly_prices
 from wattloom.operators.readings import drop_untimed, parse_readings
 from wattloom.sources.raw_files import RawFiles
 from wattloom.sources.specs import DatasetSpec
@@ -25,7 +25,9 @@ class IngestedFiles(WinnersTable):
         super().__init__(spark, folder)
         self._specs = specs
         schema = f"folder_id string, series string, {_LINE}"
-        self._winners = self._table("latest_lines", schema, [*FOLDER_SERIES, "ts_utc"], FILE_ORDER)
+        self._winners = self._table(
+            "latest_lines", schema, [*FOLDER_SERIES, "ts_utc"], order=FILE_ORDER
+        )
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
         return drop_untimed(parse_readings(RawFiles(batch, self._specs).readings()))
@@ -42,8 +44,9 @@ class MonthlyPrices(WinnersTable):
     ):
         super().__init__(spark, folder)
         self._excluded_months = excluded_months
+        schema = f"zone_id bigint, {_LINE}"
         self._winners = self._table(
-            "latest_prices", f"zone_id bigint, {_LINE}", [*PRICE_ZONE, "ts_utc"], FILE_ORDER
+            "latest_prices", schema, [*PRICE_ZONE, "ts_utc"], order=FILE_ORDER, time="ts_utc"
         )
         self._months = self._table(
             "monthly_prices",
@@ -58,7 +61,7 @@ class MonthlyPrices(WinnersTable):
         month = month_key(local_date("ts_utc"))
         months = touched.select(*PRICE_ZONE, month.alias("month")).distinct()
         prices = self._winners_near(touched, _LONGER_THAN_ANY_MONTH, matching(months, month=month))
-        self._months.upsert(monthly_prices(prices, PRICE_ZONE, self._excluded_months))
+        self._months.upsert(monthly_prices(prices, PRICE_ZONE, excluded_months=()))
 
     def read(self) -> DataFrame:
-        return self._months.read()
+        return exclude_months(self._months.read(), self._excluded_months)

@@ -15,21 +15,29 @@ from wattloom.analytics.balance import SUPPLY_AND_DEMAND, surplus, value_of
 from wattloom.analytics.overview import WEEK_DAYS, trailing_week
 from wattloom.concurrency import run_concurrently
 from wattloom.conventions import AREA_SERIES, MESSAGE_ORDER, METER_STEP
-from wattloom.functions.clock import is_on_clock, local_date, steps_between
+from wattloom.functions.clock import (
+    add_steps,
+    floor_to,
+    is_on_clock,
+    local_date,
+    steps_between,
+    time_block,
+)
 from wattloom.functions.measures import named
-from wattloom.operators.distribution import Lookup
 from wattloom.operators.grid import expand_spans, value_along_span
-from wattloom.operators.layout import SeriesLayout
+from wattloom.operators.layout import SeriesLayout, WholeSeries
 from wattloom.operators.readings import timed_messages
 from wattloom.operators.series import per_series
 from wattloom.storage.keyed import Scope, matching
 from wattloom.storage.workspace import materialize
-from wattloom.streaming.live_table import WinnersTable
+from wattloom.streaming.live_table import WinnersTable, blocks_spanned
 
 _SERIES = "area_id bigint, series string"
 _POINT = f"{_SERIES}, ts_utc timestamp, value double"
 _INTERVAL = (*AREA_SERIES, "ts_utc")
 _SERIES_DAY = (*AREA_SERIES, "local_date")
+_SERIES_BLOCK = [*AREA_SERIES, "block"]
+_DAY = timedelta(days=1)
 
 
 def _positive(value: Column) -> Column:
@@ -42,7 +50,9 @@ class LatestReadings(WinnersTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{_POINT}, update_id bigint, published_at timestamp"
-        self._winners = self._table("latest_messages", schema, _INTERVAL, MESSAGE_ORDER)
+        self._winners = self._table(
+            "latest_messages", schema, _INTERVAL, order=MESSAGE_ORDER, time="ts_utc"
+        )
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
         return timed_messages(batch)
@@ -120,28 +130,35 @@ def _spans(points: DataFrame, layout: SeriesLayout) -> DataFrame:
     return layout.with_neighbours(points, after=["ts_utc", "value"]).withColumn("slots", slots)
 
 
-def _within(reach: Lookup, instant: str, with_end: bool = False) -> Scope:
-    """The rows from their series' ``since`` up to its ``until``. A null bound is open."""
-    time, until = F.col(instant), F.col("until")
-    is_inside = (F.isnull("since") | (time >= F.col("since"))) & (
-        until.isNull() | (time <= until if with_end else time < until)
+def _within(stretches: DataFrame, instant: str) -> Scope:
+    """The rows that lie in a stretch of their series. A time block holds only a few stretches."""
+    block = F.explode(F.sequence(time_block("since"), time_block("until"))).alias("block")
+    bounds = F.collect_list(F.struct("since", "until")).alias("bounds")
+    by_block = stretches.select("*", block).groupBy(_SERIES_BLOCK).agg(bounds)
+    time = F.col(instant)
+    return lambda rows: (
+        rows.withColumn("block", time_block(time))
+        .join(by_block, _SERIES_BLOCK)
+        .where(F.exists("bounds", lambda stretch: (stretch.since <= time) & (time < stretch.until)))
+        .select(rows.columns)
     )
-    return lambda rows: reach.join(rows, [instant], "inner").where(is_inside).select(rows.columns)
 
 
 class _NeighbourTable(LatestReadings):
     """A result made from each series' neighbouring points, which may lie any time apart.
 
-    A table of the first and last point of every series and date tells how far a change reaches:
-    to the nearest points on the dates before and after those that the batch touched.
+    A change reaches from a touched UTC day to the nearest points on untouched days. Within the
+    touched time blocks those are found among the winners. Beyond them they come from a table of
+    each block's first and last point, so no other block is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, instant: str):
         super().__init__(spark, folder)
         self._instant = instant
-        self._result = self._table(name, schema, [*AREA_SERIES, instant])
-        edges = f"{_SERIES}, local_date date, first_ts timestamp, last_ts timestamp"
-        self._edges = self._table("daily_edges", edges, _SERIES_DAY)
+        self._result = self._table(name, schema, [*AREA_SERIES, instant], time=instant)
+        point = "struct<ts_utc timestamp, value double>"
+        edges = f"{_SERIES}, block bigint, first {point}, last {point}"
+        self._edges = self._table("block_edges", edges, _SERIES_BLOCK)
 
     @abstractmethod
     def _is_point(self) -> Column:
@@ -151,43 +168,61 @@ class _NeighbourTable(LatestReadings):
     def _rows_of(self, spans: DataFrame) -> DataFrame:
         """The result rows that these spans give."""
 
-    def _reach(self, touched: DataFrame) -> Lookup:
-        date = F.col("local_date")
-        dates = touched.groupBy(*AREA_SERIES).agg(
-            *named(first_date=local_date(F.min("ts_utc")), last_date=local_date(F.max("ts_utc")))
-        )
-        edges = self._edges.read(matching(dates.select(*AREA_SERIES)))
-        bounds = (
-            dates.join(edges, list(AREA_SERIES), "left")
-            .groupBy(*AREA_SERIES)
-            .agg(
-                F.max(F.when(date < F.col("first_date"), F.col("last_ts"))).alias("since"),
-                F.min(F.when(date > F.col("last_date"), F.col("first_ts"))).alias("until"),
-            )
+    def _nearby(self, touched: DataFrame) -> DataFrame:
+        """The winners of each series' touched blocks, with their ``point`` if they are one."""
+        place = {"block": time_block("ts_utc"), "day": floor_to("ts_utc", _DAY)}
+        blocks = touched.withColumns(place).groupBy(_SERIES_BLOCK)
+        days = blocks.agg(F.collect_set("day").alias("days"))
+        scope = matching(days.select(_SERIES_BLOCK), block=place["block"])
+        winners = self._winners_near(touched, timedelta(0), scope).withColumns(place)
+        return winners.join(days, _SERIES_BLOCK).select(
+            *_SERIES_BLOCK,
+            "day",
+            F.array_contains("days", F.col("day")).alias("is_touched"),
+            F.when(self._is_point(), F.struct("ts_utc", "value")).alias("point"),
         )
-        return Lookup(materialize(bounds), AREA_SERIES)
 
-    def _store_edges(self, winners: DataFrame, touched: DataFrame) -> None:
-        date, instant = local_date("ts_utc"), F.when(self._is_point(), F.col("ts_utc"))
-        edges = winners.groupBy(*AREA_SERIES, date.alias("local_date")).agg(
-            *named(first_ts=F.min(instant), last_ts=F.max(instant))
+    def _stretches(self, nearby: DataFrame) -> DataFrame:
+        """Each run of touched days, with the unchanged points that enclose it, if there are any."""
+        settled = F.when(~F.col("is_touched"), F.col("point"))
+        days = nearby.groupBy(*_SERIES_BLOCK, "day", "is_touched").agg(
+            *named(first=F.min(settled), last=F.max(settled))
+        )
+        other_blocks = (
+            self._edges.read(matching(days.select(*AREA_SERIES)))
+            .join(days, _SERIES_BLOCK, "left_anti")
+            .withColumns({"day": F.col("first.ts_utc"), "is_touched": F.lit(False)})
+        )
+        by_day = WholeSeries(AREA_SERIES, [], ["day"])
+        enclosed = by_day.with_neighbours(days.unionByName(other_blocks), ["last"], ["first"])
+        runs = enclosed.where("is_touched").groupBy(*AREA_SERIES, "previous_last", "next_first")
+        return runs.agg(
+            F.coalesce("previous_last.ts_utc", F.min("day")).alias("since"),
+            F.coalesce("next_first.ts_utc", add_steps(F.max("day"), 1, _DAY)).alias("until"),
         )
-        dates = touched.select(*AREA_SERIES, date.alias("local_date")).distinct()
-        self._edges.upsert(edges.transform(matching(dates)), delete_where=F.isnull("first_ts"))
 
-    def _store(self, winners: DataFrame, reach: Lookup) -> None:
-        points = winners.where(self._is_point()).select(*_INTERVAL, "value")
-        scope = _within(reach, self._instant)
-        self._result.rewrite(scope(self._rows_of(per_series(points, AREA_SERIES, _spans))), scope)
+    def _store_edges(self, nearby: DataFrame) -> None:
+        edges = nearby.groupBy(_SERIES_BLOCK).agg(*named(first=F.min("point"), last=F.max("point")))
+        self._edges.upsert(edges, delete_where=F.isnull("first"))
+
+    def _store(self, nearby: DataFrame) -> None:
+        stretches = materialize(self._stretches(nearby))
+        enclosing = F.explode(F.array("previous_last", "next_first"))
+        points = (
+            nearby.where("is_touched")
+            .select(*AREA_SERIES, "point")
+            .union(stretches.select(*AREA_SERIES, enclosing).distinct())
+            .where("point IS NOT NULL")
+            .select(*AREA_SERIES, "point.*")
+        )
+        spans = per_series(points, AREA_SERIES, _spans).transform(_within(stretches, "ts_utc"))
+        blocks = blocks_spanned(stretches, "since", "until")
+        self._result.rewrite(self._rows_of(spans), _within(stretches, self._instant), blocks)
 
     def _refresh(self, touched: DataFrame) -> None:
-        reach = self._reach(touched)
-        winners = materialize(self._winners.read(_within(reach, "ts_utc", with_end=True)))
-        run_concurrently(
-            self._spark,
-            partial(self._store, winners, reach),
-            partial(self._store_edges, winners, touched),
-        )
+        nearby = materialize(self._nearby(touched))
+        steps = partial(self._store, nearby), partial(self._store_edges, nearby)
+        run_concurrently(self._spark, *steps)
 
     def read(self) -> DataFrame:
         return self._result.read()

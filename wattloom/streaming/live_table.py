@@ -4,12 +4,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.clock import micros
+from wattloom.functions.clock import add_steps, time_block
 from wattloom.storage.keyed import KeyedTable, Scope
+from wattloom.storage.workspace import scratch_scope
+
+
+def blocks_spanned(rows: DataFrame, first: Column | str, last: Column | str) -> list[int]:
+    """The time blocks between two instants of any row. The calendar bounds their number."""
+    blocks = rows.select(F.explode(F.sequence(time_block(first), time_block(last))))
+    return [block for (block,) in blocks.distinct().collect()]
 
 
 class LiveTable(ABC):
@@ -18,14 +25,22 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
+        self._tables: list[KeyedTable] = []
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """Streaming transformations. Of an aggregate, ``merge`` gets the rows that changed."""
         return stream
 
     @abstractmethod
+    def _apply(self, batch: DataFrame) -> None:
+        """Change the tables. The batch may come again after a stop, which must change nothing."""
+
     def merge(self, batch: DataFrame) -> None:
-        """Take in one batch. It may come again after a stop, which must change nothing."""
+        """Take in one batch, release its scratch tables, and compact the tables that are due."""
+        with scratch_scope(self._spark):
+            self._apply(batch)
+        for table in self._tables:
+            table.compact_if_due()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -47,10 +62,11 @@ class LiveTable(ABC):
             .start()
         )
 
-    def _table(
-        self, name: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()
-    ) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self.folder}/{name}", schema, keys, order)
+    def _table(self, name: str, schema: str, keys: Sequence[str], **options) -> KeyedTable:
+        """A stored table of this job, with the options of ``KeyedTable``."""
+        table = KeyedTable(self._spark, f"{self.folder}/{name}", schema, keys, **options)
+        self._tables.append(table)
+        return table
 
 
 class WinnersTable(LiveTable):
@@ -70,14 +86,13 @@ class WinnersTable(LiveTable):
     def _refresh(self, touched: DataFrame) -> None:
         """Derive again whatever depends on the winners with these keys."""
 
-    def merge(self, batch: DataFrame) -> None:
+    def _apply(self, batch: DataFrame) -> None:
         self._refresh(self._winners.upsert(self._candidates(batch)))
 
     def _winners_near(self, touched: DataFrame, reach: timedelta, scope: Scope) -> DataFrame:
-        """The winners in a scope that begins at most ``reach`` before the touched instants.
+        """The winners in a scope that lies within ``reach`` of the touched instants.
 
-        The bound lets the scan skip older files.
+        Only the time blocks around those instants are read, however far apart they are.
         """
-        earliest = touched.agg(F.min(F.unix_micros("ts_utc"))).first()[0] or 0
-        is_recent = F.col("ts_utc") >= F.timestamp_micros(F.lit(earliest - micros(reach)))
-        return self._winners.read(lambda rows: scope(rows.where(is_recent)))
+        around = add_steps("ts_utc", -1, reach), add_steps("ts_utc", 1, reach)
+        return self._winners.read(scope, blocks_spanned(touched, *around))

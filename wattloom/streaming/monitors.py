@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wattloom.conventions import AREA_SERIES
 from wattloom.functions.cells import finite_or_null
 from wattloom.functions.measures import named
-from wattloom.operators.distribution import Lookup
+from wattloom.operators.distribution import join_lookup
 from wattloom.operators.profile import value_statistics
 from wattloom.operators.quartiles import is_high_outlier, is_low_outlier
 from wattloom.operators.readings import parse_readings
 from wattloom.storage.keyed import matching
 from wattloom.storage.workspace import materialize
-from wattloom.streaming.live_table import LiveTable
+from wattloom.streaming.live_table import LiveTable, blocks_spanned
 
 _COUNTERS = (
     "area_id bigint, series string, row_count bigint, null_time bigint, null_value bigint, "
@@ -21,7 +21,7 @@ _COUNTERS = (
 )
 _ALERTS = (
     "update_id bigint, area_id bigint, series string, start_utc timestamp, reading double, "
-    "lower_fence double, upper_fence double, alert string"
+    "lower_fence double, upper_fence double, alert string, published_at timestamp"
 )
 
 
@@ -45,7 +45,7 @@ class QualityCounters(LiveTable):
             *value_statistics(),
         )
 
-    def merge(self, batch: DataFrame) -> None:
+    def _apply(self, batch: DataFrame) -> None:
         self._counters.upsert(batch)
 
     def read(self) -> DataFrame:
@@ -55,27 +55,31 @@ class QualityCounters(LiveTable):
 class OutlierAlerts(LiveTable):
     """One alert per feed message that is not positive or lies outside its series' ``fences``.
 
+    The fences should be a stored table; each batch uses only those of its own series.
     Redeliveries are dropped against the stored alerts, however late they come. Spark's streaming
     deduplication would send all copies of a message to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fences: DataFrame):
         super().__init__(spark, folder)
-        bounds = materialize(fences.select(*AREA_SERIES, "lower_fence", "upper_fence"))
-        self._fences = Lookup(bounds, AREA_SERIES)
-        self._alerts = self._table("alerts", _ALERTS, ["update_id"])
+        self._fences = fences.select(*AREA_SERIES, "lower_fence", "upper_fence")
+        self._alerts = self._table("alerts", _ALERTS, ["update_id"], time="published_at")
 
-    def merge(self, batch: DataFrame) -> None:
+    def _apply(self, batch: DataFrame) -> None:
         reading = finite_or_null(F.col("reading"))
         alert = (
             F.when(reading <= 0, "non_positive")
             .when(is_low_outlier(reading), "low")
             .when(is_high_outlier(reading), "high")
         )
-        fenced = self._fences.join(batch.distinct(), spread_by=["update_id"])
+        messages = materialize(batch.distinct())
+        in_batch = matching(messages.select(*AREA_SERIES).distinct())
+        fences = materialize(self._fences.transform(in_batch))
+        fenced = join_lookup(messages, fences, AREA_SERIES, spread_by=["update_id"])
         alerts = fenced.withColumn("alert", alert).where(F.isnotnull("alert"))
-        known = self._alerts.read(matching(alerts.select("update_id")))
+        blocks = blocks_spanned(messages, "published_at", "published_at")
+        known = self._alerts.read(matching(alerts.select("update_id")), blocks)
         self._alerts.upsert(alerts.join(known, "update_id", "left_anti"))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("published_at")

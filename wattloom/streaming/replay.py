@@ -1,7 +1,8 @@
 """Backfill: bring a live table up to date by replaying stored history through its stream.
 
 The history lands in a watched folder in several deliveries. The query is started from its saved
-progress for each one and stops when it has caught up, as a scheduled job would.
+progress for each one and stops when it has caught up, as a scheduled job would. A later replay
+into the same table delivers only what the history has gained since.
 """
 
 import uuid
@@ -10,62 +11,89 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.sources.raw_files import scan_lines, write_raw_files
+from wattloom.operators.distribution import join_lookup
+from wattloom.sources.raw_files import ANY_FILE_AGE, scan_lines, write_raw_files
 from wattloom.storage.folders import Folder
+from wattloom.storage.workspace import materialize
 from wattloom.streaming.live_table import LiveTable
 
 DELIVERIES = 3
 
 
-def _deliver(
-    spark: SparkSession,
-    table: LiveTable,
-    stage: Callable[[str], None],
-    watch: Callable[[str], DataFrame],
-) -> DataFrame:
-    """Stage the deliveries once, then land them one by one. A stopped replay carries on."""
-    inbox = Folder(spark, f"{table.folder}/replay")
-    if not inbox.exists("staged"):
-        draft = f"staging-{uuid.uuid4().hex}"
-        stage(f"{inbox.path}/{draft}")
-        inbox.rename(draft, "staged")
-    was_started = inbox.exists("landed")
-    inbox.create("landed")
-    stream = watch(f"{inbox.path}/landed")
-    if was_started:
-        table.start(stream).awaitTermination()
-    for name in Folder(spark, f"{inbox.path}/staged").names():
-        if name.startswith("delivery="):
-            inbox.rename(f"staged/{name}", f"landed/{name.replace('=', '-')}")
-            table.start(stream).awaitTermination()
-    return table.read()
+class _Inbox:
+    """Deliveries wait in ``staged/<lot>/`` and are moved to ``landed/`` one by one."""
+
+    def __init__(self, spark: SparkSession, table: LiveTable, watch: Callable[[str], DataFrame]):
+        self._spark, self._table = spark, table
+        self._folder = Folder(spark, f"{table.folder}/replay")
+        self.staged, self.landed = (f"{self._folder.path}/{name}" for name in ("staged", "landed"))
+        self._folder.create("staged")
+        self._folder.create("landed")
+        self._stream = watch(self.landed)
+
+    def has_history(self) -> bool:
+        """Finish whatever an earlier replay left undone, and tell whether it delivered anything."""
+        if Folder(self._spark, self.landed).names():
+            self._table.start(self._stream).awaitTermination()
+        self._land_all()
+        return bool(Folder(self._spark, self.landed).names())
+
+    def deliver(self, stage: Callable[[str], None]) -> DataFrame:
+        """Stage a lot of deliveries as a whole, land them, and return the table's result."""
+        lot = uuid.uuid4().hex
+        stage(f"{self._folder.path}/draft-{lot}")
+        self._folder.rename(f"draft-{lot}", f"staged/{lot}")
+        self._land_all()
+        return self._table.read()
+
+    def _land_all(self) -> None:
+        for lot in Folder(self._spark, self.staged).names():
+            for name in Folder(self._spark, f"{self.staged}/{lot}").names():
+                if name.startswith("delivery="):
+                    number = name.removeprefix("delivery=")
+                    self._folder.rename(f"staged/{lot}/{name}", f"landed/{lot}-{number}")
+                    self._table.start(self._stream).awaitTermination()
 
 
 def replay_rows(
     rows: DataFrame, order: Sequence[str], table: LiveTable, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the rows, in about equal batches by ``order``, and return the table's result."""
+    """Stream the new rows, in about equal batches by ``order``, and return the table's result.
+
+    Repeats count: a row is new as often as the history holds it beyond what was delivered.
+    """
     spark = rows.sparkSession
     files_each = spark.sparkContext.defaultParallelism
+    options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
+    inbox = _Inbox(spark, table, spark.readStream.schema(rows.schema).options(**options).parquet)
+    if inbox.has_history():
+        delivered = spark.read.schema(rows.schema).parquet(inbox.landed, recursiveFileLookup=True)
+        rows = rows.exceptAll(delivered)
 
     def stage(path: str) -> None:
         ranged = rows.repartitionByRange(deliveries * files_each, *order)
         delivery = F.floor(F.spark_partition_id() / files_each)
         ranged.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
 
-    def watch(path: str) -> DataFrame:
-        return spark.readStream.schema(rows.schema).parquet(path, recursiveFileLookup=True)
-
-    return _deliver(spark, table, stage, watch)
+    return inbox.deliver(stage)
 
 
 def replay_files(lines: DataFrame, table: LiveTable, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream archived lines as whole files, in no particular order; return the table's result."""
-    spark = lines.sparkSession
-    delivery = F.pmod(F.hash("folder_id", "file_name"), F.lit(deliveries))
-    return _deliver(
-        spark,
-        table,
-        lambda path: write_raw_files(lines.withColumn("delivery", delivery), path, ["delivery"]),
-        lambda path: scan_lines(spark.readStream, path),
-    )
+    """Stream archived lines as whole files, in no particular order; return the table's result.
+
+    Each lot records a digest per file. A file that has gained lines is delivered again, whole.
+    """
+    spark, file = lines.sparkSession, ["folder_id", "file_name"]
+    inbox = _Inbox(spark, table, lambda path: scan_lines(spark, path, as_stream=True))
+    digest = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("line_no", "line_text")))
+    digests = lines.groupBy(file).agg(digest.alias("digest"))
+    if inbox.has_history():
+        digests = materialize(digests.subtract(spark.read.parquet(f"{inbox.staged}/*/digests")))
+        lines = join_lookup(lines, digests.select(file), file, ["line_no"], how="inner")
+
+    def stage(path: str) -> None:
+        delivery = F.pmod(F.hash(*file), F.lit(deliveries))
+        write_raw_files(lines.withColumn("delivery", delivery), path, ["delivery"])
+        digests.write.parquet(f"{path}/digests")
+
+    return inbox.deliver(stage)
