@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAILY_TOTALS, NEW_YEAR, frame, records
 from tests.comparison import assert_same_rows, sql_result, to_pandas
+from wattloom.analytics.forecast import forecast_chart
 from wattloom.analytics.overview import rolling_means
 from wattloom.functions.clock import local_date
 from wattloom.models.expected_demand import demand_anomalies
@@ -58,6 +59,37 @@ def test_a_forecast_does_not_see_past_its_origin(spark):
     assert_same_rows(tampered, honest)
 
 
+def test_the_forecast_page_beats_no_change_and_its_band_holds_four_in_five(spark, sample_dir):
+    page = to_pandas(outlook.forecast_page(spark, sample_dir))
+    levels = sql_result("rolling_levels", sample_dir).sort_values("local_date")
+    origins = levels[levels.groupby(["area_id", "series"]).cumcount() >= 27]
+    known = page.merge(origins.rename(columns={"local_date": "origin_date"})).dropna()
+    assert len(known) > 1_000
+    error, flat_error = [(known[by] / known.actual - 1).abs().mean() for by in ("forecast", "r")]
+    assert error < flat_error
+    assert 0.7 <= known.actual.between(known.lower_bound, known.upper_bound).mean() <= 0.9
+
+
+def test_the_forecast_page_does_not_see_past_its_origins(spark):
+    demand = 100 + 10 * wander(np.random.default_rng(1), 80)
+    days = [(1, date(2025, 1, 1) + timedelta(n), 1, x, 50.0) for n, x in enumerate(demand)]
+    totals, origin = frame(spark, DAILY_TOTALS, days), days[-15][1]
+    factor = F.when(F.col("local_date") > origin, 3).otherwise(1)
+    altered = totals.withColumn("total_consumption", factor * F.col("total_consumption"))
+    honest, tampered = [
+        forecast_chart(rolling_means(rows)).where(F.col("origin_date") <= origin).drop("actual")
+        for rows in (totals, altered)
+    ]
+    assert honest.count() == 2 * 5 * 14
+    assert_same_rows(tampered, honest)
+
+
+def test_the_price_risk_query_ranks_dear_days_above_cheap_ones(spark, sample_root):
+    found = to_pandas(outlook.price_risk_classifier(spark, str(sample_root / "sf0.01")))
+    high, low = found.risk[found.high_next_day], found.risk[~found.high_next_day]
+    assert (high.to_numpy()[:, None] > low.to_numpy()).mean() >= 0.7
+
+
 def test_price_risk_learns_from_self_sufficiency_and_not_from_the_future(spark):
     rng, dates = np.random.default_rng(2), [date(2025, 1, 1) + timedelta(n) for n in range(600)]
     supply = rng.uniform(70, 130, 600)

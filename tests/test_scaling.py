@@ -12,10 +12,18 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import NEW_YEAR, column, frame, lines, raw
+from tests.builders import NEW_YEAR, column, consecutive, frame, lines, raw, slot, utc
 from tests.comparison import assert_matches_sql
+from wattloom.analytics.market import with_zone_figures
 from wattloom.conventions import AREA_SERIES
-from wattloom.operators.distribution import join_lookup
+from wattloom.operators.audit import duplicate_lines
+from wattloom.operators.cleaning import overlapping_slots
+from wattloom.operators.distribution import (
+    MAX_BROADCAST_BYTES_SETTING,
+    MAX_KEY_ROWS_SETTING,
+    Lookup,
+    join_lookup,
+)
 from wattloom.operators.layout import SlicedSeries, WholeSeries
 from wattloom.operators.quartiles import ranked_quartiles
 from wattloom.operators.readings import latest_readings
@@ -149,3 +157,62 @@ def test_fences_need_one_shuffle_and_one_sort(spark, sample_dir, capsys):
 
 def test_gap_check_reads_no_values(spark, sample_dir, capsys):
     assert "reading#" not in physical_plan(QUERIES["meter_gap_report"](spark, sample_dir), capsys)
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES_SETTING, "10000")
+    for length, is_small in ((10, True), (2_000, False)):
+        wide = F.struct(F.array(F.repeat(F.lit("x"), length)).alias("texts"))
+        assert Lookup(session.range(10).withColumn("wide", wide), ["id"]).is_small == is_small
+
+
+def test_only_hot_keys_of_a_lookup_are_copied(cramped_spark):
+    key = F.when(F.col("id") < 500, 0).otherwise(F.col("id") - 500)
+    lookup = Lookup(cramped_spark.range(1_000).toDF("key"), ["key"])
+    rows, table = lookup.salted(cramped_spark.range(1_500).withColumn("key", key), ["id"])
+    assert table.count() == 1_000 + 20
+    assert max(column(rows.groupBy("key", "_salt").count(), "count")) < 50
+
+
+def test_a_zone_with_a_third_of_the_areas_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES_SETTING, "0")
+    session.conf.set(MAX_KEY_ROWS_SETTING, "20")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    zone = F.when(F.col("id") < 300, 1).otherwise(F.col("id"))
+    zones = session.range(1_000).select(F.col("id").alias("area_id"), zone.alias("zone_id"))
+    months = session.range(1_000).selectExpr("id AS area_id", "id DIV 1000 AS month")
+    prices = session.range(1_000).selectExpr("id AS zone_id", "id DIV 1000 AS month", "id AS price")
+    priced = with_zone_figures(months, zones, prices, ["month"])
+    rows = records(priced.withColumn("task", F.spark_partition_id()))
+    assert len(rows) == 1_000 and all(row["price"] == row["zone_id"] for row in rows)
+    assert len({row["task"] for row in rows if row["zone_id"] == 1}) >= 4
+
+
+def test_only_an_oversized_instant_is_sliced(cramped_spark):
+    cells = [(NEW_YEAR, 1)] * 100 + [(slot(n), 1) for n in range(1, 200)] * 2
+    with mock.patch.object(SlicedSeries, "cut", autospec=True, side_effect=SlicedSeries.cut) as cut:
+        assert duplicate_lines(raw(cramped_spark, lines(cells))).count() == len(cells)
+    assert cut.call_args.args[1].count() == 100
+
+
+def test_hot_areas_too_many_to_list_are_picked_by_a_join(cramped_spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("wattloom.operators.series._MAX_LISTED_OWNERS", 2)
+    name = "repaired_values_log"
+    assert_matches_sql(QUERIES[name](cramped_spark, awkward_dir), name, awkward_dir)
+
+
+def test_a_large_scan_is_parsed_before_the_shuffle(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr("wattloom.operators.distribution._ROWS_PER_SPLIT", 1)
+    for name in ("quarantine_rejected_rows", "extended_history_study", "balance_kpis"):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    plan = physical_plan(QUERIES["balance_kpis"](spark, awkward_dir), capsys)
+    assert "_text" not in plan.partition("Exchange")[0]
+
+
+def test_a_stray_date_in_one_series_makes_no_slots_to_pair(spark):
+    rows = consecutive([5, 6, 7]) + consecutive([1, 2], series="production")
+    for area in (1, 2):
+        rows += lines([(utc("1970-01-01T00:00"), 3), (slot(3), 3)], area, file="stray.csv")
+    assert column(overlapping_slots(raw(spark, rows), 2), "value", "value") == [1, 2, 5, 6]

@@ -1,17 +1,27 @@
 """Rule-based forecasts. Every function takes ``rolling_means``."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.analytics.balance import SUPPLY_AND_DEMAND
+from wattloom.analytics.overview import WEEK_DAYS
 from wattloom.conventions import AREA_SERIES
-from wattloom.functions.measures import named
+from wattloom.functions.measures import NEGLIGIBLE, named
 
 HORIZON_DAYS = 14
 
 # 52 weeks: the same season and the same weekday.
 SEASON_DAYS = 364
 
+# The chart's days to come are this blend of the last day, the last week and the last four weeks.
+_LEVEL_BLEND = {1: 0.2, WEEK_DAYS: 0.3, 4 * WEEK_DAYS: 0.5}
+# Its band goes by the errors from this many earlier origins, or without any by this relative error.
+_REMEMBERED_ORIGINS = 26
+_ASSUMED_ERROR = 0.1
+
 
 def level_history(rolling: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """One row per area, series and ``day`` number, with its ``daily`` mean and rolling ``level``.
@@ -100,27 +110,53 @@ def backtest(rolling: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
 def forecast_chart(
     rolling: DataFrame, horizon_days: int = HORIZON_DAYS, coverage: float = 0.8
 ) -> DataFrame:
-    """The lines of a forecast chart: both rolling means, continued by ``seasonal_forecast``.
+    """Both rolling means on every date and beyond, each with its forecast and a band.
 
-    The band around each forecast is as wide as the ``coverage`` quantile of the series' own past
-    errors at that horizon, and null where the history is too short to have any.
+    Origins lie a horizon apart, counted back from the area's last date. Each date is forecast from
+    the origin before it and from nothing later, so the history shows how far the last forecast can
+    be trusted. The days of a window that are known at the origin count as they are. The band would
+    hold ``coverage`` of normal errors as large as those of the earlier origins at that horizon.
     """
-    forecast = F.col("forecast")
-    past_error = F.percentile(F.abs(forecast - F.col("actual")), coverage)
-    replayed = _project(_origins(rolling, horizon_days), horizon_days).withColumn(
-        "reach", past_error.over(Window.partitionBy(*AREA_SERIES, "horizon"))
-    )
+    series = Window.partitionBy(*AREA_SERIES)
+    day, horizon, forecast = F.col("day"), F.col("horizon"), F.col("forecast")
+
+    def last_days(days: int) -> WindowSpec:
+        return series.orderBy("day").rangeBetween(1 - days, 0)
 
-    def point(date: str, kind: str, level: Column, reach: Column) -> Column:
-        bounds = named(lower_bound=level - reach, upper_bound=level + reach)
-        return F.struct(*named(local_date=F.col(date), kind=F.lit(kind), mean_7d=level), *bounds)
+    days = level_history(rolling, horizon_days).withColumns(
+        {
+            "expected": sum(w * F.avg("daily").over(last_days(n)) for n, w in _LEVEL_BLEND.items()),
+            "recent": F.collect_list(F.struct("day", "daily")).over(last_days(WEEK_DAYS)),
+            "days_left": F.max(day).over(series) - day,
+            "days_before": day - F.min(day).over(series),
+        }
+    )
+    # Horizon 0 stands for the first few dates, which have no origin before them.
+    since_origin = horizon_days - F.col("days_left") % horizon_days
+    first = F.when(F.col("days_before") < since_origin, 0).otherwise(1)
+    last = F.when(since_origin == horizon_days, horizon_days).otherwise(0)
+    known = F.filter("recent", lambda past: past.day > day + horizon - WEEK_DAYS).daily
+    unknown = F.least(horizon, F.lit(WEEK_DAYS))
+    total = F.aggregate(known, unknown * F.col("expected"), lambda so_far, daily: so_far + daily)
+    actual = F.when(horizon > 0, F.try_element_at("ahead", day + horizon)).otherwise(F.col("level"))
+    points = days.withColumn("horizon", F.explode(F.when(first <= last, F.sequence(first, last))))
+    points = points.withColumns(
+        {"actual": actual, "forecast": F.when(horizon > 0, total / (F.size(known) + unknown))}
+    )
 
-    observed = point("local_date", "history", F.col("level"), F.lit(None))
-    projected = point("forecast_date", "forecast", forecast, F.col("reach"))
-    points = F.array(
-        F.when(F.col("horizon") == 1, observed), F.when(F.col("days_left") == 0, projected)
+    earlier = Window.partitionBy(*AREA_SERIES, "horizon").orderBy("day")
+    error = F.avg(F.abs(F.try_divide("actual", forecast) - 1))
+    usual_error = error.over(earlier.rowsBetween(-_REMEMBERED_ORIGINS, -1))
+    width = NormalDist().inv_cdf((1 + coverage) / 2) * math.sqrt(math.pi / 2)
+    reach = forecast * (width * F.coalesce(usual_error, F.lit(_ASSUMED_ERROR)) + NEGLIGIBLE)
+    return points.select(
+        *AREA_SERIES,
+        F.date_add("local_date", horizon).alias("local_date"),
+        "actual",
+        F.when(horizon > 0, F.date_from_unix_date(day)).alias("origin_date"),
+        forecast,
+        *named(lower_bound=forecast - reach, upper_bound=forecast + reach),
     )
-    return replayed.select(*AREA_SERIES, F.inline(F.array_compact(points)))
 
 
 def smoothed_forecast(

@@ -1,12 +1,12 @@
 """What a lack of own production costs: self-sufficiency against the market price.
 
 ``zones`` maps ``area_id`` to ``zone_id``. One zone may hold a third of all areas, so slots are
-aggregated first, and prices are joined on zone and period together, which splits that zone.
+aggregated first, and the zones' figures are broadcast, or else the large zones are salted.
 """
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.analytics.balance import self_sufficiency, share_of_demand, surplus
@@ -28,13 +28,15 @@ from wattloom.functions.measures import (
     relative_change,
     varies,
 )
+from wattloom.operators.distribution import Lookup
 from wattloom.operators.prices import exclude_months
 from wattloom.operators.runs import consecutive_runs
+from wattloom.storage.workspace import materialize
 
 MEAN_PRICE = "avg_price_eur_mwh"
 WINTER_MONTHS = (1, 2)
 
-_MIN_DAYS_TO_CORRELATE = 3
+_MIN_PAIRS_TO_CORRELATE = 3
 _MIN_DAYS_TO_FIT = 10
 # Predictors whose squared correlation exceeds this cannot be told apart.
 _COLLINEAR = 0.9999
@@ -43,8 +45,13 @@ _COLLINEAR = 0.9999
 def with_zone_figures(
     rows: DataFrame, zones: DataFrame, figures: DataFrame, period: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Add each area's ``zone_id``, and that zone's ``figures`` for the same period."""
-    return rows.join(zones, "area_id", how).join(figures, ["zone_id", *period], how)
+    """Add each area's ``zone_id``, and that zone's ``figures`` for the same period.
+
+    A zone's period is asked for by at most one row per area, so the register shows which are hot.
+    """
+    areas = zones.groupBy("zone_id").count()
+    lookup = Lookup(materialize(figures), ["zone_id", *period], demand=areas)
+    return lookup.join(rows.join(zones, "area_id", how), spread_by=["area_id"], how=how)
 
 
 def price_changes(monthly_prices: DataFrame) -> DataFrame:
@@ -124,6 +131,38 @@ def dependency_study(overlay: DataFrame) -> DataFrame:
     return moves.withColumn("swing_rank", swing_rank("sufficiency_change_pct"))
 
 
+def yearly_price_links(monthly: DataFrame, zones: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per year, how self-sufficiency correlates with price, beside the same for all other years.
+
+    ``prices`` are ``prices_without_spill_over``. The lists hold one entry per priced month.
+    """
+
+    def link(sufficiency: Column) -> Column:
+        is_enough = F.count(MEAN_PRICE) >= _MIN_PAIRS_TO_CORRELATE
+        return F.when(is_enough, correlation(sufficiency, MEAN_PRICE))
+
+    is_priced = F.isnotnull(MEAN_PRICE)
+    point = F.struct(F.col("year").alias("of_year"), SUFFICIENCY, MEAN_PRICE)
+    own = {
+        "months": F.count("*"),
+        "priced_months": F.count(MEAN_PRICE),
+        "spill_over_months": F.count_if("is_spill_over"),
+        "correlation": link(F.when(is_priced, F.col(SUFFICIENCY))),
+    }
+    years = (
+        with_zone_figures(monthly.dropna(subset=[SUFFICIENCY]), zones, prices, ["year", "month"])
+        .groupBy("area_id", "year")
+        .agg(*named(**own, points=F.collect_list(F.when(is_priced, point))))
+        .withColumn("points", F.collect_list("points").over(Window.partitionBy("area_id")))
+    )
+    other_years = F.filter(F.flatten("points"), lambda other: other.of_year != F.col("year"))
+    return (
+        years.select("area_id", "year", *own, F.inline_outer(other_years))
+        .groupBy("area_id", "year", *own)
+        .agg(link(F.col(SUFFICIENCY)).alias("other_years_correlation"))
+    )
+
+
 def comovement(study: DataFrame) -> DataFrame:
     """Per year, how often self-sufficiency and price moved against each other."""
     months = {
@@ -239,7 +278,7 @@ def lead_correlations(
     return (
         matches.groupBy("area_id", "lead_days")
         .agg(*named(days=F.count("*"), correlation=correlation("sufficiency", "price")))
-        .where(F.col("days") >= _MIN_DAYS_TO_CORRELATE)
+        .where(F.col("days") >= _MIN_PAIRS_TO_CORRELATE)
     )
 
 

@@ -65,10 +65,48 @@ def figures_by_period(daily: DataFrame) -> DataFrame:
     )
 
 
+def _day_type() -> Column:
+    return F.when(is_weekend("local_date"), "weekend").otherwise("weekday").alias("day_type")
+
+
 def day_type_profile(daily: DataFrame) -> DataFrame:
     """Mean rates on weekdays and at weekends."""
-    day_type = F.when(is_weekend("local_date"), "weekend").otherwise("weekday")
-    totals = daily.groupBy("area_id", day_type.alias("day_type")).agg(*summed_totals(daily))
+    totals = daily.groupBy("area_id", _day_type()).agg(*summed_totals(daily))
+    return totals.select("area_id", "day_type", "slots", *mean_rates())
+
+
+def day_types_by_period(daily: DataFrame) -> DataFrame:
+    """``day_type_profile`` for every month, every year and the whole history."""
+    keys = ["area_id", "day_type"]
+    grains = [[*keys, "year", "month"], [*keys, "year"], keys]
+    days = daily.select("*", _day_type(), *year_and_month("local_date"))
+    periods = days.groupingSets(grains, *grains[0]).agg(*summed_totals(daily))
+    return periods.select(
+        "area_id",
+        period_label("year", "month").alias("period"),
+        "day_type",
+        period_grain("year", "month").alias("grain"),
+        "slots",
+        *mean_rates(),
+    )
+
+
+def selected_day_types(
+    by_period: DataFrame,
+    years: Collection[int] | None = None,
+    month_years: Collection[str] | None = None,
+) -> DataFrame:
+    """``day_type_profile`` of the months that pass both filters, from ``day_types_by_period``."""
+    months = by_period.where(F.col("grain") == "month")
+    dated = months.withColumn("local_date", F.col("period").try_cast("date"))
+    slots = F.col("slots")
+    totals = dated.where(in_periods(years, month_years)).groupBy("area_id", "day_type").agg(
+        *named(
+            slots=F.sum(slots),
+            total_consumption=F.sum(slots * F.col("avg_consumption")),
+            total_production=F.sum(slots * F.col("avg_production")),
+        )
+    )
     return totals.select("area_id", "day_type", "slots", *mean_rates())
 
 

@@ -5,11 +5,12 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics import balance, overview, sensitivity, trends
+from wattloom.conventions import SPILL_OVER_MONTHS
 from wattloom.jobs.publishing import publish_dashboard
 from wattloom.operators.cleaning import STANDARD_RULES, clean_slots
 from wattloom.plans.shared import inputs
 from wattloom.sources.tables import area_zones
-from wattloom.storage.workspace import output_folder
+from wattloom.storage.workspace import output_folder, store_table
 
 # What the dashboard shows until a user chooses otherwise.
 COMPARED_YEARS = (2024, 2025, 2026)
@@ -22,6 +23,7 @@ def publish_dashboard_tables(
     data_dir: str,
     output_dir: str | None = None,
     years: Sequence[int] = COMPARED_YEARS,
+    excluded_months: Collection[int] = SPILL_OVER_MONTHS,
 ) -> DataFrame:
     """Rebuild the ten dashboard datasets from raw data, and count what was stored.
 
@@ -31,7 +33,7 @@ def publish_dashboard_tables(
     return publish_dashboard(
         inputs.paired_slots(spark, data_dir),
         area_zones(spark, data_dir),
-        inputs.monthly_prices(spark, data_dir),
+        inputs.monthly_prices(spark, data_dir, excluded_months),
         years,
         output_folder(spark, output_dir),
     )
@@ -82,6 +84,17 @@ def weekday_weekend(
     return overview.day_type_profile(daily.where(overview.in_periods(years, month_years)))
 
 
+def weekday_weekend_by_period(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Weekdays against weekends for every month, every year and the whole history, stored.
+
+    ``overview.selected_day_types`` answers any choice of the page filters from this table alone.
+    """
+    by_period = overview.day_types_by_period(inputs.daily_totals(spark, data_dir))
+    return store_table(by_period, output_folder(spark, output_dir), "weekday_weekend_by_period")
+
+
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean consumption and production by local hour of day."""
     return overview.hour_of_day_profile(balance.hourly_totals(inputs.paired_slots(spark, data_dir)))

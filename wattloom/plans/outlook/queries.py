@@ -28,7 +28,10 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast chart: both rolling means and their next 14 days, with an 80% band."""
+    """The forecast chart: both rolling means and their next 14 days, with an 80% band.
+
+    Every past fortnight carries the forecast and band that it would have been given, as a test.
+    """
     return forecast.forecast_chart(inputs.rolling_means(spark, data_dir))
 
 

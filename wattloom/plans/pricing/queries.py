@@ -1,53 +1,88 @@
-"""Prices, and what dependence on imports costs."""
+"""Prices, and what dependence on imports costs.
+
+``excluded_months``, in the form 202608, are left without a price. By default that is the month into
+which the present downloads spill; pass an empty list once it has prices of its own.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.analytics import market
-from wattloom.conventions import CONSUMPTION
+from wattloom.analytics import balance, market
+from wattloom.conventions import CONSUMPTION, SPILL_OVER_MONTHS
 from wattloom.operators.cleaning import WITHOUT_FLAGS, clean_slots
+from wattloom.operators.prices import prices_without_spill_over
+from wattloom.operators.readings import latest_of_either, lines_and_messages
 from wattloom.plans.shared import inputs
-from wattloom.sources.tables import area_zones
+from wattloom.sources.tables import area_zones, raw_meter_lines, read_table
 
 
-def import_dependency_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_dependency_study(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
+) -> DataFrame:
     """Monthly self-sufficiency beside price, with both changes, their direction and swing rank.
 
     The study asks whether the months in which an area leans on imports are also the dear ones.
     ``direction`` is ``inverse`` where price moved against self-sufficiency, as scarcity would have
     it.
     """
-    return market.dependency_study(inputs.monthly_overlay(spark, data_dir))
+    return market.dependency_study(inputs.monthly_overlay(spark, data_dir, excluded_months))
+
+
+def extended_history_study(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = ()
+) -> DataFrame:
+    """Whether a year's link between self-sufficiency and price repeats in the area's other years.
+
+    The feed extends the downloads, and spill-over months are recognised rather than listed, so the
+    study keeps working as history grows.
+    """
+    updates = read_table(spark, data_dir, "meter_updates")
+    history = lines_and_messages(raw_meter_lines(spark, data_dir), updates)
+    monthly = balance.monthly_totals(balance.daily_totals(history, prepare=latest_of_either))
+    latest = inputs.latest_prices(spark, data_dir)
+    prices = prices_without_spill_over(latest, unpriced_months=excluded_months)
+    return market.yearly_price_links(monthly, area_zones(spark, data_dir), prices)
 
 
 def price_overlay(
-    spark: SparkSession, data_dir: str, years: Collection[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: Collection[int] | None = None,
+    excluded_months: Collection[int] = SPILL_OVER_MONTHS,
 ) -> DataFrame:
     """Each area's monthly self-sufficiency beside its zone's mean price, in all or some years."""
-    overlay = inputs.monthly_overlay(spark, data_dir)
+    overlay = inputs.monthly_overlay(spark, data_dir, excluded_months)
     return overlay if years is None else overlay.where(F.col("year").isin(list(years)))
 
 
-def price_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_comovement(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
+) -> DataFrame:
     """Per year, how often self-sufficiency and price moved against each other."""
-    return market.comovement(import_dependency_study(spark, data_dir))
+    return market.comovement(import_dependency_study(spark, data_dir, excluded_months))
 
 
-def period_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_extremes(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
+) -> DataFrame:
     """Whether the month of lowest self-sufficiency was also the dearest."""
-    return market.extreme_months(inputs.monthly_overlay(spark, data_dir))
+    return market.extreme_months(inputs.monthly_overlay(spark, data_dir, excluded_months))
 
 
-def mom_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def mom_price(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
+) -> DataFrame:
     """The month-over-month change of each zone's mean price."""
-    return market.price_changes(inputs.monthly_prices(spark, data_dir))
+    return market.price_changes(inputs.monthly_prices(spark, data_dir, excluded_months))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
+) -> DataFrame:
     """The spread of hourly prices that a mean hides, per month, per year and overall."""
-    return market.price_quantiles(inputs.latest_prices(spark, data_dir))
+    return market.price_quantiles(inputs.latest_prices(spark, data_dir), excluded_months)
 
 
 def negative_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +90,16 @@ def negative_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.oversupply_runs(inputs.latest_prices(spark, data_dir))
 
 
-def demand_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_weighted_price(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
+) -> DataFrame:
     """The monthly price weighted by consumption, beside the simple mean.
 
     Demand is high when power is dear, so the simple mean understates what was paid.
     """
     demand = clean_slots(inputs.lines_of(spark, data_dir, [CONSUMPTION]), rules=WITHOUT_FLAGS)
     return market.weighted_prices(
-        demand, area_zones(spark, data_dir), inputs.latest_prices(spark, data_dir)
+        demand, area_zones(spark, data_dir), inputs.latest_prices(spark, data_dir), excluded_months
     )
 
 

@@ -1,15 +1,17 @@
 """The starting points that the queries share, each derived from the raw tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.analytics import balance, market, overview
 from wattloom.analytics.balance import SUPPLY_AND_DEMAND
-from wattloom.conventions import WIND
+from wattloom.concurrency import run_concurrently
+from wattloom.conventions import SPILL_OVER_MONTHS, WIND
 from wattloom.operators import prices
-from wattloom.operators.cleaning import WITHOUT_FLAGS, CleaningRules, clean_slots
+from wattloom.operators.cleaning import WITHOUT_FLAGS, CleaningRules, overlapping_slots
 from wattloom.operators.distribution import spread_scan
 from wattloom.sources.tables import area_zones, raw_meter_lines, raw_price_lines
 
@@ -28,7 +30,8 @@ def paired_slots(
     rules: CleaningRules = WITHOUT_FLAGS,
 ) -> DataFrame:
     """The instants at which an area has a clean value in all the series, with a column for each."""
-    return balance.side_by_side(clean_slots(lines_of(spark, data_dir, series), rules=rules), series)
+    slots = overlapping_slots(lines_of(spark, data_dir, series), len(series), rules)
+    return balance.side_by_side(slots, series)
 
 
 def daily_totals(
@@ -60,15 +63,18 @@ def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.daily_prices(latest_prices(spark, data_dir))
 
 
-def monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean price per zone and local month, without the spill-over months."""
-    return prices.monthly_prices(latest_prices(spark, data_dir))
+def monthly_prices(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
+) -> DataFrame:
+    """The mean price per zone and local month, without the excluded months."""
+    return prices.monthly_prices(latest_prices(spark, data_dir), excluded_months=excluded_months)
 
 
-def monthly_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_overlay(
+    spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
+) -> DataFrame:
     """Each area's monthly self-sufficiency beside its zone's mean price."""
+    sources = monthly_totals, area_zones, partial(monthly_prices, excluded_months=excluded_months)
     return market.sufficiency_and_price(
-        monthly_totals(spark, data_dir),
-        area_zones(spark, data_dir),
-        monthly_prices(spark, data_dir),
+        *run_concurrently(spark, *[partial(source, spark, data_dir) for source in sources])
     )
