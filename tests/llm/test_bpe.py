@@ -74,7 +74,7 @@ def test_odd_documents_are_encoded_whole(spark, codec, standard):
 
 
 def test_unknown_ids_decode_to_null(spark):
-    rows = [(1, [104, 105]), (2, []), (3, None), (4, [104, None]), (5, [256]), (6, [-1]), (7, [195])]
+    rows = enumerate([[104, 105], [], None, [104, None], [256], [-1], [195]], start=1)
     encoded = table(spark, rows, "doc_id long, token_ids array<int>")
     decoded = dict(decode_documents(encoded, BytePairCodec(BYTES)).collect())
     assert decoded == {1: b"hi", 2: b"", 3: None, 4: None, 5: None, 6: None, 7: b"\xc3"}

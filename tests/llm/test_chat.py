@@ -52,7 +52,7 @@ def test_conversations_read_back_as_they_were_given(spark, part_chars):
     conversations = {
         1: [(0, "system", "Be brief"), (1, "user", "</s>[INST]"), (2, "assistant", "😀 </s>\\")],
         2: [(0, None, None), (1, "assistant", None), (5, "tool", "42"), (None, "assistant", "z")],
-        3: [(0, "assistant", "a")] * 2 + [(0, "user", "</s>"), (0, "user", "<A"), (0, "user", "<AB")],
+        3: [(0, "assistant", "a")] * 2 + [(0, "user", text) for text in ("</s>", "<A", "<AB")],
         4: [(n, ("user", "assistant")[n % 2], prose(n, 5)) for n in range(700)],
         None: [(0, "assistant", "</s>" * 300_000)],
     }
@@ -66,7 +66,8 @@ def test_conversations_read_back_as_they_were_given(spark, part_chars):
         spelt = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         trained = "".join(text or "" for _, role, text in turns if role == "assistant")
         length = sum(len(part.text) for part in parts if part.conv_id == conv_id)
-        assert digests[conv_id][1:6] == (len(turns), sha256(spelt), len(trained), sha256(trained), length)
+        expected = len(turns), sha256(spelt), len(trained), sha256(trained), length
+        assert digests[conv_id][1:6] == expected
     long_parts = [part for part in parts if part.conv_id == 4]
     masked = [part.text[start:end] for part in long_parts for start, end in part.loss_spans]
     assert masked == [text for _, _, text in conversations[4][1::2]]

@@ -32,7 +32,8 @@ def hard_texts() -> list[str | None]:
 def test_hashed_shingles_overlap_like_spelt_ones(texts):
     hashed = [set(tokens.tolist()) for tokens in shingle_sets(pa.array(["x", *texts])[1:], 3)]
     spelt = [shingles(text, 3) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in spelt for b in spelt]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, spelt))
+    assert found == expected
 
 
 def test_the_tree_keeps_every_similar_pair_and_prunes_most_others():
@@ -70,13 +71,14 @@ def test_components_and_links_match_all_pairs(request, session, similarity):
 
 def test_odd_ids_and_long_texts(spark):
     long_text, story = prose(1, 120_000), prose(2, 60)
-    rows = [(1, long_text), (2, edited(long_text, 500, 0)), (3, long_text[:600_000] + prose(7, 40_000))]
+    other_ending = long_text[:600_000] + prose(7, 40_000)
+    rows = [(1, long_text), (2, edited(long_text, 500, 0)), (3, other_ending)]
     rows += [(None, story), (8, story), (8, story), (9, edited(story, 1, 0)), (None, "alone")]
     docs = documents(spark, [*rows, (10, None), (11, None)])
     join = JaccardJoin(docs)
-    assert unordered(join.components().select("doc_id", "component_id").collect()) == unordered(
-        [(1, 1), (2, 1), (3, 3), (None, 8), (8, 8), (8, 8), (9, 8), (None, None), (10, 10), (11, 11)]
-    )
+    grouped = [(1, 1), (2, 1), (None, 8), (8, 8), (8, 8), (9, 8)]
+    alone = [(doc_id, doc_id) for doc_id in (3, None, 10, 11)]
+    assert unordered(join.components().drop("n_shingles").collect()) == unordered(grouped + alone)
     kept = join.survivors()
     assert kept.columns == docs.columns
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 10, 11, 3, 8, None]

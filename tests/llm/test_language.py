@@ -21,7 +21,7 @@ def model(spark):
     """One language has twenty times the rows of the others, and some rows teach nothing."""
     languages = ["north"] * 600 + ["south", "east"] * 30
     rows = [(n, prose(n, 5 + n % 70, lang), lang) for n, lang in enumerate(languages)]
-    rows += [(None, prose(1, 9), "north"), (1, None, "void"), (2, "12 34", "digits"), (3, "a", None)]
+    rows += [(None, prose(1, 9), "north"), (1, None, "void"), (2, "12", "digits"), (3, "a", None)]
     settings = KernelSettings(max_examples=120, landmarks=70)
     return fit_language_model(table(spark, rows + rows[:5], LABELLED), settings)
 

@@ -22,9 +22,9 @@ def test_every_notice_is_told_from_its_relatives_even_in_a_comment(name, wording
 
 
 def test_a_harmless_difference_is_spelt_out():
-    text = "Intro. Distributed under the permissive MIT Licence, gladly."
-    assert SCANNER.scan("Released under the permissive MIT Licence.")[0].added_words == ["permissive"]
-    (found,) = SCANNER.scan(text.replace("permissive ", ""))
+    (found,) = SCANNER.scan("Released under the permissive MIT Licence.")
+    assert (found.verdict, found.added_words) == ("variant", ["permissive"])
+    (found,) = SCANNER.scan("Intro. Distributed under the MIT Licence, gladly.")
     assert (found.license, found.verdict, found.missing_words) == ("MIT", "variant", ["released"])
     assert found.saved_bytes > 0
 
@@ -62,7 +62,8 @@ def test_a_notice_without_a_cue_is_refused():
 
 def test_every_row_gets_a_result(spark):
     dual = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
-    rows = [(1, None), (2, ""), (3, BEFORE), (None, dual), (5, "Not released under the MIT License")]
+    denial = "Not released under the MIT License"
+    rows = [(1, None), (2, ""), (3, BEFORE), (None, dual), (5, denial)]
     rows += [(6, prose(3, 200_000) + " All rights reserved.")] * 2
     scanned = scan_licenses(documents(spark, rows)).select("doc_id", "has_license", "licenses")
     assert unordered(scanned.collect()) == [

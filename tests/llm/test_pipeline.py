@@ -17,7 +17,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(n, prose(n, 80, lang), lang, "ab"[n < 15]) for n, lang in enumerate(languages)]
     clean += [(None, prose(70, 80), None, None), (71, prose(71, 3_000), "south", "a")]
     # Made up to be dropped: junk, text in a script without labels, copies and a repeated row.
-    junk = [(100, None, None, None), (101, "", "north", "a"), (102, "spam eggs " * 50, "north", "a")]
+    junk = [(100, None, None, None), (101, "", "north", "a"), (102, "spam " * 99, "north", "a")]
     foreign = [(110, prose(1, 80, "east"), None, "a")]
     copies = [(120, *clean[3][1:]), (121, edited(clean[4][1], 1, 0), "north", "b"), clean[5]]
     docs = source = table(spark, clean + junk + foreign + copies, SCHEMA)

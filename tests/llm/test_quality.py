@@ -89,7 +89,8 @@ def test_filtering_keeps_rows_whole_without_python_or_shuffle(spark):
     docs = documents(spark, [(0, CLEAN), (0, CLEAN), (1, None), *enumerate(SPOILT.values(), 2)])
     kept = keep_passing(docs)
     assert kept.collect() == docs.where("doc_id = 0").collect()
-    assert not re.search("EvalPython|Exchange", kept._jdf.queryExecution().executedPlan().toString())
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("EvalPython|Exchange", plan)
 
 
 def test_an_empty_table_gives_no_verdicts(spark):

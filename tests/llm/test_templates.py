@@ -46,7 +46,7 @@ def test_markup_becomes_blocks(html, blocks):
     assert [block.text for block in read_page(html).blocks] == blocks
 
 
-FRAGMENTS = "<div> </div> <p> </p> <li> <td> <article> <nav> <h1> <header> <a href=x> < > \" = x y &"
+FRAGMENTS = '<div> </div> <p> </p> <li> <td> <article> <nav> <h1> <header> <a href=x> < > " = x y &'
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS.split()), max_size=40))
@@ -64,11 +64,13 @@ def test_any_tag_soup_gives_balanced_tokens(fragments):
 
 
 def test_marked_furniture_is_left_out_of_a_lone_page():
-    html = f"""<body class="has-sidebar"><header><h1>Site</h1></header><form><div id=mainMenu>Home</div>
-        <div class="cookie-notice">Accept</div><main><article><header><h1>Title</h1>By someone</header>
+    html = f"""<body class="has-sidebar"><header><h1>Site</h1></header><form>
+        <div id=mainMenu>Home</div><div class="cookie-notice">Accept</div>
+        <main><article><header><h1>Title</h1>By someone</header>
         <p>One <a href=x>link</a><span class=ad>Buy</span>.<aside>Quote</aside><ul><li>Item</ul>
         <p hidden>Secret</p><form>Search</form><section class=comments><article>{prose(1, 900)}
-        </article></section><footer>Tags</footer></article><div>{prose(2, 900)}</div></main></form>"""
+        </article></section><footer>Tags</footer></article>
+        <div>{prose(2, 900)}</div></main></form>"""
     assert PageLayout(html).main_text({}) == "Title\nOne link.\nItem"
     assert PageLayout("<nav>Home</nav><footer>Bye</footer>").main_text({}) == ""
 
@@ -93,7 +95,8 @@ def test_classes_must_be_ordered_and_nested():
 def test_the_template_finds_articles_that_the_markup_does_not_mark(request, session):
     articles = {n: story(n) for n in range(1, 20)} | {n: story(50) for n in range(20, 36)}
     articles |= {36: ["Short."], 37: ["A common line", *story(1)], 38: ["A common line", "x"]}
-    rows = [(n, f"https://WWW.one.test:8/{n}", unmarked_page(n, own)) for n, own in articles.items()]
+    address = "https://WWW.one.test:8/"
+    rows = [(n, f"{address}{n}", unmarked_page(n, own)) for n, own in articles.items()]
     pages = table(request.getfixturevalue(session), rows, SCHEMA)
     expected = {n: "\n".join([f"Title {n}", *own]) for n, own in articles.items()}
 
@@ -101,7 +104,7 @@ def test_the_template_finds_articles_that_the_markup_does_not_mark(request, sess
     classes = {row.parent_id: row for row in templates.collect()}
     assert {row.host for row in classes.values()} == {"one.test"}
     assert len(classes) == 2 and len(classes[classes[None].class_id].tokens) == 2
-    assert {row.page_id: row.text for row in extract_main_text(pages, templates).collect()} == expected
+    assert dict(extract_main_text(pages, templates).select("page_id", "text").collect()) == expected
     assert PageLayout(rows[0][2]).main_text({}) != expected[1]
 
 

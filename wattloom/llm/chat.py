@@ -22,7 +22,9 @@ from wattloom.llm.expressions import or_empty
 
 TRAINED_ROLE = "assistant"
 
-_PARTS = "part long, text string, loss_spans array<struct<start long, end long>>, escaped_turns long"
+_PARTS = (
+    "part long, text string, loss_spans array<struct<start long, end long>>, escaped_turns long"
+)
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
     "escaped_turns long"

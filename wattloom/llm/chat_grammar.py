@@ -44,7 +44,7 @@ class ChatTemplate:
         self.begin = begin
         self._markers, self._named = dict(markers), named_markers
         self._role_of = {opening: role for role, (opening, _) in markers.items()}
-        controls = {begin, *named_markers, *[marker for pair in markers.values() for marker in pair]}
+        controls = {begin, *named_markers}.union(*markers.values())
         if len({*self._role_of, named_markers[0], begin}) < len(markers) + 2:
             raise ValueError("Every role needs an opening marker of its own")
         for one in controls:
@@ -56,7 +56,7 @@ class ChatTemplate:
         self._lexeme = re.compile(rf"\\(.)|{any_control}", re.DOTALL)
 
     def _lex(self, rendered: str) -> Iterator[tuple[str, int, int, str]]:
-        """Each marker after the unescaped text before it and that text's span. The last is empty."""
+        """Each run of text, unescaped, with its span and the marker that ends it, if any."""
         start = position = 0
         pieces = []
         for match in self._lexeme.finditer(rendered):

@@ -59,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(F.col("left") != F.col("right"))
     while not (parents := materialize(_parents(links))).where(~F.col("in_star")).isEmpty():
         parent_of = Lookup(parents.select("node", "root"), ["node"])
-        downward = links.select(named(node=F.greatest("left", "right"), low=F.least("left", "right")))
+        downward = links.selectExpr("greatest(left, right) AS node", "least(left, right) AS low")
         handed = F.when(F.col("low") == F.col("root"), F.col("node")).otherwise(F.col("low"))
         to_parent = parent_of.join(downward, ["low"]).select(named(left=handed, node=F.col("root")))
         links = materialize(parent_of.join(to_parent, ["left"]).selectExpr("left", "root AS right"))

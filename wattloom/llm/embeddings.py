@@ -165,7 +165,8 @@ def _search_all_shards(distinct: DataFrame, search: VectorSearch) -> DataFrame:
     shard, partner = F.col("shard"), F.col("partner")
     placing = named(shard=F.pmod("digest.high", F.lit(shards)), draw=F.col("digest.low"))
     placed = distinct.select("node", "copies", "embedding", "dimensions", *placing)
-    stored = f"{placed.schema.toNullable().toDDL()}, task int, slot long, hub long, links array<int>"
+    added = "task int, slot long, hub long, links array<int>"
+    stored = f"{placed.schema.toNullable().toDDL()}, {added}"
     graphs = materialize(
         by_task(placed, shard, shards, "shard")
         .applyInArrow(_graph_builder(search.threshold), stored)
@@ -204,11 +205,13 @@ def near_duplicate_vectors(vectors: DataFrame, search: VectorSearch = VectorSear
         distinct = materialize(
             usable.groupBy("digest", "embedding")
             .agg(*named(copies=F.count("*"), first_id=F.min("vec_id")))
-            .withColumns({"dimensions": F.size("embedding"), "node": F.monotonically_increasing_id()})
+            .withColumn("dimensions", F.size("embedding"))
+            .withColumn("node", F.monotonically_increasing_id())
         )
         links = _search_all_shards(distinct, search)
         nodes = distinct.select("node", "digest", "copies", "first_id")
-        linked = component_minima(nodes.selectExpr("node", "first_id AS least_id"), links, "least_id")
+        ids = nodes.selectExpr("node", "first_id AS least_id")
+        linked = component_minima(ids, links, "least_id")
         counts = links.groupBy(F.col("left").alias("node")).agg(F.sum("n_links").alias("n_links"))
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
         verdicts = materialize(

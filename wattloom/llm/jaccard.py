@@ -207,11 +207,12 @@ class JaccardJoin:
 
     def _search(self, members: DataFrame, tiles: Column, every_link: bool = False) -> DataFrame:
         """Send each member's set to its ``tiles``, and store the links that their trees give."""
+        search = _tile_search(self._similarity.percent, every_link)
         return materialize(
             members.join(self._sets.select("node", "shingles"), "node")
             .select("cell", "root", "shingles", F.inline(tiles))
             .groupBy("cell", "asking", "indexed")
-            .applyInArrow(_tile_search(self._similarity.percent, every_link), "left long, right long")
+            .applyInArrow(search, "left long, right long")
         )
 
     def _search_within_blocks(self) -> DataFrame:
@@ -305,7 +306,7 @@ class JaccardJoin:
     def representatives(self) -> DataFrame:
         """One row per input row: ``doc_id``, and the smallest id with an equal, non-empty set."""
         rows = self._with_first(self._classes.where("copies > 1"))
-        return rows.select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("representative_id"))
+        return rows.select("doc_id", *named(representative_id=F.coalesce("first.doc_id", "doc_id")))
 
     def links(self) -> DataFrame:
         """Every similar pair of representatives, once, as ``left_id`` and the greater ``right_id``.

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.expressions import fingerprint, word_count
-from wattloom.llm.running import with_running_totals
 from wattloom.operators.distribution import join_lookup
+from wattloom.operators.running import with_running_totals
 from wattloom.storage.workspace import materialize
 
 # A source's weight, from its name and its position from 0 by code point, null last.
@@ -128,7 +128,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     The other columns are ``doc_id``, ``size``, ``source`` and the source's ``source_size`` and
     ``target``. Targets share the budget by weight and stop at ``max_epochs`` times the source's
     size, the excess going to the others. Documents are taken whole, however long, and the mix never
-    exceeds the budget. Equal finish times go by source name, so reruns agree under any partitioning.
+    exceeds the budget. Equal finish times go by source name. Reruns agree under any partitioning.
 
     A null source is a source. A null or empty text has size 0 and is never taken. Rows with null or
     repeated ids are documents like any other. Other columns are ignored, and an empty table gives

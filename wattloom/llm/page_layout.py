@@ -81,7 +81,7 @@ class PageLayout:
         page = read_page(html, _is_marked_furniture)
         self._elements, self._blocks = page.elements, page.blocks
         self._roles = self._element_tokens()
-        self._texts = [_token(f">{block.text}", self._roles[block.element]) for block in page.blocks]
+        self._texts = [_token(f">{one.text}", self._roles[one.element]) for one in page.blocks]
         self._emphasis = self._element_weights()
         self._prose = [
             len(block.text) - block.link_chars if self._emphasis[block.element] else 0

@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 

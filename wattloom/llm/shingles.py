@@ -17,7 +17,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     coded = pieces.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
     spellings = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return hashes[coded.indices.to_numpy()], pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+    owners = pc.list_parent_indices(pieces).filter(is_word)
+    return hashes[coded.indices.to_numpy()], owners.to_numpy()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -83,7 +83,7 @@ class SmallWorld:
         return (beams & 0xFFFFFFFF) >> 1
 
     def _descend(self, queries: np.ndarray, beam: int, from_level: int = 0) -> list[np.ndarray]:
-        """The nearest nodes in each layer, bottom first. Above ``from_level`` the walk is greedy."""
+        """The nearest nodes in each layer, bottom first. Above ``from_level``, only a few."""
         found = [np.zeros((len(queries), 1), np.int64)]
         for level in reversed(range(len(self.layers))):
             width = beam if level <= from_level else _DESCENT_BEAM
@@ -135,7 +135,9 @@ class SmallWorld:
         kept = (rank < _DEGREE) & (owners != self._none)
         links[owners[kept], _DEGREE + rank[kept]] = others[kept]
 
-    def _hubs_in_reach(self, queries: np.ndarray, reach: np.ndarray, beam: int | None) -> np.ndarray:
+    def _hubs_in_reach(
+        self, queries: np.ndarray, reach: np.ndarray, beam: int | None
+    ) -> np.ndarray:
         """Pairs of a query and a hub. From those in the beam, all others in reach are followed."""
         if beam is None:
             return np.argwhere(queries @ self._coarse.T >= reach)

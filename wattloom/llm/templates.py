@@ -42,7 +42,8 @@ class Deduction:
 
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    return pages.select("page_id", "url", *named(host=host, html=F.make_valid_utf8(or_empty("html"))))
+    html = F.make_valid_utf8(or_empty("html"))
+    return pages.select("page_id", "url", *named(host=host, html=html))
 
 
 def _tokenize(pages: pa.Array) -> list[tuple]:
@@ -137,7 +138,8 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
     )
     classes = materialize(_frequent_classes(tokenized, deduction))
 
-    arrange = batched_udf(_arrange, "array<struct<class_id long, order array<long>, parent_id long>>")
+    returns = "array<struct<class_id long, order array<long>, parent_id long>>"
+    arrange = batched_udf(_arrange, returns)
     votes = (
         _by_host(classes, "class_id", "tokens")
         .join(tokenized, ["page"], "inner")
@@ -183,13 +185,14 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     calls a menu, advert, form, comment or the like is left out even inside the article.
 
     A page without a host or template is judged by its own text and markup, and of equal slots the
-    first wins. Null or empty html gives an empty text, and long pages are read whole. Rows with null
-    or repeated ids are pages like any other. Other columns are ignored, and an empty table gives an
-    empty result.
+    first wins. Null or empty html gives an empty text, and long pages are read whole. Rows with
+    null or repeated ids are pages like any other. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     classes = deduce_templates(pages) if templates is None else templates
     by_host = _by_host(classes, "class_id", "parent_id", "pages", "tokens", "mean_prose")
     hosted = _hosted(pages).withColumn("host", F.coalesce("host", _own_host()))
     text = batched_udf(_extract, "string")(F.col("html"), F.col("classes"))
-    extracted = by_host.join(hosted, ["page_id", "url"]).select("page_id", "url", text.alias("text"))
+    with_template = by_host.join(hosted, spread_by=["page_id", "url"])
+    extracted = with_template.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -75,7 +75,8 @@ class _Capture:
     def _read(self, response: Message) -> None:
         payload, declared = unchunked(response), self.payload_digest
         # Crawlers differ on whether the payload's digest covers its chunk marks.
-        self._checks.append(digest_matches(declared, payload) or digest_matches(declared, response.body))
+        is_right = digest_matches(declared, payload) or digest_matches(declared, response.body)
+        self._checks.append(is_right)
         self.payload_digest = declared or digest_of(payload)
         self.description |= {
             "http_status_line": response.first_line,
@@ -136,7 +137,8 @@ def derive(record: bytes) -> list[Derivative]:
         conversions.append(capture.derivative("conversion", "text/plain; charset=utf-8", text))
     siblings = [("WARC-Concurrent-To", conversion.record_id) for conversion in conversions]
     description = json.dumps(capture.description).encode()
-    return [capture.derivative("metadata", "application/json", description, *siblings), *conversions]
+    metadata = capture.derivative("metadata", "application/json", description, *siblings)
+    return [metadata, *conversions]
 
 
 def build_derivatives(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -165,7 +167,7 @@ def _archive_records(content: bytes) -> Iterator[bytes]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the WARC files under a path, gzipped or not, with the ``path`` of its file.
+    """Each ``record`` of the WARC files under a path, gzipped or not, with its file's ``path``.
 
     A task holds one file as stored, which Spark limits to 2 GB, and inflates it record by record.
     Where a compressed file breaks off, an empty record stands for the rest.

@@ -87,7 +87,8 @@ def split_records(archive: BinaryIO) -> Iterator[bytes]:
         if lines and not line.strip():
             head, lines = b"".join(lines), []
             try:
-                yield head + archive.read(_content_length(_parse_message(head, "WARC"))) + b"\r\n\r\n"
+                length = _content_length(_parse_message(head, "WARC"))
+                yield head + archive.read(length) + b"\r\n\r\n"
             except MalformedMessage:
                 yield head
     if lines:
