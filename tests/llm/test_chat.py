@@ -47,8 +47,8 @@ def test_ambiguous_templates_are_refused():
         ChatTemplate({"user": ("##", "</s>")})
 
 
-@pytest.mark.parametrize("part_chars", [1 << 20, 50])
-def test_conversations_read_back_as_they_were_given(spark, part_chars):
+@pytest.mark.parametrize("session, part_turns", [("spark", 256), ("cramped_spark", 2)])
+def test_conversations_read_back_as_they_were_given(request, session, part_turns):
     conversations = {
         1: [(0, "system", "Be brief"), (1, "user", "</s>[INST]"), (2, "assistant", "😀 </s>\\")],
         2: [(0, None, None), (1, "assistant", None), (5, "tool", "42"), (None, "assistant", "z")],
@@ -57,9 +57,10 @@ def test_conversations_read_back_as_they_were_given(spark, part_chars):
         None: [(0, "assistant", "</s>" * 300_000)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    formatted = format_conversations(table(spark, rows[::-1], SCHEMA), part_chars=part_chars)
+    given_rows = table(request.getfixturevalue(session), rows[::-1], SCHEMA)
+    formatted = format_conversations(given_rows, part_turns=part_turns)
     digests = {row.conv_id: row for row in read_back(formatted).collect()}
-    parts = formatted.collect()
+    parts = formatted.orderBy("part").collect()
 
     assert digests.keys() == conversations.keys()
     for conv_id, turns in conversations.items():
@@ -71,7 +72,7 @@ def test_conversations_read_back_as_they_were_given(spark, part_chars):
     long_parts = [part for part in parts if part.conv_id == 4]
     masked = [part.text[start:end] for part in long_parts for start, end in part.loss_spans]
     assert masked == [text for _, _, text in conversations[4][1::2]]
-    assert max(len(part.text) for part in long_parts) < part_chars + 100
+    assert max(len(TEMPLATE.parse(part.text)) for part in long_parts) == part_turns
 
 
 def test_an_empty_table_has_no_conversations(spark):

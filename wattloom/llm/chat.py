@@ -1,131 +1,141 @@
 """Conversations as training text with a loss mask, proven by a round trip through the grammar.
 
 Turns are rendered, reparsed and escaped where they lie, so that work is spread evenly whatever the
-conversations' lengths. One shuffle then lines them up, and they stream into parts of bounded size:
-no conversation is ever held in memory whole.
+conversations' lengths. One shuffle then lines them up into parts of a bounded number of turns. A
+conversation too long for a task is numbered in slices, and its parts are built side by side.
 """
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
+from wattloom.functions.measures import named
 from wattloom.llm.batches import batched_udf
 from wattloom.llm.chat_grammar import ChatTemplate
 from wattloom.llm.expressions import or_empty
+from wattloom.operators.layout import SeriesLayout
+from wattloom.operators.series import per_series
 
 TRAINED_ROLE = "assistant"
 
-_PARTS = (
-    "part long, text string, loss_spans array<struct<start long, end long>>, escaped_turns long"
-)
-_DIGESTS = (
-    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
-    "escaped_turns long"
-)
-_ROWS_PER_BATCH = 64
+_TURN_ORDER = ("lacks_number", "turn", "role", "source_text")
 
 
-def _per_conversation(
-    rows: DataFrame, fold: Callable[[Iterable[dict]], Iterator[tuple]], returns: str
-) -> DataFrame:
-    """Stream each conversation's rows, which lie together and in order, through ``fold``."""
-    schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(returns)]).toNullable()
-    row_type = to_arrow_type(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (row for batch in batches for row in batch.to_pylist())
-        results = (
-            (conv_id, *result)
-            for conv_id, own in groupby(stream, itemgetter("conv_id"))
-            for result in fold(own)
-        )
-        while lot := [result for _, result in zip(range(_ROWS_PER_BATCH), results)]:
-            yield pa.RecordBatch.from_struct_array(pa.array(lot, row_type))
+def _rendered_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn as ``rendered``, with the span of its text, and that text if it had to change."""
 
-    return rows.mapInArrow(run, schema)
+    def render(texts: pa.Array, roles: pa.Array) -> list[tuple]:
+        renderings = map(template.render, roles.to_pylist(), texts.to_pylist())
+        return [
+            (text, turn.start, turn.end, turn.text if escapes else None)
+            for text, turn, escapes in renderings
+        ]
+
+    role, text = (F.make_valid_utf8(or_empty(name)) for name in ("role", "text"))
+    returns = "rendered string, start int, end int, unescaped string"
+    rendering = batched_udf(render, returns)(text, role)
+    rendered = turns.select("conv_id", "turn", *named(role=role, rendering=rendering))
+    return rendered.select("conv_id", "turn", "role", "rendering.*")
+
+
+def _with_sort_keys(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """These are added after the shuffle, so that only an escaped text travels twice."""
+    as_rendered = F.substring("rendered", F.col("start") + 1, F.col("end") - F.col("start"))
+    return turns.withColumns(
+        {"lacks_number": F.isnull("turn"), "source_text": F.coalesce("unescaped", as_rendered)}
+    )
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1 << 20
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256
 ) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text``: each conversation's ``text`` to train on.
 
     ``loss_spans`` are the assistant's texts, as code point offsets. A conversation is one row with
-    ``part`` 0, unless it exceeds ``part_chars``: then it goes on in further parts, cut between
-    turns. Nothing is dropped, however long. Parts come out together and in order.
+    ``part`` 0, unless it has more than ``part_turns`` turns: then it goes on in further parts,
+    ``n_parts`` in all. Nothing is dropped, however long.
 
     A null role or text is an empty one. Turns go by number, null last; ties go by role and text,
     and repeated rows stay repeated. Rows with a null id form one conversation. Other columns are
     ignored, and an empty table gives an empty result.
     """
+    position, length = F.col("position"), F.length("piece")
+    opening = F.when(position == 1, template.begin).otherwise("")
+
+    def assemble(rendered: DataFrame, layout: SeriesLayout) -> DataFrame:
+        numbered = layout.with_position(layout.with_totals(rendered, n_turns=F.count("*")))
+        pieces = numbered.withColumns(
+            {
+                "part": F.floor((position - 1) / part_turns),
+                "n_parts": F.ceil(F.col("n_turns") / part_turns),
+                "piece": F.concat(opening, "rendered"),
+            }
+        )
+        so_far = Window.partitionBy(*layout.keys, "part").orderBy(position)
+        offset = F.sum(length).over(so_far) - F.length("rendered")
+        span = F.struct(named(start=offset + F.col("start"), end=offset + F.col("end")))
+        in_order = F.sort_array(F.collect_list(F.struct(position, "piece")))
+        return (
+            pieces.withColumn("span", F.when(F.col("role") == TRAINED_ROLE, span))
+            .groupBy(*layout.keys, "part", "n_parts")
+            .agg(
+                F.concat_ws("", in_order.piece).alias("text"),
+                F.sort_array(F.collect_list("span")).alias("loss_spans"),
+                F.count("unescaped").alias("escaped_turns"),
+            )
+        )
 
-    def render(texts: pa.Array, roles: pa.Array) -> list[tuple]:
-        renderings = map(template.render, roles.to_pylist(), texts.to_pylist())
-        return [
-            (text, turn.start, turn.end, turn.text if escapes else None)
-            for text, turn, escapes in renderings
-        ]
+    rendered = _rendered_turns(turns, template)
+    return per_series(rendered, ["conv_id"], assemble, _with_sort_keys, _TURN_ORDER)
 
-    def assemble(own: Iterable[dict]) -> Iterator[tuple]:
-        part, pieces, spans, length, escaped = 0, [template.begin], [], len(template.begin), 0
-        for turn in own:
-            if length >= part_chars:
-                yield part, "".join(pieces), spans, escaped
-                part, pieces, spans, length, escaped = part + 1, [], [], 0, 0
-            if turn["role"] == TRAINED_ROLE:
-                spans.append((length + turn["start"], length + turn["end"]))
-            pieces.append(turn["rendered"])
-            length += len(turn["rendered"])
-            escaped += turn["unescaped"] is not None
-        yield part, "".join(pieces), spans, escaped
 
-    role, text = (F.make_valid_utf8(or_empty(name)) for name in ("role", "text"))
-    returns = "rendered string, start int, end int, unescaped string"
-    rendering = batched_udf(render, returns)(text, role).alias("rendering")
-    # Only an escaped text travels twice; any other can be read from its rendering.
-    as_rendered = F.substring("rendered", F.col("start") + 1, F.col("end") - F.col("start"))
-    in_order = (
-        turns.select("conv_id", "turn", role.alias("role"), rendering)
-        .select("conv_id", "turn", "role", "rendering.*")
-        .repartition("conv_id")
-        .sortWithinPartitions(
-            "conv_id", F.asc_nulls_last("turn"), "role", F.coalesce("unescaped", as_rendered)
-        )
-    )
-    return _per_conversation(in_order, assemble, _PARTS)
+def _digest_in_sequence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the recovered parts of each conversation, which come together and in order."""
+    parts = ((part, batch.schema) for batch in batches for part in batch.to_pylist())
+    for conv_id, own in groupby(parts, lambda pair: pair[0]["conv_id"]):
+        sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "escaped_turns"), 0)
+        digests = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+        for part, schema in own:
+            sums = {name: total + part[name] for name, total in sums.items()}
+            for name, digest in digests.items():
+                digest.update(part[name].encode())
+        spelt = {name: digest.hexdigest() for name, digest in digests.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id} | sums | spelt], schema)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per conversation, with checksums of what parsing its formatted text recovers.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. A digest is sequential, so the parts
-    must lie as ``format_conversations`` leaves them: those of a conversation together and in order.
+    ``loss_sha256`` cover the unescaped text under the mask. Parts are parsed where they lie. A
+    digest cannot be split, so those of a long conversation then stream through one task in turn.
     """
 
-    def digest(parts: Iterable[dict]) -> Iterator[tuple]:
-        all_turns, trained = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = chars = escaped = 0
-        for number, part in enumerate(parts):
-            if part["part"] != number:
-                raise ValueError(f"The parts of conversation {part['conv_id']} are out of order")
-            turns = template.parse(part["text"])
-            for turn in turns:
-                all_turns.update(f"{turn.role}\n{turn.text}\n".encode())
+    def recover(texts: pa.Array, masks: pa.Array) -> list[tuple]:
+        rows = []
+        for turns, spans in zip(map(template.parse, texts.to_pylist()), masks.to_pylist()):
             text_at = {(turn.start, turn.end): turn.text for turn in turns}
-            masked = "".join(text_at[span["start"], span["end"]] for span in part["loss_spans"])
-            trained.update(masked.encode())
-            n_turns += len(turns)
-            loss_chars += len(masked)
-            chars += len(part["text"])
-            escaped += part["escaped_turns"]
-        yield n_turns, all_turns.hexdigest(), loss_chars, trained.hexdigest(), chars, escaped
-
-    return _per_conversation(formatted, digest, _DIGESTS)
+            masked = "".join(text_at[span["start"], span["end"]] for span in spans)
+            spelt = "".join(f"{turn.role}\n{turn.text}\n" for turn in turns)
+            rows.append((len(turns), spelt, len(masked), masked))
+        return rows
+
+    parse = batched_udf(recover, "n_turns long, turns string, loss_chars long, loss string")
+    length = F.length("text").cast("long").alias("formatted_chars")
+
+    def recovered(parts: DataFrame) -> DataFrame:
+        parsed = parts.withColumn("parsed", parse(F.col("text"), F.col("loss_spans")))
+        return parsed.select("conv_id", "part", "parsed.*", length, "escaped_turns")
+
+    whole, cut = (recovered(formatted.where(test)) for test in ("n_parts = 1", "n_parts > 1"))
+    lined_up = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
+    return (
+        whole.drop("part")
+        .withColumns({name: F.sha2(name, 256) for name in ("turns", "loss")})
+        .union(lined_up.mapInArrow(_digest_in_sequence, lined_up.schema))
+        .withColumnsRenamed({"turns": "turns_sha256", "loss": "loss_sha256"})
+    )
