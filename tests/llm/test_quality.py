@@ -58,6 +58,11 @@ def test_each_rule_rejects_its_fault_and_spares_clean_text(spark, rule):
     assert unordered(judged.collect()) == [(1, None, True), (2, rule.name, False)]
 
 
+def test_a_short_text_may_repeat_one_line(spark):
+    framed = "\n".join(["ka lu mi", CLEAN.replace("\n", " "), "ka lu mi"])
+    assert judge_documents(documents(spark, [(1, framed)])).first().kept
+
+
 def test_rules_are_ordered_by_rejection_per_cost(spark):
     def slowly(text):
         steps = F.sequence(F.lit(0), text["n_words"] * 1_000)

@@ -119,6 +119,11 @@ def _odd_word_length(text: Text) -> Column:
     return bind(mean_length, lambda mean: ~mean.between(3, 10))
 
 
+def _repeats_lines(text: Text) -> Column:
+    """One repeat is let off, so that a short text may open and close with the same line."""
+    return 100 * (text["n_dup_lines"] - 1) > 30 * text["n_lines"]
+
+
 BASE_RULES = (
     Rule("too_few_words", lambda text: text["n_words"] < 20),
     share_rule("repeated_passages", "n_repeat_words", "n_words", 30),
@@ -130,7 +135,7 @@ DEFAULT_RULES = (
     Rule("odd_word_length", _odd_word_length),
     share_rule("many_symbols", "n_symbols", "n_words", 10),
     Rule("few_letters", lambda text: 100 * text["n_letter_words"] < 80 * text["n_words"]),
-    share_rule("repeated_lines", "n_dup_lines", "n_lines", 30),
+    Rule("repeated_lines", _repeats_lines),
     share_rule("cut_off_lines", "n_cut_lines", "n_lines", 30),
     share_rule("stuttering", "n_echo_words", "n_words", 30),
     share_rule("shouting", "n_capitals", "word_chars", 50),
