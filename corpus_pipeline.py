@@ -1,7 +1,8 @@
 """From raw documents to a weighted, deduplicated stream of token ids.
 
 Each stage works on all that the one before kept. Its result is stored as Parquet in the cluster's
-shared folder and read again, so a lost executor costs at most the stage under way.
+shared folder and read again, so a lost executor costs at most the stage under way. A stage's working
+tables are released as it ends.
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <output folder>
 """
@@ -17,7 +18,7 @@ from wattloom.llm.mixing import mix_documents
 from wattloom.llm.quality import keep_passing
 from wattloom.llm.queries import RECIPE, is_held_out, multilingual_codec, read_corpus_table
 from wattloom.session import build_session
-from wattloom.storage.workspace import materialize
+from wattloom.storage.workspace import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. An empty table gives an empty result."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        path = scratch_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
