@@ -143,7 +143,7 @@ def test_a_pattern_recurs_only_if_every_complete_year_shows_it(two_years):
     assert [row[1:] for row in ranks[12:] if any(row[2:])] == [(2, 0, 2), (6, 2, 0)]
 
 
-def test_a_price_that_is_linear_in_its_drivers_is_fitted_exactly(given):
+def test_a_price_that_is_linear_in_supply_and_wind_is_fitted_exactly(given):
     starts = [MIDNIGHT + n * DAY for n in range(13)]
     own, wind = [80 + 3 * n for n in range(12)], [10 + n * n % 7 for n in range(12)]
     prices = [(start, 300 - 2 * a - 5 * b) for start, a, b in zip(starts, own, wind)]
