@@ -196,12 +196,12 @@ def test_a_watched_file_counts_however_old_its_time_is(project, raw_dir):
 
 def test_nested_folders_of_one_name_stay_apart(spark, tmp_path):
     root = tmp_path / "raw + ä%41"
-    prices = {"north/2025": 10, "south/2025": 90, root.name: 5}
+    prices = {"north/2025": 10, "south/2025": 90, f"./{root.name}": 5}
     for folder, price in (prices | {"": 7}).items():
         download(root / folder, PRICE, "2025", [(AUTUMN[0], price)])
     nested = Project(spark, f"{root}/", str(tmp_path / "out"), [PRICE])
     monthly = nested.clean_prices().select("folder_id", "avg_price_eur_mwh")
-    assert dict(monthly.collect()) == prices | {f"{root.name}/": 7}
+    assert dict(monthly.collect()) == prices | {root.name: 7}
     assert column(nested.validate(), "status") == ["ok"] * 4
 
 

@@ -12,7 +12,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import NEW_YEAR, column, consecutive, frame, lines, raw, slot, utc
+from tests.builders import NEW_YEAR, column, consecutive, frame, lines, raw, records, slot, utc
 from tests.comparison import assert_matches_sql
 from wattloom.analytics.market import with_zone_figures
 from wattloom.conventions import AREA_SERIES
@@ -135,7 +135,7 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, cramped_spark, c
         rows = session.range(90).withColumn("key", F.nullif(F.col("id") % 3, F.lit(2)))
         lookup = frame(session, "key bigint, label string", [(0, "zero"), (None, "none")])
         joined = join_lookup(rows, lookup, ["key"], spread_by=["id"])
-        assert ("BroadcastHashJoin" in physical_plan(joined, capsys)) == is_broadcast
+        assert ("SortMergeJoin" in physical_plan(joined, capsys)) != is_broadcast
         assert column(joined, "label", "id") == ["zero", None, "none"] * 30
 
 

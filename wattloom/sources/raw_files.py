@@ -7,7 +7,7 @@ those are joined back. A file of any size is read in parallel.
 
 A file is either ``<folder>/<name>``, or a Spark-written ``folder_id=<folder>/file=<name>.parts/``
 whose part files hold its lines in order. A folder is named by its whole path below the root, such
-as ``north/2025``; the root itself goes by its own name, followed by a slash.
+as ``north/2025``; the root goes by its own name, and a subfolder of that name as ``./<name>``.
 """
 
 import functools
@@ -56,7 +56,8 @@ def _percent_decoded(text: Column) -> Column:
 
 
 def _root_of(folder: Folder) -> Column:
-    return F.lit(folder.uri().rstrip("/")).alias("root")
+    """The folder's path, up to the first level with a wildcard."""
+    return F.lit(re.sub(r"/[^/]*[*?[{].*|/$", "", folder.uri())).alias("root")
 
 
 def scan_lines(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
@@ -73,36 +74,35 @@ def scan_lines(spark: SparkSession, root: str, as_stream: bool = False) -> DataF
     )
 
 
-def _below_root(path: Column) -> Column:
-    """The part of a path after as many levels as the ``root`` has, with its leading slash."""
-    levels, depth = F.split(path, "/+"), F.size(F.split("root", "/+"))
-    return F.concat_ws("/", F.lit(""), F.slice(levels, depth + 1, F.size(levels)))
-
+def _with_identity(rows: DataFrame, path: Column) -> DataFrame:
+    """Add the ``file`` that an unescaped path belongs to, its ``folder_id`` and its ``file_name``.
 
-def _file_identity(path: Column) -> dict[str, Column]:
-    """The ``file`` that an unescaped path belongs to, with its ``folder_id`` and ``file_name``."""
-    below = _below_root(path)
-    is_part = below.rlike(_FILE_IN_PARTS)
+    The file is what remains of the path after as many levels as the ``root`` has.
+    """
+    levels, depth = F.split(path, "/+"), F.size(F.split("root", "/+"))
+    below_root = F.concat_ws("/", F.lit(""), F.slice(levels, depth + 1, F.size(levels)))
+    is_part = F.col("file").rlike(_FILE_IN_PARTS)
 
     def partition_value(group: int) -> Column:
-        return _percent_decoded(F.regexp_extract(below, _FILE_IN_PARTS, group))
-
-    root_name = F.concat(F.substring_index("root", "/", -1), F.lit("/"))
-    folder = F.coalesce(F.nullif(F.regexp_extract(below, _PLAIN_FILE, 1), F.lit("")), root_name)
-    name = F.substring_index(path, "/", -1)
-    return {
-        "file": F.regexp_replace(below, _FILE_IN_PARTS, "$1"),
-        "folder_id": F.when(is_part, partition_value(2)).otherwise(folder),
-        "file_name": F.when(is_part, partition_value(3)).otherwise(name),
-    }
+        return F.when(is_part, _percent_decoded(F.regexp_extract("file", _FILE_IN_PARTS, group)))
+
+    root_name, inner = F.substring_index("root", "/", -1), F.regexp_extract("file", _PLAIN_FILE, 1)
+    folder = F.when(inner == "", root_name).when(inner == root_name, F.concat(F.lit("./"), inner))
+    return rows.withColumn("file", below_root).withColumns(
+        {
+            "file": F.regexp_replace("file", _FILE_IN_PARTS, "$1"),
+            "folder_id": partition_value(2).otherwise(folder.otherwise(inner)),
+            "file_name": partition_value(3).otherwise(F.substring_index(path, "/", -1)),
+        }
+    )
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every raw file under a folder, even if it has no bytes or ``is_hidden`` from Spark."""
     folder, path = Folder(spark, root), F.col("path")
     found = folder.all_files().where(~path.rlike(_WRITER_MARKS)).select(path, _root_of(folder))
-    is_hidden = _below_root(path).rlike(_HIDDEN)
-    return found.select(named(**_file_identity(path), is_hidden=is_hidden)).distinct()
+    files = _with_identity(found, path).select("file", "folder_id", "file_name").distinct()
+    return files.withColumn("is_hidden", F.col("file").rlike(_HIDDEN))
 
 
 def may_match(specs: Sequence[DatasetSpec]) -> Column:
@@ -149,7 +149,7 @@ class RawFiles:
             return F.nullif(F.array_position("names", self._matching_spec(field)), F.lit(0))
 
         return (
-            splits.withColumns(_file_identity(_percent_decoded(F.col("path"))))
+            _with_identity(splits, _percent_decoded(F.col("path")))
             .withColumns(
                 {
                     "header": F.first("first_line").over(in_file),
