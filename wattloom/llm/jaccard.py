@@ -60,9 +60,9 @@ def _row_key() -> Column:
     return fingerprint("doc_id", "text").alias("row_key")
 
 
-def _shingled(similarity: Similarity, percent_kept: int = 100) -> Column:
+def _shingled(similarity: Similarity, percent_kept: int) -> Column:
     """The text's set as its ``digest``, its ``size`` and the low share of its ``shingles``."""
-    highest = (min(percent_kept, 100) << 64) // 100 - (1 << 63) - 1
+    highest = min(percent_kept, 100) * ((1 << 64) - 1) // 100 - (1 << 63)
 
     def describe(texts: pa.Array) -> list[tuple]:
         sets = shingle_sets(texts, similarity.shingle_words)
@@ -79,11 +79,14 @@ def _classes(rows: DataFrame) -> DataFrame:
     return sets.agg(*named(copies=F.count("*"), first=first))
 
 
-def _suspects(rows: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``row_key`` of one copy of each set that is not known to have too many lone shingles."""
-    owner = F.col("digest.high").alias("owner")
+def _suspects(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``row_key`` of one copy of each set that is not known to have too many lone shingles.
+
+    The texts are shingled anew for this: stored, the hashes would take most of the texts' room.
+    """
     lone = (
-        rows.select(owner, F.explode("shingles").alias("shingle"))
+        docs.select(_shingled(similarity, 100 - similarity.percent + _SCREENING_MARGIN_PERCENT))
+        .select(named(owner=F.col("set.digest.high"), shingle=F.explode("set.shingles")))
         .groupBy("shingle")
         .agg(*named(owner=F.min("owner"), last_owner=F.max("owner")))
         .where(F.col("owner") == F.col("last_owner"))
@@ -92,7 +95,7 @@ def _suspects(rows: DataFrame, classes: DataFrame, similarity: Similarity) -> Da
     )
     shareable = F.col("size") - F.coalesce("count", F.lit(0))
     return (
-        classes.select(owner, "size", "first.row_key")
+        classes.select(F.col("digest.high").alias("owner"), "size", "first.row_key")
         .join(lone, "owner", "left")
         .where(100 * shareable >= similarity.percent * F.col("size"))
         .select("row_key")
@@ -173,15 +176,15 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
         self._spark, self._docs, self._similarity = docs.sparkSession, docs, similarity
         keyed = docs.select("doc_id", "text", _row_key())
-        screened = _shingled(similarity, 100 - similarity.percent + _SCREENING_MARGIN_PERCENT)
         with releasing_shuffles(self._spark):
-            described = keyed.select("doc_id", "row_key", screened)
-            self._rows = materialize(described.select("doc_id", "row_key", "set.*"))
+            described = keyed.select("doc_id", "row_key", _shingled(similarity, percent_kept=0))
+            rows = described.select("doc_id", "row_key", "set.digest", "set.size")
+            self._rows = materialize(rows)
             self._classes = materialize(_classes(self._rows))
-            suspects = materialize(_suspects(self._rows, self._classes, similarity))
+            suspects = materialize(_suspects(keyed, self._classes, similarity))
             self._sets = materialize(
                 join_lookup(keyed, suspects, ["row_key"], ["doc_id"], "inner")
-                .select(_shingled(similarity))
+                .select(_shingled(similarity, percent_kept=100))
                 .select("set.*")
                 .dropDuplicates(["digest"])
                 .withColumn("node", F.monotonically_increasing_id())
@@ -275,7 +278,7 @@ class JaccardJoin:
     def _with_first(self, classes: DataFrame) -> DataFrame:
         """Every row with the ``first`` of its class, which is null if the class is not given."""
         firsts = Lookup(classes.select("digest", "copies", "first"), ["digest"], demand="copies")
-        rows, is_empty = self._rows.drop("shingles"), F.col("size") == 0
+        rows, is_empty = self._rows, F.col("size") == 0
         matched = firsts.join(rows.where(~is_empty), ["row_key"])
         return matched.unionByName(rows.where(is_empty), allowMissingColumns=True)
 
