@@ -39,6 +39,8 @@ from wattloom.storage.workspace import materialize
 
 # In a block, a set weighs 1 plus 1 for every so many shingles.
 _SHINGLES_PER_WEIGHT = 4_096
+# A few dozen partners are enough to connect a crowd, so the first pass cuts cells this much finer.
+_FIRST_PASS_SPLIT = 16
 # The screened share of the hash range exceeds the share that a similar set may lack by this much.
 _SCREENING_MARGIN_PERCENT = 10
 
@@ -219,8 +221,9 @@ class JaccardJoin:
         )
 
     def _search_within_blocks(self) -> DataFrame:
-        """Each set of a cut cell sits in two blocks, through which the blocks connect."""
-        drawn = [F.pmod(F.xxhash64("node", F.lit(draw)), F.col("blocks")) for draw in range(2)]
+        """Each set of a cut cell sits in two small blocks, through which the blocks connect."""
+        blocks = F.when(F.col("blocks") > 1, F.col("blocks") * _FIRST_PASS_SPLIT).otherwise(1)
+        drawn = [F.pmod(F.xxhash64("node", F.lit(draw)), blocks) for draw in range(2)]
         tiles = F.transform(
             F.array_distinct(F.array(drawn)),
             lambda block: F.struct(named(block=block, asking=block, indexed=block)),
