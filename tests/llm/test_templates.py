@@ -81,6 +81,20 @@ def test_teasers_do_not_outweigh_a_story_with_its_headline_beside_it():
     assert PageLayout(html).main_text({}).split("\n") == ["Title", *story(4)]
 
 
+def test_unmarked_link_lists_and_comments_are_left_out():
+    links = "<ul><li><a href=a>Next story</a><li><a href=b>Last story</a></ul>"
+    comments = "".join(f"<div class=z><b>Name</b><p>{prose(n, 60)}</div>" for n in range(4))
+    html = f"""<title>Title - Site</title><header><h1>Site</h1></header><div class=k>
+        <header><h1>Title</h1></header>{paragraphs(story(0))}{links}</div><div>{comments}</div>"""
+    assert PageLayout(html).main_text({}).split("\n") == ["Title", *story(0)]
+
+
+def test_an_opening_paragraph_stays_with_the_box_that_holds_the_rest():
+    opening, *rest = story(4)
+    html = f"<table><tr><td>Hi<td><p>{opening}</p><div>{paragraphs(rest)}</div></table>"
+    assert PageLayout(html).main_text({}).split("\n") == story(4)
+
+
 def test_classes_must_be_ordered_and_nested():
     class_of = {1: "outer", 2: "outer", 3: "outer", 4: "inner", 5: "inner"}
 

@@ -12,11 +12,13 @@ from wattloom.llm.markup import Element, read_page
 # Tags, and words in a class, id or role, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog foot footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies search share sharing
-    side sidebar social sponsor sponsored subscribe topbar widget""".split()
+    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies dialog foot footer masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo related replies search share
+    sharing side sidebar social sponsor sponsored subscribe topbar widget""".split()
 )
+# Elements that are menus, whatever they are called, if links make up this share of their text.
+_LIST_TAGS, _MENU_LINK_SHARE = frozenset("div ol section table ul".split()), 0.8
 # Elements that are parts of running text, and so never hold a whole article.
 _FLOW_TAGS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 _HEADINGS = frozenset("h1 h2 h3".split())
@@ -24,12 +26,17 @@ _HEADINGS = frozenset("h1 h2 h3".split())
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# How much a character counts toward a slot, if it is the template's or lies in marked content.
-_FIXED_WEIGHT, _MAIN_WEIGHT, _ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 0.01, 100.0, 1e7, 3.0
+# How much a character counts toward a slot, by where it lies.
+_FIXED_WEIGHT = 0.01
+_RECORD_WEIGHT = 0.1
+_HEADLINE_WEIGHT = 3.0
+_MAIN_WEIGHT = 100.0
+_ARTICLE_WEIGHT = 1e7
 # How far a slot is judged by the host's average page rather than by the page in hand.
 _HOST_SAY = 0.75
-# The article lies in a child that holds this share of its parent's weight.
-_DOMINANT_SHARE = 0.6
+# The article lies in a child that holds this share of its parent's weight, unless the parent's own
+# paragraphs hold the smaller share.
+_DOMINANT_SHARE, _PARAGRAPH_SHARE = 0.6, 0.1
 # Fewer pages than this may agree on a line of their articles by chance.
 _CONVINCING_PAGES = 5
 
@@ -82,7 +89,8 @@ class PageLayout:
         self._elements, self._blocks = page.elements, page.blocks
         self._roles = self._element_tokens()
         self._texts = [_token(f">{one.text}", self._roles[one.element]) for one in page.blocks]
-        self._emphasis = self._element_weights()
+        self._is_headline = [page.elements[one.element].tag == "h1" for one in page.blocks]
+        self._emphasis = self._element_weights(page.title or "")
         self._prose = [
             len(block.text) - block.link_chars if self._emphasis[block.element] else 0
             for block in page.blocks
@@ -108,18 +116,18 @@ class PageLayout:
             totals[self._elements[index].parent] += totals[index]
         return totals
 
-    def _is_headline(self) -> list[bool]:
-        return [self._elements[block.element].tag == "h1" for block in self._blocks]
-
-    def _element_weights(self) -> list[float]:
-        """What the markup itself says: 0 for furniture, more than 1 for marked content.
+    def _element_weights(self, title: str) -> list[float]:
+        """What the page itself says: 0 for furniture, more than 1 for marked content.
 
         An element with a headline and most of the page's text wraps the page, whatever it is
-        called, and so does a form around marked content. Repeated articles without a headline are
-        teasers or comments. Of a header, only the headings within marked content count.
+        called, and so does a form around marked content. Repeated boxes of several blocks without
+        a headline are records: teasers or comments. Of a header, only those headings count that
+        lie within marked content or begin the page's title.
         """
-        chars = self._subtotals([len(block.text) - block.link_chars for block in self._blocks])
-        headlines, repeats = self._subtotals(self._is_headline()), Counter(self._roles)
+        chars = self._subtotals([len(block.text) for block in self._blocks])
+        link_chars = self._subtotals([block.link_chars for block in self._blocks])
+        blocks, headlines = map(self._subtotals, ([1] * len(self._blocks), self._is_headline))
+        repeats = Counter(self._roles)
         has_content = [_is_main(element) or _is_article(element) for element in self._elements]
         for index in range(len(self._elements) - 1, 0, -1):
             has_content[self._elements[index].parent] |= has_content[index]
@@ -131,23 +139,33 @@ class PageLayout:
                 return False
             if element.tag == "form":
                 return not has_content[index]
+            is_menu = link_chars[index] > _MENU_LINK_SHARE * chars[index] and not headlines[index]
+            if is_menu and element.tag in _LIST_TAGS and not has_content[index]:
+                return True
             return _is_marked_furniture(element.attributes)
 
+        def weight_of(index: int, element: Element, around: float) -> float:
+            if not around or is_furniture(index, element):
+                return 0.0
+            is_record = repeats[self._roles[index]] > 1 and not headlines[index]
+            if is_record and element.tag in ("article", "div") and blocks[index] > 1:
+                return around * _RECORD_WEIGHT
+            if has_content[index] and _is_article(element) and not is_record:
+                return _ARTICLE_WEIGHT
+            return max(around, _MAIN_WEIGHT) if has_content[index] and _is_main(element) else around
+
         weights, in_header = [1.0], [False]
         for index, element in enumerate(self._elements[1:], 1):
             tag, attributes, parent = element
-            if not weights[parent] or is_furniture(index, element):
-                weights.append(0.0)
-            elif _is_article(element) and (headlines[index] or repeats[self._roles[index]] == 1):
-                weights.append(_ARTICLE_WEIGHT)
-            else:
-                weights.append(max(weights[parent], _MAIN_WEIGHT * _is_main(element)))
+            weights.append(weight_of(index, element, weights[parent]))
             is_header = tag == "header" or "header" in _name_words(attributes, "class", "id")
             in_header.append(in_header[parent] or (is_header and not has_content[index]))
-        return [
-            weight if not headed or (weight > 1 and element.tag in _HEADINGS) else 0.0
-            for weight, headed, element in zip(weights, in_header, self._elements)
-        ]
+        titles = {block.element for block in self._blocks if title.startswith(block.text)}
+        for index, element in enumerate(self._elements):
+            is_heading = element.tag in _HEADINGS and (weights[index] > 1 or index in titles)
+            if in_header[index] and not is_heading:
+                weights[index] = 0.0
+        return weights
 
     def tokens(self) -> Iterator[int]:
         """All tokens in page order. An element's end is the complement of its start."""
@@ -186,7 +204,7 @@ class PageLayout:
             for prose, token in zip(self._prose, self._texts)
         ]
         marked = [prose * self._emphasis[b.element] for prose, b in zip(free, self._blocks)]
-        titled = [prose * is_headline for prose, is_headline in zip(free, self._is_headline())]
+        titled = [prose * is_headline for prose, is_headline in zip(free, self._is_headline)]
         prose, weight, headline = map(self._subtotals, (free, marked, titled))
 
         def expected(index: int) -> float:
@@ -212,8 +230,11 @@ class PageLayout:
             best = max(weights, key=weights.get)
             element = self._elements[best]
             is_one_of_many = roles[self._roles[best]] > 1 and not _is_article(element)
-            is_dominant = weights[best] >= _DOMINANT_SHARE * (sum(weights.values()) + loose_text)
-            if element.tag in _FLOW_TAGS or is_one_of_many or not is_dominant:
+            total = sum(weights.values()) + loose_text
+            paragraphs = sum(weights[one] for one in weights if self._elements[one].tag == "p")
+            is_dominant = weights[best] >= _DOMINANT_SHARE * total
+            has_own_text = paragraphs >= _PARAGRAPH_SHARE * total and headline[best] < 1
+            if element.tag in _FLOW_TAGS or is_one_of_many or has_own_text or not is_dominant:
                 break
             slot = best
         while self._elements[slot].tag in ("table", "tbody", "tr"):
@@ -235,7 +256,7 @@ class PageLayout:
             is_inside.append(index == slot or is_inside[element.parent])
 
         lead, lines = [], []
-        for block, token, is_headline in zip(self._blocks, self._texts, self._is_headline()):
+        for block, token, is_headline in zip(self._blocks, self._texts, self._is_headline):
             is_fixed = token in template and template[token].pages >= _CONVINCING_PAGES
             if not self._emphasis[block.element]:
                 continue
