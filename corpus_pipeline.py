@@ -1,8 +1,8 @@
 """From raw documents to a weighted, deduplicated stream of token ids.
 
 Each stage works on all that the one before kept. Its result is stored as Parquet in the cluster's
-shared folder and read again, so a lost executor costs at most the stage under way. A stage's working
-tables are released as it ends.
+shared folder and read again, so a lost executor costs at most the stage under way. A stage's
+working tables are released as it ends.
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <output folder>
 """

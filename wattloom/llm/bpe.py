@@ -9,6 +9,7 @@ import base64
 import hashlib
 from array import array
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_RANK = 1 << 31
 _CACHED_PIECES = 600_000
 _LONGEST_CACHED_PIECE = 32
+# Lists are faster than packed arrays, but take five times the memory.
+_LONGEST_LISTED_PIECE = 4_096
 
 
 def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -41,8 +44,9 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         return [ranks[piece]]
     size, rank_of = len(piece), ranks.get
     no_pair = _NO_RANK * size
-    tree = [no_pair] * size
-    tree += [rank_of(piece[at : at + 2], _NO_RANK) * size + at for at in range(size - 1)]
+    integers = list if size <= _LONGEST_LISTED_PIECE else partial(array, "q")
+    tree = integers([no_pair]) * size
+    tree.extend(rank_of(piece[at : at + 2], _NO_RANK) * size + at for at in range(size - 1))
     tree.append(no_pair)
     for node in range(size - 1, 0, -1):
         left, right = tree[2 * node], tree[2 * node + 1]
@@ -56,7 +60,7 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
                 key = tree[node ^ 1]
             node >>= 1
 
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    following, preceding = integers(range(1, size + 1)), integers(range(-1, size))
     while tree[1] < no_pair:
         start = tree[1] % size
         absorbed, before = following[start], preceding[start]

@@ -106,7 +106,8 @@ class LanguageModel:
         scores = []
         for grams, rows in _Presence().blocks(spectra):
             nearest = np.searchsorted(self.grams, grams).clip(max=len(self.grams) - 1)
-            scores.append(rows @ (self.weights[nearest] * (self.grams[nearest] == grams)[:, None]))
+            is_known = (self.grams[nearest] == grams).astype(np.float64)
+            scores.append(rows @ (self.weights[nearest] * is_known[:, None]))
         return np.concatenate(scores)
 
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
@@ -184,7 +185,7 @@ def fit_language_model(
     coefficients = basis @ np.linalg.solve(penalised, basis.T @ moments)
 
     grams = sorted_distinct(np.concatenate(landmarks))
-    weights = np.zeros((len(grams), len(languages)))
+    weights = np.zeros((len(grams), len(languages)), np.float32)
     for landmark, own in zip(landmarks, coefficients):
         weights[np.searchsorted(grams, landmark)] += own / np.sqrt(len(landmark))
     return LanguageModel(languages, settings.longest_gram, grams, weights)
