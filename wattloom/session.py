@@ -21,12 +21,22 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine all tasks share one JVM, where throughput matters and pauses do not.
+_LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=6 -XX:MetaspaceSize=512m "
+        "-XX:ReservedCodeCacheSize=512m"
+    )
+}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the active session, or start one. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("wattloom").config(map=_SETTINGS | dict(overrides or {}))
+    is_local = (master or "").partition("[")[0] == "local"
+    settings = _SETTINGS | (_LOCAL_SETTINGS if is_local else {}) | dict(overrides or {})
+    builder = SparkSession.builder.appName("wattloom").config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
     if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
