@@ -85,10 +85,12 @@ def _suspects(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> Da
     """The ``row_key`` of one copy of each set that is not known to have too many lone shingles.
 
     The texts are shingled anew for this: stored, the hashes would take most of the texts' room.
+    Before a plain ``explode``, Spark would shingle them yet again, just to filter out empty sets.
     """
     lone = (
         docs.select(_shingled(similarity, 100 - similarity.percent + _SCREENING_MARGIN_PERCENT))
-        .select(named(owner=F.col("set.digest.high"), shingle=F.explode("set.shingles")))
+        .select(named(owner=F.col("set.digest.high"), shingle=F.explode_outer("set.shingles")))
+        .where("shingle IS NOT NULL")
         .groupBy("shingle")
         .agg(*named(owner=F.min("owner"), last_owner=F.max("owner")))
         .where(F.col("owner") == F.col("last_owner"))
