@@ -64,19 +64,19 @@ class _Capture:
         self.text = self.problem = None
         self.payload_digest = self.fields.get("warc-payload-digest")
         self.description = {"warc_version": source.first_line, "warc_headers": source.headers}
-        self._checks = [digest_matches(self.fields.get("warc-block-digest"), source.body)]
+        self._matches = [digest_matches(self.fields.get("warc-block-digest"), source.body)]
         try:
             self._read(parse_response(source.body))
         except MalformedMessage as fault:
             self.problem = str(fault)
-        made = [check for check in self._checks if check is not None]
+        made = [match for match in self._matches if match is not None]
         self.digests_match = all(made) if made else None
 
     def _read(self, response: Message) -> None:
         payload, declared = unchunked(response), self.payload_digest
         # Crawlers differ on whether the payload's digest covers its chunk marks.
         is_right = digest_matches(declared, payload) or digest_matches(declared, response.body)
-        self._checks.append(is_right)
+        self._matches.append(is_right)
         self.payload_digest = declared or digest_of(payload)
         self.description |= {
             "http_status_line": response.first_line,
