@@ -153,7 +153,7 @@ class KeyedTable:
         if folder not in self._stored_blocks:
             names = Folder(self._spark, f"{self._path}/{folder}").names()
             if any(name.endswith(".parquet") for name in names):
-                raise ValueError(f"{self._path} is not stored by time block; compact() it once")
+                raise ValueError(f"{self._path} is not stored by time block; build it again")
             blocks = [name.partition("=")[2] for name in names if name.startswith(f"{_BLOCK}=")]
             self._stored_blocks[folder] = list(map(int, blocks))
         return self._stored_blocks[folder]
