@@ -34,6 +34,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def fingerprint(*columns: str) -> Column:
-    """A 128-bit key that is equal for rows that are equal in the columns, nulls included."""
+    """A 128-bit key that is equal for rows that are equal in the columns, nulls included.
+
+    The cast gives it the type that it has once stored. Otherwise a join of a fresh and a stored
+    key would cast the fresh one, and shuffle its rows a second time.
+    """
     parts = [*columns, *[F.isnull(column) for column in columns]]
-    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
+    halves = F.struct(F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts))
+    return halves.cast("struct<high long, low long>")
