@@ -59,6 +59,19 @@ def test_ids_match_the_standard_encoder_and_decode_to_the_text(codec, standard,
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"(\p{N})(\p{N})"])
+def test_every_code_point_is_classed_as_by_the_standard_encoder(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matcher = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+    ids = BytePairCodec(BYTES, pattern).encode(pa.array([text, "a 12"]))
+    assert ids.to_pylist() == matcher.encode_ordinary_batch([text, "a 12"])
+
+
+def test_a_recent_letter_does_not_continue_a_word(codec, standard):
+    text = "the\U000323b0's \U0003d000'll 1\U00011de0. \u088f't"
+    assert codec.encode(pa.array([text])).to_pylist() == [standard.encode_ordinary(text)]
+
+
 def test_odd_documents_are_encoded_whole(spark, codec, standard):
     texts = [None, "", "<|endoftext|>", "ab" * 20_000, " " * 5_000 + "x", prose(1, 150_000, "east")]
     rows = [*enumerate(texts), (None, "no id"), (9, "twice"), (9, "twice")]

@@ -25,6 +25,21 @@ from wattloom.llm.expressions import or_empty
 # The pattern that the byte-level 50k vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits assigned after Unicode 16.0, in hexadecimal. The vocabularies' standard
+# encoder takes them for unassigned, and a text's ids must not change with the installed tables.
+_LATER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_LATER_CHARACTER = "[{}]".format(
+    "".join(regex.sub(r"\w+", r"\\x{\g<0>}", span) for span in _LATER_CODE_POINTS)
+)
+_NEVER_ASSIGNED = "\uffff"
+
 _NO_RANK = 1 << 31
 _CACHED_PIECES = 600_000
 _LONGEST_CACHED_PIECE = 32
@@ -113,11 +128,19 @@ class BytePairCodec:
         entries = [line.split() for line in Path(path).read_bytes().splitlines() if line]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def _split(self, text: str, has_later_characters: bool) -> list[str]:
+        """The pattern's whole matches, with characters classed as in Unicode 16.0."""
+        if not has_later_characters and not self._splitter.groups:
+            return self._splitter.findall(text, concurrent=False)
+        stand_in = pc.replace_substring_regex(text, _LATER_CHARACTER, _NEVER_ASSIGNED).as_py()
+        return [text[match.start() : match.end()] for match in self._splitter.finditer(stand_in)]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of texts, none of which is null."""
-        split, ids_of = self._splitter.findall, self._pieces.__getitem__
+        have_later = pc.match_substring_regex(texts, _LATER_CHARACTER).to_pylist()
         packed = [
-            b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()
+            b"".join(map(self._pieces.__getitem__, pieces))
+            for pieces in map(self._split, texts.to_pylist(), have_later)
         ]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = offsets_of([len(row) // ids.itemsize for row in packed])
