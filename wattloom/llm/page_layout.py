@@ -22,6 +22,17 @@ _LIST_TAGS, _MENU_LINK_SHARE = frozenset("div ol section table ul".split()), 0.8
 # Elements that are parts of running text, and so never hold a whole article.
 _FLOW_TAGS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 _HEADINGS = frozenset("h1 h2 h3".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+# How reader comments are announced, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"""(?: (?:(?:\d+|no|reader(?:s['’]?)?|user|your)\s)? comments
+          | (?:\d+\s)? (?:(?:leser)?kommentare|commentaires|comentarios)
+          | (?:\d+|one|leave\sa) \s (?:comment|reply|replies|responses?)
+        ) (?:\s?\(\d+\))? :?""",
+    re.VERBOSE | re.IGNORECASE,
+)
+# Class names that tell what an element holds or is filed under, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S+")
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -37,6 +48,8 @@ _HOST_SAY = 0.75
 # The article lies in a child that holds this share of its parent's weight, unless the parent's own
 # paragraphs hold the smaller share.
 _DOMINANT_SHARE, _PARAGRAPH_SHARE = 0.6, 0.1
+# Of like siblings, such as the rows of a layout table, it lies in one with a story of this share.
+_SOLE_STORY_SHARE = 0.98
 # Fewer pages than this may agree on a line of their articles by chance.
 _CONVINCING_PAGES = 5
 
@@ -51,7 +64,7 @@ class TokenFigures(NamedTuple):
 def _name_words(attributes: Mapping[str, str], *names: str) -> list[str]:
     if not attributes:
         return []
-    text = " ".join(attributes.get(name, "") for name in names)
+    text = _MODIFIER.sub("", " ".join(attributes.get(name, "") for name in names))
     return [word.lower() for word in _NAME_WORD.findall(text)]
 
 
@@ -89,18 +102,30 @@ class PageLayout:
         self._elements, self._blocks = page.elements, page.blocks
         self._roles = self._element_tokens()
         self._texts = [_token(f">{one.text}", self._roles[one.element]) for one in page.blocks]
-        self._is_headline = [page.elements[one.element].tag == "h1" for one in page.blocks]
-        self._emphasis = self._element_weights(page.title or "")
+        title, tags = page.title or "", [page.elements[one.element].tag for one in page.blocks]
+        self._is_title = [
+            tag in _HEADINGS and 3 * len(one.text) > len(title) and one.text in title
+            for tag, one in zip(tags, page.blocks)
+        ]
+        self._is_headline = [tag == "h1" or titled for tag, titled in zip(tags, self._is_title)]
+        self._emphasis = self._element_weights(title)
         self._prose = [
             len(block.text) - block.link_chars if self._emphasis[block.element] else 0
             for block in page.blocks
         ]
 
     def _element_tokens(self) -> list[int]:
-        """Sibling containers without a name are told apart by their order."""
-        roles, nameless = [0], Counter()
+        """Names count without their digits, which often change from page to page.
+
+        Sibling containers without a name are told apart by their order, and so are those whose
+        first classes differ only in digits, such as ``col1`` and ``col2``.
+        """
+        roles, nameless, spellings = [0], Counter(), defaultdict(dict)
         for tag, attributes, parent in self._elements[1:]:
-            names = _name_words(attributes, "class")[:3] or _name_words(attributes, "id")
+            if names := _name_words(attributes, "class")[:3]:
+                alike = spellings[parent, tag, *names]
+                names.append(alike.setdefault(attributes["class"].split()[0], len(alike)))
+            names = names or _name_words(attributes, "id")
             if not names and tag in ("div", "td"):
                 nameless[parent] += 1
                 names = [nameless[parent]]
@@ -116,18 +141,39 @@ class PageLayout:
             totals[self._elements[index].parent] += totals[index]
         return totals
 
+    def _announced_comments(self) -> set[int]:
+        """Each heading that announces comments, and its siblings up to the next of its rank."""
+        headings = {
+            block.element
+            for block, is_title in zip(self._blocks, self._is_title)
+            if self._elements[block.element].tag in _SUBHEADINGS
+            and not is_title
+            and _COMMENTS_HEADING.fullmatch(block.text)
+        }
+        announced, open_rank = set(), {}
+        for index in range(min(headings, default=len(self._elements)), len(self._elements)):
+            tag, _, parent = self._elements[index]
+            if index in headings:
+                open_rank.setdefault(parent, tag)
+            elif tag in ("h1", *_SUBHEADINGS) and tag <= open_rank.get(parent, ""):
+                del open_rank[parent]
+            if parent in open_rank:
+                announced.add(index)
+        return announced
+
     def _element_weights(self, title: str) -> list[float]:
         """What the page itself says: 0 for furniture, more than 1 for marked content.
 
         An element with a headline and most of the page's text wraps the page, whatever it is
-        called, and so does a form around marked content. Repeated boxes of several blocks without
-        a headline are records: teasers or comments. Of a header, only those headings count that
-        lie within marked content or begin the page's title.
+        called. So does one with a story under the page's title, and a form around marked content.
+        Repeated boxes of several blocks without a headline are records: teasers or comments. Of a
+        header, only those headings count that lie within marked content or repeat the page's title.
         """
         chars = self._subtotals([len(block.text) for block in self._blocks])
         link_chars = self._subtotals([block.link_chars for block in self._blocks])
         blocks, headlines = map(self._subtotals, ([1] * len(self._blocks), self._is_headline))
-        repeats = Counter(self._roles)
+        titled = self._subtotals([len(b.text) * t for b, t in zip(self._blocks, self._is_title)])
+        repeats, comments = Counter(self._roles), self._announced_comments()
         has_content = [_is_main(element) or _is_article(element) for element in self._elements]
         for index in range(len(self._elements) - 1, 0, -1):
             has_content[self._elements[index].parent] |= has_content[index]
@@ -137,6 +183,10 @@ class PageLayout:
                 return True
             if _is_main(element) or (headlines[index] and 2 * chars[index] > chars[0]):
                 return False
+            if 0 < 3 * titled[index] < chars[index] - 2 * link_chars[index]:
+                return False
+            if index in comments:
+                return True
             if element.tag == "form":
                 return not has_content[index]
             is_menu = link_chars[index] > _MENU_LINK_SHARE * chars[index] and not headlines[index]
@@ -162,7 +212,8 @@ class PageLayout:
             in_header.append(in_header[parent] or (is_header and not has_content[index]))
         titles = {block.element for block in self._blocks if title.startswith(block.text)}
         for index, element in enumerate(self._elements):
-            is_heading = element.tag in _HEADINGS and (weights[index] > 1 or index in titles)
+            is_title = index in titles or titled[index]
+            is_heading = element.tag in _HEADINGS and (weights[index] > 1 or is_title)
             if in_header[index] and not is_heading:
                 weights[index] = 0.0
         return weights
@@ -207,9 +258,11 @@ class PageLayout:
         titled = [prose * is_headline for prose, is_headline in zip(free, self._is_headline)]
         prose, weight, headline = map(self._subtotals, (free, marked, titled))
 
+        def has_story(index: int) -> bool:
+            return 1 <= headline[index] < prose[index] / 2
+
         def expected(index: int) -> float:
-            has_story = 1 <= headline[index] < prose[index] / 2
-            own = weight[index] * (_HEADLINE_WEIGHT if has_story else 1)
+            own = weight[index] * (_HEADLINE_WEIGHT if has_story(index) else 1)
             if (figures := template.get(self._roles[index])) is None:
                 return own
             usual = max(figures.mean_prose - (1 - _FIXED_WEIGHT) * fixed[index], 1)
@@ -231,6 +284,8 @@ class PageLayout:
             element = self._elements[best]
             is_one_of_many = roles[self._roles[best]] > 1 and not _is_article(element)
             total = sum(weights.values()) + loose_text
+            if has_story(best) and weights[best] >= _SOLE_STORY_SHARE * total:
+                is_one_of_many = False
             paragraphs = sum(weights[one] for one in weights if self._elements[one].tag == "p")
             is_dominant = weights[best] >= _DOMINANT_SHARE * total
             has_own_text = paragraphs >= _PARAGRAPH_SHARE * total and headline[best] < 1
