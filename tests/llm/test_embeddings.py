@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.brute_force import component_labels
 from tests.llm.samples import table, unordered
-from wattloom.llm.embeddings import VectorSearch, audited_beam, near_duplicate_vectors
+from wattloom.llm.embeddings import VectorSearch, audited_beam, near_duplicate_vectors, waves
 from wattloom.llm.small_world import SmallWorld, unit_rows
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -40,13 +40,27 @@ def test_the_audit_widens_a_narrow_beam_until_recall_is_reached():
     assert set(found_pairs(graph, vectors[1::2], None)) == truth
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
-def test_links_and_components_match_brute_force(request, session):
+@pytest.mark.parametrize("shards, cores", [(1, 1), (46, 6), (1_800, 4_000), (100_000, 4_000)])
+def test_a_wave_sends_few_copies_however_many_shards_there_are(shards, cores):
+    planned = waves(shards, cores)
+    assert [turn for turns in planned for turn in turns] == list(range(shards))
+    assert max(map(len, planned)) <= 5
+
+
+@pytest.mark.parametrize(
+    "session, search",
+    [
+        ("spark", VectorSearch()),
+        ("cramped_spark", VectorSearch()),
+        ("spark", VectorSearch(shard_values=4_500)),
+    ],
+)
+def test_links_and_components_match_brute_force(request, session, search):
     vectors = planted_vectors(700)
     is_link = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
     labels = component_labels(len(vectors), np.argwhere(np.triu(is_link, 1)).tolist())
     rows = table(request.getfixturevalue(session), enumerate(vectors.tolist()), SCHEMA)
-    found = near_duplicate_vectors(rows).orderBy("vec_id").collect()
+    found = near_duplicate_vectors(rows, search).orderBy("vec_id").collect()
     assert [row.component_id for row in found] == labels
     assert [row.kept for row in found] == [label == at for at, label in enumerate(labels)]
     counts, truth = np.array([row.n_links for row in found]), is_link.sum(axis=1) - 1

@@ -8,6 +8,8 @@ until an audit against brute force passes. Cosines are verified in double precis
 A task emits at most one row per vector, with a count of links and one link to connect it, so a
 crowd of near copies is never written out pair by pair. The number of tasks grows with the square
 of the number of shards, which is the price of the method: keep shards as large as memory allows.
+The room on disk does not. Shards meet in waves, each of which is stored and frees its shuffle, so
+only a few copies of a vector are under way at a time and a lost executor costs one wave at most.
 """
 
 import math
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +28,12 @@ from wattloom.llm.components import component_minima, releasing_shuffles, unite
 from wattloom.llm.expressions import fingerprint
 from wattloom.llm.small_world import SmallWorld, unit_rows
 from wattloom.operators.distribution import Lookup, fixed_task_count
-from wattloom.storage.workspace import materialize
+from wattloom.storage.workspace import materialize, scratch_folder
 
 _WIDEST_BEAM = 1_024
 _PROBES_AT_ONCE = 32
+_FEWEST_TURNS_PER_WAVE = 3
+_LINKS = "left long, right long, n_links long, recall double"
 
 
 @dataclass(frozen=True)
@@ -56,12 +61,18 @@ def _unit_vectors(shard: pa.Table) -> np.ndarray:
     return unit_rows(values.reshape(len(shard), -1))
 
 
+def _slot_type(shard: pa.Table) -> np.dtype:
+    """The narrowest integers that can hold a shard's links, which travel with every vector."""
+    return np.min_scalar_type(len(shard))
+
+
 def _graph_builder(threshold: float) -> Callable[[pa.Table], pa.Table]:
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         graph = SmallWorld.build(_unit_vectors(shard), threshold)
+        layers = [layer.astype(_slot_type(shard)) for layer in graph.layers]
         links = [
-            np.concatenate([layer[slot] for layer in graph.layers if slot < len(layer)])
+            b"".join(layer[slot].tobytes() for layer in layers if slot < len(layer))
             for slot in range(len(shard))
         ]
         stored = {"slot": np.arange(len(shard)), "hub": graph.hubs, "links": pa.array(links)}
@@ -72,8 +83,9 @@ def _graph_builder(threshold: float) -> Callable[[pa.Table], pa.Table]:
 
 def _stored_graph(shard: pa.Table) -> SmallWorld:
     """The graph of a shard's rows, which are in slot order. The last has only a bottom layer."""
-    links = shard["links"].combine_chunks()
-    values, lengths = links.flatten().to_numpy(), links.value_lengths().to_numpy()
+    packed = np.frombuffer(b"".join(shard["links"].to_pylist()), _slot_type(shard))
+    values = packed.astype(np.int32)
+    lengths = pc.binary_length(shard["links"]).to_numpy() // packed.itemsize
     starts, width = offsets_of(lengths)[:-1], lengths[-1]
     layers = [
         values[(starts[lengths > skipped] + skipped)[:, None] + np.arange(width)]
@@ -148,12 +160,22 @@ def _pair_search(search: VectorSearch) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def waves(shards: int, cores: int) -> list[range]:
+    """The turns of each wave: just enough to give every core a pair of shards.
+
+    In a turn, each shard meets the one whose number adds up with its own to the turn's, modulo the
+    number of shards. So it is sent once a turn, and meets every shard once, itself included.
+    """
+    length = max(math.ceil(2 * cores / shards), _FEWEST_TURNS_PER_WAVE)
+    return [range(first, min(first + length, shards)) for first in range(0, shards, length)]
+
+
 def _search_all_shards(distinct: DataFrame, search: VectorSearch) -> DataFrame:
     """Per pair of shards, each linked node as ``left`` with its ``n_links`` and one link."""
     spark = distinct.sparkSession
     values = distinct.agg(F.sum("dimensions")).first()[0] or 0
-    enough_for_all_cores = math.isqrt(4 * spark.sparkContext.defaultParallelism)
-    shards = max(math.ceil(values / search.shard_values), enough_for_all_cores)
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(math.ceil(values / search.shard_values), math.isqrt(2 * cores))
     most_tasks = 16 * fixed_task_count(spark)
 
     def by_task(rows: DataFrame, number: Column, count: int, *keys: str):
@@ -165,7 +187,7 @@ def _search_all_shards(distinct: DataFrame, search: VectorSearch) -> DataFrame:
     shard, partner = F.col("shard"), F.col("partner")
     placing = named(shard=F.pmod("digest.high", F.lit(shards)), draw=F.col("digest.low"))
     placed = distinct.select("node", "copies", "embedding", "dimensions", *placing)
-    added = "task int, slot long, hub long, links array<int>"
+    added = "task int, slot long, hub long, links binary"
     stored = f"{placed.schema.toNullable().toDDL()}, {added}"
     graphs = materialize(
         by_task(placed, shard, shards, "shard")
@@ -173,14 +195,19 @@ def _search_all_shards(distinct: DataFrame, search: VectorSearch) -> DataFrame:
         .drop("task", "draw")
     )
 
-    low, high = F.least(shard, partner), F.greatest(shard, partner)
-    met = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    paired = met.withColumn("pair", F.shiftright(high * (high + 1), 1) + low)
-    return materialize(
-        by_task(paired, F.col("pair"), shards * (shards + 1) // 2, "pair").applyInArrow(
-            _pair_search(search), "left long, right long, n_links long, recall double"
+    # A turn's pairs mirror each other about half its number, and differ in their distance from it.
+    turn, pairs_per_turn = F.col("turn"), shards // 2 + 1
+    distances = [F.pmod(F.shiftright(turn, 1) - one, F.lit(shards)) for one in (shard, partner)]
+    folder = scratch_folder(spark)
+    for turns in waves(shards, cores):
+        paired = (
+            graphs.withColumn("turn", F.explode(F.sequence(F.lit(turns[0]), F.lit(turns[-1]))))
+            .withColumn("partner", F.pmod(turn - shard, F.lit(shards)))
+            .withColumn("pair", turn * pairs_per_turn + F.least(*distances))
         )
-    )
+        pairs = by_task(paired, F.col("pair"), len(turns) * pairs_per_turn, "pair")
+        pairs.applyInArrow(_pair_search(search), _LINKS).write.parquet(f"{folder}/{turns[0]}")
+    return spark.read.schema(_LINKS).parquet(folder, recursiveFileLookup=True)
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: VectorSearch = VectorSearch()) -> DataFrame:
