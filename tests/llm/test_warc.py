@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.samples import prose, table, unordered
 from wattloom.llm.warc import build_derivatives, derive, read_archives, write_archives
-from wattloom.llm.warc_records import digest_of, format_record, parse_record
+from wattloom.llm.warc_records import archive_records, digest_of, format_record, parse_record
 
 PAGE = "<title>Tea</title><meta name=a content=b><p>Caf\xe9 <a href='/m?a=1&copy=2&amp;b'>menu</a>"
 
@@ -109,6 +109,31 @@ def test_every_odd_record_has_an_outcome(spark):
     assert build_derivatives(table(spark, [], "record binary")).collect() == []
 
 
+@pytest.mark.parametrize("damaged", range(3))
+@pytest.mark.parametrize("patch", [b"", bytes(20)], ids=["cut", "overwritten"])
+def test_a_damaged_gzip_member_costs_only_its_own_record(damaged, patch):
+    sources = [response(prose(n, 200).encode(), name=str(n)) for n in range(3)]
+    members = [gzip.compress(source, mtime=0) for source in sources]
+    members[damaged] = members[damaged][:-30] + patch + members[damaged][-10:]
+    records = list(archive_records(b"".join(members)))
+    assert b"" in records
+    assert [one for one in records if one in sources] == sources[:damaged] + sources[damaged + 1 :]
+
+
+@pytest.mark.parametrize("member_bytes", [1_000, 70_000, 10**7])
+def test_records_may_span_gzip_members(member_bytes):
+    bodies = [prose(1, 40_000).encode(), b"", bytes(10**6), b"last"]
+    sources = [response(body, name=str(n)) for n, body in enumerate(bodies)]
+    whole = b"".join(sources)
+    parts = [whole[at : at + member_bytes] for at in range(0, len(whole), member_bytes)]
+    assert list(archive_records(b"".join(map(gzip.compress, parts)) + bytes(9))) == sources
+
+
+def test_a_false_length_is_reported():
+    lying = gzip.compress(b"WARC/1.1\r\nContent-Length: 9999999999\r\n\r\nshort")
+    assert [derive(record)[0].problem for record in archive_records(lying)] == ["cut_short"]
+
+
 def test_archives_go_from_files_to_files(spark, tmp_path):
     sources = [response(f"<p>{n}\r\n\r\nWARC/1.1\r\n".encode(), name=str(n)) for n in range(5)]
     (tmp_path / "in").mkdir()

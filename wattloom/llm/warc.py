@@ -5,11 +5,8 @@ headers of the source, and its digests are carried over and checked. New ids fol
 source, so a retried task writes the same bytes. No step shuffles.
 """
 
-import gzip
-import io
 import json
 import uuid
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,13 +19,13 @@ from wattloom.llm.markup import read_page
 from wattloom.llm.warc_records import (
     MalformedMessage,
     Message,
+    archive_records,
     body_text,
     digest_matches,
     digest_of,
     format_record,
     parse_record,
     parse_response,
-    split_records,
     unchunked,
 )
 
@@ -38,8 +35,7 @@ _DERIVATIVES = (
     "problem string, record binary>>"
 )
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
-_GZIP_MAGIC = b"\x1f\x8b"
-_RECORDS_PER_BATCH = 256
+_BYTES_PER_BATCH = 1 << 22
 
 
 class Derivative(NamedTuple):
@@ -158,26 +154,29 @@ def build_derivatives(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return records.select(*keep, F.inline(derive_all(F.col("record"))))
 
 
-def _archive_records(content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    try:
-        yield from split_records(gzip.open(stream) if content.startswith(_GZIP_MAGIC) else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield b""
+def _lots(records: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Runs of records that are bounded in bytes, since a record may be a line or a film."""
+    lot, size = [], 0
+    for record in records:
+        lot.append(record)
+        if (size := size + len(record)) >= _BYTES_PER_BATCH:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of the WARC files under a path, gzipped or not, with its file's ``path``.
 
     A task holds one file as stored, which Spark limits to 2 GB, and inflates it record by record.
-    Where a compressed file breaks off, an empty record stands for the rest.
+    An empty record stands for a gzip member that is damaged or cut short; later ones are read.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                records = _archive_records(content.as_py())
-                while lot := [record for _, record in zip(range(_RECORDS_PER_BATCH), records)]:
+                for lot in _lots(archive_records(content.as_py())):
                     yield pa.record_batch({"path": [name] * len(lot), "record": lot})
 
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)

@@ -3,6 +3,7 @@
 import base64
 import codecs
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -19,6 +20,9 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_LE: "utf-16",
     codecs.BOM_UTF16_BE: "utf-16",
 }
+_GZIP_MAGIC, _GZIP_FRAMING = b"\x1f\x8b\x08", zlib.MAX_WBITS | 16
+_NOT_PADDING = re.compile(rb"[^\0]")
+_BYTES_AT_ONCE = 1 << 14
 # A few kilobytes can be made to inflate without end. Such a body is reported, not converted.
 _MAX_INFLATED_BYTES = 1 << 28
 
@@ -75,6 +79,13 @@ def format_record(headers: Sequence[tuple[str, str]], block: bytes) -> bytes:
     return b"".join([head.encode(), block, b"\r\n\r\n"])
 
 
+def _block(archive: BinaryIO, length: int) -> Iterator[bytes]:
+    """Read in pieces, so that a false length claims no more memory than the archive fills."""
+    while piece := archive.read(min(length, _BYTES_AT_ONCE)):
+        length -= len(piece)
+        yield piece
+
+
 def split_records(archive: BinaryIO) -> Iterator[bytes]:
     """The records of an archive. Stray bytes come as pieces of their own, so nothing is hidden."""
     lines = []
@@ -88,13 +99,61 @@ def split_records(archive: BinaryIO) -> Iterator[bytes]:
             head, lines = b"".join(lines), []
             try:
                 length = _content_length(_parse_message(head, "WARC"))
-                yield head + archive.read(length) + b"\r\n\r\n"
+                yield b"".join([head, *_block(archive, length), b"\r\n\r\n"])
             except MalformedMessage:
                 yield head
     if lines:
         yield b"".join(lines)
 
 
+class _GzipMembers(io.RawIOBase):
+    """Gzip members as one stream. Unlike ``gzip.open``, it tells where the current one starts."""
+
+    def __init__(self, content: bytes, start: int):
+        self._content = content
+        self._begin_member(start)
+
+    def _begin_member(self, start: int) -> None:
+        self.member_start = self._position = start
+        self._inflater = zlib.decompressobj(_GZIP_FRAMING)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            if self._inflater.eof:
+                if not (following := _NOT_PADDING.search(self._content, self._position)):
+                    break
+                self._begin_member(following.start())
+            inflater = self._inflater
+            fed = self._content[self._position : self._position + _BYTES_AT_ONCE]
+            data = inflater.decompress(fed, len(buffer))
+            if not (fed or data or inflater.eof):
+                raise EOFError("The file ends inside a gzip member")
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self._position += len(fed) - len(unread)
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def archive_records(content: bytes) -> Iterator[bytes]:
+    """The records of a file. An empty one marks a damaged gzip member, and the next is read."""
+    if not content.startswith(_GZIP_MAGIC):
+        yield from split_records(io.BytesIO(content))
+        return
+    start = 0
+    while start >= 0:
+        members = _GzipMembers(content, start)
+        try:
+            yield from split_records(io.BufferedReader(members))
+            return
+        except (EOFError, zlib.error):
+            yield b""
+            start = content.find(_GZIP_MAGIC, members.member_start + 1)
+
+
 def digest_of(data: bytes) -> str:
     """The customary labelled digest: SHA-1 in base 32."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
