@@ -15,6 +15,8 @@ _INSERTION_BEAM = 48
 _DESCENT_BEAM = 2
 _BATCH = 512
 _PAIRS_AT_ONCE = 1 << 19
+# Vectors are gathered in lots that are still in the processor's cache when they are multiplied.
+_VALUES_IN_CACHE = 1 << 16
 # Graph distances are single precision; this much slack keeps rounding from hiding a link.
 _SLACK = 1e-4
 
@@ -54,25 +56,32 @@ class SmallWorld:
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Of each query with its row of nodes; padding counts as farther than any node."""
-        cosines = (self._coarse.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes == self._none, np.float32(-2), cosines)
+        cosines = np.empty((*nodes.shape, 1), np.float32)
+        step = max(_VALUES_IN_CACHE // (nodes.shape[1] * queries.shape[1]), 1)
+        for start in range(0, len(nodes), step):
+            rows = slice(start, start + step)
+            np.matmul(self._coarse.take(nodes[rows], axis=0), queries[rows, :, None], cosines[rows])
+        return np.where(nodes == self._none, np.float32(-2), cosines[:, :, 0])
 
     def _walk(self, queries: np.ndarray, starts: np.ndarray, level: int, beam: int) -> np.ndarray:
         """Beam search in one layer: the nearest nodes found for each query, nearest first.
 
         A beam entry packs distance, node and an "expanded" bit, so one sort keeps it in order.
+        Nodes that would fall off the beam are left vacant, which leaves that sort little to do.
         """
         vacant = (2**31 - 1) << 32 | self._none << 1 | 1
-        beams = np.full((len(queries), beam), vacant)
-        seen = np.zeros((len(queries), self._none + 1), bool)
-        seen[:, self._none] = True
+        beams, size = np.full((len(queries), beam), vacant), len(self.layers[level])
+        seen = np.zeros((len(queries), size + 1), bool)
+        seen[:, size] = True
         active, reached = np.arange(len(queries)), starts
         while len(active):
-            cells = active[:, None] * seen.shape[1] + reached
-            distance = ((2 - self._cosines(queries[active], reached)) * 2**28).astype(np.int64)
-            entries = np.where(seen.take(cells), vacant, distance << 32 | reached << 1)
+            cells = active[:, None] * seen.shape[1] + np.minimum(reached, size)
+            reached = np.where(seen.take(cells), self._none, reached)
             seen.put(cells, True)
-            merged = np.sort(np.hstack([beams[active], entries]), axis=1)[:, :beam]
+            distance = ((2 - self._cosines(queries[active], reached)) * 2**28).astype(np.int64)
+            entries, kept = distance << 32 | reached << 1, beams[active]
+            entries[(reached == self._none) | (entries > kept[:, -1:])] = vacant
+            merged = np.sort(np.hstack([kept, entries]), axis=1, kind="stable")[:, :beam]
             nearest_open = np.arange(len(active)), (merged & 1).argmin(axis=1)
             chosen = merged[nearest_open]
             merged[nearest_open] |= 1
