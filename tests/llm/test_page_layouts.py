@@ -72,3 +72,42 @@ def test_comments_end_at_the_next_heading_of_their_rank():
         <h2>2 comments</h2><h3>Name</h3><p>Me too<h2>Sources</h2><p>Three</article>"""
     kept = ["Responses", "One", "Comments on the law", "Two", "Sources", "Three"]
     assert PageLayout(html).main_text({}).split("\n") == kept
+
+
+def test_a_box_of_links_goes_with_its_label():
+    box = "<div><p>Pass this story on</p><ul><li><a href=a>Mail</a><li><a href=b>Post</a></ul></div>"
+    html = f"<div><h1>Title</h1><p>One</p>{box}<p>Two</p></div>"
+    assert PageLayout(html).main_text({}) == "Title\nOne\nTwo"
+
+
+def test_a_long_section_does_not_displace_a_short_one():
+    lines = [" ".join(prose(1, 90).split()), prose(2, 6)]
+    html = "<div><h1>Title</h1>" + "".join(f"<div>{line}</div>" for line in lines)
+    assert PageLayout(html).main_text({}).split("\n") == ["Title", *lines]
+
+
+@pytest.mark.parametrize(
+    "beside",
+    [
+        f"<td><p>{prose(2, 60)}</table>",
+        f"</table><div><ol>{f'<li><cite>Name</cite><p>{prose(2, 20)}' * 4}</ol></div>",
+    ],
+    ids=["column", "list"],
+)
+def test_a_lone_page_keeps_its_story_apart_from_longer_text(beside):
+    html = f"<table><tr><td><h1>Title</h1><p>{prose(1, 12)}{beside}"
+    assert PageLayout(html).main_text({}).split("\n") == ["Title", prose(1, 12)]
+
+
+def test_each_layout_of_a_host_gets_its_template_and_copied_articles_stay(spark):
+    def page(layout: str, seed: int, quoted: bool) -> tuple[str, str]:
+        title, line, notice = prose(seed, 4), prose(seed + 500, 12), prose(ord(layout), 200, "east")
+        tag = "blockquote" if quoted else "p"
+        story = f"<h1>{title}</h1><{tag}>{line}</{tag}><p class=t>Tell a friend</p>"
+        html = f"<div class={layout}><div class=n>{notice}</div><div class=s>{story}</div></div>"
+        return html, f"{title}\n{line}"
+
+    cases = [page("qwer"[n % 4], n, quoted=False) for n in range(44)] + [page("q", 99, True)] * 6
+    rows = [(n, "http://layouts.test/", html) for n, (html, _) in enumerate(cases)]
+    found = extract_main_text(table(spark, rows, "page_id long, url string, html string"))
+    assert [row.text for row in found.orderBy("page_id").collect()] == [text for _, text in cases]

@@ -19,6 +19,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Elements that are menus, whatever they are called, if links make up this share of their text.
 _LIST_TAGS, _MENU_LINK_SHARE = frozenset("div ol section table ul".split()), 0.8
+# A box of links is a menu too if it has one line besides, of at most this length, as its label.
+_BOX_TAGS, _LABEL_CHARS = frozenset({"div", "section"}), 50
 # Elements that are parts of running text, and so never hold a whole article.
 _FLOW_TAGS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 _HEADINGS = frozenset("h1 h2 h3".split())
@@ -52,6 +54,8 @@ _DOMINANT_SHARE, _PARAGRAPH_SHARE = 0.6, 0.1
 _SOLE_STORY_SHARE = 0.98
 # Fewer pages than this may agree on a line of their articles by chance.
 _CONVINCING_PAGES = 5
+# Text that fills its place on less than this share of the pages is a copied article's.
+_FIXED_SHARE = 0.4
 
 
 class TokenFigures(NamedTuple):
@@ -90,6 +94,13 @@ def _token(spelling: str, within: int) -> int:
     return xxhash.xxh3_64_intdigest(spelling, within) >> 1
 
 
+def _is_fixed(text: int, place: int, template: Mapping[int, TokenFigures]) -> bool:
+    """Whether the template emits a text, judged on the pages that have an element around it."""
+    if text not in template:
+        return False
+    return place not in template or template[text].pages >= _FIXED_SHARE * template[place].pages
+
+
 class PageLayout:
     """A page whose tokens are its elements' starts and ends and its blocks of text.
 
@@ -166,18 +177,26 @@ class PageLayout:
 
         An element with a headline and most of the page's text wraps the page, whatever it is
         called. So does one with a story under the page's title, and a form around marked content.
-        Repeated boxes of several blocks without a headline are records: teasers or comments. Of a
-        header, only those headings count that lie within marked content or repeat the page's title.
+        Repeated boxes of several blocks without a headline are records: teasers or comments. So are
+        such items of a list that stands beside no headline. Of a header, only those headings count
+        that lie within marked content or repeat the page's title.
         """
         chars = self._subtotals([len(block.text) for block in self._blocks])
         link_chars = self._subtotals([block.link_chars for block in self._blocks])
         blocks, headlines = map(self._subtotals, ([1] * len(self._blocks), self._is_headline))
         titled = self._subtotals([len(b.text) * t for b, t in zip(self._blocks, self._is_title)])
+        links = self._subtotals([block.link_chars == len(block.text) for block in self._blocks])
         repeats, comments = Counter(self._roles), self._announced_comments()
         has_content = [_is_main(element) or _is_article(element) for element in self._elements]
         for index in range(len(self._elements) - 1, 0, -1):
             has_content[self._elements[index].parent] |= has_content[index]
 
+        def is_menu(index: int, tag: str) -> bool:
+            if link_chars[index] > _MENU_LINK_SHARE * chars[index]:
+                return tag in _LIST_TAGS
+            is_brief = chars[index] - link_chars[index] <= _LABEL_CHARS
+            return tag in _BOX_TAGS and is_brief and 1 < links[index] == blocks[index] - 1
+
         def is_furniture(index: int, element: Element) -> bool:
             if element.tag in _FURNITURE_TAGS and element.tag != "form":
                 return True
@@ -189,8 +208,7 @@ class PageLayout:
                 return True
             if element.tag == "form":
                 return not has_content[index]
-            is_menu = link_chars[index] > _MENU_LINK_SHARE * chars[index] and not headlines[index]
-            if is_menu and element.tag in _LIST_TAGS and not has_content[index]:
+            if is_menu(index, element.tag) and not headlines[index] and not has_content[index]:
                 return True
             return _is_marked_furniture(element.attributes)
 
@@ -198,7 +216,8 @@ class PageLayout:
             if not around or is_furniture(index, element):
                 return 0.0
             is_record = repeats[self._roles[index]] > 1 and not headlines[index]
-            if is_record and element.tag in ("article", "div") and blocks[index] > 1:
+            is_listed = element.tag == "li" and not headlines[self._elements[element.parent].parent]
+            if is_record and (is_listed or element.tag in ("article", "div")) and blocks[index] > 1:
                 return around * _RECORD_WEIGHT
             if has_content[index] and _is_article(element) and not is_record:
                 return _ARTICLE_WEIGHT
@@ -244,16 +263,16 @@ class PageLayout:
             most[role] = max(most.get(role, 0), prose)
         return most
 
-    def _article_slot(self, template: Mapping[int, TokenFigures], fixed: list[float]) -> int:
+    def _article_slot(
+        self, template: Mapping[int, TokenFigures], is_fixed: list[bool], fixed: list[float]
+    ) -> int:
         """Follow the text that the template leaves free down to the element that holds it.
 
         A slot of the template weighs a geometric mean of its free text here and on the host's
-        average page, so a short article beats a long advert.
+        average page, so a short article beats a long advert. Boxes of one make under a headline
+        are the sections of one article, but no article runs on into the next column of a table.
         """
-        free = [
-            prose * (_FIXED_WEIGHT if token in template else 1)
-            for prose, token in zip(self._prose, self._texts)
-        ]
+        free = [prose * (_FIXED_WEIGHT if own else 1) for prose, own in zip(self._prose, is_fixed)]
         marked = [prose * self._emphasis[b.element] for prose, b in zip(free, self._blocks)]
         titled = [prose * is_headline for prose, is_headline in zip(free, self._is_headline)]
         prose, weight, headline = map(self._subtotals, (free, marked, titled))
@@ -272,8 +291,24 @@ class PageLayout:
         for index, element in enumerate(self._elements):
             if weight[index]:
                 children[element.parent].append(index)
+
+        def make_of(index: int) -> tuple:
+            tag, attributes, _ = self._elements[index]
+            return tag, attributes, {self._elements[child].tag for child in children[index]}
+
+        def is_section(index: int, siblings: list[int]) -> bool:
+            heading, *others = siblings
+            if self._elements[heading].tag not in _HEADINGS or headline[heading] < 1:
+                return False
+            make = make_of(index)
+            return sum(make_of(one) == make and not fixed[one] for one in others) > 1
+
         slot = 0
         while children[slot] and not _is_article(self._elements[slot]):
+            stories = list(filter(has_story, children[slot]))
+            if self._elements[slot].tag == "tr" and len(stories) == 1:
+                slot = stories[0]
+                continue
             roles = Counter(self._roles[child] for child in children[slot])
             weights = {
                 child: expected(child) if roles[self._roles[child]] == 1 else weight[child]
@@ -291,6 +326,8 @@ class PageLayout:
             has_own_text = paragraphs >= _PARAGRAPH_SHARE * total and headline[best] < 1
             if element.tag in _FLOW_TAGS or is_one_of_many or has_own_text or not is_dominant:
                 break
+            if is_section(best, children[slot]) and not has_story(best):
+                break
             slot = best
         while self._elements[slot].tag in ("table", "tbody", "tr"):
             slot = self._elements[slot].parent
@@ -302,8 +339,10 @@ class PageLayout:
         If that text is most of the slot, the host's pages are copies of one article, and it stays.
         A headline just before the slot belongs to the article.
         """
-        fixed = self._subtotals([n * (t in template) for n, t in zip(self._prose, self._texts)])
-        slot = self._article_slot(template, fixed)
+        places = [self._roles[block.element] for block in self._blocks]
+        is_fixed = [_is_fixed(text, place, template) for text, place in zip(self._texts, places)]
+        fixed = self._subtotals([prose * own for prose, own in zip(self._prose, is_fixed)])
+        slot = self._article_slot(template, is_fixed, fixed)
         usual = template.get(self._roles[slot])
         are_copies = usual is not None and 2 * fixed[slot] > usual.mean_prose
         is_inside = [slot == 0]
@@ -312,10 +351,11 @@ class PageLayout:
 
         lead, lines = [], []
         for block, token, is_headline in zip(self._blocks, self._texts, self._is_headline):
-            is_fixed = token in template and template[token].pages >= _CONVINCING_PAGES
             if not self._emphasis[block.element]:
                 continue
-            if is_inside[block.element] and (are_copies or not is_fixed):
+            is_usual = _is_fixed(token, self._roles[slot], template)
+            is_free = are_copies or not is_usual or template[token].pages < _CONVINCING_PAGES
+            if is_inside[block.element] and is_free:
                 lines.append(block.text)
                 lead = [] if is_headline else lead
             elif is_headline and not lines and token not in template:

@@ -32,11 +32,12 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)"
 class Deduction:
     """A class must occur on ``min_share`` of a host's pages, and on two at least.
 
-    This also bounds a template, at the tokens of the mean page over that share. A class is valid
-    if ``min_agreement`` of its pages show it in the same order and place.
+    The share is small, since a host may use several layouts. It also bounds a template, at the
+    tokens of the mean page over that share. A class is valid if ``min_agreement`` of its pages
+    show it in the same order and place.
     """
 
-    min_share: float = 0.4
+    min_share: float = 0.1
     min_agreement: float = 0.8
 
 
