@@ -2,9 +2,12 @@
 
 import gzip
 import hashlib
+import io
 import json
+import random
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from tests.llm.samples import prose, table, unordered
 from wattloom.llm.warc import build_derivatives, derive, read_archives, write_archives
@@ -134,15 +137,24 @@ def test_a_false_length_is_reported():
     assert [derive(record)[0].problem for record in archive_records(lying)] == ["cut_short"]
 
 
-def test_archives_go_from_files_to_files(spark, tmp_path):
+def test_a_stream_is_read_only_as_far_as_its_records_are_asked_for():
+    sources = [response(random.Random(n).randbytes(50_000), name=str(n)) for n in range(40)]
+    file = io.BytesIO(bytes(40_000).join(map(gzip.compress, sources)))
+    records = archive_records(file)
+    assert next(records) == sources[0] and file.tell() < 150_000
+    assert list(records) == sources[1:]
+
+
+@pytest.mark.parametrize("store", [None, LocalFileSystem()], ids=["whole", "streamed"])
+def test_archives_go_from_files_to_files(spark, tmp_path, store):
     sources = [response(f"<p>{n}\r\n\r\nWARC/1.1\r\n".encode(), name=str(n)) for n in range(5)]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.warc").write_bytes(sources[0] + b"stray bytes\r\n" + sources[1])
+    (tmp_path / "in/a 100%.warc").write_bytes(sources[0] + b"stray bytes\r\n" + sources[1])
     (tmp_path / "in/b.warc.gz").write_bytes(b"".join(map(gzip.compress, sources[2:]))[:-40])
-    derivatives = build_derivatives(read_archives(spark, str(tmp_path / "in")))
+    derivatives = build_derivatives(read_archives(spark, str(tmp_path / "in"), store))
     write_archives(derivatives, str(tmp_path / "out"))
 
     assert derivatives.where("record_type = 'rejected'").count() == 2
-    written = read_archives(spark, str(tmp_path / "out")).collect()
+    written = read_archives(spark, str(tmp_path / "out"), store).collect()
     expected = [(derivative.record,) for source in sources[:4] for derivative in derive(source)]
     assert unordered((bytes(row.record),) for row in written) == unordered(expected)

@@ -5,12 +5,15 @@ headers of the source, and its digests are carried over and checked. New ids fol
 source, so a retried task writes the same bytes. No step shuffles.
 """
 
+import io
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,21 +169,33 @@ def _lots(records: Iterator[bytes]) -> Iterator[list[bytes]]:
         yield lot
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def _streamed_records(store: FileSystem, address: str) -> Iterator[bytes]:
+    """Arrow names a file without the scheme. A bucket is part of the name, a name node is not."""
+    prefix = r"^\w+://[^/]*" if store.type_name == "hdfs" else r"^\w+:(//)?"
+    stored = store.open_input_file(re.sub(prefix, "", address))
+    with io.BufferedReader(stored, _BYTES_PER_BATCH) as file:
+        yield from archive_records(file)
+
+
+def read_archives(spark: SparkSession, path: str, store: FileSystem | None = None) -> DataFrame:
     """Each ``record`` of the WARC files under a path, gzipped or not, with its file's ``path``.
 
-    A task holds one file as stored, which Spark limits to 2 GB, and inflates it record by record.
+    Spark's own reader hands a task each file whole, up to 2 GB. For large files, give the Arrow
+    file system that holds them as ``store``: tasks then stream them, a few megabytes at a time.
     An empty record stands for a gzip member that is damaged or cut short; later ones are read.
     """
 
+    def records_of(file: dict) -> Iterator[bytes]:
+        return _streamed_records(store, file["path"]) if store else archive_records(file["content"])
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for lot in _lots(archive_records(content.as_py())):
-                    yield pa.record_batch({"path": [name] * len(lot), "record": lot})
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for lot in _lots(records_of(file)):
+                yield pa.record_batch({"path": [file["path"]] * len(lot), "record": lot})
 
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(split, "path string, record binary")
+    wanted = ["path"] if store else ["path", "content"]
+    return files.select(wanted).mapInArrow(split, "path string, record binary")
 
 
 def write_archives(derivatives: DataFrame, path: str) -> None:

@@ -21,7 +21,6 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_BE: "utf-16",
 }
 _GZIP_MAGIC, _GZIP_FRAMING = b"\x1f\x8b\x08", zlib.MAX_WBITS | 16
-_NOT_PADDING = re.compile(rb"[^\0]")
 _BYTES_AT_ONCE = 1 << 14
 # A few kilobytes can be made to inflate without end. Such a body is reported, not converted.
 _MAX_INFLATED_BYTES = 1 << 28
@@ -109,14 +108,21 @@ def split_records(archive: BinaryIO) -> Iterator[bytes]:
 class _GzipMembers(io.RawIOBase):
     """Gzip members as one stream. Unlike ``gzip.open``, it tells where the current one starts."""
 
-    def __init__(self, content: bytes, start: int):
-        self._content = content
-        self._begin_member(start)
+    def __init__(self, file: BinaryIO):
+        self._file, self._unread = file, b""
+        self._begin_member()
 
-    def _begin_member(self, start: int) -> None:
-        self.member_start = self._position = start
+    def _begin_member(self) -> None:
+        self.member_start = self._file.tell() - len(self._unread)
         self._inflater = zlib.decompressobj(_GZIP_FRAMING)
 
+    def _skip_padding(self) -> bool:
+        """Whether anything follows the zeros after a member."""
+        self._unread = self._unread.lstrip(b"\0")
+        while not self._unread and (piece := self._file.read(_BYTES_AT_ONCE)):
+            self._unread = piece.lstrip(b"\0")
+        return bool(self._unread)
+
     def readable(self) -> bool:
         return True
 
@@ -124,34 +130,46 @@ class _GzipMembers(io.RawIOBase):
         data = b""
         while not data:
             if self._inflater.eof:
-                if not (following := _NOT_PADDING.search(self._content, self._position)):
+                if not self._skip_padding():
                     break
-                self._begin_member(following.start())
-            inflater = self._inflater
-            fed = self._content[self._position : self._position + _BYTES_AT_ONCE]
+                self._begin_member()
+            inflater, fed = self._inflater, self._unread or self._file.read(_BYTES_AT_ONCE)
             data = inflater.decompress(fed, len(buffer))
             if not (fed or data or inflater.eof):
                 raise EOFError("The file ends inside a gzip member")
-            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
-            self._position += len(fed) - len(unread)
+            self._unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
         buffer[: len(data)] = data
         return len(data)
 
 
-def archive_records(content: bytes) -> Iterator[bytes]:
+def _seek_member(file: BinaryIO, start: int) -> bool:
+    """Move to the first gzip member at or after an offset, if there is one."""
+    file.seek(start)
+    window = b""
+    while piece := file.read(_BYTES_AT_ONCE):
+        window = window[1 - len(_GZIP_MAGIC) :] + piece
+        if (found := window.find(_GZIP_MAGIC)) >= 0:
+            file.seek(file.tell() - len(window) + found)
+            return True
+    return False
+
+
+def archive_records(archive: bytes | BinaryIO) -> Iterator[bytes]:
     """The records of a file. An empty one marks a damaged gzip member, and the next is read."""
-    if not content.startswith(_GZIP_MAGIC):
-        yield from split_records(io.BytesIO(content))
+    file = io.BytesIO(archive) if isinstance(archive, bytes) else archive
+    if file.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        file.seek(0)
+        yield from split_records(file)
         return
     start = 0
-    while start >= 0:
-        members = _GzipMembers(content, start)
+    while _seek_member(file, start):
+        members = _GzipMembers(file)
         try:
             yield from split_records(io.BufferedReader(members))
             return
         except (EOFError, zlib.error):
             yield b""
-            start = content.find(_GZIP_MAGIC, members.member_start + 1)
+            start = members.member_start + 1
 
 
 def digest_of(data: bytes) -> str:
