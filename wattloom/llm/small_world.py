@@ -67,21 +67,21 @@ class SmallWorld:
         """Beam search in one layer: the nearest nodes found for each query, nearest first.
 
         A beam entry packs distance, node and an "expanded" bit, so one sort keeps it in order.
-        Nodes that would fall off the beam are left vacant, which leaves that sort little to do.
+        A node that was met before is either still in the beam or too far to enter it again. So
+        visits need no record, and a search takes the same memory in a shard of any size.
         """
         vacant = (2**31 - 1) << 32 | self._none << 1 | 1
-        beams, size = np.full((len(queries), beam), vacant), len(self.layers[level])
-        seen = np.zeros((len(queries), size + 1), bool)
-        seen[:, size] = True
+        beams = np.full((len(queries), beam), vacant)
         active, reached = np.arange(len(queries)), starts
         while len(active):
-            cells = active[:, None] * seen.shape[1] + np.minimum(reached, size)
-            reached = np.where(seen.take(cells), self._none, reached)
-            seen.put(cells, True)
             distance = ((2 - self._cosines(queries[active], reached)) * 2**28).astype(np.int64)
             entries, kept = distance << 32 | reached << 1, beams[active]
-            entries[(reached == self._none) | (entries > kept[:, -1:])] = vacant
-            merged = np.sort(np.hstack([kept, entries]), axis=1, kind="stable")[:, :beam]
+            near = np.flatnonzero((reached != self._none) & (entries < kept[:, -1:]))
+            members = (kept.astype(np.int32) >> 1).take(near // reached.shape[1], axis=0)
+            new = near[(members != reached.take(near)[:, None]).all(axis=1)]
+            entering = np.full(entries.shape, vacant)
+            entering.put(new, entries.take(new))
+            merged = np.sort(np.hstack([kept, entering]), axis=1, kind="stable")[:, :beam]
             nearest_open = np.arange(len(active)), (merged & 1).argmin(axis=1)
             chosen = merged[nearest_open]
             merged[nearest_open] |= 1
@@ -133,15 +133,18 @@ class SmallWorld:
 
     def _link_back(self, links: np.ndarray, nodes: np.ndarray) -> None:
         """Let each chosen neighbour keep the nearest of its old and new back links."""
-        chosen = links[nodes, :_DEGREE].ravel()
+        chosen = links[nodes, :_DEGREE]
         touched = np.unique(chosen[chosen != self._none])
-        owners = np.concatenate([chosen, touched.repeat(_DEGREE)])
-        others = np.concatenate([nodes.repeat(_DEGREE), links[touched, _DEGREE:].ravel()])
-        cosines = self._cosines(self._coarse[owners], others[:, None])[:, 0]
-        order = np.lexsort((-cosines, owners))
+        old = links[touched, _DEGREE:]
+        owners = np.append(chosen, touched.repeat(_DEGREE))
+        others = np.append(nodes.repeat(_DEGREE), old)
+        ends = self._coarse[np.append(nodes, touched)]
+        cosines = self._cosines(ends, np.vstack([chosen, old])).ravel()
+        real = np.flatnonzero((owners != self._none) & (others != self._none))
+        order = real[np.lexsort((-cosines[real], owners[real]))]
         owners, others = owners[order], others[order]
         rank = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        kept = (rank < _DEGREE) & (owners != self._none)
+        kept = rank < _DEGREE
         links[owners[kept], _DEGREE + rank[kept]] = others[kept]
 
     def _hubs_in_reach(
