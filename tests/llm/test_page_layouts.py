@@ -75,7 +75,7 @@ def test_comments_end_at_the_next_heading_of_their_rank():
 
 
 def test_a_box_of_links_goes_with_its_label():
-    box = "<div><p>Pass this story on</p><ul><li><a href=a>Mail</a><li><a href=b>Post</a></ul></div>"
+    box = "<div><p>Pass it on</p><ul><li><a href=a>Mail</a><li><a href=b>Post</a></ul></div>"
     html = f"<div><h1>Title</h1><p>One</p>{box}<p>Two</p></div>"
     assert PageLayout(html).main_text({}) == "Title\nOne\nTwo"
 

@@ -15,7 +15,8 @@ def corpus_dir(sample_root, tmp_path_factory):
     story = prose(1, 120)
     # Made up to be empty, short, repetitive or nearly alike.
     texts = [None, "", " \n", "One two", "one\tTWO", "É b", "é b", "a " * 9, "#\n#\r\n#\n\n\n😀"]
-    texts += [story, edited(story, 1, 0), edited(story, 9, 0), story.replace("\n", "…\n"), story * 2]
+    texts += [story, edited(story, 1, 0), edited(story, 9, 0)]
+    texts += [story.replace("\n", "…\n"), story * 2]
     rows = [*enumerate(texts, 10**6), (None, story), (-1, "twice"), (-1, "twice")]
     given = pq.read_table(sample_root / "sf0.01/documents.parquet", columns=["doc_id", "text"])
     odd = pa.table(list(zip(*rows)), given.column_names)
