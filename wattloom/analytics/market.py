@@ -4,7 +4,7 @@
 aggregated first, and the zones' figures are broadcast, or else the large zones are salted.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,16 +42,25 @@ _MIN_DAYS_TO_FIT = 10
 _COLLINEAR = 0.9999
 
 
-def with_zone_figures(
-    rows: DataFrame, zones: DataFrame, figures: DataFrame, period: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Add each area's ``zone_id``, and that zone's ``figures`` for the same period.
+class _ZoneFigures:
+    """Stored figures per zone and period, to be joined to the rows of areas.
 
     A zone's period is asked for by at most one row per area, so the register shows which are hot.
     """
-    areas = zones.groupBy("zone_id").count()
-    lookup = Lookup(materialize(figures), ["zone_id", *period], demand=areas)
-    return lookup.join(rows.join(zones, "area_id", how), spread_by=["area_id"], how=how)
+
+    def __init__(self, zones: DataFrame, figures: DataFrame, period: Sequence[str]):
+        self._zones, areas = zones, zones.groupBy("zone_id").count()
+        self._lookup = Lookup(materialize(figures), ["zone_id", *period], demand=areas)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        return self._lookup.join(rows.join(self._zones, "area_id", how), ["area_id"], how)
+
+
+def with_zone_figures(
+    rows: DataFrame, zones: DataFrame, figures: DataFrame, period: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Add each area's ``zone_id``, and that zone's ``figures`` for the same period."""
+    return _ZoneFigures(zones, figures, period).join(rows, how)
 
 
 def price_changes(monthly_prices: DataFrame) -> DataFrame:
@@ -106,12 +115,14 @@ def oversupply_runs(prices: DataFrame) -> DataFrame:
     )
 
 
-def sufficiency_and_price(
-    monthly: DataFrame, zones: DataFrame, monthly_prices: DataFrame
-) -> DataFrame:
-    """Each area's monthly self-sufficiency beside its zone's mean price: the overlay."""
-    priced = with_zone_figures(monthly, zones, monthly_prices, ["year", "month"])
-    return priced.select(*AREA_MONTH, "zone_id", SUFFICIENCY, MEAN_PRICE)
+def overlay_with(zones: DataFrame, monthly_prices: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transform that puts each area's monthly self-sufficiency beside its zone's mean price.
+
+    The prices are computed and stored at once, so they need not wait for the meters.
+    """
+    prices = _ZoneFigures(zones, monthly_prices, ["year", "month"])
+    columns = [*AREA_MONTH, "zone_id", SUFFICIENCY, MEAN_PRICE]
+    return lambda monthly: prices.join(monthly).select(columns)
 
 
 def dependency_study(overlay: DataFrame) -> DataFrame:

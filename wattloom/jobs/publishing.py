@@ -1,7 +1,7 @@
 """The stored tables behind the five dashboard pages."""
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +30,26 @@ def publish_dashboard(
     daily = daily.repartition("area_id")
     monthly = balance.monthly_totals(daily)
     rolling = overview.rolling_means(daily)
+    # Each is planned in the thread that stores it, and those with most steps start first.
     datasets = [
-        ("overview", "balance_kpis", overview.headline_figures(daily)),
-        ("overview", "weekday_weekend", overview.day_type_profile(daily)),
-        ("overview", "rolling_supply_demand", rolling),
-        ("patterns", "hourly_profile", overview.hour_of_day_profile(hourly)),
-        ("patterns", "seasonal_profile", overview.calendar_month_profile(daily)),
-        ("patterns", "rolling_surplus", overview.rolling_balance(daily)),
-        ("trends", "year_month_profile", trends.years_side_by_side(monthly, years)),
-        ("trends", "mom_self_sufficiency", trends.monthly_changes(monthly)),
-        ("price", "price_overlay", market.sufficiency_and_price(monthly, zones, monthly_prices)),
-        ("forecast", "forecast_14d", forecast.seasonal_forecast(rolling)),
+        ("forecast", "forecast_14d", lambda: forecast.seasonal_forecast(rolling)),
+        ("price", "price_overlay", lambda: market.overlay_with(zones, monthly_prices)(monthly)),
+        ("overview", "balance_kpis", lambda: overview.headline_figures(daily)),
+        ("overview", "weekday_weekend", lambda: overview.day_type_profile(daily)),
+        ("overview", "rolling_supply_demand", lambda: rolling),
+        ("patterns", "hourly_profile", lambda: overview.hour_of_day_profile(hourly)),
+        ("patterns", "seasonal_profile", lambda: overview.calendar_month_profile(daily)),
+        ("patterns", "rolling_surplus", lambda: overview.rolling_balance(daily)),
+        ("trends", "year_month_profile", lambda: trends.years_side_by_side(monthly, years)),
+        ("trends", "mom_self_sufficiency", lambda: trends.monthly_changes(monthly)),
     ]
 
     spark = paired.sparkSession
     # A row without an area keeps an empty dataset in the listing.
-    placeholder = spark.range(1).select(F.lit(None).cast("long").alias("area_id"))
+    placeholder = spark.range(1, numPartitions=1).select(F.lit(None).cast("long").alias("area_id"))
 
-    def publish(page: str, name: str, rows: DataFrame) -> DataFrame:
-        stored = store_table(rows, output_dir, name).select("area_id").union(placeholder)
+    def publish(page: str, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        stored = store_table(plan(), output_dir, name).select("area_id").union(placeholder)
         return stored.withColumns({"dataset": F.lit(name), "page": F.lit(page)})
 
     written = run_concurrently(spark, *[functools.partial(publish, *d) for d in datasets])

@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics import balance, overview, sensitivity, trends
+from wattloom.concurrency import run_concurrently
 from wattloom.conventions import SPILL_OVER_MONTHS
 from wattloom.jobs.publishing import publish_dashboard
 from wattloom.operators.cleaning import STANDARD_RULES, clean_slots
@@ -30,13 +31,13 @@ def publish_dashboard_tables(
     The data is cleaned once, so the overview, pattern, trend, price and forecast pages agree. Each
     dataset holds the query of its name and replaces that of an earlier run.
     """
-    return publish_dashboard(
-        inputs.paired_slots(spark, data_dir),
-        area_zones(spark, data_dir),
-        inputs.monthly_prices(spark, data_dir, excluded_months),
-        years,
-        output_folder(spark, output_dir),
+    paired, zones, prices = run_concurrently(
+        spark,
+        lambda: inputs.paired_slots(spark, data_dir),
+        lambda: area_zones(spark, data_dir),
+        lambda: inputs.monthly_prices(spark, data_dir, excluded_months),
     )
+    return publish_dashboard(paired, zones, prices, years, output_folder(spark, output_dir))
 
 
 def supply_demand_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.concurrency import run_concurrently
 from wattloom.conventions import WIND
 from wattloom.functions.frames import content_digest
 from wattloom.jobs.project import Project
@@ -36,8 +37,11 @@ def _restored_files(lines: DataFrame, output_dir: str | None) -> str:
 
 def _restored_project(spark: SparkSession, data_dir: str, output_dir: str | None) -> Project:
     """A project on the restored files. Of its datasets, only wind may be absent."""
-    raw_dir = _restored_files(read_table(spark, data_dir, "extract_lines"), output_dir)
-    specs = specs_from_table(read_table(spark, data_dir, "dataset_specs"))
+    raw_dir, specs = run_concurrently(
+        spark,
+        lambda: _restored_files(read_table(spark, data_dir, "extract_lines"), output_dir),
+        lambda: specs_from_table(read_table(spark, data_dir, "dataset_specs")),
+    )
     return Project(spark, raw_dir, output_folder(spark, output_dir), specs, optional_series=[WIND])
 
 

@@ -1,7 +1,6 @@
 """The starting points that the queries share, each derived from the raw tables."""
 
 from collections.abc import Collection, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +73,11 @@ def monthly_overlay(
     spark: SparkSession, data_dir: str, excluded_months: Collection[int] = SPILL_OVER_MONTHS
 ) -> DataFrame:
     """Each area's monthly self-sufficiency beside its zone's mean price."""
-    sources = monthly_totals, area_zones, partial(monthly_prices, excluded_months=excluded_months)
-    return market.sufficiency_and_price(
-        *run_concurrently(spark, *[partial(source, spark, data_dir) for source in sources])
+    monthly, overlay = run_concurrently(
+        spark,
+        lambda: monthly_totals(spark, data_dir),
+        lambda: market.overlay_with(
+            area_zones(spark, data_dir), monthly_prices(spark, data_dir, excluded_months)
+        ),
     )
+    return monthly.transform(overlay)
