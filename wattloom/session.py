@@ -17,16 +17,21 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Most jobs share the cleaning stages; keep their compiled code from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Every adaptive step spells the whole plan out for listeners; the short form is enough.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine all tasks share one JVM, where throughput matters and pauses do not.
+# On one machine all tasks share one JVM, where throughput matters and pauses do not. With one class
+# loader for all of them, generated code is compiled there only once.
 _LOCAL_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.defaultJavaOptions": (
         "-XX:+UseParallelGC -XX:InitialRAMPercentage=6 -XX:MetaspaceSize=512m "
         "-XX:ReservedCodeCacheSize=512m"
-    )
+    ),
 }
 
 
