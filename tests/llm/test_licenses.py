@@ -21,6 +21,29 @@ def test_every_notice_is_told_from_its_relatives_even_in_a_comment(name, wording
     assert [found.license for found in SCANNER.scan(wording)] == [name]
 
 
+@pytest.mark.parametrize(
+    "notice",
+    ["All rights reserved.", "Released under the MIT License.", "Licensed under CC BY-NC 4.0."],
+)
+def test_a_notice_is_found_alike_in_short_and_repetitive_texts(notice):
+    # Made up for the test: filler, and echoes of the notice that leave its template little to save.
+    texts = [prose(seed, words) for seed in range(40) for words in (1, 3, 8, 20, 60)]
+    texts += [f"{prose(seed, 1 + seed % 12)}\n" * 30 for seed in range(100)]
+    words = notice.split()
+    texts += [" ".join([*words[:-1], "x", *words[1:], ""]) * times for times in (1, 20)]
+    (alone,) = SCANNER.scan(notice)
+    for text in texts:
+        moved = alone._replace(start=len(text) + 1, end=len(text) + 1 + alone.end)
+        found = SCANNER.scan(f"{text}\n{notice}")
+        assert moved[:4] in [one[:4] for one in found]
+
+
+def test_the_saving_of_a_notice_does_not_depend_on_its_surroundings():
+    texts = [f"{prose(words, words)} All rights reserved." for words in range(60)]
+    (saving,) = {found.saved_bytes for text in texts for found in SCANNER.scan(text)}
+    assert saving > 0
+
+
 def test_a_harmless_difference_is_spelt_out():
     (found,) = SCANNER.scan("Released under the permissive MIT Licence.")
     assert (found.verdict, found.added_words) == ("variant", ["permissive"])
@@ -44,6 +67,10 @@ def test_a_decisive_difference_withholds_confirmation(text):
     assert {verdict for _, verdict in verdicts(text)} == {"altered"}
 
 
+def test_a_negation_in_the_sentence_before_leaves_a_notice_standing():
+    assert verdicts("She said no.\nAll rights reserved.") == [("All-Rights-Reserved", "exact")]
+
+
 def test_mere_talk_of_licenses_is_no_notice():
     assert verdicts("She lost her driving license, and the table was reserved for all.") == []
 

@@ -1,10 +1,12 @@
 """License scans by conditional compression.
 
 A block of text that states a license compresses better when that license's wording is the
-compressor's dictionary. Each candidate block is compressed with every template as a Zstandard raw
-dictionary, and the templates are ranked by the bytes they save. Compression cannot tell that one
-word such as "not" or "NC" changes everything, so the winners are confirmed by a word-level diff.
-There is no shuffle, and only texts with a cue word leave the JVM.
+compressor's dictionary. Each passage that resembles a template is compressed with it as a Zstandard
+raw dictionary, and the bytes saved rank the templates that agree with it equally well. The saving
+rules none out: a short notice saves fewer bytes than the text around it can cost. Nor can it tell
+that one word such as "not" or "NC" changes everything. So a word-level diff judges every template
+that has enough of its words in the block to pass. There is no shuffle, and only texts with a cue
+word leave the JVM.
 """
 
 import re
@@ -27,11 +29,10 @@ _FINDINGS = (
     "similarity double, missing_words array<string>, added_words array<string>>>"
 )
 _TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_SENTENCE_END = re.compile(r"[.!?]\s")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 _COMPRESSION_LEVEL = 9
 _BLOCK_CHARACTERS = 4_096
-# A winner saves at least this share of what its template saves on a copy of itself.
-_LEAST_SAVING = 0.15
 _LEAST_SIMILARITY = 0.7
 
 
@@ -53,19 +54,34 @@ def _normal(term: str) -> str:
     return _SPELLINGS.get(lower, lower).removesuffix(".0")
 
 
+def _in_one_sentence(earlier: re.Match, later: re.Match) -> bool:
+    return not _SENTENCE_END.search(earlier.string, earlier.end(), later.start())
+
+
+def _content(words: list[str]) -> bytes:
+    return " ".join(["", *words, ""]).encode()
+
+
 class _Template:
     """One wording of a license, with a compressor that has it as its dictionary."""
 
     def __init__(self, name: str, wording: str, plain: zstandard.ZstdCompressor):
         self.name = name
         self.words = [_normal(term) for term in _TERM.findall(wording)]
-        content = " ".join(["", *self.words, ""]).encode()
+        content = _content(self.words)
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        self.compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary).compress
-        own_saving = len(plain.compress(content)) - len(self.compress(content))
-        self.least_saving = max(1, _LEAST_SAVING * own_saving)
+        self._plain, self._primed = plain, zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary)
         self._matcher = SequenceMatcher(None, b=self.words, autojunk=False)
 
+    def saving(self, words: list[str]) -> int:
+        """The bytes by which the template shortens the compressed words."""
+        content = _content(words)
+        return len(self._plain.compress(content)) - len(self._primed.compress(content))
+
+    def greatest_similarity(self, vocabulary: set[str]) -> float:
+        """A bound that no passage made of these words can exceed."""
+        return sum(word in vocabulary for word in self.words) / len(self.words)
+
     def alignments(self, words: list[str]) -> Iterator[list[tuple[int, int]]]:
         """For each likeness in the words, its pairs of a position there and one in the template."""
         unclaimed, slack = list(words), 3 + len(self.words) // 4
@@ -86,7 +102,7 @@ class _Template:
             for position, _ in pairs:
                 unclaimed[position] = ""
 
-    def confirm(self, terms: list[re.Match], words: list[str], saving: int) -> Iterator[Finding]:
+    def confirm(self, terms: list[re.Match], words: list[str]) -> Iterator[Finding]:
         """The places where the block's words are close to the template's, each with its verdict."""
         for pairs in self.alignments(words):
             first, last = pairs[0][0], pairs[-1][0]
@@ -94,8 +110,11 @@ class _Template:
             if similarity < _LEAST_SIMILARITY:
                 continue
             in_block, in_template = map(set, zip(*pairs))
-            lead_in = words[max(0, first - pairs[0][1] - 1) : first]
-            added = [word for word in lead_in if word in NEGATIONS]
+            added = [
+                words[at]
+                for at in range(max(0, first - pairs[0][1] - 1), first)
+                if words[at] in NEGATIONS and _in_one_sentence(terms[at], terms[first])
+            ]
             added += [words[at] for at in range(first, last) if at not in in_block]
             missing = [word for at, word in enumerate(self.words) if at not in in_template]
             if DECISIVE_WORDS.intersection(added + missing) or any(w[0].isdigit() for w in missing):
@@ -103,6 +122,7 @@ class _Template:
             else:
                 verdict = VARIANT if added or missing else EXACT
             span = terms[first].start(), terms[last].end()
+            saving = self.saving(words[first : last + 1])
             yield Finding(self.name, verdict, *span, saving, similarity, missing, added)
 
 
@@ -110,11 +130,11 @@ class NoticeScanner:
     """Finds license notices in single texts."""
 
     def __init__(self, notices: Sequence[tuple[str, str]] = NOTICES, cues: Sequence[str] = CUES):
-        self._plain = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
+        plain = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
         self._cue = re.compile(_cue_pattern(cues))
         if uncued := [name for name, wording in notices if not self._cue.search(wording)]:
             raise ValueError(f"These notices hold no cue and would never be found: {uncued}")
-        self._templates = [_Template(name, wording, self._plain) for name, wording in notices]
+        self._templates = [_Template(name, wording, plain) for name, wording in notices]
         # Half as much again leaves room for indentation and comment marks.
         self._reach = max((len(wording) for _, wording in notices), default=0) * 3 // 2
 
@@ -130,13 +150,9 @@ class NoticeScanner:
         if end is not None:
             yield start, end
 
-    def _winners(self, words: list[str]) -> list[tuple[int, _Template]]:
-        """The templates that shorten the block, with their savings, the greatest first."""
-        content = " ".join(["", *words, ""]).encode()
-        alone = len(self._plain.compress(content))
-        savings = [(alone - len(each.compress(content)), each) for each in self._templates]
-        winners = [(saving, each) for saving, each in savings if saving >= each.least_saving]
-        return sorted(winners, key=lambda winner: -winner[0])
+    def _contenders(self, words: set[str]) -> list[_Template]:
+        """All templates that the diff could confirm in a block of these words."""
+        return [t for t in self._templates if t.greatest_similarity(words) >= _LEAST_SIMILARITY]
 
     def scan(self, text: str) -> list[Finding]:
         """The notices of a text, in order.
@@ -148,10 +164,11 @@ class NoticeScanner:
         for start, end in self._blocks(text):
             terms = list(_TERM.finditer(text, start, end))
             words = [_normal(term[0]) for term in terms]
-            for saving, template in self._winners(words):
-                for found in template.confirm(terms, words, saving):
+            for template in self._contenders(set(words)):
+                for found in template.confirm(terms, words):
                     agreement = len(template.words) - 2 * len(found.missing_words)
-                    candidates.append(((found.verdict == ALTERED, -agreement, -saving), found))
+                    rank = found.verdict == ALTERED, -agreement, -found.saved_bytes
+                    candidates.append((rank, found))
         findings, claimed = [], bytearray(len(text))
         for _, found in sorted(candidates, key=lambda candidate: candidate[0]):
             if not any(claimed[found.start : found.end]):
