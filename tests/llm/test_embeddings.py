@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import component_labels
 from tests.llm.samples import table, unordered
+from wattloom.llm import embeddings
 from wattloom.llm.embeddings import VectorSearch, audited_beam, near_duplicate_vectors, waves
 from wattloom.llm.small_world import SmallWorld, unit_rows
 
@@ -40,6 +42,31 @@ def test_the_audit_widens_a_narrow_beam_until_recall_is_reached():
     assert set(found_pairs(graph, vectors[1::2], None)) == truth
 
 
+@pytest.mark.parametrize("shards", [1, 2])
+@pytest.mark.parametrize("step", [0.3, 0.04], ids=["chain", "crowd"])
+def test_a_link_that_one_direction_misses_counts_once_and_connects(monkeypatch, shards, step):
+    nodes = np.arange(16)
+    vectors = np.stack([np.cos(step * nodes), np.sin(step * nodes)], axis=1)
+    columns = {"node": nodes, "draw": nodes, "copies": 1 + nodes % 3, "embedding": vectors.tolist()}
+    rows = pa.table(columns | {"shard": nodes % shards, "partner": (nodes + 1) % shards})
+    build = embeddings._graph_builder(0.95)
+    graphs = pa.concat_tables(build(rows.filter(nodes % shards == n)) for n in range(shards))
+    hubs_in_reach = SmallWorld._hubs_in_reach
+
+    def with_one_miss(graph, queries, reach, beam):
+        hits = hubs_in_reach(graph, queries, reach, None)
+        is_asking = np.isclose(queries[hits[:, 0]], vectors[6]).all(axis=1)
+        missed_hub = graph.hubs[np.isclose(graph.vectors, vectors[7]).all(axis=1)]
+        return hits[~(is_asking & np.isin(hits[:, 1], missed_hub))]
+
+    is_link = vectors @ vectors.T >= 0.95
+    is_link &= (nodes[:, None] != nodes) & ((nodes[:, None] + 1) % shards == nodes % shards)
+    monkeypatch.setattr(SmallWorld, "_hubs_in_reach", with_one_miss)
+    found = embeddings._pair_search(VectorSearch())(graphs).sort_by("left")
+    assert set(found["right"].to_pylist()) == {0}
+    assert found["n_links"].to_pylist() == (is_link @ columns["copies"]).tolist()
+
+
 @pytest.mark.parametrize("shards, cores", [(1, 1), (46, 6), (1_800, 4_000), (100_000, 4_000)])
 def test_a_wave_sends_few_copies_however_many_shards_there_are(shards, cores):
     planned = waves(shards, cores)

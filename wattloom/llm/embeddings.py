@@ -13,7 +13,7 @@ only a few copies of a vector are under way at a time and a lost executor costs
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.measures import named
-from wattloom.llm.batches import offsets_of
+from wattloom.llm.batches import offsets_of, sorted_distinct
 from wattloom.llm.components import component_minima, releasing_shuffles, unite
 from wattloom.llm.expressions import fingerprint
 from wattloom.llm.small_world import SmallWorld, unit_rows
@@ -126,6 +126,32 @@ def audited_beam(
     return None, 1.0
 
 
+def _links_either_way(
+    left: SmallWorld, right: SmallWorld, threshold: float, beams: tuple[int | None, int | None]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slots of ``left`` and of ``right``, in lots: each pair that either direction finds, once.
+
+    A query that reaches a hub is verified against all its members. So the hubs that each query met
+    tell exactly which pairs the way there found, and a crowd need not be remembered pair by pair.
+    """
+
+    def meetings(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return right.hubs[other] * len(left.vectors) + one
+
+    # A number beyond all meetings gives every binary search a place to land.
+    lots = [np.array([len(left.vectors) * len(right.vectors)])]
+    for one, other in right.within(left.vectors, threshold, beams[0]):
+        lots.append(sorted_distinct(meetings(one, other)))
+        yield one, other
+    met = np.concatenate(lots)
+    lots.clear()
+    met.sort()
+    for other, one in left.within(right.vectors, threshold, beams[1]):
+        meeting = meetings(one, other)
+        is_new = met[np.searchsorted(met, meeting)] != meeting
+        yield one[is_new], other[is_new]
+
+
 def _pair_search(search: VectorSearch) -> Callable[[pa.Table], pa.Table]:
     """The search of two shards with each other, or of one with itself."""
 
@@ -137,17 +163,17 @@ def _pair_search(search: VectorSearch) -> Callable[[pa.Table], pa.Table]:
         labels, counts, recall = np.arange(len(rows)), np.zeros(len(rows), np.int64), 1.0
         graphs = [_stored_graph(rows.take(side)) for side in sides if len(side)]
 
-        for asking, indexed in [(0, 1), (1, 0)] if len(graphs) == 2 else []:
-            graph, queries = graphs[indexed], graphs[asking].vectors
-            beam, audited = audited_beam(graph, queries, search)
-            recall = min(recall, audited)
-            # On the way back, a pair is surely new if one of its ends has had no link so far.
-            was_unlinked = counts == 0
-            for asked, met in graph.within(queries, search.threshold, beam):
-                one, other = sides[asking][asked], sides[indexed][met]
-                is_due = one < other if asking < indexed else one > other
-                is_new = is_due & (was_unlinked[one] | was_unlinked[other])
-                one, other = one[is_new], other[is_new]
+        if len(graphs) == 2:
+            left, right = graphs
+            there = audited_beam(right, left.vectors, search)
+            back = audited_beam(left, right.vectors, search)
+            beams, recalls = zip(there, back)
+            recall = min(recalls)
+            for in_left, in_right in _links_either_way(left, right, search.threshold, beams):
+                one, other = sides[0][in_left], sides[1][in_right]
+                # A shard that meets itself finds each pair in both orders.
+                is_due = one < other
+                one, other = one[is_due], other[is_due]
                 np.add.at(counts, one, copies[other])
                 np.add.at(counts, other, copies[one])
                 unite(labels, one, other)
