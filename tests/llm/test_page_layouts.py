@@ -74,6 +74,49 @@ def test_comments_end_at_the_next_heading_of_their_rank():
     assert PageLayout(html).main_text({}).split("\n") == kept
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section id=side-effects><p>Two</section>",
+        "<section id=related-work><p>Two</section>",
+        "<div class='text marketShare'><p>Two</div>",
+        "<p id=search-strategy>Two",
+        "<p><span class=side-effect>Two</span>",
+    ],
+)
+def test_a_furniture_word_within_a_name_drops_no_part_of_the_article(around, part):
+    names = ["id=related", "class='x ad'", "class=ad-slot2", "class=socialShare", "role=search"]
+    furniture = "".join(f"<div {name}>Buy</div>" for name in names)
+    article = f"<{around}><h1>Title</h1><p>One</p>{part}{furniture}<p>Three</{around}>"
+    html = f"<div class=promo-acme><h1>Sale</h1></div>{article}<div id=acme-side>{prose(1, 90)}"
+    assert PageLayout(html).main_text({}) == "Title\nOne\nTwo\nThree"
+
+
+def test_a_section_named_after_its_topic_counts_toward_the_slot():
+    first, second = prose(1, 12), prose(2, 12)
+    html = f"""<div><h1>Title</h1><div id=uses><h2>Uses</h2><p>{first}</div>
+        <div id=side-effects><h2>Side effects</h2><p>{second}</div></div>"""
+    kept = ["Title", "Uses", first, "Side effects", second]
+    assert PageLayout(html).main_text({}).split("\n") == kept
+
+
+def test_the_template_tells_a_hosts_adverts_from_the_parts_of_its_articles(spark):
+    def page(seed: int) -> tuple[str, str]:
+        lines = [prose(10 * seed + n, 12) for n in range(4 if seed < 3 else 3)]
+        title, opening, effects, *own = lines
+        parts = "".join(f"<div id=related-work><p>{line}</div>" for line in own)
+        html = f"""{MENU}<article><h1>{title}</h1><p>{opening}
+            <div class=ad-acme>{prose(seed, 9, "east")}</div>
+            <section id=side-effects><p>{effects}</section>{parts}</article>{CLOSING}"""
+        return html, "\n".join(lines)
+
+    cases = [page(seed) for seed in range(12)]
+    rows = [(n, "http://remedies.test/", html) for n, (html, _) in enumerate(cases)]
+    found = extract_main_text(table(spark, rows, "page_id long, url string, html string"))
+    assert [row.text for row in found.orderBy("page_id").collect()] == [text for _, text in cases]
+
+
 def test_a_box_of_links_goes_with_its_label():
     box = "<div><p>Pass it on</p><ul><li><a href=a>Mail</a><li><a href=b>Post</a></ul></div>"
     html = f"<div><h1>Title</h1><p>One</p>{box}<p>Two</p></div>"

@@ -17,6 +17,13 @@ _FURNITURE_WORDS = frozenset(
     nav navbar navigation newsletter notice pagination popup promo related replies search share
     sharing side sidebar social sponsor sponsored subscribe topbar widget""".split()
 )
+# Words for the shape, place or parts of furniture, as in "ad-slot". Any other may name a topic.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box btn button buttons col column container content count
+    form global icon icons inline inner item items label left link links list main mobile outer page
+    panel post posts primary right secondary section signup site slot sticky stories text title
+    tools top unit wrap wrapper""".split()
+)
 # Elements that are menus, whatever they are called, if links make up this share of their text.
 _LIST_TAGS, _MENU_LINK_SHARE = frozenset("div ol section table ul".split()), 0.8
 # A box of links is a menu too if it has one line besides, of at most this length, as its label.
@@ -65,19 +72,31 @@ class TokenFigures(NamedTuple):
     mean_prose: float
 
 
+def _words(text: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", text))]
+
+
 def _name_words(attributes: Mapping[str, str], *names: str) -> list[str]:
     if not attributes:
         return []
-    text = _MODIFIER.sub("", " ".join(attributes.get(name, "") for name in names))
-    return [word.lower() for word in _NAME_WORD.findall(text)]
+    return _words(" ".join(attributes.get(name, "") for name in names))
+
+
+def _furniture_names(attributes: Mapping[str, str]) -> list[set[str]]:
+    """Of each class, id and role with a furniture word, the words that are not about layout."""
+    if not attributes:
+        return []
+    text = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    names = [set(_words(name)) - _LAYOUT_WORDS for name in text.split()]
+    return [words for words in names if words & _FURNITURE_WORDS]
 
 
 def _is_marked_furniture(attributes: Mapping[str, str]) -> bool:
+    """Whether an element is hidden, or has a name that speaks of nothing but furniture."""
     if attributes.keys().isdisjoint(("class", "id", "role", "style", "hidden")):
         return False
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    names = _name_words(attributes, "class", "id", "role")
-    return bool(is_hidden) or not _FURNITURE_WORDS.isdisjoint(names)
+    return bool(is_hidden) or any(map(_FURNITURE_WORDS.issuperset, _furniture_names(attributes)))
 
 
 def _is_article(element: Element) -> bool:
@@ -105,7 +124,8 @@ class PageLayout:
     """A page whose tokens are its elements' starts and ends and its blocks of text.
 
     A token includes the path to it, so the same tag or words in another role are another token.
-    Prose is the number of characters outside links and furniture.
+    Prose is the number of characters outside links, furniture and suspects. A suspect has a
+    furniture word as just a part of its name, which may be "ad-acme" as well as "side-effects".
     """
 
     def __init__(self, html: str):
@@ -119,9 +139,12 @@ class PageLayout:
             for tag, one in zip(tags, page.blocks)
         ]
         self._is_headline = [tag == "h1" or titled for tag, titled in zip(tags, self._is_title)]
-        self._emphasis = self._element_weights(title)
+        self._emphasis, self._suspects = self._weights_and_suspects(title)
+        in_suspect = self._within(self._suspects)
         self._prose = [
-            len(block.text) - block.link_chars if self._emphasis[block.element] else 0
+            len(block.text) - block.link_chars
+            if self._emphasis[block.element] and not in_suspect[block.element]
+            else 0
             for block in page.blocks
         ]
 
@@ -152,6 +175,34 @@ class PageLayout:
             totals[self._elements[index].parent] += totals[index]
         return totals
 
+    def _within(self, outer: set[int]) -> list[bool]:
+        """For each element, whether it is one of these or lies inside one."""
+        within = [0 in outer]
+        for index, element in enumerate(self._elements[1:], 1):
+            within.append(index in outer or within[element.parent])
+        return within
+
+    def _named_after_topics(self, candidates: set[int]) -> set[int]:
+        """Those that are sections of a story, or whose own heading spells out their name."""
+        if not candidates:
+            return set()
+        stories = {index for index, element in enumerate(self._elements) if _is_article(element)}
+        spelt = defaultdict(set)
+        for block, is_headline in zip(self._blocks, self._is_headline):
+            tag, _, parent = self._elements[block.element]
+            if is_headline:
+                stories.add(parent)
+            elif tag in _SUBHEADINGS:
+                spelt[parent].update(_words(block.text))
+        in_story = self._within(stories)
+
+        def is_topical(index: int) -> bool:
+            tag, attributes, parent = self._elements[index]
+            is_spelt_out = all(map(spelt[index].issuperset, _furniture_names(attributes)))
+            return is_spelt_out or (tag == "section" and in_story[parent])
+
+        return set(filter(is_topical, candidates))
+
     def _announced_comments(self) -> set[int]:
         """Each heading that announces comments, and its siblings up to the next of its rank."""
         headings = {
@@ -172,8 +223,8 @@ class PageLayout:
                 announced.add(index)
         return announced
 
-    def _element_weights(self, title: str) -> list[float]:
-        """What the page itself says: 0 for furniture, more than 1 for marked content.
+    def _weights_and_suspects(self, title: str) -> tuple[list[float], set[int]]:
+        """What the page itself says: 0 for furniture, more than 1 for marked content, and suspects.
 
         An element with a headline and most of the page's text wraps the page, whatever it is
         called. So does one with a story under the page's title, and a form around marked content.
@@ -197,12 +248,15 @@ class PageLayout:
             is_brief = chars[index] - link_chars[index] <= _LABEL_CHARS
             return tag in _BOX_TAGS and is_brief and 1 < links[index] == blocks[index] - 1
 
+        def is_wrapper(index: int, element: Element) -> bool:
+            if _is_main(element) or (headlines[index] and 2 * chars[index] > chars[0]):
+                return True
+            return 0 < 3 * titled[index] < chars[index] - 2 * link_chars[index]
+
         def is_furniture(index: int, element: Element) -> bool:
             if element.tag in _FURNITURE_TAGS and element.tag != "form":
                 return True
-            if _is_main(element) or (headlines[index] and 2 * chars[index] > chars[0]):
-                return False
-            if 0 < 3 * titled[index] < chars[index] - 2 * link_chars[index]:
+            if is_wrapper(index, element):
                 return False
             if index in comments:
                 return True
@@ -235,7 +289,13 @@ class PageLayout:
             is_heading = element.tag in _HEADINGS and (weights[index] > 1 or is_title)
             if in_header[index] and not is_heading:
                 weights[index] = 0.0
-        return weights
+        named = {
+            index
+            for index, element in enumerate(self._elements)
+            if _furniture_names(element.attributes)
+            and not (is_wrapper(index, element) or is_furniture(index, element))
+        }
+        return weights, named - self._named_after_topics(named)
 
     def tokens(self) -> Iterator[int]:
         """All tokens in page order. An element's end is the complement of its start."""
@@ -337,7 +397,8 @@ class PageLayout:
         """The blocks of the article's slot, without furniture and the template's own text.
 
         If that text is most of the slot, the host's pages are copies of one article, and it stays.
-        A headline just before the slot belongs to the article.
+        A headline just before the slot belongs to the article. So does a suspect inside the slot,
+        unless it is the template that puts such an element there.
         """
         places = [self._roles[block.element] for block in self._blocks]
         is_fixed = [_is_fixed(text, place, template) for text, place in zip(self._texts, places)]
@@ -345,17 +406,19 @@ class PageLayout:
         slot = self._article_slot(template, is_fixed, fixed)
         usual = template.get(self._roles[slot])
         are_copies = usual is not None and 2 * fixed[slot] > usual.mean_prose
-        is_inside = [slot == 0]
-        for index, element in enumerate(self._elements[1:], 1):
-            is_inside.append(index == slot or is_inside[element.parent])
+        is_inside = self._within({slot})
+
+        def is_free(token: int) -> bool:
+            is_usual = _is_fixed(token, self._roles[slot], template)
+            return are_copies or not is_usual or template[token].pages < _CONVINCING_PAGES
 
+        cleared = {one for one in self._suspects if is_inside[one] and is_free(self._roles[one])}
+        is_dropped = self._within(self._suspects - cleared)
         lead, lines = [], []
         for block, token, is_headline in zip(self._blocks, self._texts, self._is_headline):
-            if not self._emphasis[block.element]:
+            if not self._emphasis[block.element] or is_dropped[block.element]:
                 continue
-            is_usual = _is_fixed(token, self._roles[slot], template)
-            is_free = are_copies or not is_usual or template[token].pages < _CONVINCING_PAGES
-            if is_inside[block.element] and is_free:
+            if is_inside[block.element] and is_free(token):
                 lines.append(block.text)
                 lead = [] if is_headline else lead
             elif is_headline and not lines and token not in template:

@@ -183,7 +183,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     ``templates`` come from ``deduce_templates``, by default on these pages. Blocks are joined by a
     line feed in page order, with references decoded and white space collapsed. Whatever the markup
-    calls a menu, advert, form, comment or the like is left out even inside the article.
+    calls a menu, advert, form, comment or the like is left out even inside the article. A name that
+    merely holds such a word, as "side-effects" does, is not enough for that.
 
     A page without a host or template is judged by its own text and markup, and of equal slots the
     first wins. Null or empty html gives an empty text, and long pages are read whole. Rows with
