@@ -1,5 +1,6 @@
 """Small inputs for tests."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.sources.tables import TABLE_COLUMNS
 
@@ -87,3 +89,9 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
 
 def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *order)]
+
+
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task gives."""
+    tasks = column(rows.withColumn("task", F.spark_partition_id()), "task")
+    return max(Counter(tasks).values(), default=0)

@@ -4,7 +4,11 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from wattloom.operators.distribution import MAX_BROADCAST_ROWS_SETTING, MAX_KEY_ROWS_SETTING
+from wattloom.operators.distribution import (
+    MAX_BROADCAST_ROWS_SETTING,
+    MAX_KEY_ROWS_SETTING,
+    TASK_ROWS_SETTING,
+)
 from wattloom.operators.series import MAX_SERIES_ROWS_SETTING
 from wattloom.session import build_session
 
@@ -36,6 +40,14 @@ def cramped_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_task_spark(spark):
+    """A session in which twenty rows fill a task."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "20")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))

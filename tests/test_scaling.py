@@ -12,7 +12,18 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import NEW_YEAR, column, consecutive, frame, lines, raw, records, slot, utc
+from tests.builders import (
+    NEW_YEAR,
+    column,
+    consecutive,
+    frame,
+    largest_task,
+    lines,
+    raw,
+    records,
+    slot,
+    utc,
+)
 from tests.comparison import assert_matches_sql
 from wattloom.analytics.market import with_zone_figures
 from wattloom.conventions import AREA_SERIES
@@ -21,6 +32,7 @@ from wattloom.operators.cleaning import overlapping_slots
 from wattloom.operators.distribution import (
     MAX_BROADCAST_BYTES_SETTING,
     MAX_KEY_ROWS_SETTING,
+    TASK_ROWS_SETTING,
     Lookup,
     join_lookup,
 )
@@ -28,7 +40,7 @@ from wattloom.operators.layout import SlicedSeries, WholeSeries
 from wattloom.operators.quartiles import ranked_quartiles
 from wattloom.operators.readings import latest_readings
 from wattloom.operators.runs import consecutive_runs
-from wattloom.operators.series import per_series
+from wattloom.operators.series import MAX_SERIES_ROWS_SETTING, per_series, prepared
 from wattloom.plans.catalog import QUERIES
 
 
@@ -216,3 +228,28 @@ def test_a_stray_date_in_one_series_makes_no_slots_to_pair(spark):
     for area in (1, 2):
         rows += lines([(utc("1970-01-01T00:00"), 3), (slot(3), 3)], area, file="stray.csv")
     assert column(overlapping_slots(raw(spark, rows), 2), "value", "value") == [1, 2, 5, 6]
+
+
+@pytest.mark.parametrize("areas", [100, 300])
+def test_more_series_get_more_tasks_and_not_larger_ones(small_task_spark, areas):
+    rows = [row for area in range(areas) for row in consecutive([1, 2, 3, 4, 5], area=area)]
+    with mock.patch.object(SparkContext, "defaultParallelism", 4):
+        readings = prepared(raw(small_task_spark, rows), AREA_SERIES, latest_readings)
+    assert readings.count() == len(rows)
+    assert largest_task(readings) <= 80
+
+
+def test_the_lines_of_a_hot_area_in_one_split_are_collapsed_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "50")
+    session.conf.set(MAX_SERIES_ROWS_SETTING, "500")
+    copies = raw(session, lines((slot(n % 2), n) for n in range(1_000))).coalesce(1)
+    task_sizes = []
+
+    def prepare(rows, keys):
+        task_sizes.append(largest_task(rows))
+        return latest_readings(rows, keys)
+
+    with mock.patch.object(SparkContext, "defaultParallelism", 4):
+        assert column(prepared(copies, AREA_SERIES, prepare), "value", "ts_utc") == [998, 999]
+    assert max(task_sizes) <= 100

@@ -13,10 +13,13 @@ MAX_BROADCAST_ROWS_SETTING = "spark.wattloom.maxBroadcastRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.wattloom.maxBroadcastBytes"
 # The most rows with one join key that go to the same task.
 MAX_KEY_ROWS_SETTING = "spark.wattloom.maxKeyRows"
+# About the rows that a task is given to sort, group or join.
+TASK_ROWS_SETTING = "spark.wattloom.taskRows"
 _LIMITS = {
     MAX_BROADCAST_ROWS_SETTING: 500_000,
     MAX_BROADCAST_BYTES_SETTING: 32 << 20,
     MAX_KEY_ROWS_SETTING: 100_000,
+    TASK_ROWS_SETTING: 750_000,
 }
 
 # Any key beyond this many of the hottest has less than this fraction of the rows.
@@ -113,13 +116,32 @@ def join_lookup(
     return Lookup(table, keys).join(rows, spread_by, how)
 
 
-def fixed_task_count(spark: SparkSession) -> int:
-    """A partition count for rows that will expand after a shuffle.
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that so many rows fill."""
+    return -(-row_count // _limit(spark, TASK_ROWS_SETTING))
+
+
+def share_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by ``keys`` into as many tasks as ``row_count`` rows fill.
+
+    Adaptive execution sizes tasks by compressed bytes, of which a reading takes only a few, and
+    never makes more than the session's shuffle partitions. It is left to decide only while a task
+    per core is enough.
+    """
+    tasks = tasks_for(rows.sparkSession, row_count)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
+def fixed_task_count(spark: SparkSession, row_count: int = 0) -> int:
+    """A partition count for rows that will expand after a shuffle, to ``row_count`` if known.
 
     Adaptive execution would merge their partitions by the size before the expansion.
     """
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(configured or 0), tasks_for(spark, row_count))
 
 
 def fills_all_cores(spark: SparkSession, rows: int) -> bool:

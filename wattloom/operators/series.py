@@ -3,9 +3,9 @@
 A series is named by its keys. The first key is its owner: the area, folder or zone it belongs to.
 Rows are counted per owner before anything is shuffled, and each owner then goes one of four ways:
 
-- Ordinary owners share tasks, by hash.
+- Ordinary owners share tasks, by hash. The number of tasks follows the number of rows.
 - Large owners get a task each.
-- Hot owners, which exceed one core's share, have their copies collapsed before any shuffle.
+- Hot owners, which exceed one core's share, have their copies collapsed before they are gathered.
 - If a series is still too long for a task after that, it alone is cut into slices.
 """
 
@@ -15,7 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.distribution import Lookup, fills_all_cores, fixed_task_count
+from wattloom.operators.distribution import (
+    Lookup,
+    fills_all_cores,
+    fixed_task_count,
+    share_out,
+    tasks_for,
+)
 from wattloom.operators.layout import SLICE, SeriesLayout, SlicedSeries, WholeSeries
 from wattloom.operators.readings import parse_readings
 from wattloom.storage.workspace import materialize
@@ -53,6 +59,8 @@ class _Owners(NamedTuple):
     # The ordinary owners that have more than a quarter of it, largest first.
     large: list
     total_rows: int
+    # The number of hot rows, or the total if their owners are too many to list.
+    hot_rows: int
 
 
 def _divide(rows: DataFrame, unit: Sequence[str], oversized: DataFrame) -> tuple[DataFrame, ...]:
@@ -76,14 +84,16 @@ def _size_up(rows: DataFrame, owner: str) -> _Owners:
     hot = [size[owner] for size in largest if size.n > limit]
     large = [size[owner] for size in largest if max(share // 4, _MIN_LARGE_ROWS) < size.n <= limit]
     if not hot:
-        return _Owners(rows, None, large, total)
+        return _Owners(rows, None, large, total, 0)
     if len(hot) > _MAX_LISTED_OWNERS or None in hot:
-        return _Owners(*_divide(rows, [owner], _units_beyond(rows, [owner], limit)), large, total)
+        divided = _divide(rows, [owner], _units_beyond(rows, [owner], limit))
+        return _Owners(*divided, large, total, total)
     is_hot = F.isnotnull(owner) & F.col(owner).isin(hot)
-    return _Owners(rows.where(~is_hot), rows.where(is_hot), large, total)
+    hot_rows = sum(size.n for size in largest if size.n > limit)
+    return _Owners(rows.where(~is_hot), rows.where(is_hot), large, total, hot_rows)
 
 
-def _gather(rows: DataFrame, unit: Sequence[str], large: list) -> DataFrame:
+def _gather(rows: DataFrame, unit: Sequence[str], large: list, row_count: int) -> DataFrame:
     """Shuffle the rows of each ``unit`` into one task.
 
     Hashing could pile several large owners onto one task, so they get one each and start first.
@@ -91,8 +101,8 @@ def _gather(rows: DataFrame, unit: Sequence[str], large: list) -> DataFrame:
     """
     hashed = [key for key in unit if key in rows.columns]
     if not large:
-        return rows.repartition(*hashed)
-    shared = fixed_task_count(rows.sparkSession)
+        return share_out(rows, hashed, row_count)
+    shared = fixed_task_count(rows.sparkSession, row_count)
     rank = F.array_position(F.lit(large), F.col(unit[0]))
     task = F.when(rank > 0, rank - 1).otherwise(len(large) + F.pmod(F.hash(*hashed), F.lit(shared)))
     return rows.withColumn(_TASK, task.cast("int")).repartitionById(len(large) + shared, _TASK)
@@ -114,26 +124,42 @@ def per_series(
     """Run ``prepare`` and then ``work`` on every series, in the layout that suits its size.
 
     The rows are counted at once, so they should be cheap to scan. All but hot owners are shuffled
-    once, and everything else happens in place. Hot owners are prepared where they lie, which is
+    once, and everything else happens in place. Hot owners are prepared in many tasks, which is
     how an aggregating ``prepare`` collapses their copies. Raw cells are parsed before the shuffle,
     which then moves no text, unless the scan is too small to keep all cores busy with that.
 
     ``order`` must be unique within a prepared series. ``together`` places and sizes all series of
     an owner as one, for work that compares them.
     """
+    return counted_per_series(rows, keys, work, prepare, order, together)[0]
+
+
+def counted_per_series(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame, SeriesLayout], DataFrame],
+    prepare: Prepare = as_they_are,
+    order: Sequence[str] = ("ts_utc",),
+    together: bool = False,
+) -> tuple[DataFrame, int]:
+    """The result of ``per_series``, and the number of ``rows``, by which to size later steps."""
     spark = rows.sparkSession
     owner, *member = keys
     unit = [owner] if together else keys
-    ordinary, hot, large, total_rows = _size_up(rows, owner)
+    ordinary, hot, large, total_rows, hot_rows = _size_up(rows, owner)
     if "time_text" in rows.columns and fills_all_cores(spark, total_rows):
         ordinary = parse_readings(ordinary)
 
     # With the task number among the keys, Spark knows that no further shuffle is needed.
     layout = WholeSeries([owner, _TASK] if large else [owner], member, order)
-    result = work(prepare(_gather(ordinary, unit, large), layout.keys), layout).drop(_TASK)
+    gathered = _gather(ordinary, unit, large, total_rows)
+    result = work(prepare(gathered, layout.keys), layout).drop(_TASK)
     if hot is None:
-        return result
+        return result, total_rows
 
+    # Repeated downloads compress so well that one file split can hold many tasks' worth of lines.
+    if "time_text" in rows.columns and tasks_for(spark, hot_rows) > 1:
+        hot = share_out(hot, hot.columns, hot_rows)
     hot, limit = materialize(prepare(hot, keys)), max_series_rows(spark)
     oversized = _units_beyond(hot, unit, limit)
     if oversized_rows := oversized.agg(F.sum("count")).first()[0]:
@@ -141,7 +167,8 @@ def per_series(
         sliced = SlicedSeries([owner], member, order)
         slices = max(spark.sparkContext.defaultParallelism, 2 * oversized_rows // limit)
         result = result.unionByName(work(sliced.cut(too_long, slices), sliced).drop(SLICE))
-    return result.unionByName(work(hot.repartition(*unit), WholeSeries([owner], member, order)))
+    whole = work(share_out(hot, unit, hot_rows), WholeSeries([owner], member, order))
+    return result.unionByName(whole), total_rows
 
 
 def prepared(rows: DataFrame, keys: Sequence[str], prepare: Prepare) -> DataFrame:
