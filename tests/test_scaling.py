@@ -25,6 +25,7 @@ from tests.builders import (
     utc,
 )
 from tests.comparison import assert_matches_sql
+from wattloom.analytics.balance import side_by_side, zone_balance
 from wattloom.analytics.market import with_zone_figures
 from wattloom.conventions import AREA_SERIES
 from wattloom.operators.audit import duplicate_lines
@@ -253,3 +254,17 @@ def test_the_lines_of_a_hot_area_in_one_split_are_collapsed_by_many_tasks(spark)
     with mock.patch.object(SparkContext, "defaultParallelism", 4):
         assert column(prepared(copies, AREA_SERIES, prepare), "value", "ts_utc") == [998, 999]
     assert max(task_sizes) <= 100
+
+
+def test_more_slots_are_paired_and_pooled_by_more_tasks(small_task_spark):
+    rows = []
+    for area in range(400):
+        rows += consecutive([4, 4], area=area)
+        rows += consecutive([6 if area % 2 else 1] * 2, area=area, series="production")
+    paired = side_by_side(overlapping_slots(raw(small_task_spark, rows), 2))
+    assert paired.rdd.getNumPartitions() == len(rows) // 20
+    assert largest_task(paired) <= 30
+
+    zones = frame(small_task_spark, "area_id bigint, zone_id bigint", [(n, 1) for n in range(400)])
+    pooled = zone_balance(paired, zones).select("areas", "gross_deficit_mwh", "net_deficit_mwh")
+    assert pooled.collect() == [(400, 300, 100)]

@@ -27,7 +27,7 @@ from wattloom.operators.grid import (
 from wattloom.operators.layout import SeriesLayout
 from wattloom.operators.quartiles import is_outlier, with_fences
 from wattloom.operators.readings import drop_incomplete, latest_readings
-from wattloom.operators.series import Prepare, per_series
+from wattloom.operators.series import Prepare, counted_per_series, per_series
 
 
 @dataclass(frozen=True)
@@ -118,6 +118,17 @@ def _cleaned(readings: DataFrame, layout: SeriesLayout, rules: CleaningRules) ->
     return _spans_of(flag_outliers(usable, layout, rules.fence_width), layout, rules.step)
 
 
+def _counted_spans(
+    rows: DataFrame, keys: Sequence[str], rules: CleaningRules, prepare: Prepare
+) -> tuple[DataFrame, int]:
+    require_columns(rows, keys, "the readings")
+
+    def work(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
+        return _cleaned(readings, layout, rules).select(*keys, *_SPAN)
+
+    return counted_per_series(rows, keys, work, prepare)
+
+
 def clean_spans(
     rows: DataFrame,
     keys: Sequence[str] = AREA_SERIES,
@@ -129,12 +140,7 @@ def clean_spans(
     ``rows`` are raw lines. For typed rows with one reading per instant, pass
     ``prepare=as_they_are``.
     """
-    require_columns(rows, keys, "the readings")
-
-    def work(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
-        return _cleaned(readings, layout, rules).select(*keys, *_SPAN)
-
-    return per_series(rows, keys, work, prepare)
+    return _counted_spans(rows, keys, rules, prepare)[0]
 
 
 def spans_of_judged(
@@ -197,10 +203,10 @@ def overlapping_pieces(
     return per_series(rows, keys, work, prepare, together=True)
 
 
-def _slots_of(spans: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
+def _slots_of(spans: DataFrame, keys: Sequence[str], step: timedelta, row_count: int) -> DataFrame:
     is_filled = F.col("offset") > 0
     origin = F.when(is_filled, "filled").when(F.col("is_repaired"), "repaired")
-    return expand_spans(spans, keys[:1], step).select(
+    return expand_spans(spans, keys[:1], step, row_count).select(
         *keys,
         "time_block",
         "ts_utc",
@@ -220,7 +226,8 @@ def clean_slots(
 
     All series of one owner (the first key) come out side by side, partitioned by ``time_block``.
     """
-    return _slots_of(clean_spans(rows, keys, rules, prepare), keys, rules.step)
+    spans, row_count = _counted_spans(rows, keys, rules, prepare)
+    return _slots_of(spans, keys, rules.step, row_count)
 
 
 def overlapping_slots(
@@ -241,8 +248,8 @@ def overlapping_slots(
         complete = spans.where(F.col("series_count") == series_count)
         return complete.select(*AREA_SERIES, *_SPAN, "since", "until")
 
-    spans = per_series(raw, AREA_SERIES, work, latest_readings, together=True)
-    return _slots_of(spans, AREA_SERIES, rules.step)
+    spans, row_count = counted_per_series(raw, AREA_SERIES, work, latest_readings, together=True)
+    return _slots_of(spans, AREA_SERIES, rules.step, row_count)
 
 
 def with_calendar(

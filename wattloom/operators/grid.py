@@ -115,12 +115,15 @@ def expand_in_blocks(
     )
 
 
-def expand_spans(spans: DataFrame, cluster_by: Sequence[str], step: timedelta) -> DataFrame:
+def expand_spans(
+    spans: DataFrame, cluster_by: Sequence[str], step: timedelta, row_count: int = 0
+) -> DataFrame:
     """``expand_in_blocks``, partitioned by ``cluster_by`` and ``time_block``.
 
-    Grouping the slots by those and more columns needs no shuffle.
+    Grouping the slots by those and more columns needs no shuffle. The number of tasks grows with
+    ``row_count``, an estimate of the slots.
     """
-    tasks = fixed_task_count(spans.sparkSession)
+    tasks = fixed_task_count(spans.sparkSession, row_count)
     return expand_in_blocks(
         spans, step, TIME_BLOCK, lambda pieces: pieces.repartition(tasks, *cluster_by, "time_block")
     )
