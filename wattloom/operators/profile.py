@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.conventions import AREA_SERIES, FILE_ORDER, METER_STEP
@@ -15,10 +15,12 @@ from wattloom.functions.clock import (
     slots_between,
     wall_clock,
 )
+from wattloom.functions.frames import keep_last
 from wattloom.functions.measures import named
-from wattloom.operators.distribution import join_lookup, spread_scan
+from wattloom.operators.distribution import join_lookup, share_out, spread_scan
 from wattloom.operators.presence import file_gaps, file_presence, time_profile
 from wattloom.operators.readings import drop_untimed, parse_readings, with_cell_states
+from wattloom.operators.series import prepared
 from wattloom.storage.workspace import materialize, materialize_all
 
 _SLOTS_IN_ORDINARY_DAY = 96
@@ -132,12 +134,26 @@ def download_summary(raw: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
+def _disputed_lines(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each file's last line for the instants to which the files give different values."""
+    instant, timed = [*keys, "ts_utc"], drop_untimed(parse_readings(raw))
+    last_lines = keep_last(timed, [*instant, "file_name"], ["line_no"], ["line_no", "value"])
+    # Wrapped in a struct, a null value is compared like any other and is not skipped.
+    value, files = F.struct("value"), Window.partitionBy(instant)
+    is_disputed = F.min(value).over(files) != F.max(value).over(files)
+    return last_lines.withColumn("disputed", is_disputed).where("disputed").drop("disputed")
+
+
 def pull_conflicts(raw: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Instants where the file that sorts last and the file pulled last give different values."""
-    file_keys = ["area_id", "file_name"]
-    timed = drop_untimed(parse_readings(spread_scan(raw)))
-    lines = join_lookup(timed, downloads.select(*file_keys, "pulled_at"), file_keys, ["line_no"])
-    winners = lines.groupBy("ts_utc", *AREA_SERIES).agg(
+    """Instants where the file that sorts last and the file pulled last give different values.
+
+    Where all files agree, their order cannot matter, so only the other lines need a pull time.
+    """
+    file_keys, instant = ["area_id", "file_name"], ["ts_utc", *AREA_SERIES]
+    disputed = materialize(prepared(raw, AREA_SERIES, _disputed_lines))
+    lines = join_lookup(disputed, downloads.select(*file_keys, "pulled_at"), file_keys, ["line_no"])
+    by_instant = share_out(lines, instant, disputed.count())
+    winners = by_instant.groupBy(instant).agg(
         F.max(F.struct(*FILE_ORDER, "value")).alias("by_name"),
         F.max(F.struct("pulled_at", *FILE_ORDER, "value")).alias("by_pull"),
     )
