@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions.clock import time_block
 from wattloom.functions.frames import keep_last
+from wattloom.operators.distribution import share_out, tasks_for
 from wattloom.storage.folders import Folder, Journal
 
 # Narrows a table to some of its rows, going by nothing but their keys.
@@ -72,21 +73,27 @@ class KeyedTable:
         """The number of commits made so far."""
         return self._journal.latest()[0]
 
-    def read(self, scope: Scope = everything, blocks: Collection[int] | None = None) -> DataFrame:
-        """The current rows within ``scope`` and these time ``blocks``. A new table is empty."""
+    def read(
+        self, scope: Scope = everything, blocks: Collection[int] | None = None, row_count: int = 0
+    ) -> DataFrame:
+        """The current rows within ``scope`` and these time ``blocks``. A new table is empty.
+
+        ``row_count``, about the rows in a narrower scope, sizes the tasks that apply the changes.
+        """
         _, base, changes = self._state()
         base, changes = self._paths(base, blocks), self._paths(changes, blocks)
         if not changes:
             return scope(self._scan(base)).select(self._columns)
         changed = scope(self._scan(changes))
+        if scope is everything:
+            row_count = changed.count()
         if not base:
-            return self._latest(changed).where(~F.col(_DELETED)).select(self._columns)
+            return self._surviving(changed, row_count).select(self._columns)
         settled = scope(self._scan(base))
         untouched = settled.join(changed, self._keys, "left_anti")
         if self._order:
             changed = changed.unionByName(settled.join(changed, self._keys, "left_semi"))
-        current = self._latest(changed).where(~F.col(_DELETED))
-        return untouched.unionByName(current).select(self._columns)
+        return untouched.unionByName(self._surviving(changed, row_count)).select(self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -105,26 +112,39 @@ class KeyedTable:
         if pending >= max(2 * _FOLDERS_PER_MERGE, version - pending):
             self.compact()
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, delete_where: Column | None = None, row_count: int = 0
+    ) -> DataFrame:
         """Insert or replace rows by key, or delete their keys where the condition holds.
 
         Without an ``order``, keys must be unique. Returns the keys concerned, read from storage.
+        ``row_count``, about the number of rows, sizes the tasks that write them by time block.
         """
         previous, base, changes = self._state()
         version = previous + 1
         stamped = self._stamped(rows, version, delete_where)
-        folder = self._write(self._latest(stamped) if self._order else stamped, version)
+        folder = self._write(self._latest(stamped) if self._order else stamped, version, row_count)
         changes = self._consolidated(changes | {folder: 1}, version)
         self._journal.record(version, {"base": base, "changes": changes})
         return self._scan(self._paths([folder])).select(self._keys)
 
-    def rewrite(self, rows: DataFrame, scope: Scope, blocks: Collection[int] | None = None) -> None:
-        """Let ``rows`` replace what ``read`` gives. Only differences are stored."""
+    def rewrite(
+        self,
+        rows: DataFrame,
+        scope: Scope,
+        blocks: Collection[int] | None = None,
+        row_count: int = 0,
+    ) -> None:
+        """Let ``rows`` replace what ``read`` gives. Only differences are stored.
+
+        ``row_count``, about the rows of either side, sizes the tasks that compare and write them.
+        """
         contents = F.struct([column for column in self._columns if column not in self._keys])
-        old = self.read(scope, blocks).select(*self._keys, contents.alias("old"))
+        old = self.read(scope, blocks, row_count).select(*self._keys, contents.alias("old"))
         new = rows.select(*self._keys, contents.alias("new"))
+        old, new = (share_out(side, self._keys, row_count) for side in (old, new))
         differences = old.join(new, self._keys, "full").where(~F.equal_null("old", "new"))
-        self.upsert(differences.select(*self._keys, "new", "new.*"), F.isnull("new"))
+        self.upsert(differences.select(*self._keys, "new", "new.*"), F.isnull("new"), row_count)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and abandoned data. They may be removed while no job runs."""
@@ -172,10 +192,25 @@ class KeyedTable:
         contents = [column for column in self._schema.names if column not in self._keys]
         return keep_last(rows, self._keys, [*self._order, _VERSION], contents)
 
-    def _write(self, rows: DataFrame, version: int) -> str:
+    def _merged(self, stored: DataFrame, row_count: int) -> DataFrame:
+        """A folder holds a key once, so sorting whole file splits would collapse hardly any row."""
+        return self._latest(share_out(stored, self._keys, row_count))
+
+    def _surviving(self, stored: DataFrame, row_count: int) -> DataFrame:
+        return self._merged(stored, row_count).where(~F.col(_DELETED))
+
+    def _by_block(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Gather each time block in few tasks, each of which sorts its rows to write them."""
+        rows = rows.withColumn(_BLOCK, time_block(self._time))
+        tasks = tasks_for(self._spark, row_count)
+        if tasks <= self._spark.sparkContext.defaultParallelism:
+            return rows.hint("rebalance", _BLOCK)
+        return rows.repartitionByRange(tasks, _BLOCK, *self._keys)
+
+    def _write(self, rows: DataFrame, version: int, row_count: int = 0) -> str:
         folder = f"v{version}-{uuid.uuid4().hex[:8]}"
         if self._time:
-            by_block = rows.withColumn(_BLOCK, time_block(self._time)).hint("rebalance", _BLOCK)
+            by_block = self._by_block(rows, row_count)
             by_block.write.partitionBy(_BLOCK).parquet(f"{self._path}/{folder}")
         else:
             rows.write.parquet(f"{self._path}/{folder}")
@@ -186,7 +221,9 @@ class KeyedTable:
         peers = [folder for folder, commits in changes.items() if commits == smallest]
         if len(peers) < _FOLDERS_PER_MERGE:
             return changes
-        merged = self._write(self._latest(self._scan(self._paths(peers))), version)
+        stored = self._scan(self._paths(peers))
+        row_count = stored.count()
+        merged = self._write(self._merged(stored, row_count), version, row_count)
         self._stored_blocks.clear()
         larger = {folder: commits for folder, commits in changes.items() if commits > smallest}
         return self._consolidated(larger | {merged: smallest * len(peers)}, version)

@@ -165,7 +165,11 @@ class _NeighbourTable(LatestReadings):
         """Which winning messages count as points."""
 
     @abstractmethod
-    def _rows_of(self, spans: DataFrame) -> DataFrame:
+    def _row_count(self, nearby: DataFrame, stretches: DataFrame) -> int:
+        """About the most result rows that lie in these stretches."""
+
+    @abstractmethod
+    def _rows_of(self, spans: DataFrame, row_count: int) -> DataFrame:
         """The result rows that these spans give."""
 
     def _nearby(self, touched: DataFrame) -> DataFrame:
@@ -217,7 +221,8 @@ class _NeighbourTable(LatestReadings):
         )
         spans = per_series(points, AREA_SERIES, _spans).transform(_within(stretches, "ts_utc"))
         blocks = blocks_spanned(stretches, "since", "until")
-        self._result.rewrite(self._rows_of(spans), _within(stretches, self._instant), blocks)
+        row_count, scope = self._row_count(nearby, stretches), _within(stretches, self._instant)
+        self._result.rewrite(self._rows_of(spans, row_count), scope, blocks, row_count)
 
     def _refresh(self, touched: DataFrame) -> None:
         nearby = materialize(self._nearby(touched))
@@ -238,7 +243,10 @@ class OpenGaps(_NeighbourTable):
     def _is_point(self) -> Column:
         return F.lit(True)
 
-    def _rows_of(self, spans: DataFrame) -> DataFrame:
+    def _row_count(self, nearby: DataFrame, stretches: DataFrame) -> int:
+        return nearby.count()
+
+    def _rows_of(self, spans: DataFrame, row_count: int) -> DataFrame:
         return spans.where(F.col("slots") > 1).select(
             *AREA_SERIES,
             *named(
@@ -259,7 +267,10 @@ class FilledGrid(_NeighbourTable):
     def _is_point(self) -> Column:
         return (F.col("value") > 0) & is_on_clock("ts_utc", METER_STEP)
 
-    def _rows_of(self, spans: DataFrame) -> DataFrame:
-        return expand_spans(spans, AREA_SERIES, METER_STEP).withColumns(
+    def _row_count(self, nearby: DataFrame, stretches: DataFrame) -> int:
+        return stretches.agg(F.sum(steps_between("since", "until", METER_STEP))).first()[0] or 0
+
+    def _rows_of(self, spans: DataFrame, row_count: int) -> DataFrame:
+        return expand_spans(spans, AREA_SERIES, METER_STEP, row_count).withColumns(
             {"value": value_along_span(), "is_estimated": F.col("offset") > 0}
         )
