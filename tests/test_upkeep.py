@@ -1,5 +1,7 @@
 """Jobs that store tables: reruns, stops and incremental changes."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from wattloom.plans.quality import queries as quality
 from wattloom.plans.statements import statement
 from wattloom.sources.tables import raw_meter_lines, read_table
 from wattloom.storage.keyed import KeyedTable
+from wattloom.storage.workspace import materialize
 
 
 def test_a_stop_between_lines_and_ledger_loses_and_doubles_nothing(spark, tmp_path):
@@ -84,6 +87,20 @@ def test_incremental_upkeep_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
     assert_same_rows(warehouse.monthly.read(), current)
 
 
+def test_a_refresh_stores_no_copy_of_the_readings(small_task_spark, tmp_path):
+    warehouse = Warehouse(small_task_spark, str(tmp_path))
+    warehouse.build_readings(raw(small_task_spark, consecutive(range(1, 201))))
+    warehouse.build_clean()
+    messages = [(n, 1, "consumption", slot(n), n + 1.5, slot(300)) for n in range(30)]
+    updates = table(small_task_spark, "meter_updates", messages)
+    warehouse.merge_updates(updates)
+    with mock.patch("wattloom.jobs.warehouse.materialize", side_effect=materialize) as stored:
+        changes = warehouse.refresh_clean(updates).orderBy("ts_utc")
+    found = changes.select("change_type", "old_value", "new_value").collect()
+    assert found == [("updated", n + 1, n + 1.5) for n in range(30)]
+    assert max(call.args[0].count() for call in stored.call_args_list) == 30
+
+
 def test_a_rerun_adds_nothing_to_the_quarantine(spark, awkward_dir, tmp_path):
     for _ in range(2):
         cleaning.quarantine_rejected_rows(spark, awkward_dir, str(tmp_path))

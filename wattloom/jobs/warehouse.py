@@ -1,6 +1,7 @@
 """Stored meter tables that follow late and revised readings without a full rebuild."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from wattloom.analytics.trends import AREA_MONTH, SUFFICIENCY
 from wattloom.conventions import AREA_SERIES, MESSAGE_ORDER
 from wattloom.functions.measures import NEGLIGIBLE
 from wattloom.operators.cleaning import clean_slots, with_calendar
-from wattloom.operators.distribution import Lookup
+from wattloom.operators.distribution import Lookup, fixed_task_count, tasks_for
 from wattloom.operators.readings import (
     drop_untimed,
     latest_messages,
@@ -40,6 +41,17 @@ def _belonging_to(owners: DataFrame) -> Scope:
     return lambda rows: lookup.join(rows, spread_by=["ts_utc"], how="inner")
 
 
+def _hashed(slots: DataFrame, row_count: int) -> DataFrame:
+    """At most so many slots, as that side of a join which spares the other one its sort.
+
+    A hash table cannot spill, so its tasks are sized by rows. A few slots are left to Spark.
+    """
+    if tasks_for(slots.sparkSession, row_count) <= 1:
+        return slots
+    tasks = fixed_task_count(slots.sparkSession, row_count)
+    return slots.repartition(tasks, *_SLOT).hint("shuffle_hash")
+
+
 def _side(rows: DataFrame, keys: Sequence[str], prefix: str, **columns: str) -> DataFrame:
     """One side of a comparison: the keys, and each column renamed to ``<prefix>_<keyword>``."""
     return rows.select(*keys, *[F.col(c).alias(f"{prefix}_{name}") for name, c in columns.items()])
@@ -81,7 +93,8 @@ class Warehouse:
         message to win did: ``inserted``, ``confirmed`` or ``changed``.
         """
         messages = materialize(latest_messages(updates))
-        held = self.readings.read(matching(messages.select(_SLOT))).select(
+        named_slots = _hashed(messages.select(_SLOT), messages.count())
+        held = self.readings.read(matching(named_slots)).select(
             *_SLOT, F.struct(*MESSAGE_ORDER).alias("held_rank"), F.col("value").alias("held_value")
         )
         is_new = F.isnull("held_rank")
@@ -107,8 +120,10 @@ class Warehouse:
         """
         series = materialize(timed_messages(updates).select(*AREA_SERIES).distinct())
         updated = _belonging_to(series)
-        cleaned = clean_slots(materialize(self.readings.read(updated)), prepare=as_they_are)
+        current_values = partial(self.readings.current, columns=["value"])
+        cleaned = clean_slots(self.readings.history(updated), prepare=current_values)
         old = _side(self.clean.read(updated), _SLOT, "old", value="value", is_outlier="is_outlier")
+        old = _hashed(old, self.clean.history(updated).count())
         new = _side(cleaned, _SLOT, "new", value="value", is_outlier="is_outlier")
         same_flag = F.equal_null("old_is_outlier", "new_is_outlier")
         differences = materialize(

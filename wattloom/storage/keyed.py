@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType, TimestampType
 
 from wattloom.functions.clock import time_block
 from wattloom.functions.frames import keep_last
@@ -23,7 +23,7 @@ from wattloom.storage.folders import Folder, Journal
 Scope = Callable[[DataFrame], DataFrame]
 
 _JOURNAL = "_versions"
-_VERSION, _DELETED, _BLOCK = "_version", "_deleted", "time_block"
+_VERSION, _DELETED, _SETTLED, _BLOCK = "_version", "_deleted", "_settled", "time_block"
 
 # This many change folders of one size are merged, which keeps their number logarithmic.
 _FOLDERS_PER_MERGE = 8
@@ -95,6 +95,26 @@ class KeyedTable:
             changed = changed.unionByName(settled.join(changed, self._keys, "left_semi"))
         return untouched.unionByName(self._surviving(changed, row_count)).select(self._columns)
 
+    def history(self, scope: Scope = everything) -> DataFrame:
+        """The rows within ``scope``, superseded ones included. Unlike ``read``, this is a scan.
+
+        It is for work that sorts the rows by key anyway, and can call ``current`` once it has.
+        """
+        _, base, changes = self._state()
+        settled = self._scan(self._paths(base)).withColumn(_SETTLED, F.lit(True))
+        changed = self._scan(self._paths(changes)).withColumn(_SETTLED, F.lit(False))
+        return scope(settled.unionByName(changed))
+
+    def current(self, history: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """The keys and ``columns`` that ``read`` gives, from a ``history`` partitioned ``by``."""
+        # As in a join, a change with a null in its key replaces no settled row.
+        has_null_key = F.array_contains(F.array(*map(F.isnull, self._keys)), True)
+        marked = history.withColumn(_SETTLED, F.col(_SETTLED) & has_null_key)
+        keys = list(dict.fromkeys([*by, *self._keys]))
+        order = [*self._order, _VERSION]
+        latest = keep_last(marked, [*keys, _SETTLED], order, [*columns, _DELETED])
+        return latest.where(~F.col(_DELETED)).select(*keys, *columns)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         version = self.version + 1
@@ -213,7 +233,13 @@ class KeyedTable:
             by_block = self._by_block(rows, row_count)
             by_block.write.partitionBy(_BLOCK).parquet(f"{self._path}/{folder}")
         else:
-            rows.write.parquet(f"{self._path}/{folder}")
+            # Instants and measured values seldom recur, so a dictionary of them only costs time.
+            plain = {
+                f"parquet.enable.dictionary#{field.name}": False
+                for field in self._schema
+                if isinstance(field.dataType, TimestampType | DoubleType)
+            }
+            rows.write.options(**plain).parquet(f"{self._path}/{folder}")
         return folder
 
     def _consolidated(self, changes: dict[str, int], version: int) -> dict[str, int]:
